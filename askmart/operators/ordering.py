@@ -1,68 +1,48 @@
 """Exact running totals, lags, ranks, buckets and quantiles over groups of any size.
 
-A window function sends each group to one task. Here a hot group is cut, at sampled rows, into
+A window function sends each group to one task. Here a hot group is range-partitioned into
 consecutive *slices* of its order. The window runs within each slice, and a small table of slice
-summaries carries over what the other slices contribute. Where the cuts fall affects only the
+summaries carries over what the other slices contribute. Where the slices end affects only the
 balance of the work, never the result.
 
 Every order is ascending with nulls first; negate a number to sort it descending.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.functions.numbers import quotient
-from askmart.operators.joins import join_null_safe
-from askmart.operators.skew import hot_keys, is_among, rows_per_piece
+from askmart.operators.joins import join_null_safe, union_all
+from askmart.operators.skew import MAX_PIECES, hot_keys, is_among, rows_per_piece
 from askmart.sources.files import materialize
 
-# The most cuts over all groups together. It bounds the two tables that are broadcast below.
-MAX_CUTS = 65_535
-
-_SLICE, _CUTS = "_slice", "_cuts"
-
-
-@dataclass(frozen=True)
-class _Slices:
-    """The sorted cuts of each hot group. Its slices count from 1; other groups have slice 0."""
-
-    by: str
-    order: Sequence[str]
-    cuts: DataFrame
-    max_cuts: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, by: str, order: Sequence[str]) -> "_Slices | None":
-        sizes = hot_keys(rows, by)
-        if not sizes:
-            return None
-        hot_rows = sum(sizes.values())
-        # Random cuts leave uneven gaps, so aim for slices well below the size of a piece.
-        wanted = min(8 * hot_rows // rows_per_piece(rows.sparkSession), MAX_CUTS // 2)
-        sample = rows.where(is_among(by, sizes)).sample(min(1.0, wanted / hot_rows), seed=0)
-        points = sample.select(by, F.struct(*order).alias("cut")).limit(2 * wanted)
-        cuts = points.groupBy(by).agg(F.sort_array(F.collect_set("cut")).alias(_CUTS))
-        return cls(by, order, F.broadcast(materialize(cuts)), 2 * wanted)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Find each row's slice by a binary search, unrolled so that Spark can compile it."""
-        sliced = join_null_safe(rows, self.cuts, [self.by], "left")
-        sliced = sliced.withColumn(_SLICE, F.col(_CUTS).isNotNull().cast("int"))
-        for bit in reversed(range(self.max_cuts.bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
-            reached = F.get(_CUTS, further - 2) <= F.struct(*self.order)
-            sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return sliced.drop(_CUTS)
-
-    def replicate(self, groups: DataFrame) -> DataFrame:
-        """Repeat each group's row for every slice of that group."""
-        numbers = F.coalesce(F.sequence(F.lit(1), F.array_size(_CUTS) + 1), F.array(F.lit(0)))
-        with_cuts = join_null_safe(groups, self.cuts, [self.by], "left")
-        return with_cuts.withColumn(_SLICE, F.explode(numbers)).drop(_CUTS)
+_SLICE = "_slice"
+
+# Ids that differ only in this many low bits form a block, which so has at most 65,536 rows.
+_BLOCK_BITS = 16
+
+
+class _Scan(NamedTuple):
+    """The columns to add, by name, and the values that they are computed from."""
+
+    running: Mapping[str, Column]
+    total: Mapping[str, Column]
+    previous: Mapping[str, Column]
+
+    def over(self, rows: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {name: F.sum(value).over(so_far) for name, value in self.running.items()}
+            | {name: F.sum(value).over(whole) for name, value in self.total.items()}
+            | {name: F.lag(value).over(ordered) for name, value in self.previous.items()}
+        )
 
 
 def scan_groups(
@@ -84,64 +64,60 @@ def scan_groups(
         running: new columns that sum a non-null value up to and including the row.
         total: new columns that sum a non-null value over the whole group.
         previous: new columns that hold a value of the row before, null for the first row.
-        attach: one row per group, left-joined on ``by`` in the same shuffle as the window.
-        probe: a cheaper frame with about the same ``by`` and ``order`` values, to sample.
+        attach: one row per group, left-joined on ``by`` without a shuffle of its own.
+        probe: a cheaper frame with about the same ``by`` values, in which to look for hot groups.
     """
-    running, total, previous = running or {}, total or {}, previous or {}
-    slices = _Slices.measure(rows if probe is None else probe, by, order)
-    if slices is None:
-        rows = rows if attach is None else rows.join(attach, by, "left")
-        return _windowed(rows, [by], order, running, total, previous)
-
-    rows = slices.assign(rows)
-    carried = _carried_between_slices(rows, by, order, running, total, previous)
+    scan = _Scan(running or {}, total or {}, previous or {})
+    sizes = hot_keys(rows if probe is None else probe, by)
+    is_hot = is_among(by, sizes)
+
+    ordinary = rows.where(~is_hot)
     if attach is not None:
-        rows = rows.join(slices.replicate(attach), [by, _SLICE], "left")
-    local = _windowed(rows, [by, _SLICE], order, {**running, "_place": F.lit(1)}, total, previous)
-    joined = join_null_safe(local, F.broadcast(carried), [by, _SLICE], "left")
-    carry, opens_slice = F.col("_carry"), F.col("_place") == 1
-    sums = {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in (*running, *total)}
-    lags = {name: F.when(opens_slice, carry[name]).otherwise(F.col(name)) for name in previous}
-    return joined.withColumns(sums | lags).drop(_SLICE, "_place", "_carry")
+        ordinary = ordinary.join(attach, by, "left")
+    ordinary = scan.over(ordinary, [by], order)
+    if not sizes:
+        return ordinary
 
+    slices = min(math.ceil(sum(sizes.values()) / rows_per_piece(rows.sparkSession)), MAX_PIECES)
+    hot = _scan_in_slices(rows.where(is_hot), by, order, scan, slices)
+    if attach is not None:
+        # One row per hot group, so at most MAX_HOT_KEYS.
+        hot = hot.join(F.broadcast(attach.where(is_hot)), by, "left")
+    return ordinary.unionByName(hot)
 
-def _windowed(
-    rows: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[str],
-    running: Mapping[str, Column],
-    total: Mapping[str, Column],
-    previous: Mapping[str, Column],
+
+def _scan_in_slices(
+    rows: DataFrame, by: str, order: Sequence[str], scan: _Scan, slices: int
 ) -> DataFrame:
-    ordered = Window.partitionBy(*partition).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {name: F.sum(value).over(so_far) for name, value in running.items()}
-        | {name: F.sum(value).over(whole) for name, value in total.items()}
-        | {name: F.lag(value).over(ordered) for name, value in previous.items()}
-    )
+    # Spark samples anew for each range partitioning, so the slices are fixed by storing them.
+    ranged = rows.repartitionByRange(slices, by, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+    numbered = scan._replace(running={**scan.running, "_place": F.lit(1)})
+    local = numbered.over(sliced, [by, _SLICE], order)
+    # One row per slice of a group, so at most MAX_PIECES + MAX_HOT_KEYS.
+    carried = F.broadcast(_carried_between_slices(sliced, by, order, scan))
+    carry, opens_slice = F.col("_carry"), F.col("_place") == 1
+    sums = {name: F.col(name) + carry[name] for name in (*scan.running, *scan.total)}
+    lags = {name: F.when(opens_slice, carry[name]).otherwise(F.col(name)) for name in scan.previous}
+    joined = join_null_safe(local, carried, [by, _SLICE], "inner")
+    return joined.withColumns(sums | lags).drop(_SLICE, "_place", "_carry")
 
 
 def _carried_between_slices(
-    sliced: DataFrame,
-    by: str,
-    order: Sequence[str],
-    running: Mapping[str, Column],
-    total: Mapping[str, Column],
-    previous: Mapping[str, Column],
+    sliced: DataFrame, by: str, order: Sequence[str], scan: _Scan
 ) -> DataFrame:
-    """For each slice of a hot group, what the group's other slices add to every new column."""
+    """For each slice, what the other slices of its group add to every new column."""
+    sums = {**scan.running, **scan.total}
     summary = F.struct(
-        *[F.sum(value).alias(name) for name, value in {**running, **total}.items()],
-        *[F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()],
+        *[F.sum(value).alias(name) for name, value in sums.items()],
+        *[F.max_by(value, F.struct(*order)).alias(name) for name, value in scan.previous.items()],
     )
-    summaries = sliced.where(F.col(_SLICE) > 0).groupBy(by, _SLICE).agg(summary.alias("_own"))
     own = F.col("_own")
-    over_slices = [{name: own[name] for name in wanted} for wanted in (running, total, previous)]
-    scanned = _windowed(summaries, [by], [_SLICE], *over_slices)
-    others = [(F.col(name) - own[name]).alias(name) for name in (*running, *total)]
-    return scanned.select(by, _SLICE, F.struct(*others, *previous).alias("_carry"))
+    across_slices = _Scan(*[{name: own[name] for name in wanted} for wanted in scan])
+    summaries = sliced.groupBy(by, _SLICE).agg(summary.alias("_own"))
+    carry = F.struct(*[(F.col(name) - own[name]).alias(name) for name in sums], *scan.previous)
+    return across_slices.over(summaries, [by], [_SLICE]).select(by, _SLICE, carry.alias("_carry"))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -161,18 +137,43 @@ def with_descending_rank(rows: DataFrame, by: str, value: str, name: str) -> Dat
     return join_null_safe(rows, ranks, [by, value], "inner")
 
 
-def with_ntile(
-    rows: DataFrame, by: str, order: Sequence[str], buckets: Column | int, name: str
+def ntile_cells(
+    rows: DataFrame,
+    by: str,
+    value: str,
+    row_id: str,
+    buckets: Column | int,
+    aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Cut each group into consecutive buckets of equal count, the larger first, as NTILE does."""
-    one = F.lit(1)
-    placed = scan_groups(rows, by, order, running={"_position": one}, total={"_size": one})
-    index, size = F.col("_position") - 1, F.col("_size")
-    small, large_buckets = quotient(size, buckets), size % buckets
-    bucket = F.when(index < large_buckets * (small + 1), quotient(index, small + 1)).otherwise(
-        quotient(index - large_buckets, small)
-    )
-    return placed.withColumn(name, bucket + 1).drop("_position", "_size")
+    """Partial ``aggregates`` for the buckets that ``NTILE`` over ``value`` and ``row_id`` gives.
+
+    Each returned row is a *cell*: rows of one group with one ``value`` and one ``bucket``. The
+    rows themselves are never sorted. They are aggregated by value first. Only the few cells that
+    straddle a bucket boundary are then split, by block of ids and at last by id.
+    """
+    rows = rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
+    order = [value, "_block", row_id]
+    size = F.col("_rows")
+    first, last = _bucket_at(F.col("_seen") - size, buckets), _bucket_at(F.col("_seen") - 1, buckets)
+
+    unsettled, settled = rows, []
+    for depth in range(1, len(order) + 1):
+        keys = [by, *order[:depth]]
+        finer = unsettled.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
+        cells = materialize(union_all([finer, *settled]))
+        placed = scan_groups(cells, by, keys[1:], running={"_seen": size}, total={"_size": size})
+        settled = [placed.where(first == last).drop("_seen", "_size")]
+        # At most one cell per bucket boundary.
+        straddling = F.broadcast(placed.where(first != last).select(*keys))
+        unsettled = join_null_safe(rows, straddling, keys, "left_semi")
+    return placed.withColumn("bucket", first).drop("_block", row_id, "_rows", "_seen", "_size")
+
+
+def _bucket_at(index: Column, buckets: Column | int) -> Column:
+    """The bucket, from 1, of the row at ``index``, from 0; larger buckets come first."""
+    small, large_buckets = quotient(F.col("_size"), buckets), F.col("_size") % buckets
+    among_large = F.when(index < large_buckets * (small + 1), quotient(index, small + 1))
+    return among_large.otherwise(quotient(index - large_buckets, small)) + 1
 
 
 def exact_quantiles(

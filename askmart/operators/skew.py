@@ -13,7 +13,8 @@ DEFAULT_ROWS_PER_PIECE = 50_000
 
 # Only this many keys are split. Any other key then holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 10_000
+# No key is split into more pieces than this, which is enough to reach every core.
+MAX_PIECES = 10_000
 
 SALT = "_salt"
 
@@ -39,9 +40,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 
 def is_among(key: str, values) -> Column:
-    """Whether the column holds one of ``values``, which may include null."""
+    """Whether the column holds one of ``values``, which may include null; never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed
+    return listed | F.col(key).isNull() if None in values else listed & F.col(key).isNotNull()
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
         """The salting that suits the spread of ``key`` in ``rows``."""
         piece = rows_per_piece(rows.sparkSession)
-        sizes = hot_keys(rows, key)
-        return cls(key, {value: min(math.ceil(n / piece), MAX_SALTS) for value, n in sizes.items()})
+        sizes = hot_keys(rows, key).items()
+        return cls(key, {value: min(math.ceil(size / piece), MAX_PIECES) for value, size in sizes})
 
     @property
     def join_keys(self) -> list[str]:

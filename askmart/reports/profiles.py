@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.numbers import rounded_ratio
-from askmart.functions.outcomes import outcome_counts, per_question
-from askmart.operators.ordering import with_ntile
+from askmart.functions.outcomes import outcome_counts, per_question, rolled_up_outcome_counts
+from askmart.operators.ordering import ntile_cells
 from askmart.sources.files import materialize
 
 # The number of equal-count buckets for each quality. Scores vary too little for deciles.
@@ -36,9 +36,11 @@ def bucket_profile(questions: DataFrame, buckets: Mapping[str, int]) -> DataFram
     narrow = materialize(questions.select(*kept, *buckets))
     values = narrow.unpivot(kept, list(buckets), "quality", "value")
     bucket_count = F.coalesce(*[F.when(F.col("quality") == q, n) for q, n in buckets.items()])
-    bucketed = with_ntile(values, "quality", ["value", "question_id"], bucket_count, "decile")
-    counts = bucketed.groupBy("quality", "decile").agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"), *outcome_counts()
+    cells = ntile_cells(values, "quality", "value", "question_id", bucket_count, outcome_counts())
+    counts = cells.groupBy("quality", F.col("bucket").alias("decile")).agg(
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        *rolled_up_outcome_counts(),
     )
     return counts.select("quality", "decile", "min_value", "max_value", *_outcomes())
 
