@@ -27,7 +27,7 @@ def tag_count(tags: Column | str) -> Column:
 def canonical_group(tags: Column | str) -> Column:
     """The non-empty pieces rejoined in code point order; null when there are none."""
     ordered = F.sort_array(_named_pieces(tags))
-    return F.nullif(F.array_join(ordered, SEPARATOR), F.lit(""))
+    return F.when(F.btrim(tags, F.lit(SEPARATOR)) != "", F.array_join(ordered, SEPARATOR))
 
 
 def tag_set(tags: Column | str) -> Column:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +113,13 @@ def _sliced(
     dimensions = {name: star.dimensions[name] for name in names}
     rows = star.rows(warehouse, {dimension.column for dimension in dimensions.values()})
     rows = rows.withColumns({name: dimension.value() for name, dimension in dimensions.items()})
-    return rows.where(where) if where else rows
+    if not where:
+        return rows
+    try:
+        rows.select(*names).select(F.expr(where))
+    except AnalysisException as error:
+        raise ValueError(f"{where!r} is not a condition on dimensions") from error
+    return rows.where(where)
 
 
 def _sort_key(name: str) -> Column:

@@ -110,16 +110,20 @@ def _whole_dimension(stored: DataFrame, batch: DataFrame) -> DataFrame:
     One new question changes the volume on every row of its group, and popular groups change with
     every load. So the dimension is rewritten rather than merged into.
     """
-    incoming = questions.with_tag_group(batch).withColumn(questions.VOLUME, F.lit(None))
-    replaced = stored.join(batch, "question_id", "left_semi")
-    key = questions.group_key().alias("group_key")
-    touched = materialize(union_all([incoming.select(key), replaced.select(key)]).distinct())
-
-    merged = upsert(stored, incoming, ["question_id"]).select("*", key)
-    recounts = merged.groupBy("group_key").agg(F.count("*").alias("recount"))
-    recounts = materialize(recounts.join(touched, "group_key", "left_semi"))
+    stored = stored.withColumn("group_key", questions.group_key())
+    incoming = questions.with_tag_group(batch).withColumn("group_key", questions.group_key())
+    replaced = batch.select("question_id", F.lit("leaves").alias("move"))
+    versions = union_all(
+        [stored.join(replaced, "question_id", "left"), incoming.withColumn("move", F.lit("enters"))]
+    )
+    remains = ~F.col("move").eqNullSafe("leaves")
+    groups = versions.groupBy("group_key").agg(
+        F.count_if(remains).alias("recount"), F.count("move").alias("moves")
+    )
+    # Only the touched groups are joined back, so after a small load the dimension is not shuffled.
+    recounts = materialize(groups.where("moves > 0").drop("moves"))
     return (
-        lookup(merged, recounts, "group_key", "question_id")
+        lookup(versions.where(remains), recounts, "group_key", "question_id", probe=stored)
         .withColumn(questions.VOLUME, F.coalesce("recount", questions.VOLUME))
         .select(*questions.DIMENSION_COLUMNS)
     )

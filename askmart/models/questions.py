@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askmart.functions.keys import surrogate_key
 from askmart.functions.tags import canonical_group
 from askmart.operators.joins import lookup
+from askmart.sources.files import materialize
 
 VOLUME = "tag_combination_volume"
 
@@ -47,7 +48,7 @@ def fact_question(staged: DataFrame) -> DataFrame:
 
 def dim_question(staged: DataFrame) -> DataFrame:
     """One row per question with its attributes, tag group and that group's all-time volume."""
-    return with_group_volume(with_tag_group(staged)).select(*DIMENSION_COLUMNS)
+    return with_tag_group(staged, volume=True).select(*DIMENSION_COLUMNS)
 
 
 def canonical_tags(staged: DataFrame) -> DataFrame:
@@ -67,19 +68,20 @@ def canonical_tags(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_tag_group(rows: DataFrame) -> DataFrame:
-    """Add the order-independent group of ``tags`` and its key, which is null only for null tags.
+def with_tag_group(rows: DataFrame, volume: bool = False) -> DataFrame:
+    """Add the order-independent group of ``tags``, its key and, if asked for, its ``volume``.
 
-    Sorting a handful of tags in place costs far less than shuffling every question to look its
-    string up in ``canonical_tags``, so both models use this one expression.
+    The key is null only for null tags. Sorting a handful of tags in place costs far less than
+    shuffling every question to look its string up in ``canonical_tags``, so both models use this.
     """
     group = F.col("tags_group")
-    return rows.withColumn("tags_group", canonical_group("tags")).withColumns(
-        {
-            "tag_combination": group,
-            "tags_group_id": F.when(F.col("tags").isNotNull(), surrogate_key(group)),
-        }
+    grouped = rows.withColumns(
+        {"tags_group": canonical_group("tags"), "has_tags": F.col("tags").isNotNull()}
     )
+    if volume:
+        grouped = _with_group_volume(grouped)
+    key = F.when(F.col("has_tags"), surrogate_key(group))
+    return grouped.withColumns({"tag_combination": group, "tags_group_id": key}).drop("has_tags")
 
 
 def group_key() -> Column:
@@ -87,8 +89,12 @@ def group_key() -> Column:
     return F.coalesce("tags_group", F.lit(""))
 
 
-def with_group_volume(questions: DataFrame) -> DataFrame:
-    """Add the number of questions in each question's group; null groups count together."""
+def _with_group_volume(questions: DataFrame) -> DataFrame:
+    """Count and join back, as a window would put the most popular group into one task.
+
+    Most groups have a single question, and need not be looked up.
+    """
     keyed = questions.withColumn("group_key", group_key())
     volumes = keyed.groupBy("group_key").agg(F.count("*").alias(VOLUME))
-    return lookup(keyed, volumes, "group_key", "question_id").drop("group_key")
+    shared = materialize(volumes.where(F.col(VOLUME) > 1))
+    return lookup(keyed, shared, "group_key", "question_id").fillna(1, VOLUME).drop("group_key")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.operators.skew import SALT, Salting
+from askmart.operators.skew import SALT, Salting, fits_broadcast
 
 
 def lookup(
@@ -20,13 +20,15 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to one ``dimension`` row each, however unevenly ``key`` is spread.
 
-    Hot keys, null among them, are salted by ``row_id``. They are looked for in ``probe``: by
-    default ``rows``, better a frame with the same keys that is cheaper to compute. Adaptive
-    execution alone is not enough, as it cannot split a join whose one side is aggregated on the
-    key or whose output is.
+    A dimension within Spark's broadcast threshold needs no shuffle. Beyond it, hot keys, null
+    among them, are salted by ``row_id``; adaptive execution alone cannot split a join whose other
+    side is aggregated on the key. The hot keys are looked for in ``probe``: by default ``rows``,
+    better a frame with the same keys that is cheaper to compute.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
+    if fits_broadcast(dimension):
+        return rows.join(dimension, key, how)
     salting = Salting.measure(rows if probe is None else probe, key)
     scattered = salting.scatter(rows, row_id)
     return scattered.join(salting.replicate(dimension), salting.join_keys, how).drop(SALT)

@@ -32,7 +32,8 @@ def upsert(
     # that they reduce to lengths. An outer join stays where it is written.
     marks = batch.select(*key, F.lit(True).alias("_replaced"))
     kept = join_null_safe(target, marks, key, "left").where(F.col("_replaced").isNull())
-    return kept.drop("_replaced").unionByName(batch.where(~F.lit(deleted)).select(*target.columns))
+    added = batch.where(~F.lit(deleted).eqNullSafe(True)).select(*target.columns)
+    return kept.drop("_replaced").unionByName(added)
 
 
 def raised_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -23,8 +23,8 @@ from askmart.sources.files import materialize
 
 _SLICE = "_slice"
 
-# Ids that differ only in this many low bits form a block, which so has at most 65,536 rows.
-_BLOCK_BITS = 16
+# Ids that differ only in this many low bits form a block, which so has at most 16,384 rows.
+_BLOCK_BITS = 14
 
 
 class _Scan(NamedTuple):
@@ -152,20 +152,22 @@ def ntile_cells(
     straddle a bucket boundary are then split, by block of ids and at last by id.
     """
     rows = rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
-    order = [value, "_block", row_id]
-    size = F.col("_rows")
-    first, last = _bucket_at(F.col("_seen") - size, buckets), _bucket_at(F.col("_seen") - 1, buckets)
-
-    unsettled, settled = rows, []
-    for depth in range(1, len(order) + 1):
-        keys = [by, *order[:depth]]
-        finer = unsettled.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-        cells = materialize(union_all([finer, *settled]))
-        placed = scan_groups(cells, by, keys[1:], running={"_seen": size}, total={"_size": size})
-        settled = [placed.where(first == last).drop("_seen", "_size")]
-        # At most one cell per bucket boundary.
-        straddling = F.broadcast(placed.where(first != last).select(*keys))
-        unsettled = join_null_safe(rows, straddling, keys, "left_semi")
+    size, seen = F.col("_rows"), F.col("_seen")
+    first, last = _bucket_at(seen - size, buckets), _bucket_at(seen - 1, buckets)
+
+    keys, settled = [by], []
+    for finer_key in (value, "_block", row_id):
+        keys.append(finer_key)
+        cells = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates))
+        placed = scan_groups(
+            union_all([cells, *settled]), by, keys[1:], running={"_seen": size}, total={"_size": size}
+        )
+        if finer_key != row_id:
+            # At most one cell per boundary is fetched. A hash collision splits one cell too many.
+            cell = F.xxhash64(*keys)
+            split = cell.isin([row[0] for row in placed.where(first != last).select(cell).collect()])
+            settled.append(cells.where(~split))
+            rows = rows.where(split)
     return placed.withColumn("bucket", first).drop("_block", row_id, "_rows", "_seen", "_size")
 
 

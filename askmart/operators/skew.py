@@ -19,6 +19,7 @@ MAX_PIECES = 10_000
 SALT = "_salt"
 
 _SAMPLED_PER_PIECE = 100
+_MIN_BYTES_PER_ROW = 8
 
 
 def rows_per_piece(spark: SparkSession) -> int:
@@ -26,13 +27,26 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, the one by which it chooses to broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The hot values of an integer or string column, null included, with their estimated rows.
 
-    This runs one small job on a sample of that column. The estimates only decide how work is
-    divided, so an error in them never changes a result.
+    Unless the whole input is tiny, this runs one job on a sample of that column. The estimates
+    only decide how work is divided, so an error in them never changes a result.
     """
     threshold = rows_per_piece(rows.sparkSession)
+    if estimated_bytes(rows) < threshold * _MIN_BYTES_PER_ROW:
+        return {}
     rate = min(1.0, _SAMPLED_PER_PIECE / threshold)
     counts = rows.select(F.col(key).alias("value")).sample(rate, seed=0).groupBy("value").count()
     hottest = counts.where(F.col("count") > threshold * rate).orderBy(F.desc("count"))
@@ -68,7 +82,9 @@ class Salting:
         """Give each row one salt. It follows from ``row_id``, so a retried task repeats it."""
         if not self.salts:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(row_id), self._salt_count()).cast("int"))
+        salt = F.pmod(F.xxhash64(row_id), self._salt_count()).cast("int")
+        # Were the salt nullable, Spark would compute it again in a null filter below the join.
+        return rows.withColumn(SALT, F.coalesce(salt, F.lit(0)))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""

@@ -21,7 +21,9 @@ _OUTCOME_INPUTS = ["answer_count", "has_accepted_answer"]
 
 def content_length_profile(questions: DataFrame) -> DataFrame:
     """Outcomes across the deciles of body length and of title length."""
-    return bucket_profile(questions, LENGTH_BUCKETS)
+    # Bucketing reads its input three times, and measuring the texts once is enough.
+    lengths = materialize(questions.select("question_id", *_OUTCOME_INPUTS, *LENGTH_BUCKETS))
+    return bucket_profile(lengths, LENGTH_BUCKETS)
 
 
 def engagement_profile(questions: DataFrame) -> DataFrame:
@@ -31,10 +33,7 @@ def engagement_profile(questions: DataFrame) -> DataFrame:
 
 def bucket_profile(questions: DataFrame, buckets: Mapping[str, int]) -> DataFrame:
     """Outcomes per exact equal-count bucket of each column; ``question_id`` breaks ties."""
-    kept = ["question_id", *_OUTCOME_INPUTS]
-    # Bucketing reads its input several times, and measuring the texts once is enough.
-    narrow = materialize(questions.select(*kept, *buckets))
-    values = narrow.unpivot(kept, list(buckets), "quality", "value")
+    values = questions.unpivot(["question_id", *_OUTCOME_INPUTS], list(buckets), "quality", "value")
     bucket_count = F.coalesce(*[F.when(F.col("quality") == q, n) for q, n in buckets.items()])
     cells = ntile_cells(values, "quality", "value", "question_id", bucket_count, outcome_counts())
     counts = cells.groupBy("quality", F.col("bucket").alias("decile")).agg(

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askmart.operators.merge import latest_per_key, raised_totals, upsert
 from askmart.sources.files import finished_folders
@@ -42,6 +43,7 @@ class StoredTable:
         self.path = path
         self.key = list(key)
         self.max_merges = max_merges
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had before the one with the given label."""
@@ -56,11 +58,11 @@ class StoredTable:
         writes = _since_last_full(self._writes(before))
         if not writes:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        rows = self.spark.read.parquet(*[w.path for w in writes if w.kind != _MERGE])
-        batches = [w.path for w in writes if w.kind == _MERGE]
+        rows = self._scan([write.path for write in writes if write.kind != _MERGE])
+        batches = [write.path for write in writes if write.kind == _MERGE]
         if not batches:
             return rows
-        changes = self.spark.read.parquet(*batches)
+        changes = self._scan(batches)
         if len(batches) > 1:
             changes = latest_per_key(changes, self.key, _NUMBER)
         return upsert(rows, changes, self.key, deleted=F.col(_DELETED))
@@ -81,7 +83,7 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge on")
         if not self.exists():
-            self.replace(batch.where(~F.lit(deleted)), label)
+            self.replace(batch.where(~F.lit(deleted).eqNullSafe(True)), label)
             return
         self._write(batch.withColumn(_DELETED, F.lit(deleted)), _MERGE, label)
         if len(_since_last_full(self._writes())) > self.max_merges:
@@ -111,6 +113,12 @@ class StoredTable:
         # The random ending keeps a retry clear of whatever a stopped attempt left behind.
         folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._schemas[folder] = rows.schema
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """Read folders, sparing Spark a job for the schema if this object wrote the last one."""
+        schema = self._schemas.get(folders[-1])
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
     def _writes(self, before: str | None = None) -> list[_Write]:
         writes = []

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +85,17 @@ class Warehouse:
     ):
         self.spark = spark
         self.source_dir = source_dir
+        self.output_dir = output_dir or scratch_folder(spark)
         self.run_date = run_date
-        self._output_dir = output_dir
+        self._tables: dict[str, StoredTable] = {}
         self._published: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, output_dir: str) -> "Warehouse":
+    def open(
+        cls, spark: SparkSession, output_dir: str, run_date: date = DEFAULT_RUN_DATE
+    ) -> "Warehouse":
         """The models that earlier runs have published under ``output_dir``."""
-        return cls(spark, None, output_dir).use_stored()
+        return cls(spark, None, output_dir, run_date).use_stored()
 
     def use_stored(self) -> "Warehouse":
         """From now on read every model that has a stored table from that table."""
@@ -107,11 +109,6 @@ class Warehouse:
         """Whether a model is read from its stored table."""
         return name in self._published
 
-    @cached_property
-    def output_dir(self) -> str:
-        """The folder that holds the layers."""
-        return self._output_dir or scratch_folder(self.spark)
-
     def __getitem__(self, name: str) -> DataFrame:
         return self._published[name] if name in self._published else MODELS[name].derive(self)
 
@@ -125,7 +122,8 @@ class Warehouse:
         """Where a model is stored or, given a ``layer``, any other table."""
         if layer is None:
             layer, key = MODELS[name].layer, _MERGE_KEYS.get(name, ())
-        return StoredTable(self.spark, f"{self.output_dir}/{layer}/{name}", key)
+        path = f"{self.output_dir}/{layer}/{name}"
+        return self._tables.setdefault(path, StoredTable(self.spark, path, key))
 
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
@@ -166,9 +164,7 @@ class Warehouse:
         if self.is_published("fact_question") and self.is_published("dim_question"):
             dimension = self["dim_question"].select("question_id", *attributes)
             return self["fact_question"].join(dimension, "question_id", how)
-        rows = questions.with_tag_group(self["stg_questions"])
-        if questions.VOLUME in attributes:
-            rows = questions.with_group_volume(rows)
+        rows = questions.with_tag_group(self["stg_questions"], questions.VOLUME in attributes)
         return rows.select(*questions.FACT_COLUMNS, *attributes)
 
     def tag_star(self, columns: Collection[str]) -> DataFrame:

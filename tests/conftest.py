@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from askmart.operators.skew import ROWS_PER_PIECE_SETTING
+from askmart.plans.build import warehouse_build
 from askmart.sources.files import CHECKPOINT_SETTING
+from askmart.warehouse import Warehouse
 from tests.rough_forum import rough_forum
-from tests.support import write_forum
+from tests.small_forum import QUESTIONS, TAGS
+from tests.support import session_settings, write_forum
 
 
 @pytest.fixture(scope="session")
@@ -50,9 +53,27 @@ def empty_dir(tmp_path_factory) -> str:
     return write_forum(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory) -> str:
+    return write_forum(tmp_path_factory.mktemp("small"), posts_questions=QUESTIONS, forum_tags=TAGS)
+
+
+@pytest.fixture(params=["sample_dir", "rough_dir", "empty_dir"])
+def any_forum(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def built(spark, rough_dir, tmp_path_factory) -> Warehouse:
+    """The rough forum's published warehouse, opened without its sources."""
+    output_dir = str(tmp_path_factory.mktemp("warehouse"))
+    warehouse_build(spark, rough_dir, output_dir)
+    return Warehouse.open(spark, output_dir)
+
+
 @pytest.fixture
 def tiny_pieces(spark):
-    """Make a key with more than 20 rows count as hot, so that small data takes the skew paths."""
-    spark.conf.set(ROWS_PER_PIECE_SETTING, "20")
-    yield
-    spark.conf.unset(ROWS_PER_PIECE_SETTING)
+    """Send small data down the paths for large data: 20 rows make a key hot, nothing is small."""
+    settings = {ROWS_PER_PIECE_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

@@ -1,14 +1,18 @@
 """Helpers for comparing results, and for writing small forums."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from askmart.sources.schemas import SCHEMAS
 from askmart.specs import sql_spec
@@ -22,6 +26,43 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """A job was cut short by a test."""
+
+
+def stopping(owner: type, method: str, after: int):
+    """A context in which a method does its work ``after`` times, the last one ending the job."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def counted(*args, **kwargs):
+        call = next(calls)
+        result = original(*args, **kwargs) if call <= after else None
+        if call >= after:
+            raise Stopped
+        return result
+
+    return patch.object(owner, method, counted)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not otherwise have, for one block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def at(text: str) -> datetime:
     """A UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
