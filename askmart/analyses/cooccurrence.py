@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askmart.functions.outcomes import acceptance_counts
 from askmart.functions.tags import SEPARATOR, tag_set
 from askmart.operators.graph import connected_components
 from askmart.operators.itemsets import frequent_itemsets
@@ -89,8 +90,7 @@ def frequent_tag_sets(
 
 
 def _baskets(questions: DataFrame) -> DataFrame:
-    counts = [F.count("*").alias("questions"), F.count_if("has_accepted_answer").alias("accepted")]
-    return materialize(questions.groupBy(tag_set("tags").alias("tags")).agg(*counts))
+    return materialize(questions.groupBy(tag_set("tags").alias("tags")).agg(*acceptance_counts()))
 
 
 def _question_count(baskets: DataFrame) -> DataFrame:

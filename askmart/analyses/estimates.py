@@ -29,7 +29,8 @@ def approx_quality_deciles(
         ).alias(name)
         for name in qualities
     ]
-    stacked = _few_partitions(questions).agg(*summaries).unpivot([], qualities, "quality", "summary")
+    sketched = _few_partitions(questions).agg(*summaries)
+    stacked = sketched.unpivot([], qualities, "quality", "summary")
     bounds = stacked.select("*", F.posexplode("summary.bounds").alias("index", "upper_bound"))
     decile = (F.col("index") + 1).cast("long").alias("decile")
     return bounds.select("quality", decile, "summary.questions", "upper_bound")

@@ -10,12 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from askmart.metrics.query import query_metrics
 from askmart.models.incremental import LOOKBACK_DAYS
 from askmart.plans.build import warehouse_build
-from askmart.plans.refresh import refresh_fact_tag_daily, warehouse_daily_refresh
+from askmart.plans.refresh import full_refresh, refresh_fact_tag_daily, warehouse_daily_refresh
 from askmart.quality.checks import DataQualityError, enforce
 from askmart.quality.suite import check_warehouse
-from askmart.reports.catalog import publish_reports
+from askmart.reports.catalog import create_report_views, publish_reports
 from askmart.session import start_session
-from askmart.warehouse import Warehouse
+from askmart.streaming import answers, questions, votes
+from askmart.streaming.runner import Pace
+from askmart.warehouse import MODELS, Warehouse
+
+_STREAMS = {
+    "question-upsert": questions.stream_question_upsert,
+    "tag-daily": questions.stream_tag_daily,
+    "tag-group-volume": questions.stream_tag_group_volume,
+    "answer-ingest": answers.stream_answer_ingest,
+    "first-day-answers": answers.stream_first_day_answers,
+    "vote-velocity": votes.stream_vote_velocity,
+}
 
 _SHOWN_ROWS = 200
 
@@ -32,14 +43,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(warehouse_build(spark, options.source, options.warehouse, options.run_date))
+    if options.models:
+        warehouse = Warehouse(spark, options.source, options.warehouse, options.run_date)
+        warehouse.publish_all(options.models)
+    else:
+        _show(warehouse_build(spark, options.source, options.warehouse, options.run_date))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    log = warehouse_daily_refresh(spark, options.source, options.warehouse, options.lookback_days)
-    refresh_fact_tag_daily(spark, options.source, options.warehouse)
+    locations = options.source, options.warehouse
+    if options.full:
+        full_refresh(spark, *locations)
+    else:
+        log = warehouse_daily_refresh(spark, *locations, options.lookback_days)
+        _show(log.orderBy("load_date", "model", ascending=[False, True]))
+    refresh_fact_tag_daily(spark, *locations)
     publish_reports(Warehouse.open(spark, options.warehouse, options.run_date))
-    _show(log.orderBy("load_date", "model", ascending=[False, True]))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -53,8 +72,24 @@ def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     result = query_metrics(
         warehouse, options.metrics, options.group_by, options.where, options.order, options.limit
     )
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(result, options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse.open(spark, options.warehouse)
+    warehouse.create_views([name for name in MODELS if warehouse.is_published(name)])
+    create_report_views(warehouse)
+    _deliver(spark.sql(options.query), options.output)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    pace = Pace(options.max_files, options.interval)
+    _STREAMS[options.name](spark, options.source, options.warehouse, pace)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         _show(result)
 
@@ -70,34 +105,44 @@ def _names(text: str) -> list[str]:
 def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the published tables")
+    querying = argparse.ArgumentParser(add_help=False, parents=[stored])
+    querying.add_argument("--output", help="write the result to this new folder as Parquet")
     loading = argparse.ArgumentParser(add_help=False, parents=[stored])
-    loading.add_argument("--source", required=True, help="folder of the raw tables, or catalog:NAME")
-    loading.add_argument(
-        "--run-date",
-        type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="the day to report as of (default: today)",
-    )
+    loading.add_argument("--source", required=True, help="folder of raw tables, or catalog:NAME")
+    dated = argparse.ArgumentParser(add_help=False, parents=[loading])
+    today = datetime.now(UTC).date()
+    dated.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
 
     parser = argparse.ArgumentParser(prog="askmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    build = commands.add_parser("build", parents=[loading], help="publish all models and reports")
+    build = commands.add_parser("build", parents=[dated], help="publish all models and reports")
+    build.add_argument("--models", nargs="+", choices=MODELS, help="publish only these models")
     build.set_defaults(run=_build)
 
-    refresh = commands.add_parser("refresh", parents=[loading], help="take in new daily loads")
+    refresh = commands.add_parser("refresh", parents=[dated], help="take in new daily loads")
     refresh.add_argument("--lookback-days", type=float, default=LOOKBACK_DAYS)
+    refresh.add_argument("--full", action="store_true", help="rebuild with all changes applied")
     refresh.set_defaults(run=_refresh)
 
     check = commands.add_parser("check", parents=[stored], help="run all data checks")
     check.set_defaults(run=_check)
 
-    metrics = commands.add_parser("metrics", parents=[stored], help="query named metrics")
+    metrics = commands.add_parser("metrics", parents=[querying], help="query named metrics")
     metrics.add_argument("metrics", type=_names, help="comma-separated metrics")
     metrics.add_argument("--group-by", type=_names, default=[], help="comma-separated dimensions")
     metrics.add_argument("--where", help="Spark SQL condition on dimensions")
     metrics.add_argument("--order", type=_names, default=[], help="--order=-NAME sorts descending")
     metrics.add_argument("--limit", type=int)
-    metrics.add_argument("--output", help="write the result to this new folder as Parquet")
     metrics.set_defaults(run=_metrics)
+
+    sql = commands.add_parser("sql", parents=[querying], help="query models and reports by name")
+    sql.add_argument("query", help="a Spark SQL query")
+    sql.set_defaults(run=_sql)
+
+    stream = commands.add_parser("stream", parents=[loading], help="keep a live table current")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--max-files", type=int, default=Pace().max_files, help="files per batch")
+    stream.add_argument("--interval", help="keep running, and look this often: '5 minutes'")
+    stream.set_defaults(run=_stream)
     return parser

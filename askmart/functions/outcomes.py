@@ -9,6 +9,11 @@ def is_answered() -> Column:
     return F.coalesce(F.col("answer_count") > 0, F.lit(False))
 
 
+def acceptance_counts() -> list[Column]:
+    """The additive counts ``questions`` and ``accepted``."""
+    return [F.count("*").alias("questions"), F.count_if("has_accepted_answer").alias("accepted")]
+
+
 def outcome_counts() -> list[Column]:
     """The additive counts ``total_questions``, ``total_answers``, ``answered`` and ``accepted``."""
     return [

@@ -2,14 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.analyses.tags import by_tag
-from askmart.functions.tags import tag_set
+from askmart.functions.outcomes import acceptance_counts
 from askmart.learning.effects import post_terms
 from askmart.learning.holdout import DEFAULT_CUTOFF, split_by_creation
 from askmart.operators.joins import lookup
@@ -19,9 +18,8 @@ from askmart.sources.files import materialize
 MIN_TAG_CORRELATION = 0.000001
 MAX_TAG_CORRELATION = 0.5
 
-_TAG_FEATURES = 1 << 15
-# The precision of a normal prior on every coefficient. It keeps rare tags near zero.
-_PRIOR_PRECISION = 20.0
+# Just enough of a penalty to keep the coefficients finite on a short history.
+_RIDGE = 1e-4
 
 
 def predict_acceptance(
@@ -29,46 +27,59 @@ def predict_acceptance(
 ) -> DataFrame:
     """For each question from ``cutoff`` on, a probability learned from the questions before it.
 
-    The model is a logistic regression on the post's qualities, its tags and its asker's
-    reputation. It sees nothing that answers or votes produce.
+    The model is a logistic regression on the post's qualities, its asker's reputation and the
+    past acceptance of its tags. It sees nothing that a scored question's answers or votes produce.
     """
-    history, new = split_by_creation(materialize(_examples(questions, users)), cutoff)
-    size, accepted = history.agg(F.count("*"), F.count_if("has_accepted_answer")).first()
+    examples = materialize(_examples(questions, users, cutoff)).withColumns(
+        {"features": array_to_vector("inputs"), "label": F.col("has_accepted_answer").cast("int")}
+    )
+    history, new = split_by_creation(examples, cutoff)
+    size, accepted = history.agg(*acceptance_counts()).first()
     if accepted in (0, size):
         probability = F.lit((accepted + 1) / (size + 2))
     else:
-        regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=50, tol=1e-5
-        )
-        new = regression.fit(_vectorized(history)).transform(_vectorized(new))
-        probability = vector_to_array("probability")[1]
+        probability = _probability(LogisticRegression(regParam=_RIDGE).fit(history))
     return new.select("question_id", "has_accepted_answer", probability.alias("probability"))
 
 
-def _examples(questions: DataFrame, users: DataFrame) -> DataFrame:
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as a plain expression.
+
+    ``model.transform`` would ship the training summary and with it the session, which cannot be
+    serialised once any job in it has used an ``Observation``.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.col("inputs")[i] * weight for i, weight in enumerate(weights)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _examples(questions: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each question with its ``inputs``; a missing number is 0, with a flag that says so."""
     askers = users.select(F.col("user_id").alias("owner_user_id"), "reputation")
     numbers = [*post_terms().values(), F.log1p("reputation")]
     known = [F.greatest(number.cast("double"), F.lit(0.0)) for number in numbers]
-    unknown = [number.isNull().cast("double") for number in numbers]
-    return lookup(questions, askers, "owner_user_id", "question_id").select(
-        "question_id",
-        "creation_date",
-        "has_accepted_answer",
-        F.array(*known, *unknown).alias("numbers"),
-        F.coalesce(tag_set("tags"), F.array()).alias("tags"),
+    missing = [number.isNull().cast("double") for number in numbers]
+    inputs = F.array(*known, *missing, F.zeroifnull("tag_advantage")).alias("inputs")
+    return (
+        lookup(questions, askers, "owner_user_id", "question_id")
+        .join(_tag_advantage(questions, cutoff), "question_id", "left")
+        .select("question_id", "creation_date", "has_accepted_answer", inputs)
     )
 
 
-def _vectorized(examples: DataFrame) -> DataFrame:
-    labelled = examples.withColumns(
-        {
-            "label": F.col("has_accepted_answer").cast("double"),
-            "numbers": array_to_vector("numbers"),
-        }
-    )
-    hashing = HashingTF(inputCol="tags", outputCol="tag_vector", numFeatures=_TAG_FEATURES)
-    assembler = VectorAssembler(inputCols=["numbers", "tag_vector"], outputCol="features")
-    return assembler.transform(hashing.transform(labelled))
+def _tag_advantage(questions: DataFrame, cutoff: datetime) -> DataFrame:
+    """How far the smoothed rates of a question's tags lie above the mean, on average.
+
+    A training question is taken out of its own tags' rates, or they would give its label away.
+    """
+    rates = smoothed_tag_acceptance(split_by_creation(questions, cutoff)[0])
+    counted = F.col("creation_date") < cutoff
+    advantage = _smoothed_rate(
+        F.col("accepted") - (counted & F.col("has_accepted_answer")).cast("int"),
+        F.col("questions") - counted.cast("int"),
+    ) - F.col("prior_mean")
+    tagged = lookup(by_tag(questions), rates, "tag", "question_id", how="inner")
+    return tagged.groupBy("question_id").agg(F.avg(advantage).alias("tag_advantage"))
 
 
 def smoothed_tag_acceptance(questions: DataFrame) -> DataFrame:
@@ -77,16 +88,16 @@ def smoothed_tag_acceptance(questions: DataFrame) -> DataFrame:
     The prior is a beta distribution fitted to all tags by the method of moments. It weighs as
     much as ``prior_strength`` questions.
     """
-    counts = [F.count("*").alias("questions"), F.count_if("has_accepted_answer").alias("accepted")]
-    tags = materialize(by_tag(questions).groupBy("tag").agg(*counts))
+    tags = materialize(by_tag(questions).groupBy("tag").agg(*acceptance_counts()))
     mean, strength = _beta_prior(tags)
-    return tags.withColumns(
-        {
-            "prior_mean": F.lit(mean),
-            "prior_strength": F.lit(strength),
-            "smoothed_rate": (F.col("accepted") + strength * mean) / (F.col("questions") + strength),
-        }
-    )
+    with_prior = tags.withColumns({"prior_mean": F.lit(mean), "prior_strength": F.lit(strength)})
+    rate = _smoothed_rate(F.col("accepted"), F.col("questions"))
+    return with_prior.withColumn("smoothed_rate", rate)
+
+
+def _smoothed_rate(accepted: Column, questions: Column) -> Column:
+    strength = F.col("prior_strength")
+    return (accepted + strength * F.col("prior_mean")) / (questions + strength)
 
 
 def _beta_prior(tags: DataFrame) -> tuple[float, float]:

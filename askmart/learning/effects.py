@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.outcomes import is_answered
 from askmart.functions.times import FORUM_START, utc_year
+from askmart.operators.joins import union_all
 from askmart.reports.profiles import DISCRETE_QUALITIES, ENGAGEMENT_BUCKETS, LENGTH_BUCKETS
 from askmart.sources.files import materialized
 
@@ -30,8 +31,8 @@ def quality_correlations(questions: DataFrame) -> DataFrame:
     stacked = questions.withColumns(outcomes).unpivot(list(outcomes), values, "quality", "value")
     results = F.array(*[_correlation(F.col("value"), name) for name in outcomes]).alias("results")
     # One row without a value per quality keeps all qualities in the result of an empty forum.
-    blanks = questions.sparkSession.range(1).select(F.explode(F.lit(list(QUALITIES))).alias("quality"))
-    by_quality = stacked.unionByName(blanks, allowMissingColumns=True).groupBy("quality")
+    blanks = questions.sparkSession.tvf.explode(F.lit(list(QUALITIES))).toDF("quality")
+    by_quality = union_all([stacked, blanks]).groupBy("quality")
     return by_quality.agg(results).select("quality", F.inline("results"))
 
 

@@ -15,6 +15,7 @@ from askmart.functions.tags import tag_set
 from askmart.functions.text import strip_markup
 from askmart.learning.holdout import DEFAULT_CUTOFF, split_by_creation
 from askmart.operators.joins import lookup, union_all
+from askmart.operators.skew import on_all_cores
 from askmart.sources.files import materialize
 
 # How many standard errors below its observed rate a rule is trusted.
@@ -33,7 +34,7 @@ def suggest_tags(
     commonest = dict(shares.orderBy(F.desc("score"), "tag").take(count))
     rules = materialize(_word_rules(history, commonest, count))
 
-    words = new.select("question_id", F.explode(_words()).alias("word"))
+    words = on_all_cores(new).select("question_id", F.explode(_words()).alias("word"))
     triggered = lookup(words, rules, "word", "question_id", how="inner")
     defaults = F.map_from_arrays(F.lit(list(commonest)), F.lit(list(commonest.values())))
     fallback = new.select("question_id", defaults.cast("map<string, double>").alias("scores"))
@@ -57,14 +58,14 @@ def _word_rules(history: DataFrame, commonest: dict[str, float], count: int) ->
     decide a suggestion, so leaving those out changes nothing.
     """
     tags = F.concat(F.coalesce(tag_set("tags"), F.array()), F.array(F.lit(_ANY_TAG)))
-    together = (
-        history.select(tags.alias("tags"), "title", "body")
+    together = materialize(
+        on_all_cores(history)
+        .withColumn("tags", tags)
         .select("tags", F.explode(_words()).alias("word"))
         .select("word", F.explode("tags").alias("tag"))
         .groupBy("word", "tag")
         .count()
     )
-    together = materialize(together)
     is_total = F.col("tag") == _ANY_TAG
     totals = together.where(is_total).select("word", F.col("count").alias("trials"))
     rules = lookup(together.where(~is_total), totals, "word", "tag", how="inner")

@@ -75,7 +75,7 @@ def _value(measures: list[Column], name: str) -> Column:
 
 
 QUESTIONS = Star(
-    rows=partial(Warehouse.question_star, how="left"),
+    rows=partial(Warehouse.question_star, keep_unmatched=True),
     measures={
         # The id is the fact's key, so counting it is an exact distinct count.
         "total_questions": "count(question_id)",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from askmart.models import questions, tags
 from askmart.operators.joins import join_null_safe, lookup, union_all
-from askmart.operators.merge import latest_per_key, lookback_condition, upsert
+from askmart.operators.merge import latest_per_key, newest_times, upsert, within_lookback
 from askmart.sources.files import materialize
 
 LOOKBACK_DAYS = 3
@@ -26,20 +26,25 @@ MAX_TOUCHED_TAG_DAYS = 5_000_000
 class RefreshRule:
     """The refresh of one model.
 
-    ``new_rows`` takes the stored model and the selected staged questions. It returns the rows to
-    merge or, if ``rewrites`` is set, the whole model.
+    Attributes:
+        key: the model's key; ``source_key`` is its name in the staged questions.
+        times: the columns by which a question counts as recent.
+        build: makes the model in full from staged questions.
+        new_rows: takes the stored model and the selected questions, and returns the rows to merge
+            or, if ``rewrites`` is set, the whole model.
     """
 
     model: str
     key: str
     source_key: str
     times: tuple[str, ...]
+    build: Callable[[DataFrame], DataFrame]
     new_rows: Callable[[DataFrame, DataFrame], DataFrame]
     rewrites: bool = False
 
     def selects(self, stored: DataFrame, lookback_days: float = LOOKBACK_DAYS) -> Column:
         """The condition that picks this model's batch out of the staged questions."""
-        return lookback_condition(stored, self.times, lookback_days)
+        return within_lookback(newest_times(stored, self.times), lookback_days)
 
     def refresh(
         self, stored: DataFrame, staged: DataFrame, lookback_days: float = LOOKBACK_DAYS
@@ -54,7 +59,7 @@ def current_questions(staged: DataFrame, changes: DataFrame) -> DataFrame:
 
     The result has the columns of ``staged``; leave out the ones that are not needed.
     """
-    versions = changes.select("change_id", "is_deleted", *staged.columns)
+    versions = changes.select("change_id", "is_deleted", *staged.drop("change_id").columns)
     newest = latest_per_key(versions, ["question_id"], "change_id")
     return upsert(staged, newest, ["question_id"], deleted=F.col("is_deleted"))
 
@@ -65,7 +70,7 @@ def tag_day_changes(
     changed_versions: DataFrame,
     max_touched: int = MAX_TOUCHED_TAG_DAYS,
 ) -> DataFrame:
-    """The ``insert``, ``update`` and ``delete`` actions that level a stored tag fact with the source.
+    """The inserts, updates and deletes that bring a stored tag fact level with the source.
 
     ``changed_versions`` holds every version, old and new, of the questions that have changed. Only
     their tag-days are recounted, unless there are more than ``max_touched``; then all are.
@@ -100,7 +105,8 @@ def _fact_rows(_stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _mapping_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's tag strings, keeping a stored time where it is later than the batch's."""
-    known = stored.withColumnRenamed("raw_tags", "tags").join(batch, "tags", "left_semi")
+    strings = batch.select("tags").distinct()
+    known = stored.withColumnRenamed("raw_tags", "tags").join(strings, "tags", "left_semi")
     return questions.canonical_tags(union_all([batch, known]))
 
 
@@ -134,6 +140,7 @@ FACT_QUESTION = RefreshRule(
     key="question_id",
     source_key="question_id",
     times=("creation_date",),
+    build=questions.fact_question,
     new_rows=_fact_rows,
 )
 CANONICAL_TAGS = RefreshRule(
@@ -141,6 +148,7 @@ CANONICAL_TAGS = RefreshRule(
     key="raw_tags",
     source_key="tags",
     times=("creation_date", "last_edit_date"),
+    build=questions.canonical_tags,
     new_rows=_mapping_rows,
 )
 DIM_QUESTION = RefreshRule(
@@ -148,6 +156,7 @@ DIM_QUESTION = RefreshRule(
     key="question_id",
     source_key="question_id",
     times=("creation_date", "last_edit_date"),
+    build=questions.dim_question,
     new_rows=_whole_dimension,
     rewrites=True,
 )

@@ -4,7 +4,7 @@ Each iteration is written to shared storage, so plans stay short and a lost exec
 one iteration.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import lookup
@@ -54,7 +54,9 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """
     edges = materialize(edges)
     nodes = materialize(_weights_per_node(edges))
-    node_count = nodes.count() or 1
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.withColumn("rank", F.lit(0.0))
 
     salting = Salting.measure(edges, "source")
     senders = salting.replicate(nodes.select(F.col("node").alias("source"), "out_weight"))
@@ -72,12 +74,14 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     try:
         for _ in range(iterations):
             sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
+            passed_on = Observation()
             inflow = materialize(
                 shares.join(sent, salting.join_keys, "left")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("share") * (base + from_edges)).alias("inflow"))
+                .observe(passed_on, F.sum(from_edges).alias("total"))
             )
-            base = (1 - inflow.agg(F.zeroifnull(F.sum(from_edges))).first()[0]) / node_count
+            base = (1 - passed_on.get["total"]) / node_count
     finally:
         shares.unpersist()
     return nodes.join(inflow, "node", "left").withColumn("rank", base + from_edges).drop("inflow")

@@ -9,17 +9,6 @@ from askmart.operators.joins import union_all
 from askmart.sources.files import materialize
 
 
-def extend_subsets(subsets: DataFrame) -> DataFrame:
-    """Grow each ``subset`` by each item of ``rest``, keeping only the items after it as ``rest``."""
-    chosen = subsets.select("*", F.posexplode("rest").alias("_index", "_item"))
-    return chosen.withColumns(
-        {
-            "subset": F.concat("subset", F.array("_item")),
-            "rest": F.slice("rest", F.col("_index") + 2, F.array_size("rest")),
-        }
-    ).drop("_index", "_item")
-
-
 def frequent_itemsets(
     baskets: DataFrame,
     items: str,
@@ -39,12 +28,26 @@ def frequent_itemsets(
         F.slice(items, 1, 0).alias("subset"), F.col(items).alias("rest"), weight, *sums
     )
     levels = []
-    for _ in range(max_size):
-        candidates = extend_subsets(candidates)
+    for size in range(1, max_size + 1):
+        candidates = _extend(candidates)
         counted = candidates.groupBy("subset").agg(*totals)
-        frequent = materialize(counted.where(F.col(weight) >= min_weight))
-        levels.append(frequent)
-        if frequent.isEmpty():
+        levels.append(materialize(counted.where(F.col(weight) >= min_weight)))
+        if size == max_size or levels[-1].isEmpty():
             break
-        candidates = candidates.join(frequent.select("subset"), "subset", "left_semi")
+        extensible = candidates.where(F.array_size("rest") > 0)
+        candidates = extensible.join(levels[-1].select("subset"), "subset", "left_semi")
+        if size > 1:
+            # Unlike single items, few larger subsets survive: cheaper to keep than to find again.
+            candidates = materialize(candidates)
     return union_all(levels)
+
+
+def _extend(subsets: DataFrame) -> DataFrame:
+    """Grow each ``subset`` by each item of ``rest``, leaving the items after it as the rest."""
+    chosen = subsets.select("*", F.posexplode("rest").alias("_index", "_item"))
+    return chosen.withColumns(
+        {
+            "subset": F.concat("subset", F.array("_item")),
+            "rest": F.slice("rest", F.col("_index") + 2, F.array_size("rest")),
+        }
+    ).drop("_index", "_item")

@@ -1,7 +1,7 @@
 """The steps of an incremental load: pick the recent rows, keep the newest, merge by key."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,17 +43,20 @@ def raised_totals(totals: DataFrame, increments: DataFrame, key: Sequence[str])
     return increments.unionByName(earlier).groupBy(*key).agg(*sums)
 
 
-def lookback_condition(target: DataFrame, columns: Sequence[str], days: float) -> Column:
-    """True where any of the time columns is within ``days`` of its maximum in ``target``, or later.
+def newest_times(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """The maximum, in microseconds since the epoch, of each time column that has one."""
+    maxima = rows.agg(*[F.unix_micros(F.max(name)).alias(name) for name in columns]).first()
+    return {name: micros for name, micros in maxima.asDict().items() if micros is not None}
 
-    The maxima are computed here and become literals, so that Parquet can skip older row groups.
-    A column without a maximum selects nothing.
+
+def within_lookback(newest: Mapping[str, int], days: float) -> Column:
+    """True where any of the columns is at most ``days`` before its time in ``newest``.
+
+    The bounds are literals, so that Parquet can skip the row groups that are older.
     """
-    maxima = target.agg(*[F.unix_micros(F.max(name)).alias(name) for name in columns]).first()
     lookback = round(days * MICROS_PER_DAY)
     recent = [
-        F.col(name) >= F.timestamp_micros(F.lit(maxima[name] - lookback))
-        for name in columns
-        if maxima[name] is not None
+        F.col(name) >= F.timestamp_micros(F.lit(micros - lookback))
+        for name, micros in newest.items()
     ]
     return reduce(operator.or_, recent, F.lit(False))

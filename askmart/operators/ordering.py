@@ -11,6 +11,7 @@ Every order is ascending with nulls first; negate a number to sort it descending
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +24,8 @@ from askmart.sources.files import materialize
 
 _SLICE = "_slice"
 
-# Ids that differ only in this many low bits form a block, which so has at most 16,384 rows.
-_BLOCK_BITS = 14
+# Ids that differ only in this many low bits form a block, which so has at most 4,096 rows.
+_BLOCK_BITS = 12
 
 
 class _Scan(NamedTuple):
@@ -154,20 +155,22 @@ def ntile_cells(
     rows = rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
     size, seen = F.col("_rows"), F.col("_seen")
     first, last = _bucket_at(seen - size, buckets), _bucket_at(seen - 1, buckets)
-
-    keys, settled = [by], []
-    for finer_key in (value, "_block", row_id):
-        keys.append(finer_key)
-        cells = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates))
-        placed = scan_groups(
-            union_all([cells, *settled]), by, keys[1:], running={"_seen": size}, total={"_size": size}
-        )
-        if finer_key != row_id:
-            # At most one cell per boundary is fetched. A hash collision splits one cell too many.
-            cell = F.xxhash64(*keys)
-            split = cell.isin([row[0] for row in placed.where(first != last).select(cell).collect()])
-            settled.append(cells.where(~split))
-            rows = rows.where(split)
+    totals = [F.count("*").alias("_rows"), *aggregates]
+    place = partial(scan_groups, by=by, running={"_seen": size}, total={"_size": size})
+
+    settled = []
+    for order in ([value], [value, "_block"]):
+        cells = materialize(rows.groupBy(by, *order).agg(*totals))
+        placed = place(union_all([cells, *settled]), order=order)
+        # At most one cell per boundary is fetched. A hash collision only splits one cell more.
+        cell = F.xxhash64(by, *order)
+        split = cell.isin([row[0] for row in placed.where(first != last).select(cell).collect()])
+        settled.append(cells.where(~split))
+        rows = rows.where(split)
+
+    order = [value, "_block", row_id]
+    singles = rows.groupBy(by, *order).agg(*totals)
+    placed = place(union_all([singles, *settled]), order=order, probe=union_all(settled))
     return placed.withColumn("bucket", first).drop("_block", row_id, "_rows", "_seen", "_size")
 
 

@@ -20,6 +20,7 @@ SALT = "_salt"
 
 _SAMPLED_PER_PIECE = 100
 _MIN_BYTES_PER_ROW = 8
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def rows_per_piece(spark: SparkSession) -> int:
@@ -38,6 +39,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small to be read in parallel, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The hot values of an integer or string column, null included, with their estimated rows.
 

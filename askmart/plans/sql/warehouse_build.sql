@@ -1,4 +1,4 @@
--- uses: tag_days, time_spine
+-- uses: canonical_tags, tag_days, time_spine
 SELECT *
 FROM (
     VALUES
@@ -6,7 +6,7 @@ FROM (
         ('staging', 'stg_answers', (SELECT count(*) FROM posts_answers)),
         ('staging', 'stg_users', (SELECT count(*) FROM forum_users)),
         ('staging', 'stg_tags', (SELECT count(*) FROM forum_tags)),
-        ('intermediate', 'canonical_tags', (SELECT count(DISTINCT lower(tags)) FROM posts_questions)),
+        ('intermediate', 'canonical_tags', (SELECT count(*) FROM canonical_tags)),
         ('marts', 'dim_question', (SELECT count(*) FROM posts_questions)),
         ('marts', 'fact_question', (SELECT count(*) FROM posts_questions)),
         ('marts', 'dim_tags', (SELECT count(*) FROM forum_tags)),

@@ -13,7 +13,7 @@ from askmart.quality.suite import TAG_DAY_INVARIANTS
 
 
 def broken_rules(rows: DataFrame, key: str, checks: Sequence[RowCheck]) -> DataFrame:
-    """One row per ``key`` and check that it fails, with the offending value as text in ``found``."""
+    """One row per ``key`` and check that it fails, with the offending value in ``found``."""
     types = dict(rows.dtypes)
 
     def finding(check: RowCheck) -> Column:
@@ -72,8 +72,6 @@ def malformed_tag_strings(staged: DataFrame) -> DataFrame:
         "has_empty_piece": F.array_contains(tag_pieces("raw_tags"), ""),
         "has_bad_name": (F.col("names") != "") & matches("names", TAG_NAME_PATTERN).broken,
     }
-    return (
-        strings.withColumns(flaws)
-        .where(F.greatest(*flaws))
-        .select("raw_tags", canonical_group("raw_tags").alias("reordered_tags"), *flaws, "questions")
-    )
+    flawed = strings.withColumns(flaws).where(F.greatest(*flaws))
+    reordered = canonical_group("raw_tags").alias("reordered_tags")
+    return flawed.select("raw_tags", reordered, *flaws, "questions")

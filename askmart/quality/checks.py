@@ -135,7 +135,7 @@ def covers_single_tag_questions(dim_question: DataFrame) -> TableCheck:
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``kind``, ``subject``, ``severity``, ``failures`` and ``status``."""
+    """One row per check: ``kind``, ``subject``, ``severity``, ``failures`` and ``status``."""
     by_row = [check for check in checks if isinstance(check, RowCheck)]
     results = [
         _results(check.violations(rows), [(check, F.zeroifnull(F.sum(F.lit(check.weight))))])
@@ -152,7 +152,7 @@ def enforce(report: DataFrame) -> None:
     """Raise ``DataQualityError`` if a report of ``run_checks`` has errors; warnings pass."""
     errors = report.where(F.col("status") == ERROR)
     name = F.concat_ws(" ", *[c for c in ("model", "kind", "subject") if c in report.columns])
-    lines = sorted(f"{check}: {count}" for check, count in errors.select(name, "failures").collect())
+    lines = sorted(f"{check}: {n}" for check, n in errors.select(name, "failures").collect())
     if lines:
         raise DataQualityError("\n".join([f"{len(lines)} data checks failed", *lines]))
 

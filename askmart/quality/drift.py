@@ -1,9 +1,15 @@
 """What lookback refreshes have left wrong, to tell when a full rebuild is due."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askmart.models.incremental import DIM_QUESTION, FACT_QUESTION, RefreshRule
 from askmart.models.questions import FACT_COLUMNS
+from askmart.operators.merge import newest_times, within_lookback
+
+CANDIDATE_LOOKBACK_DAYS = (1, 3, 7, 30, 90, 365)
 
 
 def fact_drift(stored_fact: DataFrame, current: DataFrame) -> DataFrame:
@@ -43,3 +49,28 @@ def mart_parity(fact: DataFrame, dimension: DataFrame) -> DataFrame:
         F.count_if(in_fact != in_dim).alias("acceptance_mismatches"),
     )
     return counts.withColumn("passed", F.expr("only_in_fact = 0 AND only_in_dim = 0"))
+
+
+def lookback_coverage(
+    stored: DataFrame, current: DataFrame, lookbacks: Sequence[int] = CANDIDATE_LOOKBACK_DAYS
+) -> DataFrame:
+    """What each length of lookback would cost and catch in a refresh of the fact or dimension.
+
+    ``current`` has a ``change_id`` on the questions that changed since ``stored``. The cost is the
+    ``batch_questions`` to merge; ``coverage`` is the share of the changed questions among them.
+    """
+    newest = newest_times(stored, DIM_QUESTION.times)
+    changed = F.col("change_id").isNotNull()
+
+    def trial(rule: RefreshRule, days: int) -> Column:
+        selected = within_lookback({t: newest[t] for t in rule.times if t in newest}, days)
+        return F.struct(
+            F.lit(rule.model).alias("model"),
+            F.lit(days).cast("long").alias("lookback_days"),
+            F.count_if(selected).alias("batch_questions"),
+            F.count_if(changed).alias("changed_questions"),
+            F.try_divide(F.count_if(selected & changed), F.count_if(changed)).alias("coverage"),
+        )
+
+    trials = [trial(rule, days) for rule in (FACT_QUESTION, DIM_QUESTION) for days in lookbacks]
+    return current.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))

@@ -18,9 +18,8 @@ from askmart.operators.joins import union_all
 from askmart.operators.merge import upsert
 from askmart.quality import audits, checks, drift
 from askmart.quality.suite import SUITE, check_model, check_warehouse
-from askmart.warehouse import Warehouse
-
-_QUESTION_MARTS = ("dim_question", "fact_question")
+from askmart.sources.files import materialize
+from askmart.warehouse import QUESTION_MARTS, Warehouse
 
 # The keys of the appended sources that are searched for repeats.
 _APPENDED_KEYS = [
@@ -98,14 +97,14 @@ def check_dim_question(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the question dimension's values, and that the fact has each of its questions."""
-    return _checked(Warehouse(spark, source_dir, output_dir), "dim_question", _QUESTION_MARTS)
+    return _checked(Warehouse(spark, source_dir, output_dir), "dim_question", QUESTION_MARTS)
 
 
 def check_fact_question(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the question fact's values, and that it matches the dimension one to one."""
-    return _checked(Warehouse(spark, source_dir, output_dir), "fact_question", _QUESTION_MARTS)
+    return _checked(Warehouse(spark, source_dir, output_dir), "fact_question", QUESTION_MARTS)
 
 
 def check_fact_tag_daily(
@@ -157,8 +156,21 @@ def tag_string_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The questions that one lookback refresh of the fact would miss, keep or leave stale."""
     warehouse = Warehouse(spark, source_dir)
-    refreshed = _after_one_refresh(warehouse, incremental.FACT_QUESTION)
-    return drift.fact_drift(refreshed, warehouse.current_questions())
+    fact, changes = warehouse["fact_question"], warehouse["stg_changes"]
+    # Only a question in the change feed can drift, so the others need not be compared.
+    affected = materialize(fact.join(changes.select("question_id").distinct(), "question_id"))
+    current = incremental.current_questions(affected, changes)
+    batch = current.where(incremental.FACT_QUESTION.selects(fact))
+    return drift.fact_drift(upsert(affected, batch, ["question_id"]), current)
+
+
+def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For several lookbacks, the size of a refresh and the share of changes it would catch."""
+    warehouse = Warehouse(spark, source_dir)
+    times = warehouse["stg_questions"].select("question_id", "creation_date", "last_edit_date")
+    snapshot = times.withColumn("change_id", F.lit(None).cast("long"))
+    current = incremental.current_questions(snapshot, warehouse["stg_changes"])
+    return drift.lookback_coverage(snapshot, current)
 
 
 def mart_parity_after_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,103 +1,94 @@
 """The eight standing reports: what each reads and the order it is published in."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from askmart.reports import profiles, rankings, trends
 from askmart.session import concurrently
-from askmart.sources.files import materialized
 from askmart.warehouse import Warehouse
 
-# The columns of the question dimension that some report reads.
-_ATTRIBUTES = (
-    "tags_group",
-    "tag_count",
-    "body_length",
-    "title_length",
-    "has_been_edited",
-    "has_accepted_answer",
-)
+REPORTS_LAYER = "reports"
 
 
-class ReportInputs(NamedTuple):
-    """The two stars and the cohort that the reports are computed from."""
+class Report(NamedTuple):
+    """How a report is computed and sorted."""
 
-    questions: DataFrame
-    tag_days: DataFrame
-    cohort: trends.Cohort
+    compute: Callable[[Warehouse], DataFrame]
+    order: tuple[str, ...]
 
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> "ReportInputs":
-        """The inputs in a warehouse, as of its run date."""
-        return cls(
-            warehouse.question_star(_ATTRIBUTES),
-            warehouse.tag_star(["tag_name"]),
-            trends.Cohort(warehouse.run_date),
-        )
 
+def _of_questions(report: Callable[[DataFrame], DataFrame], *attributes: str):
+    return lambda warehouse: report(warehouse.question_star([*attributes, "has_accepted_answer"]))
 
-class Report(NamedTuple):
-    """How a report is computed and sorted."""
 
-    compute: Callable[[ReportInputs], DataFrame]
-    order: tuple[str, ...]
+def _of_cohort(report: Callable[[DataFrame, trends.Cohort], DataFrame]):
+    attributes = ["tags_group", "tag_count", "has_accepted_answer"]
+    return lambda house: report(house.question_star(attributes), trends.Cohort(house.run_date))
 
 
 REPORTS = {
     "tag_performance": Report(
-        lambda inputs: rankings.tag_performance(inputs.tag_days),
+        lambda warehouse: rankings.tag_performance(warehouse.tag_star(["tag_name"])),
         order=(rankings.POSITION,),
     ),
     "tag_combination_performance": Report(
-        lambda inputs: rankings.tag_combination_performance(inputs.questions),
+        _of_questions(rankings.tag_combination_performance, "tags_group", "tag_count"),
         order=(rankings.POSITION,),
     ),
     "yoy_answer_ratio": Report(
-        lambda inputs: trends.yoy_answer_ratio(inputs.questions, inputs.cohort),
+        _of_cohort(trends.yoy_answer_ratio),
         order=("question_year",),
     ),
     "yoy_acceptance_rate": Report(
-        lambda inputs: trends.yoy_acceptance_rate(inputs.questions, inputs.cohort),
+        _of_cohort(trends.yoy_acceptance_rate),
         order=("question_year",),
     ),
     "yoy_tag_comparison": Report(
-        lambda inputs: trends.yoy_tag_comparison(inputs.questions, inputs.cohort),
+        _of_cohort(trends.yoy_tag_comparison),
         order=("tag", "question_year"),
     ),
     "content_length_profile": Report(
-        lambda inputs: profiles.content_length_profile(inputs.questions),
+        _of_questions(profiles.content_length_profile, *profiles.LENGTH_BUCKETS),
         order=("quality", "decile"),
     ),
     "discrete_quality_profile": Report(
-        lambda inputs: profiles.discrete_quality_profile(inputs.questions),
+        _of_questions(profiles.discrete_quality_profile, *profiles.DISCRETE_QUALITIES),
         order=("quality", "bucket"),
     ),
     "engagement_profile": Report(
-        lambda inputs: profiles.engagement_profile(inputs.questions),
+        _of_questions(profiles.engagement_profile),
         order=("quality", "decile"),
     ),
 }
 
 
-def run_report(warehouse: Warehouse, name: str, inputs: ReportInputs | None = None) -> DataFrame:
+def run_report(warehouse: Warehouse, name: str) -> DataFrame:
     """Compute a report, publish it in the reports layer and return it.
 
     A ranking publishes only the rows that have a position, but returns the others too.
     """
-    report = REPORTS[name]
-    rows = report.compute(inputs or ReportInputs.of(warehouse))
-    if rankings.POSITION not in rows.columns:
-        return warehouse.publish_report(name, rows, report.order)
-    warehouse.publish_report(name, rows.where(F.col(rankings.POSITION).isNotNull()), report.order)
-    return rows
+    report, table = REPORTS[name], warehouse.table(name, REPORTS_LAYER)
+    rows = report.compute(warehouse)
+    if rankings.POSITION in rows.columns:
+        table.replace(rows.dropna(subset=rankings.POSITION).orderBy(*report.order))
+        return rows
+    # The other reports have one row per year or bucket, too few to sort in parallel.
+    published = table.replace(rows.repartition(1).sortWithinPartitions(*report.order))
+    return published.coalesce(1).orderBy(*report.order)
 
 
 def publish_reports(warehouse: Warehouse) -> None:
-    """Publish all reports, joining the question fact with its dimension only once."""
-    inputs = ReportInputs.of(warehouse)
-    with materialized(inputs.questions) as questions:
-        shared = inputs._replace(questions=questions)
-        concurrently(warehouse.spark, lambda name: run_report(warehouse, name, shared), REPORTS)
+    """Publish all reports from published marts, joining the question star only once."""
+    warehouse.publish_question_star()
+    concurrently(warehouse.spark, partial(run_report, warehouse), REPORTS)
+
+
+def create_report_views(warehouse: Warehouse) -> None:
+    """Expose the published reports to ``spark.sql``, sorted and under their own names."""
+    for name, report in REPORTS.items():
+        table = warehouse.table(name, REPORTS_LAYER)
+        if table.exists():
+            table.read().orderBy(*report.order).createOrReplaceTempView(name)

@@ -49,6 +49,10 @@ class StoredTable:
         """Whether any write has finished, or had before the one with the given label."""
         return bool(self._writes(before))
 
+    def version(self) -> int:
+        """The number of the newest finished write, or -1 if there is none."""
+        return max((write.number for write in self._writes()), default=-1)
+
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
         return [write.label for write in self._writes() if write.label]

@@ -6,7 +6,7 @@ and returns the main one. The result does not depend on batch boundaries, arriva
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.functions.times import MICROS_PER_DAY, micros_between, period_start
@@ -34,20 +34,21 @@ def stream_answer_ingest(
     quarantine = warehouse.table("quarantined_answers", LIVE)
     summary = warehouse.table("answer_ingest", LIVE, ["creation_month", "outcome"])
 
+    rules = [check for check in SUITE["stg_answers"](warehouse) if isinstance(check, RowCheck)]
+    failures = [F.when(rule.broken, f"{rule.kind}:{rule.subject}") for rule in rules]
+    fails = F.coalesce(*failures).isNotNull()
+    failed_checks = F.array_compact(F.array(*failures)).alias("failed_checks")
+
     def store(batch: DataFrame, label: str) -> None:
-        judged = _with_outcome(batch.groupBy(*batch.drop("body").columns).count(), warehouse)
-        marked = _with_is_new(judged, batch, [staged, quarantine], label)
-        with materialized(marked) as verdicts:
-            bodies = batch.groupBy("answer_id").agg(F.any_value("body").alias("body"))
-            new = verdicts.where("is_new").join(bodies, "answer_id")
-            failed = F.col("outcome") == "quarantined"
-            staged.append(new.where(~failed).select(*batch.columns, "outcome"), label)
-            quarantine.append(new.where(failed).select(*batch.columns, "failed_checks"), label)
-
-            month = period_start("creation_date", "month").alias("creation_month")
-            counts = verdicts.groupBy(month, "outcome").agg(
+        judged = _judge(batch, fails, warehouse)
+        with materialized(_with_is_new(judged, batch, [staged, quarantine], label)) as verdicts:
+            new = verdicts.where("is_new").select("answer_id", "outcome")
+            passing, failing = batch.where(~fails), batch.where(fails).select("*", failed_checks)
+            for table, rows in ((staged, passing), (quarantine, failing)):
+                table.append(rows.dropDuplicates(["answer_id"]).join(new, "answer_id"), label)
+            counts = verdicts.groupBy(*summary.key).agg(
                 F.count_if("is_new").alias("answers"),
-                (F.sum("count") - F.count_if("is_new")).alias("redeliveries"),
+                (F.sum("copies") - F.count_if("is_new")).alias("redeliveries"),
             )
             summary.add(counts, label)
 
@@ -55,24 +56,25 @@ def stream_answer_ingest(
     return run_stream(answers, summary, store, pace)
 
 
-def _with_outcome(answers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    rules = [check for check in SUITE["stg_answers"](warehouse) if isinstance(check, RowCheck)]
-    failures = [F.when(rule.broken, f"{rule.kind}:{rule.subject}") for rule in rules]
+def _judge(batch: DataFrame, fails: Column, warehouse: Warehouse) -> DataFrame:
+    """Each answer of a batch once, with its month, outcome and number of copies."""
+    month = period_start("creation_date", "month").alias("creation_month")
+    keys = ["answer_id", "question_id", "owner_user_id", month, fails.alias("fails")]
+    answers = batch.groupBy(*keys).agg(F.count("*").alias("copies"))
     found = F.lit(True)
     questions = warehouse["stg_questions"].select("question_id", found.alias("has_question"))
     owners = warehouse["stg_users"].select(
         F.col("user_id").alias("owner_user_id"), found.alias("has_owner")
     )
-    linked = lookup(answers, questions, "question_id", "answer_id")
-    linked = lookup(linked, owners, "owner_user_id", "answer_id", probe=answers)
+    linked = lookup(answers, questions, "question_id", "answer_id", probe=batch)
+    linked = lookup(linked, owners, "owner_user_id", "answer_id", probe=batch)
     lost_owner = F.col("owner_user_id").isNotNull() & F.col("has_owner").isNull()
     outcome = (
-        F.when(F.coalesce(*failures).isNotNull(), "quarantined")
+        F.when(F.col("fails"), "quarantined")
         .when(F.col("has_question").isNull() | lost_owner, "warned")
         .otherwise("clean")
     )
-    failed_checks = F.array_compact(F.array(*failures)).alias("failed_checks")
-    return linked.select(*answers.columns, outcome.alias("outcome"), failed_checks)
+    return linked.select("answer_id", "creation_month", outcome.alias("outcome"), "copies")
 
 
 def _with_is_new(

@@ -7,6 +7,7 @@ and returns it. The result does not depend on batch boundaries, arrival order or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmart.functions.outcomes import acceptance_counts
 from askmart.functions.tags import canonical_group
 from askmart.models import staging, tags
 from askmart.operators.joins import join_null_safe
@@ -97,9 +98,5 @@ def stream_tag_group_volume(
         groups.merge(totals, label)
 
     questions = staging.stg_questions(pace.read(warehouse, "posts_questions"))
-    per_string = questions.groupBy("tags").agg(
-        F.count("*").alias("questions"),
-        F.count_if("has_accepted_answer").alias("accepted"),
-        *latest_times,
-    )
+    per_string = questions.groupBy("tags").agg(*acceptance_counts(), *latest_times)
     return run_stream(per_string, groups, store, pace)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askmart.functions.times import utc_date
 from askmart.models import staging
 from askmart.models.activity import DOWN_VOTE, UP_VOTE, post_index
+from askmart.sources.files import materialize
 from askmart.streaming.runner import Pace, run_stream
 from askmart.warehouse import LIVE, Warehouse
 
@@ -15,13 +16,15 @@ def stream_vote_velocity(
 ) -> DataFrame:
     """Keep the votes per question and UTC day in the live layer of ``output_dir``, and return them.
 
-    A vote on an answer counts for its question. A redelivered vote counts once, however late.
+    A vote on an answer counts for its question, going by the posts that exist when the stream
+    starts. A redelivered vote counts once, however late it is.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
     velocity = warehouse.table("vote_velocity", LIVE, ["question_id", "vote_day"])
+    index = post_index(warehouse["stg_questions"], warehouse["stg_answers"])
+    posts = materialize(index.select("post_id", "question_id"))
 
     def store(batch: DataFrame, label: str) -> None:
-        posts = post_index(warehouse["stg_questions"], warehouse["stg_answers"])
         velocity.add(votes_per_question_day(batch, posts), label)
 
     votes = staging.stg_votes(pace.read(warehouse, "post_votes"))

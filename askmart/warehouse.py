@@ -15,7 +15,7 @@ from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
 
 STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
-REPORTS, AUDIT, LIVE = "reports", "audit", "live"
+AUDIT, LIVE = "audit", "live"
 
 
 class Model(NamedTuple):
@@ -62,6 +62,9 @@ ACTIVITY_MODELS = {
 
 MODELS = CORE_MODELS | ACTIVITY_MODELS
 
+QUESTION_MARTS = ("fact_question", "dim_question")
+
+_JOINED_STAR = "question_star"
 _MERGE_KEYS = {
     **{rule.model: [rule.key] for rule in incremental.RULES},
     "fact_tag_daily": tags.TAG_DAY,
@@ -103,6 +106,9 @@ class Warehouse:
             table = self.table(name)
             if table.exists():
                 self._published[name] = table.read()
+        joined = self.table(_JOINED_STAR, MARTS)
+        if self._star_version() in joined.labels():
+            self._published[_JOINED_STAR] = joined.read()
         return self
 
     def is_published(self, name: str) -> bool:
@@ -128,6 +134,8 @@ class Warehouse:
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
         self._published[name] = self.table(name).replace(MODELS[name].derive(self))
+        if name in QUESTION_MARTS:
+            self._published.pop(_JOINED_STAR, None)
         return self._published[name]
 
     def publish_all(self, names: Collection[str]) -> None:
@@ -136,9 +144,14 @@ class Warehouse:
         for group in (staged, [name for name in names if name not in staged]):
             concurrently(self.spark, self.publish, group)
 
-    def publish_report(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Store a report sorted by ``order`` and return what was stored, in that order."""
-        return self.table(name, REPORTS).replace(rows.orderBy(*order)).orderBy(*order)
+    def publish_question_star(self) -> None:
+        """Store the published question fact and dimension joined, so that queries need no shuffle.
+
+        The table is labelled with the versions of both, and is passed over once either changes.
+        """
+        attributes = set(questions.DIMENSION_COLUMNS) - {"title", *questions.FACT_COLUMNS}
+        table, rows = self.table(_JOINED_STAR, MARTS), self._join_question_marts(sorted(attributes))
+        self._published[_JOINED_STAR] = table.replace(rows, self._star_version())
 
     def create_views(self, names: Collection[str] = CORE_MODELS) -> None:
         """Expose models to ``spark.sql`` as temporary views under their own names."""
@@ -152,19 +165,22 @@ class Warehouse:
             changes = changes.where(F.col("load_date") <= loaded_by)
         return incremental.current_questions(self["stg_questions"].drop("body"), changes)
 
-    def question_star(self, columns: Collection[str], how: str = "inner") -> DataFrame:
+    def question_star(self, columns: Collection[str], keep_unmatched: bool = False) -> DataFrame:
         """The question fact together with the named columns of its dimension.
 
-        Stored marts are joined, as ``how`` says, only if the fact lacks a column. Unpublished,
-        both marts are projections of the same staged row and need no join at all.
+        Unpublished, both marts are projections of the same staged row and need no join. Published
+        ones can drift apart; a question that the dimension lacks stays only if ``keep_unmatched``.
         """
         attributes = sorted(set(columns) - set(questions.FACT_COLUMNS))
         if not attributes:
             return self["fact_question"]
-        if self.is_published("fact_question") and self.is_published("dim_question"):
-            dimension = self["dim_question"].select("question_id", *attributes)
-            return self["fact_question"].join(dimension, "question_id", how)
-        rows = questions.with_tag_group(self["stg_questions"], questions.VOLUME in attributes)
+        if all(map(self.is_published, QUESTION_MARTS)):
+            rows = self._published.get(_JOINED_STAR)
+            if rows is None or not set(attributes) <= set(rows.columns):
+                rows = self._join_question_marts(attributes)
+            rows = rows if keep_unmatched else rows.where("is_matched")
+        else:
+            rows = questions.with_tag_group(self["stg_questions"], questions.VOLUME in attributes)
         return rows.select(*questions.FACT_COLUMNS, *attributes)
 
     def tag_star(self, columns: Collection[str]) -> DataFrame:
@@ -184,3 +200,11 @@ class Warehouse:
         totals = tags.sum_tag_measures(facts, *sorted({"tag_name", *columns} - set(attributes)))
         dimension = self["dim_tags"].withColumn("catalog_name", F.col("tag_name"))
         return totals.join(dimension.select("tag_name", *attributes), "tag_name", "left")
+
+    def _join_question_marts(self, attributes: Sequence[str]) -> DataFrame:
+        matched = F.lit(True).alias("is_matched")
+        dimension = self["dim_question"].select("question_id", *attributes, matched)
+        return self["fact_question"].join(dimension, "question_id", "left")
+
+    def _star_version(self) -> str:
+        return "-".join(f"v{self.table(name).version()}" for name in QUESTION_MARTS)

@@ -6,13 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from askmart.operators.skew import ROWS_PER_PIECE_SETTING
 from askmart.plans.build import warehouse_build
 from askmart.sources.files import CHECKPOINT_SETTING
 from askmart.warehouse import Warehouse
 from tests.rough_forum import rough_forum
 from tests.small_forum import QUESTIONS, TAGS
-from tests.support import session_settings, write_forum
+from tests.support import LARGE_DATA_SETTINGS, session_settings, write_forum
 
 
 @pytest.fixture(scope="session")
@@ -73,7 +72,5 @@ def built(spark, rough_dir, tmp_path_factory) -> Warehouse:
 
 @pytest.fixture
 def tiny_pieces(spark):
-    """Send small data down the paths for large data: 20 rows make a key hot, nothing is small."""
-    settings = {ROWS_PER_PIECE_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -10,7 +10,8 @@ from datetime import date, timedelta
 from tests.support import at
 
 _FIRST_ID = 2**60
-_TAGS = ["python", "dbt", "sql", "c#", "c++", ".net", "éclat", "ЗЫБЬ", "🧩", "ｚ", " sql", "a_b", "x\n"]
+_BAD_TAGS = ["éclat", "ЗЫБЬ", "🧩", "ｚ", " sql", "a_b", "x\n"]
+_TAGS = ["python", "dbt", "sql", "c#", "c++", ".net", *_BAD_TAGS]
 _ODD_TAG_STRINGS = ["", "|", "||", "|python|", "Python", "DBT", "sql|sql", "a||b", "python "]
 _TEXT_PARTS = ["<p>", "</p>", "<a\nhref='x'>", "<", ">", " ", "\t", "\r\n", " ", "word", "表", "🙂"]
 _EDGE_TIMES = [

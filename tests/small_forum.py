@@ -15,12 +15,14 @@ def question(id_: int, tags: str | None, created: str, edited: str | None = None
     """A raw question that passes every check unless its arguments break one."""
     counters = {"score": 1, "view_count": 10, "answer_count": 0, "comment_count": 0}
     times = {"creation_date": at(created), "last_edit_date": edited and at(edited)}
-    return {"id": id_, "title": "Title", "body": "<p>Body</p>", "tags": tags} | counters | times | rest
+    texts = {"title": "Title", "body": "<p>Body</p>", "tags": tags}
+    return {"id": id_} | texts | counters | times | rest
 
 
 def change(change_id: int, version: dict, day: int = 1, deleted: bool = False) -> dict:
     """A row of the change feed, loaded on the given day of July 2022."""
-    return version | {"change_id": change_id, "load_date": date(2022, 7, day), "is_deleted": deleted}
+    loaded = date(2022, 7, day)
+    return version | {"change_id": change_id, "load_date": loaded, "is_deleted": deleted}
 
 
 QUESTIONS = [

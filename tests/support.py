@@ -14,9 +14,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from askmart.operators.skew import ROWS_PER_PIECE_SETTING
 from askmart.sources.schemas import SCHEMAS
 from askmart.specs import sql_spec
 
+# These send small data down the paths for large data: 20 rows make a key hot, and no table is
+# small enough to be broadcast.
+LARGE_DATA_SETTINGS = {ROWS_PER_PIECE_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "STRING": pa.string(),

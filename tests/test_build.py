@@ -52,6 +52,23 @@ def test_build_check_refresh_and_query_from_the_command_line(spark, tmp_path, ca
 
     output = str(tmp_path / "result")
     request = ["tag_total_questions", "--group-by", "tag__tag_name", "--where", "tag IS NOT NULL"]
-    assert main(["metrics", *stored, *request, "--order=-tag_total_questions", "--output", output]) == 0
+    assert main(["metrics", *stored, *request, "--order=-tag__tag_name", "--output", output]) == 0
     totals = column_by(spark.read.parquet(output), "tag__tag_name", "tag_total_questions")
     assert totals == {"python": 4, "pandas": 2, "sql": 1}
+
+    query = """
+        SELECT concat_ws('/', count(*), (SELECT max(question_year) FROM yoy_answer_ratio))
+        FROM dim_question
+    """
+    assert main(["sql", *stored, query]) == 0
+    assert "6/2022" in capsys.readouterr().out
+
+
+def test_single_models_and_streams_from_the_command_line(spark, rough_dir, tmp_path):
+    locations = ["--warehouse", str(tmp_path), "--source", rough_dir]
+    assert main(["build", *locations, "--models", "fact_votes"]) == 0
+    assert main(["stream", "vote-velocity", *locations]) == 0
+    warehouse = Warehouse.open(spark, str(tmp_path))
+    assert_matches_spec(warehouse["fact_votes"], rough_dir, "fact_votes")
+    velocity = warehouse.table("vote_velocity", "live").read()
+    assert_matches_spec(velocity, rough_dir, "stream_vote_velocity")

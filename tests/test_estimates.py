@@ -46,7 +46,8 @@ def test_distinct_askers_are_within_five_percent(spark, any_forum):
 
 
 def test_frequent_groups_are_all_found_with_their_true_volumes(spark, any_forum):
-    groups = [row["tags_group"] for row in expected_rows(any_forum, "questions") if row["tags_group"]]
+    questions = expected_rows(any_forum, "questions")
+    groups = [row["tags_group"] for row in questions if row["tags_group"]]
     expected = [
         {"tags_group": group, "approx_volume": volume, "total_questions": len(groups)}
         for group, volume in Counter(groups).items()

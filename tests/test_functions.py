@@ -33,9 +33,8 @@ def test_the_three_readings_of_a_tag_string(spark):
 
 def test_a_surrogate_key_keeps_the_place_of_a_null(spark):
     a, null = F.lit("a"), F.lit(None)
-    found = values(
-        spark, keys.surrogate_key(a, F.lit(7)), keys.surrogate_key(a, null), keys.surrogate_key(null, a)
-    )
+    parts = [(a, F.lit(7)), (a, null), (null, a)]
+    found = values(spark, *[keys.surrogate_key(*pair) for pair in parts])
     assert found[0] == hashlib.md5(b"a-7").hexdigest()
     assert len(set(found)) == 3
 

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from askmart.learning import jobs
 from askmart.learning.holdout import DEFAULT_CUTOFF
@@ -94,14 +96,21 @@ def test_suggestions_beat_the_commonest_tags(spark, sample_dir):
 
 @pytest.mark.parametrize(("tags", "expected"), [("b|a", ["a", "b"]), (None, [])])
 def test_a_short_history_gives_fewer_suggestions_even_without_text(spark, tmp_path, tags, expected):
-    questions = [question(1, tags, "2020-01-01"), question(2, "c", "2024-01-01", title=None, body=None)]
+    blank = question(2, "c", "2024-01-01", title=None, body=None)
+    questions = [question(1, tags, "2020-01-01"), blank]
     result = jobs.tag_suggestion(spark, write_forum(tmp_path, posts_questions=questions))
     assert [row.suggested_tag for row in result.orderBy("suggestion_rank").collect()] == expected
 
 
+def test_prediction_works_in_a_session_that_has_observed_a_job(spark, rough_dir):
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    assert rows_of(jobs.acceptance_prediction(spark, rough_dir))
+
+
 def test_a_prediction_without_history_is_even_odds(spark, tmp_path):
     folder = write_forum(tmp_path, posts_questions=[question(1, "a", "2024-01-01")])
-    assert column_by(jobs.acceptance_prediction(spark, folder), "question_id", "probability") == {1: 0.5}
+    result = jobs.acceptance_prediction(spark, folder)
+    assert column_by(result, "question_id", "probability") == {1: 0.5}
 
 
 @pytest.mark.parametrize(
@@ -111,9 +120,9 @@ def test_a_prediction_without_history_is_even_odds(spark, tmp_path):
         (jobs.tag_suggestion, {"tags": "leak", "owner_user_id": 1}),
     ],
 )
-def test_what_is_predicted_does_not_leak_into_the_prediction(spark, rough_dir, tmp_path, job, hidden):
+def test_what_is_predicted_does_not_leak_into_the_model(spark, rough_dir, tmp_path, job, hidden):
     tables = rough_forum()
     for row in filter(is_held_out, tables["posts_questions"]):
         row.update(hidden)
-    folders = [rough_dir, write_forum(tmp_path, **tables)]
-    assert_same_rows(*[rows_of(job(spark, folder).drop("has_accepted_answer")) for folder in folders])
+    results = [job(spark, folder) for folder in (rough_dir, write_forum(tmp_path, **tables))]
+    assert_same_rows(*[rows_of(result.drop("has_accepted_answer")) for result in results])

@@ -22,7 +22,7 @@ def test_saved_queries_on_published_marts(built, rough_dir, name):
 
 
 @pytest.mark.parametrize("star", [QUESTIONS, TAGS], ids=["questions", "tags"])
-def test_every_metric_by_every_dimension_is_the_same_published_or_not(spark, built, rough_dir, star):
+def test_publishing_changes_no_metric_by_any_dimension(spark, built, rough_dir, star):
     results = [
         rows_of(query_metrics(warehouse, star.metrics, list(star.dimensions)))
         for warehouse in (built, Warehouse(spark, rough_dir))
@@ -42,8 +42,8 @@ def test_quoted_text_in_a_filter_is_not_taken_for_a_dimension(small):
 
 
 def test_group_keys_break_ties_under_a_limit(small):
-    by = ["tag_daily__tag_name"]
-    top = query_metrics(small, ["tag_total_questions"], by, order_by=["-tag_total_questions"], limit=4)
+    metric = "tag_total_questions"
+    top = query_metrics(small, [metric], ["tag_daily__tag_name"], order_by=[f"-{metric}"], limit=4)
     assert [row[0] for row in top.collect()] == ["python", "pandas", "", "dbt"]
 
 

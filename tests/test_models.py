@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from askmart.models.calendar import time_spine
 from askmart.reports import rankings, trends
-from askmart.reports.catalog import ReportInputs
 from askmart.warehouse import Warehouse
 from tests.support import at, column_by, rows_of
 
@@ -17,6 +16,11 @@ def warehouse(spark, small_dir):
     return Warehouse(spark, small_dir, run_date=date(2022, 12, 31))
 
 
+@pytest.fixture
+def star(warehouse):
+    return warehouse.question_star(["tags_group", "tag_count", "has_accepted_answer"])
+
+
 def in_id_order(frame, column):
     return [value for _, value in sorted(column_by(frame, "question_id", column).items())]
 
@@ -54,27 +58,25 @@ def test_the_calendar_ends_a_year_after_a_leap_day(spark):
     assert (first, last, days) == (date(2008, 1, 1), date(2025, 2, 28), (last - first).days + 1)
 
 
-def test_only_counts_strictly_above_the_threshold_are_ranked(warehouse):
-    inputs = ReportInputs.of(warehouse)
-    tags = rankings.tag_performance(inputs.tag_days, min_questions=2)
+def test_only_counts_strictly_above_the_threshold_are_ranked(warehouse, star):
+    tags = rankings.tag_performance(warehouse["fact_tag_daily"], min_questions=2)
     assert column_by(tags.dropna(), "tag", "report_position") == {"python": 1, "pandas": 2}
-    combinations = rankings.tag_combination_performance(inputs.questions, min_questions=1)
+    combinations = rankings.tag_combination_performance(star, min_questions=1)
     tied = column_by(combinations.dropna(), "tag_combination", "report_position")
     assert tied == {"pandas|python": 1, "python": 2}
 
 
-def test_a_year_is_compared_with_the_nearest_earlier_year_that_has_questions(warehouse):
-    inputs = ReportInputs.of(warehouse)
-    years = trends.yoy_answer_ratio(inputs.questions, inputs.cohort).orderBy("question_year")
+def test_a_year_is_compared_with_the_nearest_earlier_year_that_has_questions(star):
+    years = trends.yoy_answer_ratio(star).orderBy("question_year")
     assert [tuple(row) for row in years.collect()] == [
         (2020, 1, 0, 0.0, None, None, None),
         (2022, 2, 4, 2.0, 0.0, 2.0, None),
     ]
 
 
-def test_the_cohort_can_be_narrowed(warehouse):
+def test_the_cohort_can_be_narrowed(star):
     cohort = trends.Cohort(date(2022, 12, 31), tags=["python"], years_back=1)
-    years = trends.yoy_tag_comparison(ReportInputs.of(warehouse).questions, cohort)
+    years = trends.yoy_tag_comparison(star, cohort)
     assert column_by(years, "tag", "question_year") == {"python": 2022}
 
 

@@ -13,7 +13,7 @@ from askmart.operators import ordering
 from askmart.operators.graph import connected_components
 from askmart.operators.itemsets import frequent_itemsets
 from askmart.operators.joins import lookup
-from askmart.operators.merge import lookback_condition, upsert
+from askmart.operators.merge import newest_times, upsert, within_lookback
 from askmart.operators.skew import hot_keys
 from tests.support import assert_same_rows, at, column_by, plan_of, rows_of, session_settings
 
@@ -46,7 +46,8 @@ def test_hot_keys_include_null(events):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_a_join_but_is_balanced(spark, events, how):
     dimension = spark.range(400).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    salted, plain = lookup(events, dimension, "key", "id", how=how), events.join(dimension, "key", how)
+    salted = lookup(events, dimension, "key", "id", how=how)
+    plain = events.join(dimension, "key", how)
     assert_same_rows(rows_of(salted), rows_of(plain))
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
@@ -124,7 +125,7 @@ def test_the_lookback_includes_its_bound_and_ignores_a_column_without_a_maximum(
             F.lit(at(created)).alias("created"), F.lit(None).cast("timestamp").alias("edited")
         )
 
-    recent = lookback_condition(times("2022-06-05"), ["created", "edited"], days=3)
+    recent = within_lookback(newest_times(times("2022-06-05"), ["created", "edited"]), days=3)
     assert times("2022-06-02").where(recent).count() == 1
     assert times("2022-06-01 23:59:59.999999").where(recent).count() == 0
 
@@ -140,7 +141,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_frequent_itemsets_equal_brute_force_without_expanding_a_huge_basket(spark):
     rng = random.Random(3)
-    baskets = [(sorted(rng.sample(range(9), rng.randrange(8))), rng.randint(1, 3)) for _ in range(60)]
+    baskets = [(sorted(rng.sample(range(9), n % 8)), rng.randint(1, 3)) for n in range(60)]
     expected = Counter()
     for items, weight in [*baskets, (range(9), 1)]:
         for size in range(1, 5):

@@ -11,8 +11,7 @@ from askmart.models import incremental, tags
 from askmart.quality import jobs as quality
 from askmart.quality.checks import RowCheck, run_checks
 from askmart.quality.suite import SUITE
-from askmart.reports import trends
-from askmart.reports.catalog import ReportInputs
+from askmart.reports.catalog import REPORTS
 from askmart.warehouse import Warehouse
 from tests.support import plan_of, session_settings
 
@@ -38,18 +37,19 @@ def test_tag_days_take_one_shuffle(warehouse):
 
 def test_a_metric_query_on_the_sources_scans_once_and_only_what_it_needs(spark, rough_dir):
     result = metrics.outcomes_by_edit_status(spark, rough_dir)
-    assert scanned_columns(result) == [{"id", "accepted_answer_id", "answer_count", "last_edit_date"}]
+    (scanned,) = scanned_columns(result)
+    assert scanned == {"id", "accepted_answer_id", "answer_count", "last_edit_date"}
 
 
-def test_the_stored_dimension_is_joined_only_when_a_request_needs_it(built):
-    assert "Join" not in plan_of(query_metrics(built, ["answer_rate"], ["metric_time__year"]))
-    assert "Join" in plan_of(query_metrics(built, ["answer_rate"], ["question__tag_count"]))
+@pytest.mark.parametrize("dimension", ["metric_time__year", "question__tag_combination_volume"])
+def test_a_metric_query_on_a_built_warehouse_needs_no_join(built, dimension):
+    assert "Join" not in plan_of(query_metrics(built, ["answer_rate"], [dimension]))
 
 
 def test_time_bounds_reach_the_parquet_scan(warehouse):
     recent = incremental.FACT_QUESTION.selects(warehouse["fact_question"])
     for frame in (
-        trends.yoy_answer_ratio(ReportInputs.of(warehouse).questions),
+        REPORTS["yoy_answer_ratio"].compute(warehouse),
         warehouse.current_questions().where(recent),
     ):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(creation_date", plan_of(frame))

@@ -7,7 +7,7 @@ import pytest
 from askmart.models import incremental
 from askmart.plans import refresh
 from askmart.sources.tables import StoredTable
-from askmart.warehouse import Warehouse
+from askmart.warehouse import QUESTION_MARTS, Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
 from tests.support import (
     Stopped,
@@ -61,7 +61,8 @@ def test_a_retag_changes_the_volume_on_untouched_rows_of_both_groups(spark, sour
 
 def test_the_mapping_keeps_a_stored_time_that_is_later_than_the_batch(spark, source):
     (row,) = rows_of(refreshed(spark, source, incremental.CANONICAL_TAGS).where("raw_tags = 'dbt'"))
-    assert (row["creation_date"], row["last_edit_date"]) == (at("2022-06-01 13:00"), at("2022-06-06"))
+    assert row["creation_date"] == at("2022-06-01 13:00")
+    assert row["last_edit_date"] == at("2022-06-06")
 
 
 def test_a_repeated_refresh_changes_nothing(spark, source, tmp_path):
@@ -70,6 +71,22 @@ def test_a_repeated_refresh_changes_nothing(spark, source, tmp_path):
         assert_matches_spec(dimension, source, "refresh_dim_question")
 
 
+def test_queries_follow_each_refresh_and_a_full_one_ends_the_drift(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+
+    def stored_ids(**options):
+        star = Warehouse.open(spark, output).question_star(["tag_count"], **options)
+        return sorted(column_by(star, "question_id", "tag_count"))
+
+    warehouse = Warehouse(spark, source, output)
+    warehouse.publish_all(QUESTION_MARTS)
+    warehouse.publish_question_star()
+    refresh.refresh_fact_question(spark, source, output)
+    assert stored_ids(keep_unmatched=True) == [*stored_ids(), 10]
+    refresh.full_refresh(spark, source, output)
+    assert stored_ids() == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
+
+
 def test_the_tag_fact_equals_a_rebuild_after_each_refresh(spark, source, tmp_path):
     output = str(tmp_path / "out")
     assert not refresh.refresh_fact_tag_daily(spark, source, output).isEmpty()
@@ -111,7 +128,8 @@ def replay_loads(folder: str, model: str) -> tuple[list[dict], dict]:
     changes = sorted(raw_rows(folder, "question_changes"), key=lambda row: row["change_id"])
     merge(snapshot)
     for day in sorted({row["load_date"] for row in changes}):
-        versions = {row["id"]: row for row in snapshot + changes if row.get("load_date", day) <= day}
+        loaded = [row for row in changes if row["load_date"] <= day]
+        versions = {row["id"]: row for row in snapshot + loaded}
         bounds = {time: latest(stored.values(), time) - timedelta(days=3) for time in times}
         known = set(stored)
         live = [row for row in versions.values() if not row.get("is_deleted")]

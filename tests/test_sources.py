@@ -81,8 +81,8 @@ def test_a_labelled_write_counts_once_and_the_state_before_it_stays_readable(tab
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, pairs):
     table.replace(pairs("(1, 1)"))
-    with pytest.raises(Exception, match="stopped on purpose"):
-        table.replace(spark.range(9).selectExpr("1 AS k", "int(raise_error('stopped on purpose')) v"))
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(spark.range(9).selectExpr("1 AS k", "int(raise_error('on purpose')) v"))
     assert content(table) == {1: 1}
     table.merge(pairs("(2, 2)"))
     assert content(StoredTable(spark, table.path, table.key)) == {1: 1, 2: 2}

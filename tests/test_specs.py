@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns what an independent engine makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,32 +13,39 @@ from askmart.quality import jobs as quality
 from askmart.reports import jobs as reports
 from askmart.specs import sql_spec
 from askmart.streaming import answers, questions, votes
-from tests.support import assert_matches_spec
+from tests.support import LARGE_DATA_SETTINGS, assert_matches_spec, session_settings
+
+MODULES = (build, refresh, reports, metrics, quality, analyses, learning, questions, answers, votes)
 
 JOBS = {
     path.stem: getattr(module, path.stem)
-    for module in (
-        build, refresh, reports, metrics, quality, analyses, learning, questions, answers, votes
-    )
+    for module in MODULES
     for path in sorted(Path(module.__file__).parent.glob("sql/*.sql"))
     if hasattr(module, path.stem)
 } | {"quarterly_overview": metrics.metric_query}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_forum(spark, sample_dir, name):
-    assert_matches_spec(JOBS[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected jobs' comparisons on one forum, running side by side to save time."""
+    folder = request.getfixturevalue(request.param)
+    cases = [i.callspec.params for i in request.session.items if "comparisons" in i.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_spec(JOBS[name](spark, folder), folder, name)
 
-@pytest.mark.usefixtures("tiny_pieces")
-@pytest.mark.parametrize("name", JOBS)
-def test_on_a_rough_forum_with_hot_keys(spark, rough_dir, name):
-    assert_matches_spec(JOBS[name](spark, rough_dir), rough_dir, name)
+    settings = LARGE_DATA_SETTINGS if request.param == "rough_dir" else {}
+    with session_settings(spark, settings):
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_an_empty_forum(spark, empty_dir, name):
-    assert_matches_spec(JOBS[name](spark, empty_dir), empty_dir, name)
+@pytest.mark.parametrize("comparisons", ["sample_dir", "rough_dir", "empty_dir"], indirect=True)
+def test_a_job_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
 
 
 def test_an_unknown_statement_is_refused():
