@@ -1,11 +1,13 @@
 """Analyses of single tags. A question counts once under each distinct non-empty tag it carries."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.functions.outcomes import outcome_counts, per_question
 from askmart.functions.tags import tag_set
-from askmart.functions.times import utc_year, year_start
+from askmart.functions.times import utc_year, within_days
 from askmart.operators.ordering import with_descending_rank
 from askmart.reports.rankings import MIN_TAG_QUESTIONS
 from askmart.sources.files import materialize
@@ -20,8 +22,7 @@ def tag_leaders(
     questions: DataFrame, dim_tags: DataFrame, year: int, min_volume: int = MIN_TAG_QUESTIONS
 ) -> DataFrame:
     """One year's answers and acceptance for tags above a catalog volume, ranked three ways."""
-    created = F.col("creation_date")
-    in_year = questions.where((created >= year_start(year)) & (created < year_start(year + 1)))
+    in_year = questions.where(within_days("creation_date", date(year, 1, 1), date(year, 12, 31)))
     established = dim_tags.where(F.col("tag_volume") > min_volume)
     totals = materialize(
         by_tag(in_year)

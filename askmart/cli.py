@@ -70,7 +70,14 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
 def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse.open(spark, options.warehouse)
     result = query_metrics(
-        warehouse, options.metrics, options.group_by, options.where, options.order, options.limit
+        warehouse,
+        options.metrics,
+        group_by=options.group_by,
+        where=options.where,
+        order_by=options.order,
+        limit=options.limit,
+        since=options.since,
+        until=options.until,
     )
     _deliver(result, options.output)
 
@@ -134,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--where", help="Spark SQL condition on dimensions")
     metrics.add_argument("--order", type=_names, default=[], help="--order=-NAME sorts descending")
     metrics.add_argument("--limit", type=int)
+    metrics.add_argument("--since", type=date.fromisoformat, help="first day to include")
+    metrics.add_argument("--until", type=date.fromisoformat, help="last day to include")
     metrics.set_defaults(run=_metrics)
 
     sql = commands.add_parser("sql", parents=[querying], help="query models and reports by name")

@@ -1,10 +1,12 @@
 """Calendar expressions that work in UTC whatever the session's time zone is."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from askmart.functions.numbers import quotient
+
 # The forum's history starts here; an earlier time is a data error.
 FORUM_START = datetime(2008, 1, 1, tzinfo=UTC)
 
@@ -48,9 +50,14 @@ def utc_text(time: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
-def year_start(year: int) -> Column:
-    """The first instant of a UTC year: a literal, so a filter on it reaches the Parquet scan."""
-    return F.lit(datetime(year, 1, 1, tzinfo=UTC))
+def within_days(time: str, first: date | None = None, last: date | None = None) -> Column:
+    """Whether an instant is on the UTC days from ``first`` to ``last``; either end may be open.
+
+    The column is compared with literals, so the filter reaches the Parquet scan.
+    """
+    after = F.col(time) >= _midnight(first) if first else F.lit(True)
+    before = F.col(time) < _midnight(last) + timedelta(days=1) if last else F.lit(True)
+    return after & before
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -63,5 +70,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return _floor_divide(micros_between(start, end), MICROS_PER_SECOND)
 
 
+def _midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def _floor_divide(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+    return quotient(value - F.pmod(value, divisor), divisor)

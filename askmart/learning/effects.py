@@ -1,6 +1,5 @@
 """How the qualities of a post relate to its outcomes: one at a time, and with the others fixed."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +16,7 @@ from askmart.sources.files import materialized
 
 QUALITIES = (*LENGTH_BUCKETS, *DISCRETE_QUALITIES, *ENGAGEMENT_BUCKETS)
 
-_MAX_ITERATIONS = 50
+_MAX_ITERATIONS = 100
 
 
 def quality_correlations(questions: DataFrame) -> DataFrame:
@@ -89,11 +88,14 @@ def _effect_ratios(questions: DataFrame, label: Column, family: str, ratio: str)
         size = stored.agg(F.zeroifnull(F.sum("weight"))).first()[0]
         coefficients = _fit(stored, list(terms), family) if size else {}
     rows = [
-        (term, math.exp(coefficients[term]) if coefficients else None, size)
+        F.struct(
+            F.lit(term).alias("term"),
+            F.exp(F.lit(coefficients.get(term))).alias(ratio),
+            F.lit(size).cast("long").alias("training_questions"),
+        )
         for term in ("intercept", *terms)
     ]
-    schema = f"term STRING, {ratio} DOUBLE, training_questions BIGINT"
-    return questions.sparkSession.createDataFrame(rows, schema)
+    return questions.sparkSession.tvf.inline(F.array(*rows))
 
 
 def _fit(cells: DataFrame, terms: Sequence[str], family: str) -> dict[str, float]:
@@ -108,4 +110,5 @@ def _fit(cells: DataFrame, terms: Sequence[str], family: str) -> dict[str, float
     model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(cells))
     if model.summary.numIterations >= _MAX_ITERATIONS:
         return {}
-    return {"intercept": model.intercept, **dict(zip(terms, model.coefficients, strict=True))}
+    slopes = model.coefficients.toArray().tolist()
+    return {"intercept": model.intercept, **dict(zip(terms, slopes, strict=True))}

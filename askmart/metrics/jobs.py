@@ -1,6 +1,5 @@
 """Answer metric requests straight from the raw tables in ``source_dir``."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +12,19 @@ from askmart.quality.checks import enforce
 from askmart.quality.suite import check_model
 from askmart.warehouse import Warehouse
 
-_OVERVIEW = ("total_questions", "answer_rate", "acceptance_rate", "tag_total_questions")
+_QUARTERLY_OVERVIEW = {
+    "metrics": ["total_questions", "answer_rate", "acceptance_rate", "tag_total_questions"],
+    "group_by": ["metric_time__quarter"],
+    "order_by": ["metric_time__quarter"],
+}
 
 
-def metric_query(
-    spark: SparkSession,
-    source_dir: str,
-    metrics: Sequence[str] | None = None,
-    group_by: Sequence[str] = (),
-    where: str | None = None,
-    order_by: Sequence[str] = (),
-    limit: int | None = None,
-) -> DataFrame:
-    """Any request that ``query_metrics`` takes; without ``metrics``, an overview by quarter."""
-    if metrics is None:
-        metrics, group_by = _OVERVIEW, group_by or ["metric_time__quarter"]
-        order_by = order_by or group_by
-    return query_metrics(Warehouse(spark, source_dir), metrics, group_by, where, order_by, limit)
+def metric_query(spark: SparkSession, source_dir: str, **request) -> DataFrame:
+    """Answer any ``request``, given as keyword arguments of ``query_metrics``.
+
+    Without one, return an overview of question and tag metrics by quarter.
+    """
+    return query_metrics(Warehouse(spark, source_dir), **(request or _QUARTERLY_OVERVIEW))
 
 
 def top_tags(spark: SparkSession, source_dir: str) -> DataFrame:

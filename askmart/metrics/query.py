@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.functions.times import GRAINS
+from askmart.functions.times import GRAINS, within_days
 from askmart.metrics.definitions import STARS, Star
 from askmart.operators.joins import union_all
 from askmart.warehouse import Warehouse
@@ -22,6 +23,8 @@ def query_metrics(
     where: str | None = None,
     order_by: Sequence[str] = (),
     limit: int | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Aggregate named metrics by named dimensions.
 
@@ -34,6 +37,8 @@ def query_metrics(
         where: a Spark SQL condition on dimension names, applied before aggregating.
         order_by: result columns, descending with a leading ``-``; ``group_by`` breaks ties.
         limit: the number of rows to keep from the top.
+        since, until: the first and last day of ``metric_time`` to include. Unlike a condition in
+            ``where``, these bounds let Parquet skip the other days.
 
     Raises:
         ValueError: for an unknown name, or a dimension that one of the metrics cannot reach.
@@ -48,6 +53,7 @@ def query_metrics(
 
     result = union_all(
         _sliced(warehouse, star, dimensions, where)
+        .where(within_days(star.times["metric_time"], since, until))
         .groupBy(*group_by)
         .agg(*map(star.aggregate, names))
         for star, names in requests

@@ -13,4 +13,4 @@ FIRST_DAY = FORUM_START.date()
 def time_spine(spark: SparkSession, run_date: date, start: date = FIRST_DAY) -> DataFrame:
     """One row per day from ``start`` to a year after ``run_date``, both included."""
     days = F.sequence(F.lit(start), F.add_months(F.lit(run_date), 12), F.expr("INTERVAL 1 DAY"))
-    return spark.range(0, 1, numPartitions=1).select(F.explode(days).alias("date_day"))
+    return spark.tvf.explode(days).toDF("date_day")

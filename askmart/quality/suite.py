@@ -203,10 +203,11 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     across_stars = [covers_single_tag_questions(warehouse["dim_question"])]
     reports = [check_model(warehouse, model) for model in SUITE]
     reports.append(_report(warehouse, "fact_tag_daily", across_stars))
+    table = warehouse.table("check_results", AUDIT)
     with materialized(union_all(reports)) as results:
         status = "passed" if results.where(F.col("status") == ERROR).isEmpty() else "failed"
-        report = results.withColumn("run_status", F.lit(status)).coalesce(1)
-        return warehouse.table("check_results", AUDIT).replace(report)
+        table.replace(results.withColumn("run_status", F.lit(status)).coalesce(1))
+    return table.read()
 
 
 def _report(warehouse: Warehouse, model: str, checks: list[Check]) -> DataFrame:

@@ -76,8 +76,8 @@ def run_report(warehouse: Warehouse, name: str) -> DataFrame:
         table.replace(rows.dropna(subset=rankings.POSITION).orderBy(*report.order))
         return rows
     # The other reports have one row per year or bucket, too few to sort in parallel.
-    published = table.replace(rows.repartition(1).sortWithinPartitions(*report.order))
-    return published.coalesce(1).orderBy(*report.order)
+    table.replace(rows.repartition(1).sortWithinPartitions(*report.order))
+    return table.read().coalesce(1).orderBy(*report.order)
 
 
 def publish_reports(warehouse: Warehouse) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.functions.outcomes import outcome_counts, per_question
-from askmart.functions.times import DEFAULT_RUN_DATE, utc_year, year_start
+from askmart.functions.times import DEFAULT_RUN_DATE, utc_year, within_days
 
 # The tags that are compared unless others are chosen.
 COMPARED_TAGS = ("python", "dbt")
@@ -29,7 +29,7 @@ class Cohort:
     def yearly_outcomes(self, questions: DataFrame, *by: Column) -> DataFrame:
         """The cohort's outcome counts per ``by`` and ``question_year``."""
         members = questions.where(
-            (F.col("creation_date") >= year_start(self.run_date.year - self.years_back))
+            within_days("creation_date", date(self.run_date.year - self.years_back, 1, 1))
             & (F.col("tag_count") == 1)
             & F.col("tags_group").isin(list(self.tags))
         )

@@ -4,6 +4,7 @@ Every write goes to a new numbered folder and counts only once Spark has committ
 overwritten or removed, so readers always see the last finished state. A table has one writer.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -33,7 +34,8 @@ class StoredTable:
     ``max_merges`` of them the table is rewritten in one piece.
 
     A write may carry a ``label``, such as a load date. A label that the table already has is not
-    written again, which makes a retried step count once.
+    written again, which makes a retried step count once. Passed as ``before``, the newest label
+    shows that step the table as it found it the first time.
     """
 
     def __init__(
@@ -45,20 +47,20 @@ class StoredTable:
         self.max_merges = max_merges
         self._schemas: dict[str, StructType] = {}
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether any write has finished, or had before the one with the given label."""
+    def exists(self, before: str = "") -> bool:
+        """Whether any write has finished."""
         return bool(self._writes(before))
 
-    def version(self) -> int:
+    def version(self, before: str = "") -> int:
         """The number of the newest finished write, or -1 if there is none."""
-        return max((write.number for write in self._writes()), default=-1)
+        return max((write.number for write in self._writes(before)), default=-1)
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._writes() if write.label]
+        return list(dict.fromkeys(write.label for write in self._writes() if write.label))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write with the given label."""
+    def read(self, before: str = "") -> DataFrame:
+        """The table's rows. Later writes do not change the returned frame."""
         writes = _since_last_full(self._writes(before))
         if not writes:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
@@ -71,27 +73,33 @@ class StoredTable:
             changes = latest_per_key(changes, self.key, _NUMBER)
         return upsert(rows, changes, self.key, deleted=F.col(_DELETED))
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return the table."""
-        self._write(rows, _FULL, label)
-        return self.read()
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole table."""
+        if self._is_new(label):
+            self._write(rows, _FULL, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; merge into it instead")
-        self._write(rows, _APPEND, label)
+        if self._is_new(label):
+            self._write(rows, _APPEND, label)
 
     def merge(self, batch: DataFrame, label: str = "", deleted: Column | bool = False) -> None:
         """Replace or add one row per key, or remove the key where ``deleted`` is true."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge on")
-        if not self.exists():
-            self.replace(batch.where(~F.lit(deleted).eqNullSafe(True)), label)
+        if not self._is_new(label):
             return
-        self._write(batch.withColumn(_DELETED, F.lit(deleted)), _MERGE, label)
-        if len(_since_last_full(self._writes())) > self.max_merges:
-            self.replace(self.read())
+        is_deleted = F.lit(deleted).eqNullSafe(True)
+        in_use = _since_last_full(self._writes())
+        if not in_use:
+            self._write(batch.where(~is_deleted), _FULL, label)
+            return
+        marks = {_DELETED: is_deleted, _NUMBER: F.lit(in_use[-1].number + 1)}
+        self._write(batch.withColumns(marks), _MERGE, label)
+        if len(in_use) >= self.max_merges:
+            self._write(self.read(), _FULL, label)
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add one row of counts per key to the stored totals."""
@@ -100,22 +108,19 @@ class StoredTable:
         self.merge(increments, label)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a reader nor a retry can need, for a retention policy to expire."""
+        """Folders that neither a new reader nor a retry needs, for a retention policy to expire."""
         writes = self._writes()
         full = [write.number for write in writes if write.kind == _FULL]
         return [write.path for write in writes if len(full) > 1 and write.number < full[-2]]
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not all(character.isalnum() or character == "-" for character in label):
+    def _is_new(self, label: str) -> bool:
+        if not re.fullmatch(r"[A-Za-z0-9-]*", label):
             raise ValueError(f"a label may hold only letters, digits and '-', not {label!r}")
-        writes = self._writes()
-        if label and any(write.label == label for write in writes):
-            return
-        number = writes[-1].number + 1 if writes else 0
-        if kind == _MERGE:
-            rows = rows.withColumn(_NUMBER, F.lit(number))
+        return not label or label not in self.labels()
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         # The random ending keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid4().hex[:8]}"
+        folder = f"{self.path}/{self.version() + 1:08d}_{kind}_{label}_{uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._schemas[folder] = rows.schema
 
@@ -124,13 +129,13 @@ class StoredTable:
         schema = self._schemas.get(folders[-1])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
-    def _writes(self, before: str | None = None) -> list[_Write]:
+    def _writes(self, before: str = "") -> list[_Write]:
         writes = []
         for name in sorted(finished_folders(self.spark, self.path)):
             number, kind, label, _ = name.split("_")
-            if before and label == before:
-                break
             writes.append(_Write(int(number), kind, label, f"{self.path}/{name}"))
+        while before and writes and writes[-1].label == before:
+            writes.pop()
         return writes
 
 

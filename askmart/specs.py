@@ -17,8 +17,8 @@ def sql_spec(name: str) -> str:
     if path is None:
         raise LookupError(f"no SQL statement is named {name!r}")
     body = path.read_text(encoding="utf-8")
-    uses = _USES.search(body)
+    uses = [used for line in _USES.findall(body) for used in line.split(", ")]
     if not uses:
         return body
-    tables = ",\n".join(f"{used} AS (\n{sql_spec(used)})" for used in uses[1].split(", "))
+    tables = ",\n".join(f"{used} AS (\n{sql_spec(used)})" for used in uses)
     return f"WITH {tables}\nSELECT * FROM (\n{body})\n"

@@ -92,6 +92,7 @@ class Warehouse:
         self.run_date = run_date
         self._tables: dict[str, StoredTable] = {}
         self._published: dict[str, DataFrame] = {}
+        self._versions: dict[str, int] = {}
 
     @classmethod
     def open(
@@ -101,13 +102,18 @@ class Warehouse:
         return cls(spark, None, output_dir, run_date).use_stored()
 
     def use_stored(self) -> "Warehouse":
-        """From now on read every model that has a stored table from that table."""
+        """From now on read every model that has a stored table from that table.
+
+        A daily load that is under way, or was stopped, stays hidden until it is finished.
+        """
+        finished = self.load_log().labels()
         for name in MODELS:
             table = self.table(name)
+            unfinished = next((label for label in table.labels()[-1:] if label not in finished), "")
             if table.exists():
-                self._published[name] = table.read()
+                self._read_from_table(name, before=unfinished)
         joined = self.table(_JOINED_STAR, MARTS)
-        if self._star_version() in joined.labels():
+        if joined.labels()[-1:] == [self._star_label()]:
             self._published[_JOINED_STAR] = joined.read()
         return self
 
@@ -131,12 +137,15 @@ class Warehouse:
         path = f"{self.output_dir}/{layer}/{name}"
         return self._tables.setdefault(path, StoredTable(self.spark, path, key))
 
+    def load_log(self) -> StoredTable:
+        """The record of the finished daily loads, each labelled with its date."""
+        return self.table("load_log", AUDIT)
+
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
-        self._published[name] = self.table(name).replace(MODELS[name].derive(self))
-        if name in QUESTION_MARTS:
-            self._published.pop(_JOINED_STAR, None)
-        return self._published[name]
+        self.table(name).replace(MODELS[name].derive(self))
+        self._read_from_table(name)
+        return self[name]
 
     def publish_all(self, names: Collection[str]) -> None:
         """Publish several models: the staging ones first, as the others read only those."""
@@ -150,8 +159,9 @@ class Warehouse:
         The table is labelled with the versions of both, and is passed over once either changes.
         """
         attributes = set(questions.DIMENSION_COLUMNS) - {"title", *questions.FACT_COLUMNS}
-        table, rows = self.table(_JOINED_STAR, MARTS), self._join_question_marts(sorted(attributes))
-        self._published[_JOINED_STAR] = table.replace(rows, self._star_version())
+        joined = self.table(_JOINED_STAR, MARTS)
+        joined.replace(self._join_question_marts(sorted(attributes)), self._star_label())
+        self._published[_JOINED_STAR] = joined.read()
 
     def create_views(self, names: Collection[str] = CORE_MODELS) -> None:
         """Expose models to ``spark.sql`` as temporary views under their own names."""
@@ -201,10 +211,16 @@ class Warehouse:
         dimension = self["dim_tags"].withColumn("catalog_name", F.col("tag_name"))
         return totals.join(dimension.select("tag_name", *attributes), "tag_name", "left")
 
+    def _read_from_table(self, name: str, before: str = "") -> None:
+        table = self.table(name)
+        self._versions[name], self._published[name] = table.version(before), table.read(before)
+        if name in QUESTION_MARTS:
+            self._published.pop(_JOINED_STAR, None)
+
     def _join_question_marts(self, attributes: Sequence[str]) -> DataFrame:
         matched = F.lit(True).alias("is_matched")
         dimension = self["dim_question"].select("question_id", *attributes, matched)
         return self["fact_question"].join(dimension, "question_id", "left")
 
-    def _star_version(self) -> str:
-        return "-".join(f"v{self.table(name).version()}" for name in QUESTION_MARTS)
+    def _star_label(self) -> str:
+        return "-".join(f"v{self._versions.get(name)}" for name in QUESTION_MARTS)

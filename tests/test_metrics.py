@@ -1,9 +1,12 @@
 """Metric requests, on published marts and straight from the sources."""
 
+from datetime import date
+
 import pytest
 
 from askmart.metrics import saved
 from askmart.metrics.definitions import QUESTIONS, TAGS
+from askmart.metrics.jobs import metric_query
 from askmart.metrics.query import query_metrics
 from askmart.warehouse import Warehouse
 from tests.support import assert_matches_spec, assert_same_rows, column_by, rows_of
@@ -36,6 +39,12 @@ def test_a_filter_applies_before_aggregation_and_need_not_be_grouped_by(small):
     assert rows_of(result) == [{"total_questions": 2, "acceptance_rate": 0.5}]
 
 
+def test_a_range_of_days_includes_both_ends_in_both_facts(spark, small_dir):
+    days = {"since": date(2020, 1, 2), "until": date(2020, 1, 2)}
+    metrics = ["total_questions", "tag_total_questions"]
+    assert tuple(metric_query(spark, small_dir, metrics=metrics, **days).first()) == (2, 4)
+
+
 def test_quoted_text_in_a_filter_is_not_taken_for_a_dimension(small):
     result = query_metrics(small, ["total_questions"], where="question__title != 'tag__tag_name'")
     assert result.first()[0] == 9

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large forum."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -51,6 +52,7 @@ def test_time_bounds_reach_the_parquet_scan(warehouse):
     for frame in (
         REPORTS["yoy_answer_ratio"].compute(warehouse),
         warehouse.current_questions().where(recent),
+        query_metrics(warehouse, ["total_views"], since=date(2025, 1, 1)),
     ):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(creation_date", plan_of(frame))
 

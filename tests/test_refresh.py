@@ -146,8 +146,10 @@ def test_daily_loads_resume_after_a_stop_in_the_middle_of_one(spark, rough_dir,
     # Two merges finish the first load, and one model gets as far as the second.
     with stopping(StoredTable, "merge", after=3), pytest.raises(Stopped):
         refresh.warehouse_daily_refresh(spark, rough_dir, warehouse.output_dir)
+    visible = Warehouse.open(spark, warehouse.output_dir)
     for model, (log, _) in replayed.items():
-        assert refresh.last_finished_state(warehouse, model).count() == log[0]["row_count"]
+        assert visible[model].count() == log[0]["row_count"]
+        assert not any(str(log[1]["load_date"]) in file for file in visible[model].inputFiles())
 
     for _ in range(2):
         log = refresh.warehouse_daily_refresh(spark, rough_dir, warehouse.output_dir)

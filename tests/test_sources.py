@@ -98,6 +98,14 @@ def test_merges_are_folded_into_one_piece_and_nothing_is_removed(table, pairs):
     assert all(folder.exists() and folder.name not in in_use for folder in superseded)
 
 
+def test_a_retry_sees_past_the_folding_that_its_own_merge_caused(table, pairs):
+    for label in "abcd":
+        table.add(pairs("(1, 1L)"), label)
+    assert (content(table), content(table, before="d")) == ({1: 4}, {1: 3})
+    table.replace(pairs("(1, 0L)"))
+    assert content(table, before="d") == {1: 0}
+
+
 def test_appending_and_merging_exclude_each_other(spark, table, pairs):
     with pytest.raises(ValueError, match="has a key"):
         table.append(pairs("(1, 1)"))
