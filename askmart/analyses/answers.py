@@ -48,8 +48,9 @@ def first_answer_latency_by_tag(questions: DataFrame, answers: DataFrame) -> Dat
     An answer that is older than its question was moved there, and ends no wait.
     """
     asked = questions.select("question_id", F.col("creation_date").alias("asked_at"))
+    answered = answers.select("question_id", "creation_date").distinct()
     waits = (
-        lookup(answers, asked, "question_id", "answer_id", how="inner")
+        lookup(answered, asked, "question_id", "creation_date", how="inner", probe=answers)
         .where(F.col("creation_date") >= F.col("asked_at"))
         .groupBy("question_id")
         .agg(F.min(seconds_between("asked_at", "creation_date")).alias("wait"))

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmart.metrics.query import query_metrics
+from askmart.metrics.query import MetricRequestError, query_metrics
 from askmart.models.incremental import LOOKBACK_DAYS
 from askmart.plans.build import warehouse_build
 from askmart.plans.refresh import full_refresh, refresh_fact_tag_daily, warehouse_daily_refresh
@@ -17,7 +17,7 @@ from askmart.reports.catalog import create_report_views, publish_reports
 from askmart.session import start_session
 from askmart.streaming import answers, questions, votes
 from askmart.streaming.runner import Pace
-from askmart.warehouse import MODELS, Warehouse
+from askmart.warehouse import MODELS, NotPublishedError, Warehouse
 
 _STREAMS = {
     "question-upsert": questions.stream_question_upsert,
@@ -32,13 +32,16 @@ _SHOWN_ROWS = 200
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command; the exit status is 1 if a data check of severity ``error`` fails."""
+    """Run one command; the exit status is 1 if the data fails a check and 2 for a bad request."""
     options = _parser().parse_args(argv)
     try:
         options.run(start_session(), options)
     except DataQualityError as error:
         print(error, file=sys.stderr)
         return 1
+    except (MetricRequestError, NotPublishedError) as error:
+        print(f"askmart: error: {error}", file=sys.stderr)
+        return 2
     return 0
 
 

@@ -16,6 +16,10 @@ from askmart.warehouse import Warehouse
 _QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""")
 
 
+class MetricRequestError(ValueError):
+    """A request names something unknown, or a dimension that one of its metrics cannot reach."""
+
+
 def query_metrics(
     warehouse: Warehouse,
     metrics: Sequence[str],
@@ -26,7 +30,7 @@ def query_metrics(
     since: date | None = None,
     until: date | None = None,
 ) -> DataFrame:
-    """Aggregate named metrics by named dimensions.
+    """Aggregate named metrics by named dimensions, or raise ``MetricRequestError``.
 
     Question and tag metrics can be mixed along ``metric_time``. Each fact is aggregated on its own
     first, so neither inflates the other.
@@ -39,30 +43,26 @@ def query_metrics(
         limit: the number of rows to keep from the top.
         since, until: the first and last day of ``metric_time`` to include. Unlike a condition in
             ``where``, these bounds let Parquet skip the other days.
-
-    Raises:
-        ValueError: for an unknown name, or a dimension that one of the metrics cannot reach.
     """
     _validate(metrics, group_by, order_by, limit)
     dimensions = list(dict.fromkeys([*group_by, *_dimensions_in(where or "")]))
-    requests = [(star, [name for name in metrics if name in star.metrics]) for star in STARS]
-    requests = [(star, names) for star, names in requests if names]
-    for star, names in requests:
-        if unreachable := [name for name in dimensions if name not in star.dimensions]:
-            raise ValueError(f"{', '.join(names)} cannot be sliced by {', '.join(unreachable)}")
-
-    result = union_all(
-        _sliced(warehouse, star, dimensions, where)
-        .where(within_days(star.times["metric_time"], since, until))
-        .groupBy(*group_by)
-        .agg(*map(star.aggregate, names))
-        for star, names in requests
-    )
-    if len(requests) > 1:
+
+    results = []
+    for star in STARS:
+        own_metrics = [name for name in metrics if name in star.metrics]
+        if not own_metrics:
+            continue
+        if unreachable := ", ".join(name for name in dimensions if name not in star.dimensions):
+            raise MetricRequestError(f"{', '.join(own_metrics)} cannot be sliced by {unreachable}")
+        rows = _filtered(_facts(warehouse, star, dimensions, since, until), dimensions, where)
+        results.append(rows.groupBy(*group_by).agg(*map(star.aggregate, own_metrics)))
+
+    result = union_all(results)
+    if len(results) > 1:
         # Each group has at most one row per fact, so this only lays those rows side by side.
         result = result.groupBy(*group_by).agg(*[F.max(name).alias(name) for name in metrics])
     if group_by and (order_by or limit is not None):
-        result = result.orderBy(*map(_sort_key, order_by), *group_by)
+        result = result.orderBy(*map(_sort_key, dict.fromkeys([*order_by, *group_by])))
     return result if limit is None else result.limit(limit)
 
 
@@ -95,16 +95,16 @@ def _validate(
     metrics: Sequence[str], group_by: Sequence[str], order_by: Sequence[str], limit: int | None
 ) -> None:
     if not metrics:
-        raise ValueError("name at least one metric")
+        raise MetricRequestError("name at least one metric")
     if unknown := [name for name in metrics if not any(name in star.metrics for star in STARS)]:
-        raise ValueError(f"unknown metrics: {', '.join(unknown)}")
+        raise MetricRequestError(f"unknown metrics: {', '.join(unknown)}")
     columns = [*group_by, *metrics]
     if len(set(columns)) < len(columns):
-        raise ValueError("name each metric and dimension only once")
+        raise MetricRequestError("name each metric and dimension only once")
     if absent := [name for name in order_by if name.removeprefix("-") not in columns]:
-        raise ValueError(f"cannot order by {', '.join(absent)}: not in the result")
+        raise MetricRequestError(f"cannot order by {', '.join(absent)}: not in the result")
     if limit is not None and limit < 0:
-        raise ValueError("the limit cannot be negative")
+        raise MetricRequestError("the limit cannot be negative")
 
 
 def _dimensions_in(condition: str) -> list[str]:
@@ -113,19 +113,26 @@ def _dimensions_in(condition: str) -> list[str]:
     return [w for w in words if "__" in w or any(w in star.dimensions for star in STARS)]
 
 
-def _sliced(
-    warehouse: Warehouse, star: Star, names: Sequence[str], where: str | None
+def _facts(
+    warehouse: Warehouse, star: Star, names: Sequence[str], since: date | None, until: date | None
 ) -> DataFrame:
-    dimensions = {name: star.dimensions[name] for name in names}
-    rows = star.rows(warehouse, {dimension.column for dimension in dimensions.values()})
-    rows = rows.withColumns({name: dimension.value() for name, dimension in dimensions.items()})
-    if not where:
+    """The star's rows on the given days, with a column for each named dimension."""
+    time = star.times["metric_time"]
+    columns = {star.dimensions[name].column for name in names}
+    if since or until:
+        columns.add(time)
+    rows = star.rows(warehouse, columns).where(within_days(time, since, until))
+    return rows.withColumns({name: star.dimensions[name].value() for name in names})
+
+
+def _filtered(rows: DataFrame, dimensions: Sequence[str], condition: str | None) -> DataFrame:
+    if not condition:
         return rows
     try:
-        rows.select(*names).select(F.expr(where))
+        rows.select(*dimensions).select(F.expr(condition))
     except AnalysisException as error:
-        raise ValueError(f"{where!r} is not a condition on dimensions") from error
-    return rows.where(where)
+        raise MetricRequestError(f"{condition!r} is not a condition on dimensions") from error
+    return rows.where(condition)
 
 
 def _sort_key(name: str) -> Column:

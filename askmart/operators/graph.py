@@ -4,7 +4,7 @@ Each iteration is written to shared storage, so plans stay short and a lost exec
 one iteration.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import lookup
@@ -60,6 +60,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     salting = Salting.measure(edges, "source")
     senders = salting.replicate(nodes.select(F.col("node").alias("source"), "out_weight"))
+    # Kept partitioned and sorted by the join key, the edges are never shuffled again.
     shares = (
         salting.scatter(edges, "target")
         .join(senders, salting.join_keys)
@@ -68,20 +69,18 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         .sortWithinPartitions(*salting.join_keys)
         .persist()
     )
-    base = 1 / node_count
+    base = F.lit(1 / node_count)
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     from_edges = damping * F.zeroifnull("inflow")
     try:
         for _ in range(iterations):
             sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
-            passed_on = Observation()
             inflow = materialize(
                 shares.join(sent, salting.join_keys, "left")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("share") * (base + from_edges)).alias("inflow"))
-                .observe(passed_on, F.sum(from_edges).alias("total"))
             )
-            base = (1 - passed_on.get["total"]) / node_count
+            base = inflow.agg((1 - F.sum(from_edges)) / node_count).scalar()
     finally:
         shares.unpersist()
     return nodes.join(inflow, "node", "left").withColumn("rank", base + from_edges).drop("inflow")

@@ -21,9 +21,12 @@ def lookup(
     """Join many ``rows`` to one ``dimension`` row each, however unevenly ``key`` is spread.
 
     A dimension within Spark's broadcast threshold needs no shuffle. Beyond it, hot keys, null
-    among them, are salted by ``row_id``; adaptive execution alone cannot split a join whose other
-    side is aggregated on the key. The hot keys are looked for in ``probe``: by default ``rows``,
-    better a frame with the same keys that is cheaper to compute.
+    among them, are salted; adaptive execution alone cannot split a join whose other side is
+    aggregated on the key.
+
+    Args:
+        row_id: a column that tells the rows of one key apart. Drop copies of a row beforehand.
+        probe: a cheaper frame with about the same keys, in which to look for the hot ones.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")

@@ -21,9 +21,14 @@ def warehouse_build(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Publish the ten models and the eight reports; return each model's layer and row count."""
+    """Publish the ten models and the eight reports; return each model's layer and row count.
+
+    The models start again from the snapshot, so the next daily refresh takes in all loads anew.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir, run_date)
     warehouse.publish_all(CORE_MODELS)
+    if (log := warehouse.load_log()).exists():
+        log.replace(log.read().limit(0))
     publish_reports(warehouse)
     return union_all(
         warehouse[name].select(

@@ -56,8 +56,14 @@ class StoredTable:
         return max((write.number for write in self._writes(before)), default=-1)
 
     def labels(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return list(dict.fromkeys(write.label for write in self._writes() if write.label))
+        """The labels written so far, oldest first; an unlabelled ``replace`` clears them."""
+        labels = []
+        for write in self._writes():
+            if write.label:
+                labels.append(write.label)
+            elif write.kind == _FULL:
+                labels.clear()
+        return list(dict.fromkeys(labels))
 
     def read(self, before: str = "") -> DataFrame:
         """The table's rows. Later writes do not change the returned frame."""

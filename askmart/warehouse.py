@@ -18,6 +18,10 @@ STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
 AUDIT, LIVE = "audit", "live"
 
 
+class NotPublishedError(LookupError):
+    """A model is needed that is neither stored nor derivable from sources."""
+
+
 class Model(NamedTuple):
     """Where a model is published and how it follows from the rest of the warehouse."""
 
@@ -65,6 +69,8 @@ MODELS = CORE_MODELS | ACTIVITY_MODELS
 QUESTION_MARTS = ("fact_question", "dim_question")
 
 _JOINED_STAR = "question_star"
+# The tag fact leaves its shuffle in no order. Sorted, its files can be skipped through by day.
+_FILE_ORDER = {"fact_tag_daily": "date_day"}
 _MERGE_KEYS = {
     **{rule.model: [rule.key] for rule in incremental.RULES},
     "fact_tag_daily": tags.TAG_DAY,
@@ -127,7 +133,7 @@ class Warehouse:
     def source(self, name: str) -> DataFrame:
         """A raw table."""
         if self.source_dir is None:
-            raise LookupError(f"a model over {name} is not published in {self.output_dir}")
+            raise NotPublishedError(f"a model over {name} is not published in {self.output_dir}")
         return read_source(self.spark, name, self.source_dir)
 
     def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> StoredTable:
@@ -143,7 +149,10 @@ class Warehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
-        self.table(name).replace(MODELS[name].derive(self))
+        rows = MODELS[name].derive(self)
+        if name in _FILE_ORDER:
+            rows = rows.sortWithinPartitions(_FILE_ORDER[name])
+        self.table(name).replace(rows)
         self._read_from_table(name)
         return self[name]
 

@@ -33,6 +33,13 @@ def test_an_opened_warehouse_says_what_is_not_published(built):
         built["fact_votes"]
 
 
+def test_a_bad_request_ends_with_a_message(built, tmp_path, capsys):
+    assert main(["check", "--warehouse", str(tmp_path)]) == 2
+    assert "not published" in capsys.readouterr().err
+    assert main(["metrics", "--warehouse", built.output_dir, "happiness"]) == 2
+    assert "unknown metrics" in capsys.readouterr().err
+
+
 def test_build_check_refresh_and_query_from_the_command_line(spark, tmp_path, capsys):
     source = write_forum(tmp_path / "raw", posts_questions=QUESTIONS[:5], forum_tags=TAGS)
     stored = ["--warehouse", str(tmp_path / "warehouse")]

@@ -7,7 +7,7 @@ import pytest
 from askmart.metrics import saved
 from askmart.metrics.definitions import QUESTIONS, TAGS
 from askmart.metrics.jobs import metric_query
-from askmart.metrics.query import query_metrics
+from askmart.metrics.query import MetricRequestError, query_metrics
 from askmart.warehouse import Warehouse
 from tests.support import assert_matches_spec, assert_same_rows, column_by, rows_of
 
@@ -45,6 +45,11 @@ def test_a_range_of_days_includes_both_ends_in_both_facts(spark, small_dir):
     assert tuple(metric_query(spark, small_dir, metrics=metrics, **days).first()) == (2, 4)
 
 
+def test_a_range_of_days_combines_with_a_catalog_dimension(small):
+    where, since = "tag__tag_volume > 10000", date(2022, 1, 1)
+    assert query_metrics(small, ["tag_total_questions"], where=where, since=since).first()[0] == 2
+
+
 def test_quoted_text_in_a_filter_is_not_taken_for_a_dimension(small):
     result = query_metrics(small, ["total_questions"], where="question__title != 'tag__tag_name'")
     assert result.first()[0] == 9
@@ -77,5 +82,5 @@ def test_mixed_metrics_do_not_inflate_each_other(small):
     ],
 )
 def test_a_bad_request_is_refused(small, arguments, complaint):
-    with pytest.raises(ValueError, match=complaint):
+    with pytest.raises(MetricRequestError, match=complaint):
         query_metrics(small, **arguments)

@@ -6,6 +6,7 @@ import pytest
 
 from askmart.models import incremental
 from askmart.plans import refresh
+from askmart.plans.build import warehouse_build
 from askmart.sources.tables import StoredTable
 from askmart.warehouse import QUESTION_MARTS, Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
@@ -159,6 +160,15 @@ def test_daily_loads_resume_after_a_stop_in_the_middle_of_one(spark, rough_dir,
         assert column_by(warehouse.table(model).read(), "question_id", column) == expected
 
 
+def test_a_rebuilt_warehouse_takes_in_its_loads_again(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    first_log = rows_of(refresh.warehouse_daily_refresh(spark, source, output))
+    warehouse_build(spark, source, output)
+    assert Warehouse.open(spark, output)["fact_question"].count() == 9
+    assert_same_rows(rows_of(refresh.warehouse_daily_refresh(spark, source, output)), first_log)
+    assert Warehouse.open(spark, output)["fact_question"].count() == 10
+
+
 def test_without_loads_the_models_are_built_and_the_log_is_empty(spark, small_dir, tmp_path):
     assert refresh.warehouse_daily_refresh(spark, small_dir, str(tmp_path)).isEmpty()
     assert Warehouse.open(spark, str(tmp_path))["dim_question"].count() == len(QUESTIONS)
