@@ -28,6 +28,7 @@ class RefreshRule:
 
     Attributes:
         key: the model's key; ``source_key`` is its name in the staged questions.
+        inputs: the staged columns that the model is made from.
         times: the columns by which a question counts as recent.
         build: makes the model in full from staged questions.
         new_rows: takes the stored model and the selected questions, and returns the rows to merge
@@ -37,6 +38,7 @@ class RefreshRule:
     model: str
     key: str
     source_key: str
+    inputs: tuple[str, ...]
     times: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
     new_rows: Callable[[DataFrame, DataFrame], DataFrame]
@@ -139,6 +141,7 @@ FACT_QUESTION = RefreshRule(
     model="fact_question",
     key="question_id",
     source_key="question_id",
+    inputs=questions.FACT_COLUMNS,
     times=("creation_date",),
     build=questions.fact_question,
     new_rows=_fact_rows,
@@ -147,6 +150,7 @@ CANONICAL_TAGS = RefreshRule(
     model="canonical_tags",
     key="raw_tags",
     source_key="tags",
+    inputs=questions.MAPPING_INPUTS,
     times=("creation_date", "last_edit_date"),
     build=questions.canonical_tags,
     new_rows=_mapping_rows,
@@ -155,6 +159,7 @@ DIM_QUESTION = RefreshRule(
     model="dim_question",
     key="question_id",
     source_key="question_id",
+    inputs=questions.DIMENSION_INPUTS,
     times=("creation_date", "last_edit_date"),
     build=questions.dim_question,
     new_rows=_whole_dimension,

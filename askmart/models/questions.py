@@ -40,6 +40,11 @@ DIMENSION_COLUMNS = (
     "accepted_answer_id",
 )
 
+# The staged columns that the mapping and the dimension are made from.
+MAPPING_INPUTS = ("tags", "creation_date", "last_edit_date")
+_FROM_TAGS = ("tags_group", "tag_combination", "tags_group_id", VOLUME)
+DIMENSION_INPUTS = ("tags", *[name for name in DIMENSION_COLUMNS if name not in _FROM_TAGS])
+
 
 def fact_question(staged: DataFrame) -> DataFrame:
     """One row per question with its time, accepted answer and the site's own counters."""

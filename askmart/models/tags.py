@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from askmart.functions.keys import tag_day_key
 from askmart.functions.tags import tag_pieces
 from askmart.functions.times import utc_midnight
+from askmart.models.questions import FACT_COLUMNS
 
 TAG_DAY = ("tag_name", "date_day")
 
@@ -23,6 +24,9 @@ TAG_MEASURES = (
     "total_favorites",
 )
 
+# The staged columns that the tag measures are made from.
+TAG_INPUTS = ("tags", "has_accepted_answer", *FACT_COLUMNS)
+
 
 def dim_tags(staged_tags: DataFrame) -> DataFrame:
     """The tag dimension. ``tag_volume`` is the catalog's own counter, never a recount."""

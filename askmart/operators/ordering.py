@@ -8,7 +8,6 @@ balance of the work, never the result.
 Every order is ascending with nulls first; negate a number to sort it descending.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import partial
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.numbers import quotient
 from askmart.operators.joins import join_null_safe, union_all
-from askmart.operators.skew import MAX_PIECES, hot_keys, is_among, rows_per_piece
+from askmart.operators.skew import hot_keys, is_among, piece_counts
 from askmart.sources.files import materialize
 
 _SLICE = "_slice"
@@ -79,7 +78,7 @@ def scan_groups(
     if not sizes:
         return ordinary
 
-    slices = min(math.ceil(sum(sizes.values()) / rows_per_piece(rows.sparkSession)), MAX_PIECES)
+    (slices,) = piece_counts(rows.sparkSession, [sum(sizes.values())])
     hot = _scan_in_slices(rows.where(is_hot), by, order, scan, slices)
     if attach is not None:
         # One row per hot group, so at most MAX_HOT_KEYS.

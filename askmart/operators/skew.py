@@ -1,6 +1,7 @@
 """Finding the keys that are too frequent for one task, and spreading them over many."""
 
 import math
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -13,19 +14,27 @@ DEFAULT_ROWS_PER_PIECE = 50_000
 
 # Only this many keys are split. Any other key then holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# No key is split into more pieces than this, which is enough to reach every core.
+# A few pieces per shuffle partition, and at most this many, are enough to even out the tasks.
 MAX_PIECES = 10_000
+_PIECES_PER_PARTITION = 8
 
 SALT = "_salt"
 
+# A key at the threshold appears about this often in the sample.
 _SAMPLED_PER_PIECE = 100
+# An input is not sampled if it could not hold one piece even with rows this narrow.
 _MIN_BYTES_PER_ROW = 8
+# By default, Spark gives a task no less than this much of a file.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
+KeyValue = int | str | None
 
-def rows_per_piece(spark: SparkSession) -> int:
-    """The size above which a key counts as hot."""
-    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
+
+def piece_counts(spark: SparkSession, sizes: Iterable[int]) -> list[int]:
+    """Into how many pieces to split each of these numbers of rows."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    piece, most = _rows_per_piece(spark), min(_PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    return [min(math.ceil(size / piece), most) for size in sizes]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -45,13 +54,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
+def hot_keys(rows: DataFrame, key: str) -> dict[KeyValue, int]:
     """The hot values of an integer or string column, null included, with their estimated rows.
 
     Unless the whole input is tiny, this runs one job on a sample of that column. The estimates
     only decide how work is divided, so an error in them never changes a result.
     """
-    threshold = rows_per_piece(rows.sparkSession)
+    threshold = _rows_per_piece(rows.sparkSession)
     if estimated_bytes(rows) < threshold * _MIN_BYTES_PER_ROW:
         return {}
     rate = min(1.0, _SAMPLED_PER_PIECE / threshold)
@@ -60,7 +69,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return {value: math.ceil(count / rate) for value, count in hottest.take(MAX_HOT_KEYS)}
 
 
-def is_among(key: str, values) -> Column:
+def is_among(key: str, values: Collection[KeyValue]) -> Column:
     """Whether the column holds one of ``values``, which may include null; never null itself."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return listed | F.col(key).isNull() if None in values else listed & F.col(key).isNotNull()
@@ -71,14 +80,14 @@ class Salting:
     """How many salts each hot value of a join key gets; every other value gets one."""
 
     key: str
-    salts: dict
+    salts: dict[KeyValue, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
         """The salting that suits the spread of ``key`` in ``rows``."""
-        piece = rows_per_piece(rows.sparkSession)
-        sizes = hot_keys(rows, key).items()
-        return cls(key, {value: min(math.ceil(size / piece), MAX_PIECES) for value, size in sizes})
+        sizes = hot_keys(rows, key)
+        salts = piece_counts(rows.sparkSession, sizes.values())
+        return cls(key, dict(zip(sizes, salts, strict=True)))
 
     @property
     def join_keys(self) -> list[str]:
@@ -107,3 +116,7 @@ class Salting:
             by_value = F.create_map(*map(F.lit, chain.from_iterable(named.items())))
             count = count.when(is_among(self.key, named), F.element_at(by_value, key))
         return count.otherwise(1)
+
+
+def _rows_per_piece(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from askmart.functions.times import DEFAULT_RUN_DATE
 from askmart.models import incremental
 from askmart.models.questions import with_tag_group
-from askmart.models.tags import tag_days, tag_occurrences
+from askmart.models.tags import TAG_INPUTS, tag_days, tag_occurrences
 from askmart.operators.joins import union_all
 from askmart.operators.merge import upsert
 from askmart.quality import audits, checks, drift
@@ -187,7 +187,7 @@ def single_tag_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     warehouse = Warehouse(spark, source_dir)
     dimension = with_tag_group(_after_one_refresh(warehouse, incremental.DIM_QUESTION))
     check = checks.covers_single_tag_questions(dimension)
-    return check.violations(tag_occurrences(warehouse.current_questions()))
+    return check.violations(tag_occurrences(warehouse.current_questions(TAG_INPUTS)))
 
 
 def _checked(warehouse: Warehouse, model: str, publish: Sequence[str] = ()) -> DataFrame:
@@ -200,7 +200,7 @@ def _labelled(column: str, label: str, rows: DataFrame) -> DataFrame:
 
 
 def _after_one_refresh(warehouse: Warehouse, rule: incremental.RefreshRule) -> DataFrame:
-    """The versions of the questions that a model built from the snapshot holds once refreshed."""
-    snapshot = warehouse["stg_questions"].drop("body")
-    batch = warehouse.current_questions().where(rule.selects(snapshot))
-    return upsert(snapshot, batch, ["question_id"])
+    """The tags and acceptances that a model built from the snapshot holds once refreshed."""
+    current = warehouse.current_questions(["tags", "tag_count", "accepted_answer_id", *rule.times])
+    snapshot = warehouse["stg_questions"].select(*current.columns)
+    return upsert(snapshot, current.where(rule.selects(snapshot)), ["question_id"])

@@ -177,12 +177,13 @@ class Warehouse:
         for name in names:
             self[name].createOrReplaceTempView(name)
 
-    def current_questions(self, loaded_by: date | None = None) -> DataFrame:
-        """The staged questions, without bodies, after all changes or those loaded by a day."""
+    def current_questions(self, columns: Sequence[str], loaded_by: date | None = None) -> DataFrame:
+        """Staged questions after all changes, or those loaded by a day: the id and ``columns``."""
+        snapshot = self["stg_questions"].select(*dict.fromkeys(["question_id", *columns]))
         changes = self["stg_changes"]
         if loaded_by is not None:
             changes = changes.where(F.col("load_date") <= loaded_by)
-        return incremental.current_questions(self["stg_questions"].drop("body"), changes)
+        return incremental.current_questions(snapshot, changes)
 
     def question_star(self, columns: Collection[str], keep_unmatched: bool = False) -> DataFrame:
         """The question fact together with the named columns of its dimension.

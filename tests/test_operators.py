@@ -14,7 +14,7 @@ from askmart.operators.graph import connected_components
 from askmart.operators.itemsets import frequent_itemsets
 from askmart.operators.joins import lookup
 from askmart.operators.merge import newest_times, upsert, within_lookback
-from askmart.operators.skew import hot_keys
+from askmart.operators.skew import MAX_HOT_KEYS, hot_keys
 from tests.support import assert_same_rows, at, column_by, plan_of, rows_of, session_settings
 
 ROWS = 3_000
@@ -52,6 +52,17 @@ def test_a_salted_lookup_equals_a_join_but_is_balanced(spark, events, how):
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_more_hot_keys_than_are_split_lose_no_rows(spark):
+    keys = MAX_HOT_KEYS + 200
+    rows = spark.range(30 * keys).withColumn("key", (F.col("id") % keys).cast("string"))
+    sizes = rows.groupBy("key").count()
+    assert len(hot_keys(rows, "key")) == MAX_HOT_KEYS
+    assert lookup(rows, sizes, "key", "id").where("count = 30").count() == 30 * keys
+    numbered = ordering.scan_groups(rows, "key", ["id"], running={"n": F.lit(1)})
+    assert numbered.where(f"n = id DIV {keys} + 1").count() == 30 * keys
+
+
 def test_a_small_dimension_is_looked_up_without_a_shuffle(spark, events):
     plan = plan_of(lookup(events, spark.range(400).toDF("key"), "key", "id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

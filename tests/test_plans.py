@@ -51,7 +51,7 @@ def test_time_bounds_reach_the_parquet_scan(warehouse):
     recent = incremental.FACT_QUESTION.selects(warehouse["fact_question"])
     for frame in (
         REPORTS["yoy_answer_ratio"].compute(warehouse),
-        warehouse.current_questions().where(recent),
+        warehouse.current_questions(["creation_date"]).where(recent),
         query_metrics(warehouse, ["total_views"], since=date(2025, 1, 1)),
     ):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(creation_date", plan_of(frame))
@@ -62,9 +62,14 @@ def test_the_row_checks_of_a_model_share_one_scan(warehouse):
     assert len(scanned_columns(run_checks(warehouse["stg_questions"], row_checks))) == 1
 
 
+def test_a_refresh_of_the_fact_reads_no_text(warehouse):
+    scans = scanned_columns(warehouse.current_questions(incremental.FACT_QUESTION.inputs))
+    assert scans and not set().union(*scans) & {"title", "body", "tags"}
+
+
 def test_no_shuffle_carries_a_body(warehouse):
     frames = [warehouse[name] for name in ("dim_question", "fact_answers", "fact_post_edits")]
-    for frame in [*frames, warehouse.current_questions()]:
+    for frame in [*frames, warehouse.current_questions(["body_length"])]:
         shuffles = shuffled_columns(frame)
         assert shuffles and not any("body#" in columns for columns in shuffles)
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from askmart.models import incremental
+from askmart.models.tags import TAG_INPUTS
 from askmart.plans import refresh
 from askmart.plans.build import warehouse_build
 from askmart.sources.tables import StoredTable
@@ -40,7 +41,7 @@ def source(tmp_path):
 
 def refreshed(spark, source, rule, **options):
     warehouse = Warehouse(spark, source)
-    return rule.refresh(warehouse[rule.model], warehouse.current_questions(), **options)
+    return rule.refresh(warehouse[rule.model], warehouse.current_questions(rule.inputs), **options)
 
 
 def test_the_fact_takes_new_questions_but_not_late_ones_edits_or_deletions(spark, source):
@@ -102,7 +103,7 @@ def test_the_tag_fact_equals_a_rebuild_after_each_refresh(spark, source, tmp_pat
 
 def test_too_many_touched_tag_days_are_handled_by_a_full_recount(spark, built, rough_dir):
     raw = Warehouse(spark, rough_dir)
-    inputs = built["fact_tag_daily"], raw.current_questions(), raw["stg_changes"]
+    inputs = built["fact_tag_daily"], raw.current_questions(TAG_INPUTS), raw["stg_changes"]
     recounted = incremental.tag_day_changes(*inputs, max_touched=0)
     narrowed = refresh.refresh_fact_tag_daily(spark, rough_dir).drop("tag_id")
     assert_same_rows(rows_of(recounted), rows_of(narrowed))
