@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askmart.metrics.query import MetricRequestError, query_metrics
 from askmart.models.incremental import LOOKBACK_DAYS
+from askmart.models.registry import MODELS
 from askmart.plans.build import warehouse_build
 from askmart.plans.refresh import full_refresh, refresh_fact_tag_daily, warehouse_daily_refresh
 from askmart.quality.checks import DataQualityError, enforce
@@ -17,7 +18,7 @@ from askmart.reports.catalog import create_report_views, publish_reports
 from askmart.session import start_session
 from askmart.streaming import answers, questions, votes
 from askmart.streaming.runner import Pace
-from askmart.warehouse import MODELS, NotPublishedError, Warehouse
+from askmart.warehouse import NotPublishedError, Warehouse
 
 _STREAMS = {
     "question-upsert": questions.stream_question_upsert,

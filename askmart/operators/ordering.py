@@ -1,4 +1,4 @@
-"""Exact running totals, lags, ranks, buckets and quantiles over groups of any size.
+"""Exact running totals, lags, ranks and quantiles over groups of any size.
 
 A window function sends each group to one task. Here a hot group is range-partitioned into
 consecutive *slices* of its order. The window runs within each slice, and a small table of slice
@@ -10,22 +10,17 @@ Every order is ascending with nulls first; negate a number to sort it descending
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.functions.numbers import quotient
-from askmart.operators.joins import join_null_safe, union_all
+from askmart.operators.joins import join_null_safe
 from askmart.operators.skew import hot_keys, is_among, piece_counts
 from askmart.sources.files import materialize
 
 _SLICE = "_slice"
 
-# Ids that differ only in this many low bits form a block, which so has at most 4,096 rows.
-_BLOCK_BITS = 12
-
 
 class _Scan(NamedTuple):
     """The columns to add, by name, and the values that they are computed from."""
@@ -137,49 +132,6 @@ def with_descending_rank(rows: DataFrame, by: str, value: str, name: str) -> Dat
     return join_null_safe(rows, ranks, [by, value], "inner")
 
 
-def ntile_cells(
-    rows: DataFrame,
-    by: str,
-    value: str,
-    row_id: str,
-    buckets: Column | int,
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    """Partial ``aggregates`` for the buckets that ``NTILE`` over ``value`` and ``row_id`` gives.
-
-    Each returned row is a *cell*: rows of one group with one ``value`` and one ``bucket``. The
-    rows themselves are never sorted. They are aggregated by value first. Only the few cells that
-    straddle a bucket boundary are then split, by block of ids and at last by id.
-    """
-    rows = rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
-    size, seen = F.col("_rows"), F.col("_seen")
-    first, last = _bucket_at(seen - size, buckets), _bucket_at(seen - 1, buckets)
-    totals = [F.count("*").alias("_rows"), *aggregates]
-    place = partial(scan_groups, by=by, running={"_seen": size}, total={"_size": size})
-
-    settled = []
-    for order in ([value], [value, "_block"]):
-        cells = materialize(rows.groupBy(by, *order).agg(*totals))
-        placed = place(union_all([cells, *settled]), order=order)
-        # At most one cell per boundary is fetched. A hash collision only splits one cell more.
-        cell = F.xxhash64(by, *order)
-        split = cell.isin([row[0] for row in placed.where(first != last).select(cell).collect()])
-        settled.append(cells.where(~split))
-        rows = rows.where(split)
-
-    order = [value, "_block", row_id]
-    singles = rows.groupBy(by, *order).agg(*totals)
-    placed = place(union_all([singles, *settled]), order=order, probe=union_all(settled))
-    return placed.withColumn("bucket", first).drop("_block", row_id, "_rows", "_seen", "_size")
-
-
-def _bucket_at(index: Column, buckets: Column | int) -> Column:
-    """The bucket, from 1, of the row at ``index``, from 0; larger buckets come first."""
-    small, large_buckets = quotient(F.col("_size"), buckets), F.col("_size") % buckets
-    among_large = F.when(index < large_buckets * (small + 1), quotient(index, small + 1))
-    return among_large.otherwise(quotient(index - large_buckets, small)) + 1
-
-
 def exact_quantiles(
     histogram: DataFrame, by: str, value: str, weight: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.functions.times import DEFAULT_RUN_DATE
+from askmart.models.registry import CORE_MODELS
 from askmart.operators.joins import union_all
 from askmart.reports.catalog import publish_reports
-from askmart.warehouse import CORE_MODELS, Warehouse
+from askmart.warehouse import Warehouse
 
 
 def warehouse_build(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askmart.functions.numbers import rounded_ratio
 from askmart.functions.outcomes import outcome_counts, per_question, rolled_up_outcome_counts
-from askmart.operators.ordering import ntile_cells
+from askmart.operators.buckets import ntile_cells
 from askmart.sources.files import materialize
 
 # The number of equal-count buckets for each quality. Scores vary too little for deciles.
@@ -21,7 +21,7 @@ _OUTCOME_INPUTS = ["answer_count", "has_accepted_answer"]
 
 def content_length_profile(questions: DataFrame) -> DataFrame:
     """Outcomes across the deciles of body length and of title length."""
-    # Bucketing reads its input three times, and measuring the texts once is enough.
+    # Bucketing reads its input up to three times, and measuring the texts once is enough.
     lengths = materialize(questions.select("question_id", *_OUTCOME_INPUTS, *LENGTH_BUCKETS))
     return bucket_profile(lengths, LENGTH_BUCKETS)
 

@@ -48,6 +48,12 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a single file rather than a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def _write_and_scan(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askmart.sources.files import is_file
 from askmart.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -17,17 +18,25 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     ``location`` is a folder that holds ``<name>.parquet``, as one file or as a folder of files,
     or ``catalog:<namespace>`` for the tables of a namespace in one of the session's catalogs.
     """
-    if not location.startswith(CATALOG_PREFIX):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
-    table = spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
-    fields = StructType.fromDDL(SCHEMAS[name])
-    return table.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    if location.startswith(CATALOG_PREFIX):
+        return _declared(spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+    return _declared(spark.read.schema(SCHEMAS[name]).parquet(f"{location}/{name}.parquet"), name)
 
 
 def stream_source(
     spark: SparkSession, name: str, folder: str, options: Mapping[str, str]
 ) -> DataFrame:
     """Read the files of a raw table as a stream, with the given file source ``options``."""
-    # The file source refuses the path of a single file, but not a pattern that matches one.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    path = f"{folder}/{name}.parquet"
+    if is_file(spark, path):
+        # The file source refuses the path of a single file, but not a pattern that matches one.
+        path = f"{folder}/{{{name}.parquet}}"
+    return _declared(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path), name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Only the declared columns, in their order and types; partition folders may add others."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    if rows.schema == schema:
+        return rows
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])

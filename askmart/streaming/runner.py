@@ -68,6 +68,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not result.exists():
+        store_batch(spark.createDataFrame([], rows.schema).limit(0), "no-files-yet")
     return result.read()
 
 

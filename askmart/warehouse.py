@@ -1,80 +1,29 @@
 """The warehouse: every model by name, derived from the sources or read from where it is stored."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.functions.times import DEFAULT_RUN_DATE
-from askmart.models import activity, calendar, incremental, questions, staging, tags
+from askmart.models import incremental, questions, tags
+from askmart.models.registry import CORE_MODELS, MARTS, MODELS, STAGING
 from askmart.session import concurrently
 from askmart.sources.files import scratch_folder
 from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
 
-STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
+# The layers for tables that are not models: logs and check results, and the output of streams.
 AUDIT, LIVE = "audit", "live"
 
-
-class NotPublishedError(LookupError):
-    """A model is needed that is neither stored nor derivable from sources."""
-
-
-class Model(NamedTuple):
-    """Where a model is published and how it follows from the rest of the warehouse."""
-
-    layer: str
-    derive: Callable[["Warehouse"], DataFrame]
-
-
-def _staged(stage: Callable[[DataFrame], DataFrame], source: str) -> Model:
-    return Model(STAGING, lambda warehouse: stage(warehouse.source(source)))
-
-
-def _derived(layer: str, build: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(layer, lambda warehouse: build(*[warehouse[name] for name in inputs]))
-
-
-# The ten models of a full build.
-CORE_MODELS = {
-    "stg_questions": _staged(staging.stg_questions, "posts_questions"),
-    "stg_answers": _staged(staging.stg_answers, "posts_answers"),
-    "stg_users": _staged(staging.stg_users, "forum_users"),
-    "stg_tags": _staged(staging.stg_tags, "forum_tags"),
-    "canonical_tags": _derived(INTERMEDIATE, questions.canonical_tags, "stg_questions"),
-    "dim_question": _derived(MARTS, questions.dim_question, "stg_questions"),
-    "fact_question": _derived(MARTS, questions.fact_question, "stg_questions"),
-    "dim_tags": _derived(MARTS, tags.dim_tags, "stg_tags"),
-    "fact_tag_daily": _derived(MARTS, tags.fact_tag_daily, "stg_questions", "stg_tags"),
-    "time_spine": Model(MARTS, lambda house: calendar.time_spine(house.spark, house.run_date)),
-}
-
-# Models over the activity logs and the change feed, published on request.
-_POSTS = ("stg_questions", "stg_answers")
-ACTIVITY_MODELS = {
-    "stg_changes": _staged(staging.stg_question_changes, "question_changes"),
-    "stg_votes": _staged(staging.stg_votes, "post_votes"),
-    "stg_comments": _staged(staging.stg_comments, "post_comments"),
-    "stg_badges": _staged(staging.stg_badges, "user_badges"),
-    "fact_answers": _derived(MARTS, activity.fact_answers, *_POSTS, "stg_users"),
-    "fact_votes": _derived(MARTS, activity.fact_votes, "stg_votes", *_POSTS),
-    "fact_comments": _derived(MARTS, activity.fact_comments, "stg_comments", *_POSTS),
-    "fact_post_edits": _derived(MARTS, activity.fact_post_edits, "stg_questions", "stg_changes"),
-}
-
-MODELS = CORE_MODELS | ACTIVITY_MODELS
-
 QUESTION_MARTS = ("fact_question", "dim_question")
 
 _JOINED_STAR = "question_star"
-# The tag fact leaves its shuffle in no order. Sorted, its files can be skipped through by day.
-_FILE_ORDER = {"fact_tag_daily": "date_day"}
-_MERGE_KEYS = {
-    **{rule.model: [rule.key] for rule in incremental.RULES},
-    "fact_tag_daily": tags.TAG_DAY,
-}
+
+
+class NotPublishedError(LookupError):
+    """A model is needed that is neither stored nor derivable from sources."""
 
 
 class Warehouse:
@@ -128,7 +77,7 @@ class Warehouse:
         return name in self._published
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._published[name] if name in self._published else MODELS[name].derive(self)
+        return self._published[name] if name in self._published else self._derive(name)
 
     def source(self, name: str) -> DataFrame:
         """A raw table."""
@@ -139,7 +88,7 @@ class Warehouse:
     def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> StoredTable:
         """Where a model is stored or, given a ``layer``, any other table."""
         if layer is None:
-            layer, key = MODELS[name].layer, _MERGE_KEYS.get(name, ())
+            layer, key = MODELS[name].layer, MODELS[name].merge_key
         path = f"{self.output_dir}/{layer}/{name}"
         return self._tables.setdefault(path, StoredTable(self.spark, path, key))
 
@@ -149,10 +98,8 @@ class Warehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
-        rows = MODELS[name].derive(self)
-        if name in _FILE_ORDER:
-            rows = rows.sortWithinPartitions(_FILE_ORDER[name])
-        self.table(name).replace(rows)
+        rows, order = self._derive(name), MODELS[name].file_order
+        self.table(name).replace(rows.sortWithinPartitions(*order) if order else rows)
         self._read_from_table(name)
         return self[name]
 
@@ -221,6 +168,11 @@ class Warehouse:
         dimension = self["dim_tags"].withColumn("catalog_name", F.col("tag_name"))
         return totals.join(dimension.select("tag_name", *attributes), "tag_name", "left")
 
+    def _derive(self, name: str) -> DataFrame:
+        model = MODELS[name]
+        inputs = [self[each] if each in MODELS else self.source(each) for each in model.inputs]
+        return model.build(*inputs) if inputs else model.build(self.spark, self.run_date)
+
     def _read_from_table(self, name: str, before: str = "") -> None:
         table = self.table(name)
         self._versions[name], self._published[name] = table.version(before), table.read(before)

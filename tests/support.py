@@ -80,7 +80,10 @@ def deliver(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     part = table / f"part-{len(list(table.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), part)
+    # A running stream must not see a file that is half written.
+    hidden = part.with_name(f".{part.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    hidden.rename(part)
 
 
 def write_forum(folder: Path, **tables: Sequence[Mapping]) -> str:

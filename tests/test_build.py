@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from askmart.cli import main
+from askmart.models.registry import CORE_MODELS
 from askmart.reports.catalog import REPORTS
 from askmart.sources.tables import StoredTable
-from askmart.warehouse import CORE_MODELS, Warehouse
+from askmart.warehouse import Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
 from tests.support import Stopped, assert_matches_spec, column_by, deliver, stopping, write_forum
 

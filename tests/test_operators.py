@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from askmart.operators import ordering
+from askmart.operators.buckets import ntile_cells
 from askmart.operators.graph import connected_components
 from askmart.operators.itemsets import frequent_itemsets
 from askmart.operators.joins import lookup
@@ -104,12 +105,14 @@ def test_positions_and_ranks_equal_their_window_functions(events):
     assert_same_rows(rows_of(ours), rows_of(plain))
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 10])
-def test_cells_add_up_to_the_buckets_of_ntile(events, buckets):
-    # Two large groups, and a few with fewer rows than buckets.
+@pytest.mark.parametrize(("buckets", "copies"), [(1, 1), (10, 1), (4, 90)])
+def test_cells_add_up_to_the_buckets_of_ntile(events, buckets, copies):
+    # Two large groups and a few tiny ones, with ids all over the 64-bit range.
     rows = events.where("key IS NULL OR key < 5")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+    rows = rows.withColumn("id", F.xxhash64("id", "copy"))
     sums = [F.count("*").alias("size"), F.sum(F.hash("id")).alias("members")]
-    cells = ordering.ntile_cells(rows, "key", "value", "id", buckets, sums)
+    cells = ntile_cells(rows, "key", "value", "id", buckets, sums)
     ours = cells.groupBy("key", "bucket").agg(*[F.sum(c).alias(c) for c in ("size", "members")])
     bucket = F.ntile(buckets).over(Window.partitionBy("key").orderBy("value", "id"))
     plain = rows.withColumn("bucket", bucket).groupBy("key", "bucket").agg(*sums)

@@ -1,17 +1,28 @@
 """Streams give the batch result whatever the batches, their order and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
 from askmart.streaming import answers, questions, votes
 from askmart.streaming.runner import Pace
 from askmart.warehouse import LIVE, Warehouse
 from tests.rough_forum import rough_forum
 from tests.small_forum import QUESTIONS
-from tests.support import assert_matches_spec, at, column_by, deliver, stopping, write_forum
+from tests.support import (
+    assert_matches_spec,
+    at,
+    column_by,
+    deliver,
+    raw_rows,
+    stopping,
+    write_forum,
+)
 
 STREAMS = {
     questions.stream_question_upsert: ["question_changes"],
@@ -64,3 +75,46 @@ def test_each_answer_is_stored_once_and_a_bad_one_with_its_failed_checks(spark,
     failed = column_by(quarantine, "answer_id", "failed_checks")
     assert failed == {103: ["not_null:score", "minimum:comment_count"]}
     assert {(row.answers, row.redeliveries) for row in summary.collect()} == {(1, 2)}
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    source, output = tmp_path / "raw", str(tmp_path / "out")
+    (source / "posts_questions.parquet").mkdir(parents=True)
+    assert questions.stream_tag_group_volume(spark, str(source), output).isEmpty()
+    deliver(source, "posts_questions", QUESTIONS[:2])
+    groups = questions.stream_tag_group_volume(spark, str(source), output)
+    assert column_by(groups, "tags_group", "raw_spellings") == {"pandas|python": 2}
+
+
+def test_the_change_feed_may_be_partitioned_by_load(spark, rough_dir, tmp_path):
+    deliver(tmp_path, "posts_questions", raw_rows(rough_dir, "posts_questions"))
+    changes = read_source(spark, "question_changes", rough_dir)
+    changes.write.partitionBy("load_date").parquet(str(tmp_path / "question_changes.parquet"))
+    assert read_source(spark, "question_changes", str(tmp_path)).dtypes == changes.dtypes
+    current = questions.stream_question_upsert(spark, str(tmp_path))
+    assert_matches_spec(current, rough_dir, "stream_question_upsert")
+
+
+def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    source = write_forum(tmp_path / "raw", posts_questions=QUESTIONS[:4])
+    warehouse = Warehouse(spark, source, str(tmp_path / "out"))
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while label not in warehouse.table("tag_daily", LIVE).labels():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(questions.stream_tag_daily, spark, source, warehouse.output_dir, pace)
+        try:
+            wait_for("batch-0")
+            deliver(source, "posts_questions", QUESTIONS[4:])
+            wait_for("batch-1")
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_spec(running.result(), source, "stream_tag_daily")
