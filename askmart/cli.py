@@ -1,6 +1,7 @@
 """The command line: build, refresh, check and query a warehouse."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -35,6 +36,8 @@ _SHOWN_ROWS = 200
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; the exit status is 1 if the data fails a check and 2 for a bad request."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("askmart").setLevel(logging.INFO)
     try:
         options.run(start_session(), options)
     except DataQualityError as error:

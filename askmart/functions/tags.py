@@ -21,7 +21,8 @@ def tag_pieces(tags: Column | str) -> Column:
 
 def tag_count(tags: Column | str) -> Column:
     """The number of pieces: 1 for the empty string, null for null."""
-    return F.array_size(tag_pieces(tags)).cast("long")
+    bars = F.octet_length(tags) - F.octet_length(F.replace(tags, F.lit(SEPARATOR)))
+    return (bars + 1).cast("long")
 
 
 def canonical_group(tags: Column | str) -> Column:

@@ -77,12 +77,12 @@ def fact_votes(votes: DataFrame, questions: DataFrame, answers: DataFrame) -> Da
     kind = F.col("vote_type_id")
     change = F.when(kind == UP_VOTE, 1).when(kind == DOWN_VOTE, -1).otherwise(0).cast("long")
     scored = scan_groups(
-        votes.distinct().withColumn("score_change", change),
+        votes.withColumn("score_change", change),
         by="post_id",
         order=["creation_date", "vote_id"],
         running={"running_score": F.col("score_change")},
         attach=post_index(questions, answers),
-        probe=votes,
+        distinct=True,
     )
     return scored.select(
         "vote_id",
@@ -103,13 +103,13 @@ def fact_comments(comments: DataFrame, questions: DataFrame, answers: DataFrame)
     """
     in_thread = F.col("post_id").isNotNull() & F.col("creation_date").isNotNull()
     threaded = scan_groups(
-        comments.distinct(),
+        comments,
         by="post_id",
         order=["creation_date", "comment_id"],
         running={"depth": in_thread.cast("long")},
         previous={"previous_at": F.col("creation_date")},
         attach=post_index(questions, answers),
-        probe=comments,
+        distinct=True,
     )
     response = seconds_between(F.coalesce("previous_at", "posted_at"), "creation_date")
     return threaded.select(

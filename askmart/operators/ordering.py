@@ -49,6 +49,7 @@ def scan_groups(
     total: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     attach: DataFrame | None = None,
+    distinct: bool = False,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group.
@@ -60,13 +61,16 @@ def scan_groups(
         total: new columns that sum a non-null value over the whole group.
         previous: new columns that hold a value of the row before, null for the first row.
         attach: one row per group, left-joined on ``by`` without a shuffle of its own.
+        distinct: drop exact copies first, which needs a shuffle only in the hot groups.
         probe: a cheaper frame with about the same ``by`` values, in which to look for hot groups.
     """
     scan = _Scan(running or {}, total or {}, previous or {})
     sizes = hot_keys(rows if probe is None else probe, by)
     is_hot = is_among(by, sizes)
 
-    ordinary = rows.where(~is_hot)
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
+    if distinct:
+        ordinary, hot = ordinary.repartition(by).distinct(), hot.distinct()
     if attach is not None:
         ordinary = ordinary.join(attach, by, "left")
     ordinary = scan.over(ordinary, [by], order)
@@ -74,7 +78,7 @@ def scan_groups(
         return ordinary
 
     (slices,) = piece_counts(rows.sparkSession, [sum(sizes.values())])
-    hot = _scan_in_slices(rows.where(is_hot), by, order, scan, slices)
+    hot = _scan_in_slices(hot, by, order, scan, slices)
     if attach is not None:
         # One row per hot group, so at most MAX_HOT_KEYS.
         hot = hot.join(F.broadcast(attach.where(is_hot)), by, "left")

@@ -1,5 +1,6 @@
 """Finding the keys that are too frequent for one task, and spreading them over many."""
 
+import logging
 import math
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # A key with more rows than this setting allows is split into pieces of about that size.
 ROWS_PER_PIECE_SETTING = "spark.askmart.skew.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 50_000
@@ -66,7 +69,10 @@ def hot_keys(rows: DataFrame, key: str) -> dict[KeyValue, int]:
     rate = min(1.0, _SAMPLED_PER_PIECE / threshold)
     counts = rows.select(F.col(key).alias("value")).sample(rate, seed=0).groupBy("value").count()
     hottest = counts.where(F.col("count") > threshold * rate).orderBy(F.desc("count"))
-    return {value: math.ceil(count / rate) for value, count in hottest.take(MAX_HOT_KEYS)}
+    sizes = {value: math.ceil(count / rate) for value, count in hottest.take(MAX_HOT_KEYS)}
+    if sizes:
+        _log.info("%d hot values of %s hold about %d rows", len(sizes), key, sum(sizes.values()))
+    return sizes
 
 
 def is_among(key: str, values: Collection[KeyValue]) -> Column:

@@ -4,6 +4,7 @@ Every write goes to a new numbered folder and counts only once Spark has committ
 overwritten or removed, so readers always see the last finished state. A table has one writer.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from askmart.operators.merge import latest_per_key, raised_totals, upsert
 from askmart.sources.files import finished_folders
 
+_log = logging.getLogger(__name__)
+
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
 _NUMBER, _DELETED = "_write_number", "_deleted"
 
@@ -129,6 +132,7 @@ class StoredTable:
         folder = f"{self.path}/{self.version() + 1:08d}_{kind}_{label}_{uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._schemas[folder] = rows.schema
+        _log.info("stored %s", folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """Read folders, sparing Spark a job for the schema if this object wrote the last one."""

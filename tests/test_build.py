@@ -6,11 +6,22 @@ import pytest
 
 from askmart.cli import main
 from askmart.models.registry import CORE_MODELS
-from askmart.reports.catalog import REPORTS
+from askmart.reports.catalog import REPORTS, run_report
 from askmart.sources.tables import StoredTable
+from askmart.specs import sql_spec
 from askmart.warehouse import Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
-from tests.support import Stopped, assert_matches_spec, column_by, deliver, stopping, write_forum
+from tests.support import (
+    Stopped,
+    assert_matches_spec,
+    assert_same_rows,
+    column_by,
+    deliver,
+    rows_of,
+    run_sql,
+    stopping,
+    write_forum,
+)
 
 
 @pytest.mark.parametrize("name", CORE_MODELS)
@@ -29,6 +40,17 @@ def test_each_report_is_published_from_the_marts_in_its_order(built, rough_dir,
         assert report.collect() == report.orderBy(*REPORTS[name].order).collect()
 
 
+@pytest.mark.parametrize("name", ["tag_performance", "tag_combination_performance"])
+def test_a_ranking_publishes_only_its_ranked_rows_in_order(spark, data_root, name):
+    source = str(data_root / "sf0.1")
+    warehouse = Warehouse(spark, source)
+    run_report(warehouse, name)
+    published = rows_of(warehouse.table(name, "reports").read())
+    expected = run_sql(source, f"FROM ({sql_spec(name)}) WHERE report_position > 0").to_pylist()
+    assert [row["report_position"] for row in published] == list(range(1, len(expected) + 1)) != []
+    assert_same_rows(published, expected)
+
+
 def test_an_opened_warehouse_says_what_is_not_published(built):
     with pytest.raises(LookupError, match="post_votes"):
         built["fact_votes"]

@@ -36,6 +36,12 @@ def test_tag_days_take_one_shuffle(warehouse):
     assert len(shuffled_columns(tags.tag_days(warehouse["stg_questions"]))) == 1
 
 
+@pytest.mark.parametrize("fact", ["fact_votes", "fact_comments"])
+def test_dropping_copies_the_join_and_the_window_share_one_shuffle_of_the_log(warehouse, fact):
+    log, posts = shuffled_columns(warehouse[fact])
+    assert "creation_date" in log and "creation_date" not in posts
+
+
 def test_a_metric_query_on_the_sources_scans_once_and_only_what_it_needs(spark, rough_dir):
     result = metrics.outcomes_by_edit_status(spark, rough_dir)
     (scanned,) = scanned_columns(result)

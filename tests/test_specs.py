@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+import askmart
 from askmart.analyses import jobs as analyses
 from askmart.learning import jobs as learning
 from askmart.metrics import jobs as metrics
@@ -51,3 +52,9 @@ def test_a_job_returns_what_its_statement_says(comparisons, name):
 def test_an_unknown_statement_is_refused():
     with pytest.raises(LookupError):
         sql_spec("no_such_statement")
+
+
+def test_every_statement_is_checked_by_some_job():
+    checked = "".join(map(sql_spec, JOBS))
+    for path in Path(askmart.__file__).parent.glob("*/sql/*.sql"):
+        assert path.read_text(encoding="utf-8") in checked, path.name
