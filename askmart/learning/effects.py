@@ -1,23 +1,17 @@
 """How the qualities of a post relate to its outcomes: one at a time, and with the others fixed."""
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.functions.outcomes import is_answered
 from askmart.functions.times import FORUM_START, utc_year
+from askmart.learning.regression import LOGISTIC, POISSON, Family, fit_coefficients
 from askmart.operators.joins import union_all
 from askmart.reports.profiles import DISCRETE_QUALITIES, ENGAGEMENT_BUCKETS, LENGTH_BUCKETS
 from askmart.sources.files import materialized
 
 QUALITIES = (*LENGTH_BUCKETS, *DISCRETE_QUALITIES, *ENGAGEMENT_BUCKETS)
 
-_MAX_ITERATIONS = 100
-
 
 def quality_correlations(questions: DataFrame) -> DataFrame:
     """The Pearson correlation of each quality with each outcome; null if either is constant."""
@@ -62,22 +56,22 @@ def post_terms() -> dict[str, Column]:
 def acceptance_odds_ratios(questions: DataFrame) -> DataFrame:
     """The factor by which each term changes the odds of an accepted answer (logistic)."""
     accepted = F.col("has_accepted_answer").cast("long")
-    return _effect_ratios(questions, accepted, "binomial", "odds_ratio")
+    return _effect_ratios(questions, accepted, LOGISTIC, "odds_ratio")
 
 
 def answer_rate_ratios(questions: DataFrame) -> DataFrame:
     """The factor by which each term changes the expected number of answers (Poisson)."""
     answers = F.col("answer_count")
-    return _effect_ratios(questions.where(answers >= 0), answers, "poisson", "rate_ratio")
+    return _effect_ratios(questions.where(answers >= 0), answers, POISSON, "rate_ratio")
 
 
-def _effect_ratios(questions: DataFrame, label: Column, family: str, ratio: str) -> DataFrame:
+def _effect_ratios(questions: DataFrame, label: Column, family: Family, ratio: str) -> DataFrame:
     """Fit an unpenalised generalised linear model; the ratios are null if it has no single optimum.
 
     Questions with equal terms are folded into one row with their mean label and their number as
     its weight. That has the same optimum, and each iteration reads far fewer rows.
     """
-    terms = post_terms()
+    terms = {"intercept": F.lit(1.0), **post_terms()}
     cells = (
         questions.where(F.col("creation_date") >= FORUM_START)
         .groupBy(*[value.alias(name) for name, value in terms.items()])
@@ -86,29 +80,13 @@ def _effect_ratios(questions: DataFrame, label: Column, family: str, ratio: str)
     )
     with materialized(cells) as stored:
         size = stored.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-        coefficients = _fit(stored, list(terms), family) if size else {}
+        coefficients = fit_coefficients(stored, list(terms), family) if size else {}
     rows = [
         F.struct(
             F.lit(term).alias("term"),
             F.exp(F.lit(coefficients.get(term))).alias(ratio),
             F.lit(size).cast("long").alias("training_questions"),
         )
-        for term in ("intercept", *terms)
+        for term in terms
     ]
     return questions.sparkSession.tvf.inline(F.array(*rows))
-
-
-def _fit(cells: DataFrame, terms: Sequence[str], family: str) -> dict[str, float]:
-    spread = F.array(*[F.array(*[F.covar_pop(a, b) for b in terms]) for a in terms])
-    covariance, lowest, highest = cells.agg(spread, F.min("label"), F.max("label")).first()
-    collinear = np.linalg.matrix_rank(np.array(covariance), tol=1e-12) < len(terms)
-    if collinear or highest == 0 or (family == "binomial" and lowest == 1):
-        return {}
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", tol=1e-9, maxIter=_MAX_ITERATIONS
-    )
-    model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(cells))
-    if model.summary.numIterations >= _MAX_ITERATIONS:
-        return {}
-    slopes = model.coefficients.toArray().tolist()
-    return {"intercept": model.intercept, **dict(zip(terms, slopes, strict=True))}

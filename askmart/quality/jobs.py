@@ -2,6 +2,9 @@
 
 A ``check_`` job returns one row per check, passing ones too. One that takes an ``output_dir``
 publishes its models there first, so that they are built once and checked as stored.
+
+A job that takes a ``stored_dir`` audits the refreshed models there. Without one, it works out what
+models built from the snapshot would hold after a single refresh.
 """
 
 from collections.abc import Sequence
@@ -153,9 +156,14 @@ def tag_string_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.malformed_tag_strings(Warehouse(spark, source_dir)["stg_questions"])
 
 
-def fact_refresh_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The questions that one lookback refresh of the fact would miss, keep or leave stale."""
+def fact_refresh_drift(
+    spark: SparkSession, source_dir: str, stored_dir: str | None = None
+) -> DataFrame:
+    """The questions that lookback refreshes of the fact miss, fail to delete or leave stale."""
     warehouse = Warehouse(spark, source_dir)
+    if stored_dir:
+        stored = Warehouse.open(spark, stored_dir)["fact_question"]
+        return drift.fact_drift(stored, warehouse.current_questions(stored.columns))
     fact, changes = warehouse["fact_question"], warehouse["stg_changes"]
     # Only a question in the change feed can drift, so the others need not be compared.
     affected = materialize(fact.join(changes.select("question_id").distinct(), "question_id"))
@@ -173,19 +181,23 @@ def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.lookback_coverage(snapshot, current)
 
 
-def mart_parity_after_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether fact and dimension would still match after each is refreshed by its own rule."""
+def mart_parity_after_refresh(
+    spark: SparkSession, source_dir: str, stored_dir: str | None = None
+) -> DataFrame:
+    """Whether fact and dimension still match after each is refreshed by its own rule."""
     warehouse = Warehouse(spark, source_dir)
     return drift.mart_parity(
-        _after_one_refresh(warehouse, incremental.FACT_QUESTION),
-        _after_one_refresh(warehouse, incremental.DIM_QUESTION),
+        _refreshed(warehouse, incremental.FACT_QUESTION, stored_dir),
+        _refreshed(warehouse, incremental.DIM_QUESTION, stored_dir),
     )
 
 
-def single_tag_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tags that a refreshed dimension counts alone more often than a rebuilt fact in all."""
+def single_tag_reconciliation(
+    spark: SparkSession, source_dir: str, stored_dir: str | None = None
+) -> DataFrame:
+    """Tags with more single-tag questions in the refreshed dimension than the source has."""
     warehouse = Warehouse(spark, source_dir)
-    dimension = with_tag_group(_after_one_refresh(warehouse, incremental.DIM_QUESTION))
+    dimension = _refreshed(warehouse, incremental.DIM_QUESTION, stored_dir)
     check = checks.covers_single_tag_questions(dimension)
     return check.violations(tag_occurrences(warehouse.current_questions(TAG_INPUTS)))
 
@@ -199,8 +211,12 @@ def _labelled(column: str, label: str, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(label).alias(column), "*")
 
 
-def _after_one_refresh(warehouse: Warehouse, rule: incremental.RefreshRule) -> DataFrame:
-    """The tags and acceptances that a model built from the snapshot holds once refreshed."""
+def _refreshed(
+    warehouse: Warehouse, rule: incremental.RefreshRule, stored_dir: str | None
+) -> DataFrame:
+    """The stored model, or else the tags and acceptances that it would hold after one refresh."""
+    if stored_dir:
+        return Warehouse.open(warehouse.spark, stored_dir)[rule.model]
     current = warehouse.current_questions(["tags", "tag_count", "accepted_answer_id", *rule.times])
     snapshot = warehouse["stg_questions"].select(*current.columns)
-    return upsert(snapshot, current.where(rule.selects(snapshot)), ["question_id"])
+    return with_tag_group(upsert(snapshot, current.where(rule.selects(snapshot)), ["question_id"]))

@@ -28,7 +28,7 @@ WITH short_tags AS (
     UNION ALL BY NAME SELECT 'fact_tag_daily' AS model, * FROM check_fact_tag_daily
     UNION ALL BY NAME SELECT * FROM check_tag_catalog
     UNION ALL BY NAME SELECT * FROM remaining
-), judged AS (
+), rated AS (
     SELECT
         model,
         kind,
@@ -38,4 +38,4 @@ WITH short_tags AS (
         if(failures = 0, 'pass', severity) AS status
     FROM results
 )
-SELECT *, if(bool_or(status = 'error') OVER (), 'failed', 'passed') AS run_status FROM judged
+SELECT *, if(bool_or(status = 'error') OVER (), 'failed', 'passed') AS run_status FROM rated

@@ -40,13 +40,14 @@ def stream_answer_ingest(
     failed_checks = F.array_compact(F.array(*failures)).alias("failed_checks")
 
     def store(batch: DataFrame, label: str) -> None:
-        judged = _judge(batch, fails, warehouse)
-        with materialized(_with_is_new(judged, batch, [staged, quarantine], label)) as verdicts:
-            new = verdicts.where("is_new").select("answer_id", "outcome")
+        classified = _classify(batch, fails, warehouse)
+        marked = _with_is_new(classified, batch, [staged, quarantine], label)
+        with materialized(marked) as outcomes:
+            new = outcomes.where("is_new").select("answer_id", "outcome")
             passing, failing = batch.where(~fails), batch.where(fails).select("*", failed_checks)
             for table, rows in ((staged, passing), (quarantine, failing)):
                 table.append(rows.dropDuplicates(["answer_id"]).join(new, "answer_id"), label)
-            counts = verdicts.groupBy(*summary.key).agg(
+            counts = outcomes.groupBy(*summary.key).agg(
                 F.count_if("is_new").alias("answers"),
                 (F.sum("copies") - F.count_if("is_new")).alias("redeliveries"),
             )
@@ -56,7 +57,7 @@ def stream_answer_ingest(
     return run_stream(answers, summary, store, pace)
 
 
-def _judge(batch: DataFrame, fails: Column, warehouse: Warehouse) -> DataFrame:
+def _classify(batch: DataFrame, fails: Column, warehouse: Warehouse) -> DataFrame:
     """Each answer of a batch once, with its month, outcome and number of copies."""
     month = period_start("creation_date", "month").alias("creation_month")
     keys = ["answer_id", "question_id", "owner_user_id", month, fails.alias("fails")]

@@ -23,6 +23,12 @@ TRAINING_SQL = """
 """
 
 
+def training_data(folder: str, label: str) -> tuple[np.ndarray, np.ndarray]:
+    sql = TRAINING_SQL.format(label=label, questions=sql_spec("questions"))
+    data = run_sql(folder, sql).drop_null().to_pandas().to_numpy(float)
+    return data[:, 0], data[:, 1:]
+
+
 def is_held_out(row) -> bool:
     return row.get("creation_date") is not None and row["creation_date"] >= DEFAULT_CUTOFF
 
@@ -36,9 +42,8 @@ def tags_of(row) -> set[str]:
 def test_ratios_equal_those_of_newtons_method(spark, request, forum, logistic):
     folder = request.getfixturevalue(forum)
     label = "has_accepted_answer::INT" if logistic else "answer_count"
-    sql = TRAINING_SQL.format(label=label, questions=sql_spec("questions"))
-    data = run_sql(folder, sql).drop_null().to_pandas().to_numpy(float)
-    y, x, weights = data[:, 0], data[:, 1:], np.zeros(6)
+    y, x = training_data(folder, label)
+    weights = np.zeros(6)
     for _ in range(60):
         mean = 1 / (1 + np.exp(-x @ weights)) if logistic else np.exp(x @ weights)
         variance = mean * (1 - mean) if logistic else mean
@@ -56,6 +61,19 @@ def test_ratios_are_null_without_a_single_optimum(spark, request, forum, size):
     assert [(row.odds_ratio, row.training_questions) for row in rows] == [(None, size)] * 6
 
 
+def test_extreme_rows_do_not_keep_the_fit_from_its_optimum(spark, tmp_path):
+    questions = [
+        *rough_forum()["posts_questions"],
+        question(1, "python", "2020-01-01", answer_count=10**7),
+        question(2, "|" * 300, "2020-01-01"),
+        question(3, "python", "9999-12-31"),
+    ]
+    folder = write_forum(tmp_path, posts_questions=questions)
+    y, x = training_data(folder, "answer_count")
+    weights = np.log([row.rate_ratio for row in jobs.answer_count_drivers(spark, folder).collect()])
+    assert x.T @ np.exp(x @ weights) == pytest.approx(x.T @ y, rel=1e-9)
+
+
 def test_ratios_are_null_when_a_term_decides_the_outcome(spark, tmp_path):
     questions = rough_forum()["posts_questions"]
     for row in questions:

@@ -8,6 +8,7 @@ from askmart.models import incremental
 from askmart.models.tags import TAG_INPUTS
 from askmart.plans import refresh
 from askmart.plans.build import warehouse_build
+from askmart.quality import jobs as quality
 from askmart.sources.tables import StoredTable
 from askmart.warehouse import QUESTION_MARTS, Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
@@ -73,6 +74,17 @@ def test_a_repeated_refresh_changes_nothing(spark, source, tmp_path):
         assert_matches_spec(dimension, source, "refresh_dim_question")
 
 
+def test_audits_of_stored_models_agree_with_the_worked_out_refresh(spark, rough_dir, tmp_path):
+    refresh.refresh_fact_question(spark, rough_dir, str(tmp_path))
+    refresh.refresh_dim_question(spark, rough_dir, str(tmp_path))
+    for audit in (
+        quality.fact_refresh_drift,
+        quality.mart_parity_after_refresh,
+        quality.single_tag_reconciliation,
+    ):
+        assert_matches_spec(audit(spark, rough_dir, str(tmp_path)), rough_dir, audit.__name__)
+
+
 def test_queries_follow_each_refresh_and_a_full_one_ends_the_drift(spark, source, tmp_path):
     output = str(tmp_path / "out")
 
