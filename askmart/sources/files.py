@@ -1,14 +1,16 @@
 """Folders on shared storage, and intermediate results written to them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the cluster's checkpoint folder; it goes when the application ends."""
@@ -41,6 +43,13 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A ``materialize`` whose tables are all removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` to which a Spark write has been committed."""
     file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
