@@ -64,7 +64,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def _write_and_scan(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
