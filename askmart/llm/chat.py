@@ -171,7 +171,8 @@ def _rendered(spans: DataFrame) -> DataFrame:
     system = [chat_template.opening(F.lit(SYSTEM)), chat_template.escaped(F.col("system")), closing]
     context = F.concat(F.when(retains_system, F.concat(*system)).otherwise(""), formatted(repeated))
     start = F.coalesce(F.get(repeated, 0)["start"], new[0]["start"])
-    system_tokens = F.when(retains_system, F.col("system_tokens")).otherwise(0)
+    has_system = retains_system | F.array_contains(new["is_pinned"], True)
+    system_tokens = F.when(has_system, F.col("system_tokens")).otherwise(0)
     return spans.withColumn("context", context).select(
         "conv_id",
         new[0]["place"].alias("first_turn"),
