@@ -28,10 +28,10 @@ _SLICES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def small_batches(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Batches, column: str | int = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of a text or binary column, never within a row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy() + _ROW_BYTES
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BATCH_BYTES, prepend=-1))
         for start, stop in pairwise([*cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
@@ -52,17 +52,18 @@ def map_texts(
     computed = StructType.fromDDL(schema)
     types = to_arrow_schema(computed).types
     carry = [name for name in carry if name.lower() not in computed.names]
-    names = [*carry, *computed.names]
+    inputs = list(dict.fromkeys([*carry, text]))
+    at = inputs.index(text)
 
     def run(batches: Batches) -> Batches:
-        for batch in small_batches(batches, text):
-            columns = zip(compute(batch[text].fill_null("")), types, strict=True)
+        for batch in small_batches(batches, at):
+            columns = zip(compute(batch.column(at).fill_null("")), types, strict=True)
             results = [pa.array(values, kind) for values, kind in columns]
-            yield pa.record_batch([*batch.select(carry).columns, *results], names)
+            yield pa.record_batch([*batch.columns[: len(carry)], *results], [*carry, *computed.names])
 
-    quoted = [f"`{name.replace('`', '``')}`" for name in dict.fromkeys([*carry, text])]
-    needed = on_all_cores(rows.select(*quoted))
-    return needed.mapInArrow(run, StructType([*needed.schema[: len(carry)], *computed]))
+    needed = rows.select(*[f"`{name.replace('`', '``')}`" for name in inputs])
+    numbered = on_all_cores(needed.toDF(*map(str, range(len(inputs)))))
+    return numbered.mapInArrow(run, StructType([*needed.schema[: len(carry)], *computed]))
 
 
 def sum_over_batches(
