@@ -17,7 +17,7 @@ from askmart.llm.markup import Line, text_lines
 
 # A line is a menu entry, and counts as blank, if links make up more than this share of it.
 _MAX_LINK_SHARE = 0.7
-# A stretch at least this large, relative to the largest, continues it across a gap in the layout.
+# A nameless box beside the main one continues it if it holds at least this share of its text.
 _CONTINUATION_SHARE = 0.5
 
 
@@ -91,7 +91,7 @@ def _stretches(lines: list[Line], lengths: list[int], window: int) -> list[_Stre
 
 
 def _parts_of_article(main: _Stretch, stretches: list[_Stretch], surge: int) -> list[_Stretch]:
-    """The main stretch, and those that only a picture or an advert parts from it."""
+    """The main stretch, and those in its own container or article or in a box like its own."""
     home = max(main.lines, key=_length).element
     containers = {line.element.container for line in main.lines if line.element.container}
     containers -= {each for each in containers if each.tag == "body"}
@@ -102,8 +102,10 @@ def _parts_of_article(main: _Stretch, stretches: list[_Stretch], surge: int) ->
             return True
         if home.article:
             return at.article is home.article
-        is_sibling = at.container and home.container and at.container.parent is home.container.parent
+        box, main_box = at.container, home.container
+        if not (box and main_box and box.parent is main_box.parent and box.names == main_box.names):
+            return False
         is_large = stretch.peak >= surge and stretch.chars >= _CONTINUATION_SHARE * main.chars
-        return bool(is_sibling) and is_large and at.container.names == home.container.names
+        return is_large or bool(box.names)
 
     return [stretch for stretch in stretches if belongs(stretch)]

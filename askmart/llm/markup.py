@@ -20,6 +20,8 @@ _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg "
     "template video".split()
 )
+# A table cell that holds one of these is a column of the page, not a cell of data.
+_LAYOUT_SIGNS = frozenset("h1 h2 table ul".split())
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {
     "p": (_PARAGRAPHS | _CONTAINERS) - {"br"},
@@ -141,9 +143,14 @@ def _blocks(html: str) -> list[_Pieces]:
 
         depth = open_tags.get(tag, 0)
         while open_tags.get(tag) == depth > 0 if is_end else tag in _ENDED_BY.get(current.tag, ()):
+            if current.tag == "td" and current.container is current:
+                blocks += [[], []]
             open_tags[current.tag] -= 1
             current = current.parent
         if not is_end and tag not in _VOID and (tag == "a" or not rest.endswith("/")):
+            if current.tag == "td" and current.container is not current and tag in _LAYOUT_SIGNS:
+                current.container = current
+                blocks += [[], []]
             open_tags[tag] = open_tags.get(tag, 0) + 1
             current = _opened(tag, rest, current)
     return [*blocks, block]
