@@ -7,12 +7,12 @@ totals and the targets finds nonnegative rates, starting from equal ones.
 A step moves every rate against its own gradient, and needs from the other documents only one
 aggregate of a few numbers per domain. The gap is weighed by the inverse of the posteriors' Gram
 matrix, so a step of size 1 always descends, however much the domains overlap. Once rates rest on
-their bounds, longer steps are tried, as far as the rates that can still move would call for.
+their bounds, longer steps are tried first, scaled to the rates that can still move.
 """
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -106,20 +106,26 @@ def _descend(
         return (totals.tokens - targets) @ metric @ (totals.tokens - targets)
 
     while np.abs(gap := totals.tokens - targets).max() > tolerance * targets.sum():
-        direction = metric @ gap
-        effect = totals.gram @ direction
-        curvature = effect @ metric @ effect
-        longest = direction @ effect / curvature if curvature > 0 else 1.0
-        trials = ((size, measure([*steps, size * direction])) for size in (longest, 1.0))
+        trials = ((step, measure([*steps, step])) for step in _trial_steps(gap, metric, totals.gram))
         gains = (trial for trial in trials if loss(trial[1]) < (1 - _LEAST_GAIN) * loss(totals))
-        if len(steps) == max_steps or not (best := next(gains, None)):
+        if len(steps) == max_steps or not (taken := next(gains, None)):
             _log.warning("the mix misses its targets by %s tokens", gap.round().tolist())
             break
-        size, totals = best
-        steps.append(size * direction)
+        step, totals = taken
+        steps.append(step)
     return steps
 
 
+def _trial_steps(gap: np.ndarray, metric: np.ndarray, movable: np.ndarray) -> Iterator[np.ndarray]:
+    """From bold to safe: the gradient rescaled to the movable rates, stretched, and as it is."""
+    yield np.linalg.pinv(movable, _WEAKEST_DIRECTION, hermitian=True) @ gap
+    gradient = metric @ gap
+    effect = movable @ gradient
+    if (curvature := effect @ metric @ effect) > 0:
+        yield gradient * (gradient @ effect / curvature)
+    yield gradient
+
+
 def _replayed(
     steps: list[np.ndarray], start: float, max_rate: float, posteriors: list[Column]
 ) -> Column:
