@@ -105,16 +105,24 @@ def _updated(nodes: DataFrame, level: str, mean: Column, pages: Column) -> DataF
 
 
 def _strength(nodes: DataFrame, parent: str) -> float:
-    """The method-of-moments estimate, from the variation among siblings that chance leaves over."""
-    seen, bad = F.col("seen").cast("double"), F.col("bad").cast("double")
-    rate = F.sum(bad) / F.sum(seen)
-    noise, freedom = rate * (1 - rate), F.count("*") - 1
+    """The moment estimate of Kleinman (1973), from how siblings vary beyond chance.
+
+    A node's weight levels off with its size, so that one huge host does not decide for all.
+    """
+    seen = F.col("seen")
+    own, weight = F.col("bad") / seen, seen / (seen + _DEFAULT_STRENGTH)
+    rate = F.sum(weight * own) / F.sum(weight)
+
+    def expected_spread(share: Column) -> Column:
+        return rate * (1 - rate) * (F.sum(weight * share) - F.sum(weight**2 * share) / F.sum(weight))
+
+    spread = F.sum(weight * own**2) - F.sum(weight) * rate**2
     families = nodes.where(seen > 0).groupBy(parent).agg(
-        freedom.alias("freedom"),
-        (F.sum(bad * bad / seen) - F.sum(bad) * rate - noise * freedom).alias("excess"),
-        (noise * (F.sum(seen) - F.sum(seen * seen) / F.sum(seen) - freedom)).alias("possible"),
+        F.count("*").alias("siblings"),
+        (spread - expected_spread(1 / seen)).alias("excess"),
+        expected_spread(1 - 1 / seen).alias("possible"),
     )
-    excess, possible = families.where("freedom > 0").agg(F.sum("excess"), F.sum("possible")).first()
+    excess, possible = families.where("siblings > 1").agg(F.sum("excess"), F.sum("possible")).first()
     if possible is None or possible <= 0:
         return _DEFAULT_STRENGTH
     correlation = max(excess / possible, 1 / (_MAX_STRENGTH + 1))
