@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from askmart.analyses.tags import by_tag
 from askmart.functions.tags import canonical_group
 from askmart.functions.times import utc_year
+from askmart.operators.skew import estimated_bytes
 from askmart.reports.profiles import ENGAGEMENT_BUCKETS, LENGTH_BUCKETS
 
 BUCKETED_QUALITIES = (*LENGTH_BUCKETS, *ENGAGEMENT_BUCKETS)
 
-_SKETCHES_PER_CORE = 2
+# One task merges all sketches, so each should cover much of the input, but not so much that a
+# large cluster stands idle.
+_BYTES_PER_SKETCH = 1 << 30
 _MIN_SKETCHES = 512
 
 
@@ -75,6 +78,6 @@ def approx_frequent_tag_groups(
 
 
 def _few_partitions(rows: DataFrame) -> DataFrame:
-    """Keep the sketches that one task has to merge in line with the cluster, not with the data."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(_SKETCHES_PER_CORE * cores, _MIN_SKETCHES))
+    """At most one task, and so one sketch, per ``_BYTES_PER_SKETCH`` of a large input."""
+    sketches = max(estimated_bytes(rows) // _BYTES_PER_SKETCH, _MIN_SKETCHES)
+    return rows.coalesce(min(sketches, 2**31 - 1))

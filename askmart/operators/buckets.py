@@ -1,8 +1,9 @@
 """Exact equal-count buckets, as ``NTILE`` gives them, without sorting the rows.
 
 Rows are aggregated into *cells*, at first one per value. A running total over the cells shows
-which bucket each lies in. Only the few that straddle a boundary are split further: into ranges of
-ids, and at last into single ids. Every step is a scan whose aggregate shrinks before the shuffle.
+which bucket each lies in. Only the few that straddle a boundary are split further: into ever
+narrower ranges of ids, and into single ids once they are small. Every step is a scan whose
+aggregate shrinks before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -50,13 +51,15 @@ def ntile_cells(
             .select(name.alias("name"), "_rows", "ids")
             .collect()
         )
+        if not straddling:
+            break
         is_split = name.isin([cell.name for cell in straddling])
         settled.append(cells.where(~is_split))
         rows = rows.where(is_split)
-        if order == [value] and sum(cell["_rows"] for cell in straddling) > _FEW_ROWS:
-            width = max(cell.ids.high - cell.ids.low for cell in straddling) // _ID_RANGES + 1
-            rows = rows.withColumn("_range", quotient(F.col(row_id), width))
-            order.append("_range")
+        width = max(cell.ids.high - cell.ids.low for cell in straddling) // _ID_RANGES + 1
+        if width > 1 and sum(cell["_rows"] for cell in straddling) > _FEW_ROWS:
+            order.append(f"_range_{len(order)}")
+            rows = rows.withColumn(order[-1], quotient(F.col(row_id), width))
         else:
             order.append(row_id)
         cells = materialize(rows.groupBy(by, *order).agg(*totals))

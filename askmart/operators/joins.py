@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.operators.skew import SALT, Salting, fits_broadcast
+from askmart.operators.skew import SALT, Salting, fits_broadcast, hot_keys, hottest
 
 
 def lookup(
@@ -17,6 +17,7 @@ def lookup(
     *,
     how: str = "left",
     probe: DataFrame | None = None,
+    sizes: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to one ``dimension`` row each, however unevenly ``key`` is spread.
 
@@ -27,12 +28,14 @@ def lookup(
     Args:
         row_id: a column that tells the rows of one key apart. Drop copies of a row beforehand.
         probe: a cheaper frame with about the same keys, in which to look for the hot ones.
+        sizes: a column of the dimension that counts each key's rows, which spares that search.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     if fits_broadcast(dimension):
         return rows.join(dimension, key, how)
-    salting = Salting.measure(rows if probe is None else probe, key)
+    hot = hottest(dimension, key, sizes) if sizes else hot_keys(rows if probe is None else probe, key)
+    salting = Salting.of_sizes(rows.sparkSession, key, hot)
     scattered = salting.scatter(rows, row_id)
     return scattered.join(salting.replicate(dimension), salting.join_keys, how).drop(SALT)
 

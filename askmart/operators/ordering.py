@@ -80,7 +80,7 @@ def scan_groups(
     (slices,) = piece_counts(rows.sparkSession, [sum(sizes.values())])
     hot = _scan_in_slices(hot, by, order, scan, slices)
     if attach is not None:
-        # One row per hot group, so at most MAX_HOT_KEYS.
+        # One row per hot group, so a few per shuffle partition at most.
         hot = hot.join(F.broadcast(attach.where(is_hot)), by, "left")
     return ordinary.unionByName(hot)
 
@@ -94,7 +94,7 @@ def _scan_in_slices(
 
     numbered = scan._replace(running={**scan.running, "_place": F.lit(1)})
     local = numbered.over(sliced, [by, _SLICE], order)
-    # One row per slice of a group, so at most MAX_PIECES + MAX_HOT_KEYS.
+    # One row per slice of a group, so a few per shuffle partition at most.
     carried = F.broadcast(_carried_between_slices(sliced, by, order, scan))
     carry, opens_slice = F.col("_carry"), F.col("_place") == 1
     sums = {name: F.col(name) + carry[name] for name in (*scan.running, *scan.total)}

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -15,10 +15,7 @@ _log = logging.getLogger(__name__)
 ROWS_PER_PIECE_SETTING = "spark.askmart.skew.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 50_000
 
-# Only this many keys are split. Any other key then holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-# A few pieces per shuffle partition, and at most this many, are enough to even out the tasks.
-MAX_PIECES = 10_000
+# A few pieces per shuffle partition are enough to even out the tasks.
 _PIECES_PER_PARTITION = 8
 
 SALT = "_salt"
@@ -35,8 +32,7 @@ KeyValue = int | str | None
 
 def piece_counts(spark: SparkSession, sizes: Iterable[int]) -> list[int]:
     """Into how many pieces to split each of these numbers of rows."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    piece, most = _rows_per_piece(spark), min(_PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    piece, most = _rows_per_piece(spark), _most_pieces(spark)
     return [min(math.ceil(size / piece), most) for size in sizes]
 
 
@@ -67,9 +63,19 @@ def hot_keys(rows: DataFrame, key: str) -> dict[KeyValue, int]:
     if estimated_bytes(rows) < threshold * _MIN_BYTES_PER_ROW:
         return {}
     rate = min(1.0, _SAMPLED_PER_PIECE / threshold)
-    counts = rows.select(F.col(key).alias("value")).sample(rate, seed=0).groupBy("value").count()
-    hottest = counts.where(F.col("count") > threshold * rate).orderBy(F.desc("count"))
-    sizes = {value: math.ceil(count / rate) for value, count in hottest.take(MAX_HOT_KEYS)}
+    sampled = rows.select(key).sample(rate, seed=0).groupBy(key)
+    return hottest(sampled.agg(F.ceil(F.count("*") / rate).alias("_rows")), key, "_rows")
+
+
+def hottest(counts: DataFrame, key: str, count: str) -> dict[KeyValue, int]:
+    """The hot keys of a table that holds the number of rows of each.
+
+    No more are taken than a shuffle has pieces. Any further key has fewer rows than each of those,
+    and so is no larger than one piece, a small part of a shuffle partition.
+    """
+    spark = counts.sparkSession
+    large = counts.select(key, count).where(F.col(count) > _rows_per_piece(spark))
+    sizes = dict(large.orderBy(F.desc(count)).take(_most_pieces(spark)))
     if sizes:
         _log.info("%d hot values of %s hold about %d rows", len(sizes), key, sum(sizes.values()))
     return sizes
@@ -91,9 +97,12 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
         """The salting that suits the spread of ``key`` in ``rows``."""
-        sizes = hot_keys(rows, key)
-        salts = piece_counts(rows.sparkSession, sizes.values())
-        return cls(key, dict(zip(sizes, salts, strict=True)))
+        return cls.of_sizes(rows.sparkSession, key, hot_keys(rows, key))
+
+    @classmethod
+    def of_sizes(cls, spark: SparkSession, key: str, sizes: Mapping[KeyValue, int]) -> "Salting":
+        """The salting for hot keys with these numbers of rows."""
+        return cls(key, dict(zip(sizes, piece_counts(spark, sizes.values()), strict=True)))
 
     @property
     def join_keys(self) -> list[str]:
@@ -124,5 +133,9 @@ class Salting:
         return count.otherwise(1)
 
 
+def _most_pieces(spark: SparkSession) -> int:
+    return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))

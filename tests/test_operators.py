@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -15,8 +16,18 @@ from askmart.operators.graph import connected_components
 from askmart.operators.itemsets import frequent_itemsets
 from askmart.operators.joins import lookup
 from askmart.operators.merge import newest_times, upsert, within_lookback
-from askmart.operators.skew import MAX_HOT_KEYS, hot_keys
-from tests.support import assert_same_rows, at, column_by, plan_of, rows_of, session_settings
+from askmart.operators.skew import Salting, hot_keys
+from askmart.sources.files import materialize
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_same_rows,
+    at,
+    column_by,
+    plan_of,
+    rows_of,
+    session_settings,
+    session_settings,
+)
 
 ROWS = 3_000
 
@@ -55,15 +66,25 @@ def test_a_salted_lookup_equals_a_join_but_is_balanced(spark, events, how):
 
 @pytest.mark.usefixtures("tiny_pieces")
 def test_more_hot_keys_than_are_split_lose_no_rows(spark):
-    keys = MAX_HOT_KEYS + 200
+    keys = 200
     rows = spark.range(30 * keys).withColumn("key", (F.col("id") % keys).cast("string"))
     sizes = rows.groupBy("key").count()
-    assert len(hot_keys(rows, "key")) == MAX_HOT_KEYS
+    assert len(hot_keys(rows, "key")) < keys
     assert lookup(rows, sizes, "key", "id").where("count = 30").count() == 30 * keys
     numbered = ordering.scan_groups(rows, "key", ["id"], running={"n": F.lit(1)})
     assert numbered.where(f"n = id DIV {keys} + 1").count() == 30 * keys
 
 
+def test_a_wide_shuffle_splits_every_key_that_is_large_for_its_partitions(spark):
+    session = spark.newSession()
+    settings = LARGE_DATA_SETTINGS | {"spark.sql.shuffle.partitions": "2000"}
+    with session_settings(session, settings):
+        rows = session.range(1_200 * 100).withColumn("key", F.col("id") % 1_200)
+        salting = Salting.measure(rows, "key")
+    pieces = Counter(salting.scatter(rows, "id").select(*salting.join_keys).collect())
+    assert len(salting.salts) == 1_200 and max(pieces.values()) < 45
+
+
 def test_a_small_dimension_is_looked_up_without_a_shuffle(spark, events):
     plan = plan_of(lookup(events, spark.range(400).toDF("key"), "key", "id"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
@@ -119,6 +140,22 @@ def test_cells_add_up_to_the_buckets_of_ntile(events, buckets, copies):
     assert_same_rows(rows_of(ours), rows_of(plain))
 
 
+def test_an_outlying_id_does_not_make_a_tie_be_placed_row_by_row(spark):
+    stored_rows = []
+
+    def counted(rows):
+        stored_rows.append((stored := materialize(rows)).count())
+        return stored
+
+    ids = spark.range(199_999).union(spark.range(2**62, 2**62 + 1))
+    rows = ids.withColumns({"key": F.lit(0), "value": F.lit(7)})
+    with patch("askmart.operators.buckets.materialize", counted):
+        cells = ntile_cells(rows, "key", "value", "id", 4, [F.min("id").alias("first")])
+    firsts = cells.groupBy("bucket").agg(F.min("first").alias("first"))
+    assert column_by(firsts, "bucket", "first") == {1: 0, 2: 50_000, 3: 100_000, 4: 150_000}
+    assert max(stored_rows) <= 1_001
+
+
 def test_quantiles_are_values_that_occur(spark):
     histogram = spark.sql("VALUES ('a', 1, 5), ('a', 9, 4), ('a', 70, 1) AS t (name, wait, times)")
     shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10), "p91": Fraction(91, 100)}
