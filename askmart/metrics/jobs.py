@@ -1,5 +1,6 @@
 """Answer metric requests straight from the raw tables in ``source_dir``."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from askmart.metrics.definitions import QUESTIONS
 from askmart.metrics.query import at_every_grain, cumulative, on_time_spine, query_metrics
 from askmart.quality.checks import enforce
 from askmart.quality.suite import check_model
+from askmart.reports.rankings import MIN_COMBINATION_QUESTIONS, MIN_TAG_QUESTIONS
+from askmart.reports.trends import COMPARED_TAGS
 from askmart.warehouse import Warehouse
 
 _QUARTERLY_OVERVIEW = {
@@ -27,29 +30,38 @@ def metric_query(spark: SparkSession, source_dir: str, **request) -> DataFrame:
     return query_metrics(Warehouse(spark, source_dir), **(request or _QUARTERLY_OVERVIEW))
 
 
-def top_tags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten best acceptance rates among tags that the catalog counts over 10,000 times."""
-    return saved.TOP_TAGS.run(Warehouse(spark, source_dir))
+def top_tags(spark: SparkSession, source_dir: str, min_questions: int = MIN_TAG_QUESTIONS) -> DataFrame:
+    """The ten best acceptance rates among tags that the catalog counts over ``min_questions``."""
+    return saved.top_tags(min_questions).run(Warehouse(spark, source_dir))
 
 
-def top_tag_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The ten best acceptance rates among tag groups with over 1,000 questions."""
-    return saved.TOP_TAG_COMBINATIONS.run(Warehouse(spark, source_dir))
+def top_tag_combinations(
+    spark: SparkSession, source_dir: str, min_questions: int = MIN_COMBINATION_QUESTIONS
+) -> DataFrame:
+    """The ten best acceptance rates among tag groups with over ``min_questions``."""
+    return saved.top_tag_combinations(Warehouse(spark, source_dir), min_questions)
 
 
-def yearly_answer_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_answer_ratio(
+    spark: SparkSession, source_dir: str, tags: Sequence[str] = COMPARED_TAGS
+) -> DataFrame:
     """Answers per question by year, for questions with just one of the compared tags."""
-    return saved.YEARLY_ANSWER_RATIO.run(Warehouse(spark, source_dir))
+    return saved.by_year(saved.ANSWER_METRICS, tags).run(Warehouse(spark, source_dir))
 
 
-def yearly_acceptance(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_acceptance(
+    spark: SparkSession, source_dir: str, tags: Sequence[str] = COMPARED_TAGS
+) -> DataFrame:
     """The acceptance rate by year, for questions with just one of the compared tags."""
-    return saved.YEARLY_ACCEPTANCE.run(Warehouse(spark, source_dir))
+    return saved.by_year(saved.ACCEPTANCE_METRICS, tags).run(Warehouse(spark, source_dir))
 
 
-def yearly_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_comparison(
+    spark: SparkSession, source_dir: str, tags: Sequence[str] = COMPARED_TAGS
+) -> DataFrame:
     """Answers per question beside the acceptance rate, by year and compared tag."""
-    return saved.YEARLY_COMPARISON.run(Warehouse(spark, source_dir))
+    metrics = [*saved.ANSWER_METRICS, "acceptance_rate"]
+    return saved.by_year(metrics, tags).run(Warehouse(spark, source_dir))
 
 
 def outcomes_by_tag_count(spark: SparkSession, source_dir: str) -> DataFrame:

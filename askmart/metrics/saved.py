@@ -1,12 +1,14 @@
 """Metric requests that are made often enough to have a name."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from askmart.metrics.definitions import QUESTIONS, TAGS
 from askmart.metrics.query import query_metrics
+from askmart.models.questions import VOLUME
 from askmart.reports.rankings import MIN_COMBINATION_QUESTIONS, MIN_TAG_QUESTIONS
 from askmart.reports.trends import COMPARED_TAGS
 from askmart.warehouse import Warehouse
@@ -30,48 +32,59 @@ class SavedQuery:
         return result.withColumnsRenamed(dict(self.group_by))
 
 
-TOP_TAGS = SavedQuery(
-    metrics=(
-        "tag_total_questions",
-        "tag_total_answers",
-        "tag_questions_with_accepted_answer",
-        "tag_acceptance_rate",
-    ),
-    group_by={"tag_daily__tag_name": "tag_name", "tag__tag_volume": "tag_volume"},
-    where=f"tag__tag_volume > {MIN_TAG_QUESTIONS}",
-    order_by=("-tag_acceptance_rate",),
-    limit=10,
-)
-
-TOP_TAG_COMBINATIONS = SavedQuery(
+def top_tags(min_volume: int = MIN_TAG_QUESTIONS) -> SavedQuery:
+    """The ten best acceptance rates among tags that the catalog counts more often than this."""
+    return SavedQuery(
+        metrics=(
+            "tag_total_questions",
+            "tag_total_answers",
+            "tag_questions_with_accepted_answer",
+            "tag_acceptance_rate",
+        ),
+        group_by={"tag_daily__tag_name": "tag_name", "tag__tag_volume": "tag_volume"},
+        where=f"tag__tag_volume > {min_volume:d}",
+        order_by=("-tag_acceptance_rate",),
+        limit=10,
+    )
+
+
+def top_tag_combinations(
+    warehouse: Warehouse, min_volume: int = MIN_COMBINATION_QUESTIONS
+) -> DataFrame:
+    """The ten best acceptance rates among tag groups with more questions than this.
+
+    A group's volume is summed from its few aggregated rows, so no single question is ever joined.
+    """
+    metrics = TAG_COMBINATIONS.metrics
+    volume = F.sum("total_questions").over(Window.partitionBy("tags_group")).alias(VOLUME)
+    rows = TAG_COMBINATIONS.run(warehouse).select("tags_group", "tag_count", volume, *metrics)
+    order = [F.desc("acceptance_rate"), "tags_group", "tag_count"]
+    return rows.where(F.col(VOLUME) > min_volume).orderBy(*order).limit(10)
+
+
+def by_year(metrics: Sequence[str], tags: Sequence[str] = COMPARED_TAGS) -> SavedQuery:
+    """Metrics by year and tag, for the questions that carry just one of ``tags``."""
+    quoted = ["'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'" for tag in tags]
+    return SavedQuery(
+        metrics=metrics,
+        group_by={
+            "question__tags_group": "tags_group",
+            "metric_time__year": "metric_year",
+            "question__tag_count": "tag_count",
+        },
+        where=f"question__tag_count = 1 AND question__tags_group IN ({', '.join(quoted) or 'NULL'})",
+        order_by=("metric_time__year",),
+    )
+
+
+ANSWER_METRICS = ("total_questions", "total_answers", "question_to_answer_ratio")
+ACCEPTANCE_METRICS = ("total_questions", "acceptance_rate")
+
+TAG_COMBINATIONS = SavedQuery(
     metrics=("total_questions", "total_answers", "acceptance_rate"),
-    group_by={
-        "question__tags_group": "tags_group",
-        "question__tag_count": "tag_count",
-        "question__tag_combination_volume": "tag_combination_volume",
-    },
-    where=f"question__tag_combination_volume > {MIN_COMBINATION_QUESTIONS}",
-    order_by=("-acceptance_rate",),
-    limit=10,
-)
-
-YEARLY_COMPARISON = SavedQuery(
-    metrics=("total_questions", "total_answers", "question_to_answer_ratio", "acceptance_rate"),
-    group_by={
-        "question__tags_group": "tags_group",
-        "metric_time__year": "metric_year",
-        "question__tag_count": "tag_count",
-    },
-    where=f"question__tag_count = 1 AND question__tags_group IN {COMPARED_TAGS}",
-    order_by=("metric_time__year",),
-)
-
-YEARLY_ANSWER_RATIO = replace(
-    YEARLY_COMPARISON, metrics=("total_questions", "total_answers", "question_to_answer_ratio")
+    group_by={"question__tags_group": "tags_group", "question__tag_count": "tag_count"},
 )
 
-YEARLY_ACCEPTANCE = replace(YEARLY_COMPARISON, metrics=("total_questions", "acceptance_rate"))
-
 OUTCOMES_BY_TAG_COUNT = SavedQuery(
     metrics=("total_questions", "avg_answers_per_question", "answer_rate", "acceptance_rate"),
     group_by={"question__tag_count": "tag_count"},

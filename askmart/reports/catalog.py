@@ -14,24 +14,32 @@ REPORTS_LAYER = "reports"
 
 
 class Report(NamedTuple):
-    """How a report is computed and sorted."""
+    """How a report is computed, from a warehouse and any options, and how it is sorted."""
 
-    compute: Callable[[Warehouse], DataFrame]
+    compute: Callable[..., DataFrame]
     order: tuple[str, ...]
 
 
-def _of_questions(report: Callable[[DataFrame], DataFrame], *attributes: str):
-    return lambda warehouse: report(warehouse.question_star([*attributes, "has_accepted_answer"]))
+def _of_tags(report: Callable[..., DataFrame]):
+    return lambda warehouse, **options: report(warehouse.tag_star(["tag_name"]), **options)
+
+
+def _of_questions(report: Callable[..., DataFrame], *attributes: str):
+    columns = [*attributes, "has_accepted_answer"]
+    return lambda warehouse, **options: report(warehouse.question_star(columns), **options)
 
 
 def _of_cohort(report: Callable[[DataFrame, trends.Cohort], DataFrame]):
-    attributes = ["tags_group", "tag_count", "has_accepted_answer"]
-    return lambda house: report(house.question_star(attributes), trends.Cohort(house.run_date))
+    def compute(warehouse: Warehouse, **cohort) -> DataFrame:
+        questions = warehouse.question_star(["tags_group", "tag_count", "has_accepted_answer"])
+        return report(questions, trends.Cohort(warehouse.run_date, **cohort))
+
+    return compute
 
 
 REPORTS = {
     "tag_performance": Report(
-        lambda warehouse: rankings.tag_performance(warehouse.tag_star(["tag_name"])),
+        _of_tags(rankings.tag_performance),
         order=(rankings.POSITION,),
     ),
     "tag_combination_performance": Report(
@@ -65,13 +73,13 @@ REPORTS = {
 }
 
 
-def run_report(warehouse: Warehouse, name: str) -> DataFrame:
+def run_report(warehouse: Warehouse, name: str, **options) -> DataFrame:
     """Compute a report, publish it in the reports layer and return it.
 
     A ranking publishes only the rows that have a position, but returns the others too.
     """
     report, table = REPORTS[name], warehouse.table(name, REPORTS_LAYER)
-    rows = report.compute(warehouse)
+    rows = report.compute(warehouse, **options)
     if rankings.POSITION in rows.columns:
         table.replace(rows.dropna(subset=rankings.POSITION).orderBy(*report.order))
         return rows

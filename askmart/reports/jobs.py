@@ -1,27 +1,36 @@
 """Run one report from the raw tables in ``source_dir`` and publish it under ``output_dir``."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from askmart.functions.times import DEFAULT_RUN_DATE
-from askmart.reports import rankings
+from askmart.reports import rankings, trends
 from askmart.reports.catalog import run_report
 from askmart.warehouse import Warehouse
 
 
 def tag_performance(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    min_questions: int = rankings.MIN_TAG_QUESTIONS,
 ) -> DataFrame:
-    """Every tag's acceptance rate; tags with more than 10,000 questions are ranked by it."""
-    return run_report(Warehouse(spark, source_dir, output_dir), "tag_performance")
+    """Every tag's acceptance rate; tags with more than ``min_questions`` are ranked by it."""
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    return run_report(warehouse, "tag_performance", min_questions=min_questions)
 
 
 def tag_combination_performance(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    min_questions: int = rankings.MIN_COMBINATION_QUESTIONS,
 ) -> DataFrame:
-    """Every combination's acceptance rate; those with more than 1,000 questions are ranked."""
-    return run_report(Warehouse(spark, source_dir, output_dir), "tag_combination_performance")
+    """Every combination's acceptance rate; those with more than ``min_questions`` are ranked."""
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    return run_report(warehouse, "tag_combination_performance", min_questions=min_questions)
 
 
 def yoy_answer_ratio(
@@ -29,9 +38,12 @@ def yoy_answer_ratio(
     source_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    tags: Sequence[str] = trends.COMPARED_TAGS,
+    years_back: int = trends.YEARS_BACK,
 ) -> DataFrame:
     """Year-over-year change in answers per question for the compared tags together."""
-    return run_report(Warehouse(spark, source_dir, output_dir, run_date), "yoy_answer_ratio")
+    warehouse = Warehouse(spark, source_dir, output_dir, run_date)
+    return run_report(warehouse, "yoy_answer_ratio", tags=tags, years_back=years_back)
 
 
 def yoy_acceptance_rate(
@@ -39,9 +51,12 @@ def yoy_acceptance_rate(
     source_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    tags: Sequence[str] = trends.COMPARED_TAGS,
+    years_back: int = trends.YEARS_BACK,
 ) -> DataFrame:
     """Year-over-year change in acceptance rate for the compared tags together."""
-    return run_report(Warehouse(spark, source_dir, output_dir, run_date), "yoy_acceptance_rate")
+    warehouse = Warehouse(spark, source_dir, output_dir, run_date)
+    return run_report(warehouse, "yoy_acceptance_rate", tags=tags, years_back=years_back)
 
 
 def yoy_tag_comparison(
@@ -49,9 +64,12 @@ def yoy_tag_comparison(
     source_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    tags: Sequence[str] = trends.COMPARED_TAGS,
+    years_back: int = trends.YEARS_BACK,
 ) -> DataFrame:
     """Year-over-year answers per question and acceptance rate for each compared tag."""
-    return run_report(Warehouse(spark, source_dir, output_dir, run_date), "yoy_tag_comparison")
+    warehouse = Warehouse(spark, source_dir, output_dir, run_date)
+    return run_report(warehouse, "yoy_tag_comparison", tags=tags, years_back=years_back)
 
 
 def content_length_profile(

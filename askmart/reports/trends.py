@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from askmart.functions.outcomes import outcome_counts, per_question
 from askmart.functions.times import DEFAULT_RUN_DATE, utc_year, within_days
 
-# The tags that are compared unless others are chosen.
+# The tags that are compared, and over how long, unless others are chosen.
 COMPARED_TAGS = ("python", "dbt")
+YEARS_BACK = 15
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Cohort:
 
     run_date: date = DEFAULT_RUN_DATE
     tags: Sequence[str] = COMPARED_TAGS
-    years_back: int = 15
+    years_back: int = YEARS_BACK
 
     def yearly_outcomes(self, questions: DataFrame, *by: Column) -> DataFrame:
         """The cohort's outcome counts per ``by`` and ``question_year``."""

@@ -11,7 +11,17 @@ from askmart.metrics.query import MetricRequestError, query_metrics
 from askmart.warehouse import Warehouse
 from tests.support import assert_matches_spec, assert_same_rows, column_by, rows_of
 
-SAVED = [name for name, value in vars(saved).items() if isinstance(value, saved.SavedQuery)]
+SAVED = {
+    name.lower(): value.run
+    for name, value in vars(saved).items()
+    if isinstance(value, saved.SavedQuery) and value is not saved.TAG_COMBINATIONS
+} | {
+    "top_tags": saved.top_tags().run,
+    "top_tag_combinations": saved.top_tag_combinations,
+    "yearly_answer_ratio": saved.by_year(saved.ANSWER_METRICS).run,
+    "yearly_acceptance": saved.by_year(saved.ACCEPTANCE_METRICS).run,
+    "yearly_comparison": saved.by_year([*saved.ANSWER_METRICS, "acceptance_rate"]).run,
+}
 
 
 @pytest.fixture
@@ -21,7 +31,7 @@ def small(spark, small_dir):
 
 @pytest.mark.parametrize("name", SAVED)
 def test_saved_queries_on_published_marts(built, rough_dir, name):
-    assert_matches_spec(getattr(saved, name).run(built), rough_dir, name.lower())
+    assert_matches_spec(SAVED[name](built), rough_dir, name)
 
 
 @pytest.mark.parametrize("star", [QUESTIONS, TAGS], ids=["questions", "tags"])
@@ -76,6 +86,7 @@ def test_mixed_metrics_do_not_inflate_each_other(small):
         ({"metrics": ["total_views"], "group_by": ["metric_time__hour"]}, "by metric_time__hour"),
         ({"metrics": ["total_views"], "where": "user__reputation > 1"}, "by user__reputation"),
         ({"metrics": ["total_views"], "where": "score > 1"}, "not a condition on dimensions"),
+        ({"metrics": ["total_views"], "where": "question__tag_count"}, "not a condition"),
         ({"metrics": ["total_views", "tag_total_views"], "group_by": ["user"]}, "tag_total_views"),
         ({"metrics": ["total_views"], "order_by": ["-total_score"]}, "not in the result"),
         ({"metrics": ["total_views"], "limit": -1}, "negative"),

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from askmart.quality import jobs as quality
 from askmart.quality.checks import RowCheck, run_checks
 from askmart.quality.suite import SUITE
 from askmart.reports.catalog import REPORTS
+from askmart.sources import files
 from askmart.warehouse import Warehouse
 from tests.support import plan_of, session_settings
 
@@ -53,6 +55,12 @@ def test_a_metric_query_on_a_built_warehouse_needs_no_join(built, dimension):
     assert "Join" not in plan_of(query_metrics(built, ["answer_rate"], [dimension]))
 
 
+def test_the_top_combinations_take_one_scan_and_no_join(warehouse):
+    result = metrics.top_tag_combinations(warehouse.spark, warehouse.source_dir)
+    assert len(scanned_columns(result)) == 1 and "Join" not in plan_of(result)
+    assert result.inputFiles() == warehouse["stg_questions"].inputFiles()
+
+
 def test_time_bounds_reach_the_parquet_scan(warehouse):
     recent = incremental.FACT_QUESTION.selects(warehouse["fact_question"])
     for frame in (
@@ -92,5 +100,7 @@ def test_no_shuffle_carries_a_body(warehouse):
     ],
 )
 def test_no_cross_join_and_no_python_in_tasks(warehouse, job):
-    plan = plan_of(job(warehouse.spark, warehouse.source_dir))
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
+    with patch.object(files, "_write_and_scan", wraps=files._write_and_scan) as stored:
+        result = job(warehouse.spark, warehouse.source_dir)
+    for step in [*[call.args[0] for call in stored.call_args_list], result]:
+        assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(step))
