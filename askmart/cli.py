@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from askmart.catalog import register_names
 from askmart.metrics.query import MetricRequestError, query_metrics
 from askmart.models.incremental import LOOKBACK_DAYS
 from askmart.models.registry import MODELS
+from askmart.plans import refresh
 from askmart.plans.build import warehouse_build
-from askmart.plans.refresh import full_refresh, refresh_fact_tag_daily, warehouse_daily_refresh
+from askmart.plans.cycle import warehouse_refresh_and_check
 from askmart.quality.checks import DataQualityError, enforce
 from askmart.quality.suite import check_warehouse
 from askmart.reports.catalog import create_report_views, publish_reports
@@ -59,13 +62,19 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     locations = options.source, options.warehouse
-    if options.full:
-        full_refresh(spark, *locations)
+    if options.check:
+        report = warehouse_refresh_and_check(spark, *locations, options.lookback_days)
+        failing = report.where("failures > 0")
+        _show(failing.orderBy(F.desc("load_date"), "model", "kind", "subject"))
+    elif options.full:
+        refresh.full_refresh(spark, *locations)
     else:
-        log = warehouse_daily_refresh(spark, *locations, options.lookback_days)
-        _show(log.orderBy("load_date", "model", ascending=[False, True]))
-    refresh_fact_tag_daily(spark, *locations)
-    publish_reports(Warehouse.open(spark, options.warehouse, options.run_date))
+        log = refresh.warehouse_daily_refresh(spark, *locations, options.lookback_days)
+        _show(log.orderBy(F.desc("load_date"), "model"))
+    warehouse = Warehouse(spark, *locations, options.run_date)
+    if not options.check:
+        refresh.follow_source(warehouse)
+    publish_reports(warehouse.use_stored())
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +100,7 @@ def _metrics(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse.open(spark, options.warehouse)
-    warehouse.create_views([name for name in MODELS if warehouse.is_published(name)])
+    warehouse.create_views(register_names(warehouse).keys() & MODELS.keys())
     create_report_views(warehouse)
     _deliver(spark.sql(options.query), options.output)
 
@@ -120,7 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the published tables")
     querying = argparse.ArgumentParser(add_help=False, parents=[stored])
-    querying.add_argument("--output", help="write the result to this new folder as Parquet")
+    querying.add_argument(
+        "--output",
+        help=f"new Parquet folder for the whole result; else the first {_SHOWN_ROWS} rows are shown",
+    )
     loading = argparse.ArgumentParser(add_help=False, parents=[stored])
     loading.add_argument("--source", required=True, help="folder of raw tables, or catalog:NAME")
     dated = argparse.ArgumentParser(add_help=False, parents=[loading])
@@ -134,10 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--models", nargs="+", choices=MODELS, help="publish only these models")
     build.set_defaults(run=_build)
 
-    refresh = commands.add_parser("refresh", parents=[dated], help="take in new daily loads")
-    refresh.add_argument("--lookback-days", type=float, default=LOOKBACK_DAYS)
-    refresh.add_argument("--full", action="store_true", help="rebuild with all changes applied")
-    refresh.set_defaults(run=_refresh)
+    loads = commands.add_parser("refresh", parents=[dated], help="take in new daily loads")
+    loads.add_argument("--lookback-days", type=float, default=LOOKBACK_DAYS)
+    way = loads.add_mutually_exclusive_group()
+    way.add_argument("--full", action="store_true", help="rebuild with all changes applied")
+    way.add_argument("--check", action="store_true", help="check after each load, keep the reports")
+    loads.set_defaults(run=_refresh)
 
     check = commands.add_parser("check", parents=[stored], help="run all data checks")
     check.set_defaults(run=_check)

@@ -12,37 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.models import questions, tags
-from askmart.operators.joins import join_null_safe, lookup, union_all
+from askmart.operators.joins import join_null_safe, union_all
 from askmart.operators.merge import latest_per_key, newest_times, upsert, within_lookback
-from askmart.sources.files import materialize
 
 LOOKBACK_DAYS = 3
 
-# Up to this many touched tag-days, 8 bytes each, are broadcast to narrow a recount.
-MAX_TOUCHED_TAG_DAYS = 5_000_000
-
 
 @dataclass(frozen=True)
 class RefreshRule:
     """The refresh of one model.
 
     Attributes:
-        key: the model's key; ``source_key`` is its name in the staged questions.
         inputs: the staged columns that the model is made from.
         times: the columns by which a question counts as recent.
-        build: makes the model in full from staged questions.
-        new_rows: takes the stored model and the selected questions, and returns the rows to merge
-            or, if ``rewrites`` is set, the whole model.
+        build: makes the stored model in full from staged questions.
+        new_rows: takes the stored model and the selected questions, and returns the rows to merge.
     """
 
     model: str
     key: str
-    source_key: str
     inputs: tuple[str, ...]
     times: tuple[str, ...]
     build: Callable[[DataFrame], DataFrame]
     new_rows: Callable[[DataFrame, DataFrame], DataFrame]
-    rewrites: bool = False
 
     def selects(self, stored: DataFrame, lookback_days: float = LOOKBACK_DAYS) -> Column:
         """The condition that picks this model's batch out of the staged questions."""
@@ -53,7 +45,10 @@ class RefreshRule:
     ) -> DataFrame:
         """The whole model after one refresh from the current staged questions."""
         rows = self.new_rows(stored, staged.where(self.selects(stored, lookback_days)))
-        return rows if self.rewrites else upsert(stored, rows, [self.key])
+        merged = upsert(stored.select(*rows.columns), rows, [self.key])
+        if questions.VOLUME in stored.columns:
+            merged = questions.with_group_volume(merged)
+        return merged.select(*stored.columns)
 
 
 def current_questions(staged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,39 +61,31 @@ def current_questions(staged: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(staged, newest, ["question_id"], deleted=F.col("is_deleted"))
 
 
-def tag_day_changes(
-    stored: DataFrame,
-    current: DataFrame,
-    changed_versions: DataFrame,
-    max_touched: int = MAX_TOUCHED_TAG_DAYS,
-) -> DataFrame:
-    """The inserts, updates and deletes that bring a stored tag fact level with the source.
+def tag_day_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The rows that turn a stored tag fact into a rebuilt one, each with its ``action``.
 
-    ``changed_versions`` holds every version, old and new, of the questions that have changed. Only
-    their tag-days are recounted, unless there are more than ``max_touched``; then all are.
+    That is ``insert``, ``delete``, ``update`` where a measure differs, or ``relink`` where only the
+    catalog's id for the tag does.
     """
-    occurrences = tags.tag_occurrences(current)
-    # Both sides are narrowed by the same hash, so a collision only recounts one tag-day more.
-    tag_day = F.xxhash64(*tags.TAG_DAY)
-    touched = tags.tag_occurrences(changed_versions).select(tag_day.alias("touched"))
-    touched = materialize(touched.distinct())
-    if touched.count() <= max_touched:
-        stored, occurrences = (
-            rows.join(F.broadcast(touched), tag_day == F.col("touched"), "left_semi")
-            for rows in (stored, occurrences)
-        )
-
-    measures = F.struct(*tags.TAG_MEASURES)
-    recounted = tags.sum_tag_measures(occurrences, *tags.TAG_DAY)
+    content = F.struct("tag_id", F.struct(*tags.TAG_MEASURES).alias("measures"))
     both = join_null_safe(
-        stored.select(*tags.TAG_DAY, measures.alias("old")),
-        recounted.select(*tags.TAG_DAY, measures.alias("new")),
+        stored.select(*tags.TAG_DAY, content.alias("old")),
+        rebuilt.select(*tags.TAG_DAY, content.alias("new")),
         tags.TAG_DAY,
         "full",
     )
     old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    return both.where(~old.eqNullSafe(new)).select(*tags.TAG_DAY, action.alias("action"), "new.*")
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete")
+    action = action.when(old["measures"] == new["measures"], "relink").otherwise("update")
+    differing = both.where(~old.eqNullSafe(new))
+    return differing.select(*tags.TAG_DAY, action.alias("action"), "new.measures.*")
+
+
+def volume_changes(dimension: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """By how much merging rows into the dimension changes the volume of each tag group."""
+    replaced = dimension.join(new_rows.select("question_id"), "question_id", "left_semi")
+    moves = [rows.select("tags_group", F.lit(step).alias("step")) for rows, step in ((new_rows, 1), (replaced, -1))]
+    return questions.group_volumes(union_all(moves), F.col("step")).where(F.col(questions.VOLUME) != 0)
 
 
 def _fact_rows(_stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -112,35 +99,13 @@ def _mapping_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return questions.canonical_tags(union_all([batch, known]))
 
 
-def _whole_dimension(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The dimension with the batch merged in, recounting the groups that it enters or leaves.
-
-    One new question changes the volume on every row of its group, and popular groups change with
-    every load. So the dimension is rewritten rather than merged into.
-    """
-    stored = stored.withColumn("group_key", questions.group_key())
-    incoming = questions.with_tag_group(batch).withColumn("group_key", questions.group_key())
-    replaced = batch.select("question_id", F.lit("leaves").alias("move"))
-    versions = union_all(
-        [stored.join(replaced, "question_id", "left"), incoming.withColumn("move", F.lit("enters"))]
-    )
-    remains = ~F.col("move").eqNullSafe("leaves")
-    groups = versions.groupBy("group_key").agg(
-        F.count_if(remains).alias("recount"), F.count("move").alias("moves")
-    )
-    # Only the touched groups are joined back, so after a small load the dimension is not shuffled.
-    recounts = materialize(groups.where("moves > 0").drop("moves"))
-    return (
-        lookup(versions.where(remains), recounts, "group_key", "question_id", probe=stored)
-        .withColumn(questions.VOLUME, F.coalesce("recount", questions.VOLUME))
-        .select(*questions.DIMENSION_COLUMNS)
-    )
+def _dimension_rows(_stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return questions.dimension_rows(batch)
 
 
 FACT_QUESTION = RefreshRule(
     model="fact_question",
     key="question_id",
-    source_key="question_id",
     inputs=questions.FACT_COLUMNS,
     times=("creation_date",),
     build=questions.fact_question,
@@ -149,7 +114,6 @@ FACT_QUESTION = RefreshRule(
 CANONICAL_TAGS = RefreshRule(
     model="canonical_tags",
     key="raw_tags",
-    source_key="tags",
     inputs=questions.MAPPING_INPUTS,
     times=("creation_date", "last_edit_date"),
     build=questions.canonical_tags,
@@ -158,11 +122,9 @@ CANONICAL_TAGS = RefreshRule(
 DIM_QUESTION = RefreshRule(
     model="dim_question",
     key="question_id",
-    source_key="question_id",
     inputs=questions.DIMENSION_INPUTS,
     times=("creation_date", "last_edit_date"),
-    build=questions.dim_question,
-    new_rows=_whole_dimension,
-    rewrites=True,
+    build=questions.dimension_rows,
+    new_rows=_dimension_rows,
 )
 RULES = (FACT_QUESTION, CANONICAL_TAGS, DIM_QUESTION)

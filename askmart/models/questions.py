@@ -45,6 +45,8 @@ MAPPING_INPUTS = ("tags", "creation_date", "last_edit_date")
 _FROM_TAGS = ("tags_group", "tag_combination", "tags_group_id", VOLUME)
 DIMENSION_INPUTS = ("tags", *[name for name in DIMENSION_COLUMNS if name not in _FROM_TAGS])
 
+GROUP_KEY = "group_key"
+
 
 def fact_question(staged: DataFrame) -> DataFrame:
     """One row per question with its time, accepted answer and the site's own counters."""
@@ -53,7 +55,12 @@ def fact_question(staged: DataFrame) -> DataFrame:
 
 def dim_question(staged: DataFrame) -> DataFrame:
     """One row per question with its attributes, tag group and that group's all-time volume."""
-    return with_tag_group(staged, volume=True).select(*DIMENSION_COLUMNS)
+    return with_group_volume(dimension_rows(staged)).select(*DIMENSION_COLUMNS)
+
+
+def dimension_rows(staged: DataFrame) -> DataFrame:
+    """The dimension without the volume, so that each row depends on its own question alone."""
+    return with_tag_group(staged).select(*[name for name in DIMENSION_COLUMNS if name != VOLUME])
 
 
 def canonical_tags(staged: DataFrame) -> DataFrame:
@@ -73,8 +80,8 @@ def canonical_tags(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_tag_group(rows: DataFrame, volume: bool = False) -> DataFrame:
-    """Add the order-independent group of ``tags``, its key and, if asked for, its ``volume``.
+def with_tag_group(rows: DataFrame) -> DataFrame:
+    """Add the order-independent group of ``tags`` and its key.
 
     The key is null only for null tags. Sorting a handful of tags in place costs far less than
     shuffling every question to look its string up in ``canonical_tags``, so both models use this.
@@ -83,23 +90,28 @@ def with_tag_group(rows: DataFrame, volume: bool = False) -> DataFrame:
     grouped = rows.withColumns(
         {"tags_group": canonical_group("tags"), "has_tags": F.col("tags").isNotNull()}
     )
-    if volume:
-        grouped = _with_group_volume(grouped)
     key = F.when(F.col("has_tags"), surrogate_key(group))
     return grouped.withColumns({"tag_combination": group, "tags_group_id": key}).drop("has_tags")
 
 
-def group_key() -> Column:
-    """``tags_group`` as a join key: no group is empty, so the empty string can stand for null."""
-    return F.coalesce("tags_group", F.lit(""))
+def group_volumes(questions: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The number of questions in each tag group, or the sum of their ``weight``."""
+    return _keyed(questions).groupBy(GROUP_KEY).agg(F.sum(F.lit(weight)).alias(VOLUME))
 
 
-def _with_group_volume(questions: DataFrame) -> DataFrame:
-    """Count and join back, as a window would put the most popular group into one task.
+def with_group_volume(questions: DataFrame, volumes: DataFrame | None = None) -> DataFrame:
+    """Add the volume of each question's group, from stored ``group_volumes`` or a new count.
 
-    Most groups have a single question, and need not be looked up.
+    A window would put the most popular group into one task. The volumes themselves say which
+    groups to salt, and the many groups of a single question need not be looked up.
     """
-    keyed = questions.withColumn("group_key", group_key())
-    volumes = keyed.groupBy("group_key").agg(F.count("*").alias(VOLUME))
-    shared = materialize(volumes.where(F.col(VOLUME) > 1))
-    return lookup(keyed, shared, "group_key", "question_id").fillna(1, VOLUME).drop("group_key")
+    is_shared = F.col(VOLUME) > 1
+    if volumes is None:
+        volumes = materialize(group_volumes(questions).where(is_shared))
+    joined = lookup(_keyed(questions), volumes.where(is_shared), GROUP_KEY, "question_id", sizes=VOLUME)
+    return joined.fillna(1, VOLUME).drop(GROUP_KEY)
+
+
+def _keyed(questions: DataFrame) -> DataFrame:
+    """No group is empty, so in a join key the empty string can stand for the null group."""
+    return questions.withColumn(GROUP_KEY, F.coalesce("tags_group", F.lit("")))

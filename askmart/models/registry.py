@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from askmart.models import activity, calendar, questions, staging, tags
+from askmart.models import activity, calendar, history, questions, staging, tags
+from askmart.sources.partitions import BUCKET, PERIOD, Partitioning
 
 STAGING, INTERMEDIATE, MARTS = "staging", "intermediate", "marts"
 
@@ -17,6 +18,7 @@ class Model(NamedTuple):
         build: takes a DataFrame for each of ``inputs``, which are raw tables or other models. A
             model without inputs takes the session and the run date instead.
         merge_key: the columns on which a refresh merges into the stored model.
+        partitioning: the folders of the stored model, of which a refresh rewrites those it touches.
         file_order: columns by which each stored file is sorted, so that scans can skip on them.
     """
 
@@ -24,29 +26,40 @@ class Model(NamedTuple):
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     merge_key: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
     file_order: tuple[str, ...] = ()
 
 
 _QUESTIONS = ("stg_questions",)
 _POSTS = ("stg_questions", "stg_answers")
+_VERSIONS = ("stg_questions", "stg_changes")
+
+BY_CREATION = Partitioning(PERIOD, "creation_date")
+BY_TAG_DAY = Partitioning(PERIOD, "date_day", is_scattered=True)
+_PER_QUESTION = {"merge_key": ("question_id",), "partitioning": BY_CREATION}
 
 # The ten models of a full build.
 CORE_MODELS = {
-    "stg_questions": Model(STAGING, staging.stg_questions, ("posts_questions",)),
+    "stg_questions": Model(STAGING, staging.stg_questions, ("posts_questions",), **_PER_QUESTION),
     "stg_answers": Model(STAGING, staging.stg_answers, ("posts_answers",)),
     "stg_users": Model(STAGING, staging.stg_users, ("forum_users",)),
     "stg_tags": Model(STAGING, staging.stg_tags, ("forum_tags",)),
     "canonical_tags": Model(
-        INTERMEDIATE, questions.canonical_tags, _QUESTIONS, merge_key=("raw_tags",)
+        INTERMEDIATE,
+        questions.canonical_tags,
+        _QUESTIONS,
+        merge_key=("raw_tags",),
+        partitioning=Partitioning(BUCKET, "raw_tags", is_scattered=True),
     ),
-    "dim_question": Model(MARTS, questions.dim_question, _QUESTIONS),
-    "fact_question": Model(MARTS, questions.fact_question, _QUESTIONS, merge_key=("question_id",)),
+    "dim_question": Model(MARTS, questions.dimension_rows, _QUESTIONS, **_PER_QUESTION),
+    "fact_question": Model(MARTS, questions.fact_question, _QUESTIONS, **_PER_QUESTION),
     "dim_tags": Model(MARTS, tags.dim_tags, ("stg_tags",)),
     "fact_tag_daily": Model(
         MARTS,
         tags.fact_tag_daily,
         ("stg_questions", "stg_tags"),
         merge_key=tags.TAG_DAY,
+        partitioning=BY_TAG_DAY,
         file_order=("date_day",),
     ),
     "time_spine": Model(MARTS, calendar.time_spine),
@@ -61,7 +74,8 @@ ACTIVITY_MODELS = {
     "fact_answers": Model(MARTS, activity.fact_answers, (*_POSTS, "stg_users")),
     "fact_votes": Model(MARTS, activity.fact_votes, ("stg_votes", *_POSTS)),
     "fact_comments": Model(MARTS, activity.fact_comments, ("stg_comments", *_POSTS)),
-    "fact_post_edits": Model(MARTS, activity.fact_post_edits, ("stg_questions", "stg_changes")),
+    "fact_post_edits": Model(MARTS, activity.fact_post_edits, _VERSIONS),
+    "dim_question_history": Model(MARTS, history.dim_question_history, _VERSIONS),
 }
 
 MODELS = CORE_MODELS | ACTIVITY_MODELS

@@ -4,12 +4,12 @@ Each iteration is written to shared storage, so plans stay short and a lost exec
 one iteration.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmart.operators.joins import lookup
 from askmart.operators.skew import Salting
-from askmart.sources.files import materialize
+from askmart.sources.files import iterate, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,21 +69,22 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         .sortWithinPartitions(*salting.join_keys)
         .persist()
     )
-    base = F.lit(1 / node_count)
-    inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     from_edges = damping * F.zeroifnull("inflow")
+
+    def rank(inflow: DataFrame) -> Column:
+        return inflow.agg((1 - F.zeroifnull(F.sum(from_edges))) / node_count).scalar() + from_edges
+
+    def pass_on(inflow: DataFrame) -> DataFrame:
+        sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
+        arriving = shares.join(sent, salting.join_keys, "left").groupBy(F.col("target").alias("node"))
+        return arriving.agg(F.sum(F.col("share") * rank(inflow)).alias("inflow"))
+
     try:
-        for _ in range(iterations):
-            sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
-            inflow = materialize(
-                shares.join(sent, salting.join_keys, "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("share") * (base + from_edges)).alias("inflow"))
-            )
-            base = inflow.agg((1 - F.sum(from_edges)) / node_count).scalar()
+        nothing = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
+        inflow = iterate(nothing, pass_on, iterations)
     finally:
         shares.unpersist()
-    return nodes.join(inflow, "node", "left").withColumn("rank", base + from_edges).drop("inflow")
+    return nodes.join(inflow, "node", "left").withColumn("rank", rank(inflow)).drop("inflow")
 
 
 def _weights_per_node(edges: DataFrame) -> DataFrame:

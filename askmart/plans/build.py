@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askmart.catalog import describe_columns, register_names
 from askmart.functions.times import DEFAULT_RUN_DATE
 from askmart.models.registry import CORE_MODELS
 from askmart.operators.joins import union_all
@@ -25,14 +26,14 @@ def warehouse_build(
     """Publish the ten models and the eight reports; return each model's layer and row count.
 
     The models start again from the snapshot, so the next daily refresh takes in all loads anew.
+    SQL in the session reaches them by layer and name, like ``marts.fact_question``.
     """
     warehouse = Warehouse(spark, source_dir, output_dir, run_date)
     warehouse.publish_all(CORE_MODELS)
-    if (log := warehouse.load_log()).exists():
-        log.replace(log.read().limit(0))
     publish_reports(warehouse)
+    register_names(warehouse)
     return union_all(
-        warehouse[name].select(
+        warehouse.own_rows(name).select(
             F.lit(model.layer).alias("layer"),
             F.lit(name).alias("model"),
             F.count("*").alias("row_count"),
@@ -41,6 +42,26 @@ def warehouse_build(
     )
 
 
+def warehouse_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Name the ten models in the session, building only those that are not stored yet.
+
+    Returns every column with its type, rows and nulls, as selecting from those names finds them.
+    """
+    warehouse = Warehouse(spark, source_dir, output_dir, run_date).publish_missing()
+    named = register_names(warehouse)
+    return union_all(
+        describe_columns(named[name]).select(
+            F.lit(model.layer).alias("layer"), F.lit(name).alias("model"), "*"
+        )
+        for name, model in CORE_MODELS.items()
+    )
+
+
 def stg_questions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the staged questions, with lower-case tags, lengths, flags and the tag count."""
     return Warehouse(spark, source_dir, output_dir).publish("stg_questions")
@@ -112,3 +133,10 @@ def fact_post_edits(
 ) -> DataFrame:
     """Publish one row per edit of a question with what it changed."""
     return Warehouse(spark, source_dir, output_dir).publish("fact_post_edits")
+
+
+def dim_question_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every version of each question's attributes, with the loads between which it held."""
+    return Warehouse(spark, source_dir, output_dir).publish("dim_question_history")

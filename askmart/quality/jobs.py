@@ -1,7 +1,7 @@
 """Check the models built from the raw tables in ``source_dir``, and list what is wrong.
 
 A ``check_`` job returns one row per check, passing ones too. One that takes an ``output_dir``
-publishes its models there first, so that they are built once and checked as stored.
+checks the models as they are stored there, and builds only those that are missing.
 
 A job that takes a ``stored_dir`` audits the refreshed models there. Without one, it works out what
 models built from the snapshot would hold after a single refresh.
@@ -59,9 +59,7 @@ def quality_suite_run(
     error; warnings leave it ``passed``. With ``raise_on_error``, a failed run also raises
     ``DataQualityError`` once the report is stored.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, run_date).use_stored()
-    warehouse.publish_all([name for name in SUITE if not warehouse.is_published(name)])
-    report = check_warehouse(warehouse)
+    report = check_warehouse(Warehouse(spark, source_dir, output_dir, run_date).publish_missing())
     if raise_on_error:
         checks.enforce(report)
     return report
@@ -202,9 +200,8 @@ def single_tag_reconciliation(
     return check.violations(tag_occurrences(warehouse.current_questions(TAG_INPUTS)))
 
 
-def _checked(warehouse: Warehouse, model: str, publish: Sequence[str] = ()) -> DataFrame:
-    warehouse.publish_all(publish)
-    return check_model(warehouse, model).drop("model", "severity")
+def _checked(warehouse: Warehouse, model: str, stored: Sequence[str] = ()) -> DataFrame:
+    return check_model(warehouse.publish_missing(stored), model).drop("model", "severity")
 
 
 def _labelled(column: str, label: str, rows: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def _dim_question(warehouse: Warehouse) -> list[Check]:
 
 
 def _fact_question(warehouse: Warehouse) -> list[Check]:
-    dimension = warehouse["dim_question"]
+    dimension = warehouse.own_rows("dim_question")
     return [
         *_key("question_id"),
         *_filled_from(FORUM_START, "creation_date"),
@@ -195,16 +195,20 @@ def check_model(warehouse: Warehouse, model: str) -> DataFrame:
     return _report(warehouse, model, SUITE[model](warehouse))
 
 
+def run_suite(warehouse: Warehouse) -> DataFrame:
+    """The report of every model's checks, and of the reconciliation of the two stars."""
+    across_stars = [covers_single_tag_questions(warehouse.own_rows("dim_question"))]
+    reports = [check_model(warehouse, model) for model in SUITE]
+    return union_all([*reports, _report(warehouse, "fact_tag_daily", across_stars)])
+
+
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Run every model's checks and reconcile the two stars; store and return the report.
+    """Run the whole suite; store and return the report.
 
     Its ``run_status`` is ``failed`` if any check is in error. Warnings leave it ``passed``.
     """
-    across_stars = [covers_single_tag_questions(warehouse["dim_question"])]
-    reports = [check_model(warehouse, model) for model in SUITE]
-    reports.append(_report(warehouse, "fact_tag_daily", across_stars))
     table = warehouse.table("check_results", AUDIT)
-    with materialized(union_all(reports)) as results:
+    with materialized(run_suite(warehouse)) as results:
         status = "passed" if results.where(F.col("status") == ERROR).isEmpty() else "failed"
         table.replace(results.withColumn("run_status", F.lit(status)).coalesce(1))
     return table.read()

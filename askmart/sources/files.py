@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,63 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Store = Callable[[DataFrame], DataFrame]
 
 
+class Storage:
+    """The file system that holds a location, as the session's Hadoop settings reach it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, location: str) -> str:
+        """A location with its scheme and whole path."""
+        return self._files.makeQualified(self._path(location)).toString()
+
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder."""
+        return self._files.exists(self._path(location))
+
+    def is_file(self, location: str) -> bool:
+        """Whether a location is a single file rather than a folder."""
+        return self._files.isFile(self._path(location))
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """What follows ``folder`` in the paths that match ``folder + pattern``."""
+        found = self._files.globStatus(self._path(folder + pattern)) or []
+        parts = [entry.getPath().toString().rsplit("/", pattern.count("/")) for entry in found]
+        return ["".join(f"/{name}" for name in each[1:]) for each in parts]
+
+    def read_text(self, location: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(location))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, location: str, text: str) -> None:
+        """Make a small file, which must be new."""
+        with closing(self._files.create(self._path(location), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a location that is free."""
+        destination = self._path(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def make_temporary(self, folder: str) -> None:
+        """Make a folder that goes when the application ends."""
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
+
+    def remove_own(self, location: str) -> None:
+        """Remove a file or folder that the caller has made itself, in this run."""
+        self._files.delete(self._path(location), True)
+        self._files.cancelDeleteOnExit(self._path(location))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the cluster's checkpoint folder; it goes when the application ends."""
     folder = f"{_checkpoint_folder(spark)}/askmart-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    Storage(spark, folder).make_temporary(folder)
     return folder
 
 
@@ -38,9 +89,7 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     try:
         yield _write_and_scan(rows, spark, folder)
     finally:
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        Storage(spark, folder).remove_own(folder)
 
 
 @contextmanager
@@ -50,17 +99,14 @@ def scratch_tables() -> Iterator[Store]:
         yield lambda rows: tables.enter_context(materialized(rows))
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` to which a Spark write has been committed."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
-
-
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether a location is a single file rather than a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.isFile(path)
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], rounds: int) -> DataFrame:
+    """Apply ``step`` so many times, storing each result and removing it once the next is stored."""
+    rows = start
+    with ExitStack() as newest:
+        for _ in range(rounds - 1):
+            with newest.pop_all():
+                rows = newest.enter_context(materialized(step(rows)))
+        return materialize(step(rows)) if rounds else start
 
 
 def _write_and_scan(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +122,3 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

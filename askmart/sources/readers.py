@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askmart.sources.files import is_file
+from askmart.sources.files import Storage
 from askmart.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -28,7 +28,7 @@ def stream_source(
 ) -> DataFrame:
     """Read the files of a raw table as a stream, with the given file source ``options``."""
     path = f"{folder}/{name}.parquet"
-    if is_file(spark, path):
+    if Storage(spark, path).is_file(path):
         # The file source refuses the path of a single file, but not a pattern that matches one.
         path = f"{folder}/{{{name}.parquet}}"
     return _declared(spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path), name)

@@ -1,154 +1,244 @@
-"""Stored tables on plain Parquet, written so that a job may stop at any point.
+"""Stored tables: plain Parquet folders, written so that a job may stop at any point.
 
-Every write goes to a new numbered folder and counts only once Spark has committed it. Nothing is
-overwritten or removed, so readers always see the last finished state. A table has one writer.
+A table's folder holds its current rows and nothing else, so any Parquet reader can use it. A write
+is first *staged* beside the table, and then *published* by renaming folders into place. Should a
+job stop between those renames, the next write completes them. A table has one writer.
 """
 
+import json
 import logging
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askmart.operators.merge import latest_per_key, raised_totals, upsert
-from askmart.sources.files import finished_folders
+from askmart.operators.joins import join_null_safe
+from askmart.operators.merge import raised_totals, upsert
+from askmart.sources.files import Storage
+from askmart.sources.partitions import Partitioning
 
 _log = logging.getLogger(__name__)
 
-_FULL, _APPEND, _MERGE = "full", "append", "merge"
-_NUMBER, _DELETED = "_write_number", "_deleted"
+# What a write puts in place, as a pattern below the table's folder.
+_TABLE, _PARTITIONS, _FILES = "", "/*=*", "/part-*"
+_STATE = "/_state.json"
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
+class Write(NamedTuple):
+    """A staged or published write; the newest published one is kept in the table's folder.
+
+    Attributes:
+        label: how far the table has come, such as a load date or a batch of a stream.
+        notes: whatever else a job needs to resume, as JSON values.
+    """
+
+    version: str = ""
+    unit: str = _TABLE
+    schema: str = ""
+    detail: str | int | None = None
+    label: str = ""
+    notes: Mapping[str, Any] = {}
+
+
+class Overlap(NamedTuple):
+    """The partitions that a batch touches, its rows, and how many of their keys are stored."""
+
+    partitions: list[int]
+    rows: int
+    matched: int
 
 
 class StoredTable:
     """A table that is replaced whole, appended to, or merged into on ``key``.
 
-    A merge writes only its batch, which ``read`` lays over the earlier rows. After
-    ``max_merges`` of them the table is rewritten in one piece.
+    A merge rewrites only the partitions that its keys enter or leave. ``append``, ``merge`` and
+    ``add`` do nothing if the table already has their label, so a retried step counts once.
 
-    A write may carry a ``label``, such as a load date. A label that the table already has is not
-    written again, which makes a retried step count once. Passed as ``before``, the newest label
-    shows that step the table as it found it the first time.
+    Files that a write supersedes are removed if this object wrote them. Those of earlier runs are
+    only moved aside, to the ``superseded_folders``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_merges: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
+        file_order: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self.max_merges = max_merges
-        self._schemas: dict[str, StructType] = {}
-
-    def exists(self, before: str = "") -> bool:
-        """Whether any write has finished."""
-        return bool(self._writes(before))
-
-    def version(self, before: str = "") -> int:
-        """The number of the newest finished write, or -1 if there is none."""
-        return max((write.number for write in self._writes(before)), default=-1)
-
-    def labels(self) -> list[str]:
-        """The labels written so far, oldest first; an unlabelled ``replace`` clears them."""
-        labels = []
-        for write in self._writes():
-            if write.label:
-                labels.append(write.label)
-            elif write.kind == _FULL:
-                labels.clear()
-        return list(dict.fromkeys(labels))
-
-    def read(self, before: str = "") -> DataFrame:
-        """The table's rows. Later writes do not change the returned frame."""
-        writes = _since_last_full(self._writes(before))
-        if not writes:
+        self.partitioning = partitioning
+        self.file_order = file_order
+        parent, _, name = path.rpartition("/")
+        self.work_folder = f"{parent}/_{name}"
+        self._pending = f"{self.work_folder}/pending.json"
+        self._storage = Storage(spark, path)
+        self._own: set[str] = set()
+
+    def state(self) -> Write:
+        """The newest published write, or a blank one."""
+        for location in (self._pending, self.path + _STATE):
+            if self._storage.exists(location):
+                return Write(**json.loads(self._storage.read_text(location)))
+        return Write()
+
+    def exists(self) -> bool:
+        """Whether any write has been published."""
+        return bool(self.state().version)
+
+    def read(self) -> DataFrame:
+        """The table's rows; the frame is good until the next write."""
+        state = self.state()
+        if not state.version:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        rows = self._scan([write.path for write in writes if write.kind != _MERGE])
-        batches = [write.path for write in writes if write.kind == _MERGE]
-        if not batches:
-            return rows
-        changes = self._scan(batches)
-        if len(batches) > 1:
-            changes = latest_per_key(changes, self.key, _NUMBER)
-        return upsert(rows, changes, self.key, deleted=F.col(_DELETED))
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
+        if not self._storage.exists(self._pending):
+            return self._scan([self.path], state)
+        staged = self._folder(state, "new")
+        units = {unit: self.path for unit in self._storage.matching(self.path, state.unit)}
+        units |= {unit: staged for unit in self._storage.matching(staged, state.unit)}
+        return self._scan([folder + unit for unit, folder in units.items()], state)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """For the table's writer: the stored partitions that ``rows`` would fall into."""
+        return self._read_partitions(self._partitions_of(rows))
+
+    def overlap(self, batch: DataFrame) -> Overlap:
+        """Look a batch's keys up in the whole table, reading only the key and the partitioning."""
+        matched = join_null_safe(self.read(), batch.select(*self.key), self.key, "left_semi")
+        partition = self._partition(batch).alias("partition")
+        sides = [rows.select(partition, F.lit(rows is matched).alias("old")) for rows in (batch, matched)]
+        counts = sides[0].union(sides[1]).groupBy("partition", "old").count().collect()
+        sizes = [sum(count for _, old, count in counts if old == side) for side in (False, True)]
+        return Overlap(sorted({row.partition for row in counts}), *sizes)
+
+    def replace(self, rows: DataFrame, label: str = "", **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        if self._is_new(label):
-            self._write(rows, _FULL, label)
+        self.publish(self._stage(rows, _TABLE), label, **notes)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; merge into it instead")
-        if self._is_new(label):
-            self._write(rows, _APPEND, label)
+        if self._lacks(label):
+            files = _PARTITIONS + _FILES if self.partitioning else _FILES
+            self.publish(self._stage(rows, files if self.exists() else _TABLE), label)
 
     def merge(self, batch: DataFrame, label: str = "", deleted: Column | bool = False) -> None:
         """Replace or add one row per key, or remove the key where ``deleted`` is true."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to merge on")
-        if not self._is_new(label):
-            return
-        is_deleted = F.lit(deleted).eqNullSafe(True)
-        in_use = _since_last_full(self._writes())
-        if not in_use:
-            self._write(batch.where(~is_deleted), _FULL, label)
-            return
-        marks = {_DELETED: is_deleted, _NUMBER: F.lit(in_use[-1].number + 1)}
-        self._write(batch.withColumns(marks), _MERGE, label)
-        if len(in_use) >= self.max_merges:
-            self._write(self.read(), _FULL, label)
+        if self._lacks(label):
+            self.publish(self.stage_merge(batch, deleted), label)
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add one row of counts per key to the stored totals."""
-        if self.exists():
-            increments = raised_totals(self.read(), increments, self.key)
+        if self.exists() and self._lacks(label):
+            increments = raised_totals(self.read_near(increments), increments, self.key)
         self.merge(increments, label)
 
+    def stage_merge(
+        self,
+        batch: DataFrame,
+        deleted: Column | bool = False,
+        partitions: Collection[int] | None = None,
+    ) -> Write:
+        """Do the work of a merge without publishing it; give its ``partitions`` if they are known."""
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to merge on")
+        if not self.exists():
+            return self._stage(batch.where(~F.lit(deleted).eqNullSafe(True)), _TABLE)
+        if partitions is None:
+            can_move = self.partitioning and self.partitioning.column not in self.key
+            partitions = self.overlap(batch).partitions if can_move else self._partitions_of(batch)
+        rows = upsert(self._read_partitions(partitions), batch, self.key, deleted)
+        return self._stage(rows, _PARTITIONS if self.partitioning else _TABLE, partitions)
+
+    def publish(self, write: Write, label: str = "", **notes: Any) -> None:
+        """Make a staged write count, together with its label and notes."""
+        record = self._folder(write, "record.json")
+        self._storage.write_text(record, json.dumps(write._replace(label=label, notes=notes)._asdict()))
+        self._storage.move(record, self._pending)
+        self.finish_publishing()
+        _log.info("stored %s %s", self.path, label)
+
+    def finish_publishing(self) -> None:
+        """Move into place what is left of the newest write; only the table's writer may."""
+        if not self._storage.exists(self._pending):
+            return
+        write, storage = self.state(), self._storage
+        staged, retired = self._folder(write, "new"), self._folder(write, "old")
+        arrivals = {unit: staged + unit for unit in storage.matching(staged, write.unit)}
+        superseded = []
+        for unit, source in {**arrivals, _STATE: self._pending}.items():
+            if storage.exists(self.path + unit):
+                storage.move(self.path + unit, retired + unit)
+                superseded.append(unit)
+            storage.move(source, self.path + unit)
+
+        if write.version in self._own:
+            own = [unit for unit in superseded if self._own & {unit, _TABLE}]
+            for location in [self._folder(write)] if own == superseded else [retired + u for u in own]:
+                storage.remove_own(location)
+            self._own.remove(write.version)
+            self._own.update([_STATE] if _FILES in write.unit else [_STATE, *arrivals])
+
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a new reader nor a retry needs, for a retention policy to expire."""
-        writes = self._writes()
-        full = [write.number for write in writes if write.kind == _FULL]
-        return [write.path for write in writes if len(full) > 1 and write.number < full[-2]]
-
-    def _is_new(self, label: str) -> bool:
-        if not re.fullmatch(r"[A-Za-z0-9-]*", label):
-            raise ValueError(f"a label may hold only letters, digits and '-', not {label!r}")
-        return not label or label not in self.labels()
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        # The random ending keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"{self.path}/{self.version() + 1:08d}_{kind}_{label}_{uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schemas[folder] = rows.schema
-        _log.info("stored %s", folder)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """Read folders, sparing Spark a job for the schema if this object wrote the last one."""
-        schema = self._schemas.get(folders[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-
-    def _writes(self, before: str = "") -> list[_Write]:
-        writes = []
-        for name in sorted(finished_folders(self.spark, self.path)):
-            number, kind, label, _ = name.split("_")
-            writes.append(_Write(int(number), kind, label, f"{self.path}/{name}"))
-        while before and writes and writes[-1].label == before:
-            writes.pop()
-        return writes
-
-
-def _since_last_full(writes: list[_Write]) -> list[_Write]:
-    start = max((write.number for write in writes if write.kind == _FULL), default=0)
-    return [write for write in writes if write.number >= start]
+        """Replaced files and abandoned writes, for a retention policy to expire between jobs."""
+        in_use = self._folder(self.state()) if self._storage.exists(self._pending) else None
+        folders = [self.work_folder + name for name in self._storage.matching(self.work_folder, "/write-*")]
+        return [folder for folder in folders if folder != in_use]
+
+    def _stage(self, rows: DataFrame, unit: str, partitions: Collection[int] = ()) -> Write:
+        self.finish_publishing()
+        layout = self.partitioning
+        detail = layout.detail_for(rows) if layout and unit == _TABLE else self.state().detail
+        write = Write(uuid4().hex, unit, rows.schema.json(), detail)
+        self._own.add(write.version)
+        folder, names = self._folder(write, "new"), [layout.name] if layout else []
+
+        arranged = rows.withColumn(layout.name, layout.value(rows, detail)) if layout else rows
+        if layout and layout.is_scattered:
+            arranged = arranged.hint("rebalance", layout.name)
+        if self.file_order:
+            arranged = arranged.sortWithinPartitions(*names, *self.file_order)
+        arranged.write.parquet(folder, partitionBy=names)
+
+        if layout:
+            # An emptied partition must be replaced too, and an empty table must show its schema.
+            written = self._storage.matching(folder, _PARTITIONS)
+            expected = self._names([0] if unit == _TABLE and not written else partitions)
+            for name in set(expected) - set(written):
+                rows.limit(0).write.parquet(folder + name)
+        return write
+
+    def _lacks(self, label: str) -> bool:
+        self.finish_publishing()
+        return not label or label != self.state().label
+
+    def _partition(self, rows: DataFrame) -> Column:
+        return self.partitioning.value(rows, self.state().detail) if self.partitioning else F.lit(0)
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        if not self.partitioning:
+            return []
+        return [row[0] for row in rows.select(self._partition(rows)).distinct().collect()]
+
+    def _read_partitions(self, partitions: Collection[int]) -> DataFrame:
+        self.finish_publishing()
+        if not self.partitioning:
+            return self.read()
+        folders = [self.path + name for name in self._names(partitions)]
+        return self._scan(list(filter(self._storage.exists, folders)), self.state())
+
+    def _names(self, partitions: Collection[int]) -> list[str]:
+        return [f"/{self.partitioning.name}={value}" for value in partitions]
+
+    def _scan(self, locations: Sequence[str], state: Write) -> DataFrame:
+        schema = StructType.fromJson(json.loads(state.schema))
+        return self.spark.read.schema(schema).parquet(*locations).select(*schema.names)
+
+    def _folder(self, write: Write, part: str = "") -> str:
+        return f"{self.work_folder}/write-{write.version}/{part}".rstrip("/")

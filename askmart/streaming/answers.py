@@ -4,18 +4,19 @@ Each job reads the raw files in ``source_dir``, keeps tables in the live layer o
 and returns the main one. The result does not depend on batch boundaries, arrival order or restarts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmart.functions.times import MICROS_PER_DAY, micros_between, period_start
 from askmart.models import staging
+from askmart.models.registry import BY_CREATION
 from askmart.operators.joins import lookup, union_all
 from askmart.quality.checks import RowCheck
 from askmart.quality.suite import SUITE
-from askmart.sources.files import materialized
+from askmart.sources.files import materialized, scratch_tables
+from askmart.sources.partitions import PERIOD, Partitioning
 from askmart.sources.tables import StoredTable
+from askmart.streaming.lookups import rows_for
 from askmart.streaming.runner import Pace, run_stream
 from askmart.warehouse import LIVE, Warehouse
 
@@ -26,13 +27,14 @@ def stream_answer_ingest(
     """Validate answers as they arrive, store each one once, and count them by month and outcome.
 
     An answer that fails a row check of the staged answers is ``quarantined``, with the names of
-    those checks. The others are staged: ``warned`` if their question or owner is unknown, else
-    ``clean``. The two tables themselves tell a redelivery from a new answer, however late it is.
+    those checks. The others are staged: ``warned`` if their question or owner is unknown when the
+    stream starts, else ``clean``. A redelivery, however late, lies in the same partition as its
+    original, so a batch looks for earlier copies only in its own partitions and ranges of ids.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    staged = warehouse.table("staged_answers", LIVE)
-    quarantine = warehouse.table("quarantined_answers", LIVE)
-    summary = warehouse.table("answer_ingest", LIVE, ["creation_month", "outcome"])
+    staged = warehouse.table("staged_answers", LIVE, partitioning=BY_CREATION)
+    quarantine = warehouse.table("quarantined_answers", LIVE, partitioning=BY_CREATION)
+    summary = warehouse.table("answer_ingest", LIVE, key=["creation_month", "outcome"])
 
     rules = [check for check in SUITE["stg_answers"](warehouse) if isinstance(check, RowCheck)]
     failures = [F.when(rule.broken, f"{rule.kind}:{rule.subject}") for rule in rules]
@@ -40,35 +42,37 @@ def stream_answer_ingest(
     failed_checks = F.array_compact(F.array(*failures)).alias("failed_checks")
 
     def store(batch: DataFrame, label: str) -> None:
-        classified = _classify(batch, fails, warehouse)
-        marked = _with_is_new(classified, batch, [staged, quarantine], label)
-        with materialized(marked) as outcomes:
-            new = outcomes.where("is_new").select("answer_id", "outcome")
-            passing, failing = batch.where(~fails), batch.where(fails).select("*", failed_checks)
-            for table, rows in ((staged, passing), (quarantine, failing)):
-                table.append(rows.dropDuplicates(["answer_id"]).join(new, "answer_id"), label)
+        classified = _classify(batch, fails, questions, owners)
+        with scratch_tables() as keep:
+            outcomes = keep(_with_is_new(classified, batch, [staged, quarantine]))
+            # The counts go first, while both tables still show which answers were new.
             counts = outcomes.groupBy(*summary.key).agg(
                 F.count_if("is_new").alias("answers"),
                 (F.sum("copies") - F.count_if("is_new")).alias("redeliveries"),
             )
             summary.add(counts, label)
+            unusual = keep(outcomes.where("outcome != 'clean' OR copies > 1 OR NOT is_new"))
+            staged.append(_new_answers(batch.where(~fails), unusual), label)
+            failing = batch.where(fails).select("*", failed_checks)
+            quarantine.append(_new_answers(failing, unusual), label)
 
     answers = staging.stg_answers(pace.read(warehouse, "posts_answers"))
-    return run_stream(answers, summary, store, pace)
+    user_ids = warehouse["stg_users"].select(F.col("user_id").alias("owner_user_id"))
+    with scratch_tables() as keep:
+        questions = keep(warehouse["stg_questions"].select("question_id").orderBy("question_id"))
+        owners = keep(user_ids.orderBy("owner_user_id"))
+        return run_stream(answers, summary, store, pace)
 
 
-def _classify(batch: DataFrame, fails: Column, warehouse: Warehouse) -> DataFrame:
+def _classify(batch: DataFrame, fails: Column, questions: DataFrame, owners: DataFrame) -> DataFrame:
     """Each answer of a batch once, with its month, outcome and number of copies."""
     month = period_start("creation_date", "month").alias("creation_month")
     keys = ["answer_id", "question_id", "owner_user_id", month, fails.alias("fails")]
-    answers = batch.groupBy(*keys).agg(F.count("*").alias("copies"))
-    found = F.lit(True)
-    questions = warehouse["stg_questions"].select("question_id", found.alias("has_question"))
-    owners = warehouse["stg_users"].select(
-        F.col("user_id").alias("owner_user_id"), found.alias("has_owner")
-    )
-    linked = lookup(answers, questions, "question_id", "answer_id", probe=batch)
-    linked = lookup(linked, owners, "owner_user_id", "answer_id", probe=batch)
+    linked = batch.groupBy(*keys).agg(F.count("*").alias("copies"))
+    for known, flag in ((questions, "has_question"), (owners, "has_owner")):
+        (key,) = known.columns
+        found = rows_for(batch, known, key).withColumn(flag, F.lit(True))
+        linked = lookup(linked, found, key, "answer_id", probe=batch)
     lost_owner = F.col("owner_user_id").isNotNull() & F.col("has_owner").isNull()
     outcome = (
         F.when(F.col("fails"), "quarantined")
@@ -78,18 +82,21 @@ def _classify(batch: DataFrame, fails: Column, warehouse: Warehouse) -> DataFram
     return linked.select("answer_id", "creation_month", outcome.alias("outcome"), "copies")
 
 
-def _with_is_new(
-    answers: DataFrame, batch: DataFrame, tables: Sequence[StoredTable], label: str
-) -> DataFrame:
-    """Mark the answers that no earlier batch has stored in one of ``tables``."""
-    earlier = [table.read(before=label) for table in tables if table.exists(before=label)]
+def _with_is_new(answers: DataFrame, batch: DataFrame, tables: list[StoredTable]) -> DataFrame:
+    """Mark the answers that none of ``tables`` holds yet."""
+    earlier = [table.read_near(batch).select("answer_id") for table in tables if table.exists()]
     if not earlier:
         return answers.withColumn("is_new", F.lit(True))
-    # Ids rise with time, so the batch's range lets Parquet skip most of what is stored.
-    lowest, highest = batch.agg(F.min("answer_id"), F.max("answer_id")).first()
-    seen = union_all(earlier).where(F.col("answer_id").between(lowest, highest))
-    marks = seen.select("answer_id", F.lit(False).alias("is_new"))
-    return answers.join(marks, "answer_id", "left").fillna(True, "is_new")
+    seen = rows_for(batch, union_all(earlier), "answer_id").withColumn("is_new", F.lit(False))
+    return answers.join(seen, "answer_id", "left").fillna(True, "is_new")
+
+
+def _new_answers(rows: DataFrame, unusual: DataFrame) -> DataFrame:
+    """Each new answer once, with its outcome; only those with copies have their bodies shuffled."""
+    usual = {"outcome": "clean", "copies": 1, "is_new": True}
+    marked = rows.join(unusual.select("answer_id", *usual), "answer_id", "left").fillna(usual)
+    repeated = marked.where("is_new AND copies > 1").dropDuplicates(["answer_id"])
+    return marked.where("is_new AND copies = 1").union(repeated).drop("copies", "is_new")
 
 
 def stream_first_day_answers(
@@ -99,19 +106,26 @@ def stream_first_day_answers(
 
     Either side may come first, by any margin. A stream-stream join would therefore hold both whole
     tables in state, with all answers of a question in one task. Instead, the ids and times seen so
-    far are stored, and each batch matches afresh the questions that it touches.
+    far are stored by time, and each batch matches afresh the questions that it touches. It reads
+    only the partitions within a day of its own posts.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    asked = warehouse.table("question_times", LIVE)
-    answered = warehouse.table("answer_times", LIVE)
-    matches = warehouse.table("first_day_answers", LIVE, ["question_id"])
+    asked = warehouse.table("question_times", LIVE, partitioning=BY_CREATION)
+    answered = warehouse.table("answer_times", LIVE, partitioning=BY_CREATION._replace(is_scattered=True))
+    by_asking = Partitioning(PERIOD, "asked_at", is_scattered=True)
+    matches = warehouse.table(
+        "first_day_answers", LIVE, key=["question_id", "asked_at"], partitioning=by_asking
+    )
 
     def store(batch: DataFrame, label: str) -> None:
         is_answer = F.col("answer_id").isNotNull()
         asked.append(batch.where(~is_answer).drop("answer_id"), label)
         answered.append(batch.where(is_answer).distinct(), label)
-        touched = asked.read().join(batch.select("question_id").distinct(), "question_id")
-        matches.merge(first_day_answers(touched, answered.read()), label)
+        earlier = asked.read_near(_times_and_shifted(batch, days=-1))
+        touched = earlier.join(batch.select("question_id").distinct(), "question_id")
+        later = answered.read_near(_times_and_shifted(touched, days=1))
+        with materialized(first_day_answers(touched, later)) as found:
+            matches.merge(found, label)
 
     questions = staging.stg_questions(pace.read(warehouse, "posts_questions"))
     answers = staging.stg_answers(pace.read(warehouse, "posts_answers"))
@@ -120,6 +134,11 @@ def stream_first_day_answers(
     return run_stream(posts.dropna(subset=needed), matches, store, pace)
 
 
+def _times_and_shifted(posts: DataFrame, days: int) -> DataFrame:
+    shifted = F.timestamp_micros(F.unix_micros("creation_date") + days * MICROS_PER_DAY)
+    return posts.select(F.explode(F.array("creation_date", shifted)).alias("creation_date"))
+
+
 def first_day_answers(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Each question that was answered within 24 hours, with how often and by which answer first."""
     asked = questions.select("question_id", F.col("creation_date").alias("asked_at"))

@@ -7,11 +7,12 @@ and returns it. The result does not depend on batch boundaries, arrival order or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmart.functions.outcomes import acceptance_counts
 from askmart.functions.tags import canonical_group
 from askmart.models import staging, tags
-from askmart.operators.joins import join_null_safe
+from askmart.models.registry import BY_CREATION, BY_TAG_DAY
+from askmart.operators.joins import union_all
 from askmart.operators.merge import latest_per_key
+from askmart.sources.partitions import BUCKET, Partitioning
 from askmart.streaming.runner import Pace, run_stream
 from askmart.warehouse import LIVE, Warehouse
 
@@ -33,6 +34,9 @@ _CURRENT_COLUMNS = (
     "favorite_count",
 )
 
+# A popular tag string is first thinned in this many tasks, and only then meets in one.
+_SPELLING_SALTS = 64
+
 
 def stream_question_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -43,7 +47,7 @@ def stream_question_upsert(
     change that arrives later neither overwrites nor revives it.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    current = warehouse.table("current_questions", LIVE, ["question_id"])
+    current = warehouse.table("current_questions", LIVE, key=["question_id"], partitioning=BY_CREATION)
     if not current.exists():
         snapshot = warehouse["stg_questions"].withColumn("change_id", F.lit(None).cast("long"))
         current.replace(snapshot.select(*_CURRENT_COLUMNS))
@@ -61,7 +65,7 @@ def stream_tag_daily(
 ) -> DataFrame:
     """Keep the tag-by-day measures as questions arrive; a batch stores the tag-days it changed."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tag_daily = warehouse.table("tag_daily", LIVE, tags.TAG_DAY)
+    tag_daily = warehouse.table("tag_daily", LIVE, key=tags.TAG_DAY, partitioning=BY_TAG_DAY)
 
     def store(batch: DataFrame, label: str) -> None:
         keyed = tags.with_tag_day_keys(batch, warehouse["stg_tags"])
@@ -76,27 +80,27 @@ def stream_tag_group_volume(
 ) -> DataFrame:
     """Keep each tag group's volume, acceptances and exact number of spellings as questions arrive.
 
-    The stream counts per tag string, so no state row has to hold all of a group's spellings. Each
-    batch then rolls the stored strings up for the groups that it touched.
+    The totals are the stream's own state. A tag string counts as a spelling when it first passes a
+    deduplication, so no state row has to hold all of a group's spellings.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    spellings = warehouse.table("tag_spellings", LIVE, ["tags"])
-    groups = warehouse.table("tag_groups", LIVE, ["tags_group"])
-    latest_times = [F.max(time).alias(time) for time in ("creation_date", "last_edit_date")]
-
-    def store(batch: DataFrame, label: str) -> None:
-        batch = batch.withColumn("tags_group", canonical_group("tags"))
-        spellings.merge(batch, label)
-        touched = batch.select("tags_group").distinct()
-        members = join_null_safe(spellings.read(), touched, groups.key, "left_semi")
-        totals = members.groupBy("tags_group").agg(
-            F.sum("questions").alias("tag_combination_volume"),
-            F.sum("accepted").alias("questions_with_accepted_answer"),
-            F.count("tags").alias("raw_spellings"),
-            *latest_times,
-        )
-        groups.merge(totals, label)
+    by_group = Partitioning(BUCKET, "tags_group", is_scattered=True)
+    groups = warehouse.table("tag_groups", LIVE, key=["tags_group"], partitioning=by_group)
 
+    times = ["creation_date", "last_edit_date"]
     questions = staging.stg_questions(pace.read(warehouse, "posts_questions"))
-    per_string = questions.groupBy("tags").agg(*acceptance_counts(), *latest_times)
-    return run_stream(per_string, groups, store, pace)
+    salted = questions.select("tags", F.pmod(F.xxhash64("question_id"), _SPELLING_SALTS))
+    spellings = salted.dropDuplicates().select("tags").dropDuplicates()
+    events = union_all(
+        [
+            questions.select("tags", "question_id", "accepted_answer_id", *times),
+            spellings.withColumn("spelling", F.col("tags")),
+        ]
+    )
+    totals = events.groupBy(canonical_group("tags").alias("tags_group")).agg(
+        F.count("question_id").alias("tag_combination_volume"),
+        F.count("accepted_answer_id").alias("questions_with_accepted_answer"),
+        F.count("spelling").alias("raw_spellings"),
+        *[F.max(time).alias(time) for time in times],
+    )
+    return run_stream(totals, groups, groups.merge, pace)

@@ -50,7 +50,7 @@ def run_stream(
 ) -> DataFrame:
     """Pass each batch of new or updated ``rows``, with its label, to ``store_batch``.
 
-    Returns the ``result`` table once the stream stops. The checkpoint is kept with that table.
+    Returns the ``result`` table once the stream stops. The checkpoint is kept beside that table.
     """
     spark = result.spark
 
@@ -63,7 +63,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _state_defaults(spark):
-        query = writer.start(checkpointLocation=f"{result.path}/_checkpoint")
+        query = writer.start(checkpointLocation=f"{result.work_folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from askmart.functions.times import utc_date
 from askmart.models import staging
 from askmart.models.activity import DOWN_VOTE, UP_VOTE, post_index
-from askmart.sources.files import materialize
+from askmart.sources.files import materialized
+from askmart.sources.partitions import PERIOD, Partitioning
+from askmart.streaming.lookups import rows_for
 from askmart.streaming.runner import Pace, run_stream
 from askmart.warehouse import LIVE, Warehouse
 
+_GRAIN = ("question_id", "vote_day")
+
 
 def stream_vote_velocity(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -17,19 +21,21 @@ def stream_vote_velocity(
     """Keep the votes per question and UTC day in the live layer of ``output_dir``, and return them.
 
     A vote on an answer counts for its question, going by the posts that exist when the stream
-    starts. A redelivered vote counts once, however late it is.
+    starts. The stream's state holds the ids seen, so a redelivery counts once, however late.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    velocity = warehouse.table("vote_velocity", LIVE, ["question_id", "vote_day"])
+    by_day = Partitioning(PERIOD, "vote_day", is_scattered=True)
+    velocity = warehouse.table("vote_velocity", LIVE, key=_GRAIN, partitioning=by_day)
     index = post_index(warehouse["stg_questions"], warehouse["stg_answers"])
-    posts = materialize(index.select("post_id", "question_id"))
 
     def store(batch: DataFrame, label: str) -> None:
-        velocity.add(votes_per_question_day(batch, posts), label)
+        with materialized(votes_per_question_day(batch, rows_for(batch, posts, "post_id"))) as counts:
+            velocity.add(counts, label)
 
     votes = staging.stg_votes(pace.read(warehouse, "post_votes"))
     usable = votes.dropna(subset=["post_id", "creation_date"])
-    return run_stream(_first_deliveries(usable), velocity, store, pace)
+    with materialized(index.select("post_id", "question_id").orderBy("post_id")) as posts:
+        return run_stream(usable.dropDuplicates(["vote_id"]), velocity, store, pace)
 
 
 def votes_per_question_day(votes: DataFrame, posts: DataFrame) -> DataFrame:
@@ -42,18 +48,7 @@ def votes_per_question_day(votes: DataFrame, posts: DataFrame) -> DataFrame:
     )
     return (
         per_post.join(posts.dropna(subset="question_id"), "post_id")
-        .groupBy("question_id", "vote_day")
+        .groupBy(*_GRAIN)
         .agg(*[F.sum(name).alias(name) for name in ("votes", "up_votes", "down_votes")])
         .withColumn("net_score", F.col("up_votes") - F.col("down_votes"))
     )
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate folds the copies
-    before the shuffle; its row is new if the first and the last batch to hold it are the same.
-    """
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*rows.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")

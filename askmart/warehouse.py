@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from askmart.models import incremental, questions, tags
 from askmart.models.registry import CORE_MODELS, MARTS, MODELS, STAGING
 from askmart.session import concurrently
 from askmart.sources.files import scratch_folder
+from askmart.sources.partitions import BUCKET, Partitioning
 from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
 
@@ -19,8 +21,6 @@ AUDIT, LIVE = "audit", "live"
 
 QUESTION_MARTS = ("fact_question", "dim_question")
 
-_JOINED_STAR = "question_star"
-
 
 class NotPublishedError(LookupError):
     """A model is needed that is neither stored nor derivable from sources."""
@@ -43,11 +43,11 @@ class Warehouse:
     ):
         self.spark = spark
         self.source_dir = source_dir
-        self.output_dir = output_dir or scratch_folder(spark)
         self.run_date = run_date
+        self._output_dir = output_dir
+        self._output_lock = Lock()
         self._tables: dict[str, StoredTable] = {}
-        self._published: dict[str, DataFrame] = {}
-        self._versions: dict[str, int] = {}
+        self._published: set[str] = set()
 
     @classmethod
     def open(
@@ -56,20 +56,17 @@ class Warehouse:
         """The models that earlier runs have published under ``output_dir``."""
         return cls(spark, None, output_dir, run_date).use_stored()
 
-    def use_stored(self) -> "Warehouse":
-        """From now on read every model that has a stored table from that table.
-
-        A daily load that is under way, or was stopped, stays hidden until it is finished.
-        """
-        finished = self.load_log().labels()
-        for name in MODELS:
-            table = self.table(name)
-            unfinished = next((label for label in table.labels()[-1:] if label not in finished), "")
-            if table.exists():
-                self._read_from_table(name, before=unfinished)
-        joined = self.table(_JOINED_STAR, MARTS)
-        if joined.labels()[-1:] == [self._star_label()]:
-            self._published[_JOINED_STAR] = joined.read()
+    @property
+    def output_dir(self) -> str:
+        """Where tables are stored; a scratch folder is made only once a table needs it."""
+        with self._output_lock:
+            self._output_dir = self._output_dir or scratch_folder(self.spark)
+        return self._output_dir
+
+    def use_stored(self, names: Collection[str] = MODELS) -> "Warehouse":
+        """From now on read those of the models that have a stored table from that table."""
+        if self._output_dir:
+            self._published.update(name for name in names if self.table(name).exists())
         return self
 
     def is_published(self, name: str) -> bool:
@@ -77,7 +74,15 @@ class Warehouse:
         return name in self._published
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._published[name] if name in self._published else self._derive(name)
+        if name != "dim_question":
+            return self.own_rows(name)
+        volumes = self.group_volumes().read() if self.has_group_volumes() else None
+        dimension = questions.with_group_volume(self.own_rows(name), volumes)
+        return dimension.select(*questions.DIMENSION_COLUMNS)
+
+    def own_rows(self, name: str) -> DataFrame:
+        """A model as its own table holds it, which for the dimension is without the volume."""
+        return self.table(name).read() if name in self._published else self._derive(name)
 
     def source(self, name: str) -> DataFrame:
         """A raw table."""
@@ -85,29 +90,60 @@ class Warehouse:
             raise NotPublishedError(f"a model over {name} is not published in {self.output_dir}")
         return read_source(self.spark, name, self.source_dir)
 
-    def table(self, name: str, layer: str | None = None, key: Sequence[str] = ()) -> StoredTable:
-        """Where a model is stored or, given a ``layer``, any other table."""
+    def table(self, name: str, layer: str | None = None, **layout) -> StoredTable:
+        """Where a model is stored or, given a ``layer`` and its ``layout``, any other table."""
         if layer is None:
-            layer, key = MODELS[name].layer, MODELS[name].merge_key
+            layer, _, _, key, partitioning, file_order = MODELS[name]
+            layout = {"key": key, "partitioning": partitioning, "file_order": file_order}
         path = f"{self.output_dir}/{layer}/{name}"
-        return self._tables.setdefault(path, StoredTable(self.spark, path, key))
+        if path not in self._tables:
+            self._tables.setdefault(path, StoredTable(self.spark, path, **layout))
+        return self._tables[path]
+
+    def group_volumes(self) -> StoredTable:
+        """The dimension's volumes, kept apart so that a new question changes one row of them.
 
-    def load_log(self) -> StoredTable:
-        """The record of the finished daily loads, each labelled with its date."""
-        return self.table("load_log", AUDIT)
+        The table is labelled with the version of the dimension that it counts.
+        """
+        by_group = Partitioning(BUCKET, questions.GROUP_KEY, is_scattered=True)
+        return self.table("tag_group_volumes", MARTS, key=[by_group.column], partitioning=by_group)
+
+    def has_group_volumes(self) -> bool:
+        """Whether the stored volumes count the published dimension as it is now."""
+        if not self.is_published("dim_question"):
+            return False
+        return self.group_volumes().state().label == self._versions("dim_question")
+
+    def count_group_volumes(self) -> None:
+        """Store the volumes of the stored dimension, unless they are up to date."""
+        volumes, version = self.group_volumes(), self._versions("dim_question")
+        if volumes.state().label != version:
+            volumes.replace(questions.group_volumes(self.table("dim_question").read()), version)
+        volumes.finish_publishing()
 
     def publish(self, name: str) -> DataFrame:
         """Build a model in full, replace its stored table and return what was stored."""
-        rows, order = self._derive(name), MODELS[name].file_order
-        self.table(name).replace(rows.sortWithinPartitions(*order) if order else rows)
-        self._read_from_table(name)
+        self._build(name)
         return self[name]
 
     def publish_all(self, names: Collection[str]) -> None:
         """Publish several models: the staging ones first, as the others read only those."""
         staged = [name for name in names if MODELS[name].layer == STAGING]
         for group in (staged, [name for name in names if name not in staged]):
-            concurrently(self.spark, self.publish, group)
+            concurrently(self.spark, self._build, group)
+
+    def publish_missing(self, names: Collection[str] = CORE_MODELS) -> "Warehouse":
+        """Use the stored tables of these models, and build only those that have none."""
+        self.use_stored(names)
+        self.publish_all([name for name in names if not self.is_published(name)])
+        return self
+
+    def store(self, name: str, rows: DataFrame, load: str = "") -> None:
+        """Replace a model with rows that hold the changes up to a ``load``, or none of them."""
+        self.table(name).replace(rows, load)
+        self._published.add(name)
+        if name == "dim_question":
+            self.count_group_volumes()
 
     def publish_question_star(self) -> None:
         """Store the published question fact and dimension joined, so that queries need no shuffle.
@@ -115,9 +151,9 @@ class Warehouse:
         The table is labelled with the versions of both, and is passed over once either changes.
         """
         attributes = set(questions.DIMENSION_COLUMNS) - {"title", *questions.FACT_COLUMNS}
-        joined = self.table(_JOINED_STAR, MARTS)
-        joined.replace(self._join_question_marts(sorted(attributes)), self._star_label())
-        self._published[_JOINED_STAR] = joined.read()
+        if self._stored_star() is None:
+            joined = self._join_question_marts(sorted(attributes))
+            self.table("question_star", MARTS).replace(joined, self._versions(*QUESTION_MARTS))
 
     def create_views(self, names: Collection[str] = CORE_MODELS) -> None:
         """Expose models to ``spark.sql`` as temporary views under their own names."""
@@ -126,8 +162,8 @@ class Warehouse:
 
     def current_questions(self, columns: Sequence[str], loaded_by: date | None = None) -> DataFrame:
         """Staged questions after all changes, or those loaded by a day: the id and ``columns``."""
-        snapshot = self["stg_questions"].select(*dict.fromkeys(["question_id", *columns]))
-        changes = self["stg_changes"]
+        snapshot = self._derive("stg_questions").select(*dict.fromkeys(["question_id", *columns]))
+        changes = self._derive("stg_changes")
         if loaded_by is not None:
             changes = changes.where(F.col("load_date") <= loaded_by)
         return incremental.current_questions(snapshot, changes)
@@ -142,12 +178,13 @@ class Warehouse:
         if not attributes:
             return self["fact_question"]
         if all(map(self.is_published, QUESTION_MARTS)):
-            rows = self._published.get(_JOINED_STAR)
+            rows = self._stored_star()
             if rows is None or not set(attributes) <= set(rows.columns):
                 rows = self._join_question_marts(attributes)
             rows = rows if keep_unmatched else rows.where("is_matched")
         else:
-            rows = questions.with_tag_group(self["stg_questions"], questions.VOLUME in attributes)
+            rows = questions.with_tag_group(self["stg_questions"])
+            rows = questions.with_group_volume(rows) if questions.VOLUME in attributes else rows
         return rows.select(*questions.FACT_COLUMNS, *attributes)
 
     def tag_star(self, columns: Collection[str]) -> DataFrame:
@@ -173,16 +210,21 @@ class Warehouse:
         inputs = [self[each] if each in MODELS else self.source(each) for each in model.inputs]
         return model.build(*inputs) if inputs else model.build(self.spark, self.run_date)
 
-    def _read_from_table(self, name: str, before: str = "") -> None:
-        table = self.table(name)
-        self._versions[name], self._published[name] = table.version(before), table.read(before)
-        if name in QUESTION_MARTS:
-            self._published.pop(_JOINED_STAR, None)
+    def _build(self, name: str) -> None:
+        """A model holds the loads that its inputs hold: none, if they are the raw snapshot."""
+        stored_inputs = [self.table(each) for each in MODELS[name].inputs if each in self._published]
+        load = max((table.state().label for table in stored_inputs), default="")
+        self.store(name, self._derive(name), load)
 
     def _join_question_marts(self, attributes: Sequence[str]) -> DataFrame:
+        read = self.__getitem__ if questions.VOLUME in attributes else self.own_rows
         matched = F.lit(True).alias("is_matched")
-        dimension = self["dim_question"].select("question_id", *attributes, matched)
+        dimension = read("dim_question").select("question_id", *attributes, matched)
         return self["fact_question"].join(dimension, "question_id", "left")
 
-    def _star_label(self) -> str:
-        return "-".join(f"v{self._versions.get(name)}" for name in QUESTION_MARTS)
+    def _stored_star(self) -> DataFrame | None:
+        joined = self.table("question_star", MARTS)
+        return joined.read() if joined.state().label == self._versions(*QUESTION_MARTS) else None
+
+    def _versions(self, *names: str) -> str:
+        return "-".join(self.table(name).state().version for name in names)

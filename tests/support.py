@@ -93,6 +93,11 @@ def write_forum(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files anywhere below a folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def raw_rows(folder: str, name: str) -> list[dict]:
     """A raw table as Python rows."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

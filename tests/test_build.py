@@ -6,6 +6,7 @@ import pytest
 
 from askmart.cli import main
 from askmart.models.registry import CORE_MODELS
+from askmart.plans.build import fact_question, warehouse_catalog
 from askmart.reports.catalog import REPORTS, run_report
 from askmart.sources.tables import StoredTable
 from askmart.specs import sql_spec
@@ -16,6 +17,7 @@ from tests.support import (
     assert_matches_spec,
     assert_same_rows,
     column_by,
+    data_files,
     deliver,
     rows_of,
     run_sql,
@@ -51,6 +53,24 @@ def test_a_ranking_publishes_only_its_ranked_rows_in_order(spark, data_root, nam
     assert_same_rows(published, expected)
 
 
+def test_the_catalog_builds_only_what_is_missing_and_describes_every_column(spark, small_dir, tmp_path):
+    fact_question(spark, small_dir, str(tmp_path))
+    files = data_files(tmp_path)
+    described = {row[:3]: row[3:] for row in warehouse_catalog(spark, small_dir, str(tmp_path)).collect()}
+    assert files <= data_files(tmp_path)
+
+    raw = Warehouse(spark, small_dir)
+    assert {key: value[0] for key, value in described.items()} == {
+        (model.layer, name, column): data_type
+        for name, model in CORE_MODELS.items()
+        for column, data_type in raw[name].dtypes
+    }
+    assert described["staging", "stg_questions", "tags"] == ("string", 9, 1)
+    assert described["staging", "stg_users", "creation_date"] == ("timestamp", 0, 0)
+    assert described["marts", "dim_question", "tags_group"] == ("string", 9, 2)
+    assert_matches_spec(spark.sql("SELECT * FROM marts.dim_question"), small_dir, "dim_question")
+
+
 def test_an_opened_warehouse_says_what_is_not_published(built):
     with pytest.raises(LookupError, match="post_votes"):
         built["fact_votes"]
@@ -71,14 +91,19 @@ def test_build_check_refresh_and_query_from_the_command_line(spark, tmp_path, ca
     with stopping(StoredTable, "replace", after=5), pytest.raises(Stopped):
         main(["build", *loading])
     assert main(["build", *loading]) == 0
-    assert Warehouse.open(spark, stored[1])["stg_questions"].count() == 5
+    for model in ("staging/stg_questions", "marts/fact_question", "marts/dim_question"):
+        assert spark.read.parquet(f"{stored[1]}/{model}").count() == 5
+        assert spark.table(model.replace("/", ".")).count() == 5
     assert main(["check", *stored]) == 0
 
     bad = question(20, "sql", "2022-06-30", view_count=-1)
     deliver(source, "question_changes", [change(1, bad)])
     assert main(["refresh", *loading]) == 0
     assert main(["check", *stored]) == 1
-    assert "fact_question minimum view_count: 1" in capsys.readouterr().err
+    complaints = capsys.readouterr().err
+    assert "fact_question minimum view_count: 1" in complaints
+    assert "stg_questions minimum view_count: 1" in complaints
+    assert spark.table("marts.dim_question").count() == 6
 
     output = str(tmp_path / "result")
     request = ["tag_total_questions", "--group-by", "tag__tag_name", "--where", "tag IS NOT NULL"]
@@ -88,7 +113,7 @@ def test_build_check_refresh_and_query_from_the_command_line(spark, tmp_path, ca
 
     query = """
         SELECT concat_ws('/', count(*), (SELECT max(question_year) FROM yoy_answer_ratio))
-        FROM dim_question
+        FROM dim_question JOIN marts.fact_question USING (question_id)
     """
     assert main(["sql", *stored, query]) == 0
     assert "6/2022" in capsys.readouterr().out

@@ -1,13 +1,16 @@
 """Incremental refreshes: what they take in, what they miss, and how they resume."""
 
-from datetime import timedelta
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
+from askmart.catalog import register_names
 from askmart.models import incremental
-from askmart.models.tags import TAG_INPUTS
-from askmart.plans import refresh
-from askmart.plans.build import warehouse_build
+from askmart.models.questions import VOLUME
+from askmart.models.tags import TAG_INPUTS, fact_tag_daily
+from askmart.plans import build, refresh
+from askmart.plans.cycle import warehouse_refresh_and_check
 from askmart.quality import jobs as quality
 from askmart.sources.tables import StoredTable
 from askmart.warehouse import QUESTION_MARTS, Warehouse
@@ -18,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     at,
     column_by,
+    data_files,
     deliver,
     raw_rows,
     rows_of,
@@ -113,12 +117,22 @@ def test_the_tag_fact_equals_a_rebuild_after_each_refresh(spark, source, tmp_pat
     assert_matches_spec(Warehouse.open(spark, output)["fact_tag_daily"], source, "fact_tag_daily")
 
 
-def test_too_many_touched_tag_days_are_handled_by_a_full_recount(spark, built, rough_dir):
-    raw = Warehouse(spark, rough_dir)
-    inputs = built["fact_tag_daily"], raw.current_questions(TAG_INPUTS), raw["stg_changes"]
-    recounted = incremental.tag_day_changes(*inputs, max_touched=0)
-    narrowed = refresh.refresh_fact_tag_daily(spark, rough_dir).drop("tag_id")
-    assert_same_rows(rows_of(recounted), rows_of(narrowed))
+def test_the_tag_fact_follows_the_snapshot_and_the_catalog_also_after_a_stop(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    refresh.refresh_fact_tag_daily(spark, source, output)
+    untouched = data_files(f"{output}/marts/fact_tag_daily/period=2020")
+    deliver(source, "posts_questions", [question(30, "rust", "2021-03-04")])
+    deliver(source, "forum_tags", [{"id": 4, "tag_name": ""}])
+
+    with stopping(StoredTable, "stage_merge", after=1), pytest.raises(Stopped):
+        refresh.refresh_fact_tag_daily(spark, source, output)
+    actions = refresh.refresh_fact_tag_daily(spark, source, output)
+    assert column_by(actions, "tag_name", "action") == {"rust": "insert"}
+
+    raw = Warehouse(spark, source)
+    rebuilt = fact_tag_daily(raw.current_questions(TAG_INPUTS), raw["stg_tags"])
+    assert_same_rows(rows_of(Warehouse.open(spark, output)["fact_tag_daily"]), rows_of(rebuilt))
+    assert untouched and all(file.exists() for file in untouched)
 
 
 def replay_loads(folder: str, model: str) -> tuple[list[dict], dict]:
@@ -157,13 +171,13 @@ def test_daily_loads_resume_after_a_stop_in_the_middle_of_one(spark, rough_dir,
     warehouse = Warehouse(spark, rough_dir, str(tmp_path))
     replayed = {rule.model: replay_loads(rough_dir, rule.model) for rule in incremental.RULES}
 
-    # Two merges finish the first load, and one model gets as far as the second.
-    with stopping(StoredTable, "merge", after=3), pytest.raises(Stopped):
+    # Four merges finish the first load, and one model gets as far as the second.
+    with stopping(StoredTable, "stage_merge", after=5), pytest.raises(Stopped):
         refresh.warehouse_daily_refresh(spark, rough_dir, warehouse.output_dir)
     visible = Warehouse.open(spark, warehouse.output_dir)
     for model, (log, _) in replayed.items():
         assert visible[model].count() == log[0]["row_count"]
-        assert not any(str(log[1]["load_date"]) in file for file in visible[model].inputFiles())
+        assert visible.table(model).state().label == str(log[0]["load_date"])
 
     for _ in range(2):
         log = refresh.warehouse_daily_refresh(spark, rough_dir, warehouse.output_dir)
@@ -171,17 +185,85 @@ def test_daily_loads_resume_after_a_stop_in_the_middle_of_one(spark, rough_dir,
     for model, column in (("fact_question", "score"), ("dim_question", "title")):
         expected = {id_: row[column] for id_, row in replayed[model][1].items()}
         assert column_by(warehouse.table(model).read(), "question_id", column) == expected
+    dimension = rows_of(visible["dim_question"])
+    sizes = Counter(row["tags_group"] for row in dimension)
+    assert visible.has_group_volumes()
+    assert all(row[VOLUME] == sizes[row["tags_group"]] for row in dimension)
 
 
 def test_a_rebuilt_warehouse_takes_in_its_loads_again(spark, source, tmp_path):
     output = str(tmp_path / "out")
     first_log = rows_of(refresh.warehouse_daily_refresh(spark, source, output))
-    warehouse_build(spark, source, output)
+    build.warehouse_build(spark, source, output)
     assert Warehouse.open(spark, output)["fact_question"].count() == 9
     assert_same_rows(rows_of(refresh.warehouse_daily_refresh(spark, source, output)), first_log)
     assert Warehouse.open(spark, output)["fact_question"].count() == 10
 
 
+def test_checks_change_nothing_and_a_republished_model_catches_up_alone(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    log = rows_of(refresh.warehouse_daily_refresh(spark, source, output))
+    files = data_files(output)
+    for check in (quality.check_fact_question, quality.check_dim_question, quality.check_canonical_tags):
+        check(spark, source, output)
+    assert data_files(output) == files
+
+    assert build.fact_question(spark, source, output).count() == 9
+    assert_same_rows(rows_of(refresh.warehouse_daily_refresh(spark, source, output)), log)
+    assert spark.read.parquet(f"{output}/marts/fact_question").count() == 10
+    assert data_files(f"{output}/marts/dim_question") <= files
+
+
+def test_a_daily_refresh_after_a_full_one_revives_no_question(spark, source, tmp_path):
+    deliver(source, "question_changes", [change(5, CHANGES[0], day=2, deleted=True)])
+    refresh.full_refresh(spark, source, f"{tmp_path}/out")
+    files = data_files(tmp_path / "out/marts")
+    assert refresh.warehouse_daily_refresh(spark, source, f"{tmp_path}/out").isEmpty()
+    assert data_files(tmp_path / "out/marts") == files
+
+
+def test_volumes_are_true_after_a_stop_between_the_dimension_and_its_volumes(spark, source, tmp_path):
+    output = str(tmp_path / "out")
+    # The build publishes three tables, and the refresh then the mapping and the dimension.
+    with stopping(StoredTable, "publish", after=5), pytest.raises(Stopped):
+        refresh.refresh_dim_question(spark, source, output)
+    stopped = Warehouse.open(spark, output)
+    assert not stopped.has_group_volumes()
+    for dimension in (stopped["dim_question"], register_names(stopped)["dim_question"]):
+        assert_matches_spec(dimension, source, "refresh_dim_question")
+
+
+def test_the_daily_cycle_checks_each_load_once_and_staging_follows_it(spark, tmp_path):
+    changes = [
+        change(1, question(20, "sql", "2022-06-30", view_count=-1)),
+        change(5, QUESTIONS[0], deleted=True),
+        change(2, question(20, "sql", "2022-06-30"), day=2),
+        change(2, question(20, "sql", "2022-06-30"), day=2),
+        change(3, QUESTIONS[0], day=2),
+        change(4, QUESTIONS[1], day=2, deleted=True),
+    ]
+    tables = {"posts_questions": QUESTIONS[:5], "forum_tags": TAGS, "question_changes": changes}
+    source, output = write_forum(tmp_path / "raw", **tables), str(tmp_path / "out")
+    with stopping(StoredTable, "append", after=0), pytest.raises(Stopped):
+        warehouse_refresh_and_check(spark, source, output)
+    report = warehouse_refresh_and_check(spark, source, output).collect()
+
+    assert len({row[:4] for row in report}) == len(report) == 2 * 127
+    failing = [row for row in report if row.status != "pass"]
+    assert sorted((r.load_date.day, r.model, r.subject, r.failures, r.model_rows) for r in failing) == [
+        (1, "fact_question", "view_count", 1, 6),
+        (1, "fact_tag_daily", "total_views", 1, 6),
+        (1, "stg_questions", "view_count", 1, 5),
+    ]
+    stored = Warehouse.open(spark, output)
+    assert column_by(stored["stg_questions"], "question_id", "view_count") == dict.fromkeys([3, 4, 5, 20], 10)
+    assert max(stored["time_spine"].collect()).date_day == date(2023, 7, 2)
+
+    files = data_files(output)
+    assert warehouse_refresh_and_check(spark, source, output).count() == len(report)
+    assert data_files(output) == files
+
+
 def test_without_loads_the_models_are_built_and_the_log_is_empty(spark, small_dir, tmp_path):
     assert refresh.warehouse_daily_refresh(spark, small_dir, str(tmp_path)).isEmpty()
     assert Warehouse.open(spark, str(tmp_path))["dim_question"].count() == len(QUESTIONS)

@@ -4,27 +4,47 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from askmart.sources.files import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
+from askmart.metrics.jobs import outcomes_by_edit_status
+from askmart.sources.files import (
+    CHECKPOINT_SETTING,
+    Storage,
+    iterate,
+    materialize,
+    materialized,
+    scratch_folder,
+)
+from askmart.sources.partitions import PERIOD, PERIOD_SETTING, Partitioning
 from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
-from tests.support import column_by
+from tests.support import Stopped, column_by, data_files, session_settings, stopping
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), ["k"], max_merges=3)
+    return StoredTable(spark, str(tmp_path / "table"), ["k"], Partitioning(PERIOD, "day"))
 
 
 @pytest.fixture
 def pairs(spark):
-    return lambda values: spark.sql(f"VALUES {values} AS t (k, v)")
+    """Rows of a key and a value; the value is also the year, from 2000, of the row's day."""
+    query = "SELECT *, make_date(2000 + int(v), 2, 3) AS day FROM VALUES {} AS t (k, v)"
+    return lambda values: spark.sql(query.format(values))
 
 
-def content(table, before=None):
-    return column_by(table.read(before), "k", "v")
+def reopened(table):
+    return StoredTable(table.spark, table.path, table.key, table.partitioning)
+
+
+def content(table):
+    """The rows, which the library, Spark and PyArrow must all agree on."""
+    rows = column_by(table.read(), "k", "v")
+    assert column_by(table.spark.read.parquet(table.path), "k", "v") == rows
+    assert pq.read_table(table.path).num_rows == len(rows)
+    return rows
 
 
 def test_a_catalog_table_is_cast_to_the_declared_schema(spark, empty_dir):
@@ -57,6 +77,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(cluster)
 
 
+def test_an_iteration_keeps_only_its_last_round(spark):
+    rounds = []
+
+    def step(rows):
+        rounds.append(rows)
+        return rows.selectExpr("id + 1 AS id")
+
+    result = iterate(spark.range(1), step, 4)
+    files = [Path(urlparse(file).path) for rows in rounds for file in rows.inputFiles()]
+    assert result.first().id == 4 and files and not any(file.exists() for file in files)
+
+
+def test_a_query_that_only_reads_makes_no_folder(spark, small_dir):
+    with stopping(Storage, "make_temporary", after=0):
+        assert outcomes_by_edit_status(spark, small_dir).count() == 2
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
@@ -68,42 +105,67 @@ def test_later_merges_win_and_a_deleted_key_can_return(table, pairs):
     table.merge(pairs("(1, 1), (2, 2), (3, 3), (9, -1)"), deleted=negative)
     table.merge(pairs("(1, 10), (2, -1), (3, -1)"), deleted=negative)
     assert content(table) == {1: 10}
-    table.merge(pairs("(1, 100), (3, 300), (NULL, 0)"))
-    assert content(table) == {1: 100, 3: 300, None: 0}
+    table.merge(pairs("(1, 100), (3, NULL), (NULL, 0)"))
+    assert content(table) == {1: 100, 3: None, None: 0}
 
 
-def test_a_labelled_write_counts_once_and_the_state_before_it_stays_readable(table, pairs):
-    for label in ("monday", "tuesday", "tuesday", "monday"):
-        table.add(pairs("(1, 5L)"), label)
-    assert table.labels() == ["monday", "tuesday"]
-    assert (content(table), content(table, before="tuesday")) == ({1: 10}, {1: 5})
+def test_a_merge_rewrites_only_the_partitions_that_a_row_leaves_or_enters(table, pairs):
+    table.replace(pairs("(1, 1), (2, 1), (3, 2), (4, 3)"))
+    before = data_files(table.path)
+    table.merge(pairs("(1, 2)"))
+    assert content(table) == {1: 2, 2: 1, 3: 2, 4: 3}
+    assert {file.parent.name for file in before & data_files(table.path)} == {"period=2003"}
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, table, pairs):
-    table.replace(pairs("(1, 1)"))
-    with pytest.raises(Exception, match="on purpose"):
-        table.replace(spark.range(9).selectExpr("1 AS k", "int(raise_error('on purpose')) v"))
-    assert content(table) == {1: 1}
-    table.merge(pairs("(2, 2)"))
-    assert content(StoredTable(spark, table.path, table.key)) == {1: 1, 2: 2}
+def test_a_table_keeps_the_period_that_it_was_made_with(spark, table, pairs):
+    with session_settings(spark, {PERIOD_SETTING: "day"}):
+        table.replace(pairs("(1, 1)").limit(0))
+    assert content(table) == {}
+    table.merge(pairs("(1, 1)"))
+    assert Path(table.path, "period=20010203").is_dir()
 
 
-def test_merges_are_folded_into_one_piece_and_nothing_is_removed(table, pairs):
-    for n in range(7):
-        table.merge(pairs(f"({n}, {n})"))
-    assert content(table) == {n: n for n in range(7)}
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = [Path(folder) for folder in table.superseded_folders()]
-    assert len(in_use) == 1 and len(superseded) == 4
-    assert all(folder.exists() and folder.name not in in_use for folder in superseded)
+def test_a_repeated_label_counts_once(spark, table, pairs):
+    totals = StoredTable(spark, table.path, ["k"])
+    for label in ("monday", "monday", "tuesday", "tuesday"):
+        totals.add(pairs("(1, 5L)").drop("day"), label)
+    assert (content(totals), totals.state().label) == ({1: 10}, "tuesday")
 
 
-def test_a_retry_sees_past_the_folding_that_its_own_merge_caused(table, pairs):
-    for label in "abcd":
-        table.add(pairs("(1, 1L)"), label)
-    assert (content(table), content(table, before="d")) == ({1: 4}, {1: 3})
-    table.replace(pairs("(1, 0L)"))
-    assert content(table, before="d") == {1: 0}
+def test_a_failed_write_leaves_the_table_as_it_was(table, pairs):
+    table.replace(pairs("(1, 1)"))
+    with pytest.raises(Exception, match="on purpose"):
+        table.replace(pairs("(2, 2)").withColumn("v", F.raise_error("on purpose").cast("int")))
+    assert content(table) == {1: 1}
+    table.merge(pairs("(2, 2)"))
+    assert content(reopened(table)) == {1: 1, 2: 2}
+
+
+@pytest.mark.parametrize(("write", "renames"), [("merge", 7), ("replace", 4), ("append", 5)])
+def test_a_stop_after_any_rename_loses_and_doubles_nothing(spark, tmp_path, pairs, write, renames):
+    key, expected = [] if write == "append" else ["k"], {3: 1, 4: 2}
+    expected |= {} if write == "replace" else {1: 1, 2: 2}
+    for done in range(1, renames + 1):
+        table = StoredTable(spark, f"{tmp_path}/{done}", key, Partitioning(PERIOD, "day"))
+        table.replace(pairs("(1, 1), (2, 2)"))
+        with stopping(Storage, "move", after=done), pytest.raises(Stopped):
+            getattr(table, write)(pairs("(3, 1), (4, 2)"), "load")
+        assert column_by(reopened(table).read(), "k", "v") == expected
+        reopened(table).finish_publishing()
+        assert sorted(pq.read_table(table.path)["k"].to_pylist()) == sorted(expected)
+        assert table.state().label == "load"
+
+
+def test_a_run_removes_its_own_superseded_files_and_sets_earlier_ones_aside(table, pairs):
+    for value in range(3):
+        table.merge(pairs(f"(1, {value})"))
+    assert table.superseded_folders() == []
+
+    earlier, later_run = {file.name for file in data_files(table.path)}, reopened(table)
+    for value in range(3):
+        later_run.replace(pairs(f"(1, {value})"))
+    (folder,) = later_run.superseded_folders()
+    assert {file.name for file in data_files(folder)} == earlier and content(table) == {1: 2}
 
 
 def test_appending_and_merging_exclude_each_other(spark, table, pairs):

@@ -13,13 +13,15 @@ from askmart.streaming import answers, questions, votes
 from askmart.streaming.runner import Pace
 from askmart.warehouse import LIVE, Warehouse
 from tests.rough_forum import rough_forum
-from tests.small_forum import QUESTIONS
+from tests.small_forum import QUESTIONS, question
 from tests.support import (
     assert_matches_spec,
     at,
     column_by,
+    data_files,
     deliver,
     raw_rows,
+    session_settings,
     stopping,
     write_forum,
 )
@@ -64,7 +66,7 @@ def test_each_answer_is_stored_once_and_a_bad_one_with_its_failed_checks(spark,
     deliver(source, "posts_answers", rows)
     warehouse = Warehouse(spark, source, str(tmp_path / "out"))
 
-    # The first run stops with the answers staged, but not yet quarantined or counted.
+    # The first run stops with the answers counted and staged, but not yet quarantined.
     with stopping(StoredTable, "append", after=1), pytest.raises(StreamingQueryException):
         answers.stream_answer_ingest(spark, source, warehouse.output_dir, Pace(max_files=1))
     summary = answers.stream_answer_ingest(spark, source, warehouse.output_dir)
@@ -77,6 +79,51 @@ def test_each_answer_is_stored_once_and_a_bad_one_with_its_failed_checks(spark,
     assert {(row.answers, row.redeliveries) for row in summary.collect()} == {(1, 2)}
 
 
+@pytest.mark.parametrize(
+    "job", [answers.stream_answer_ingest, answers.stream_first_day_answers, votes.stream_vote_velocity]
+)
+def test_a_batch_neither_reads_nor_writes_the_partitions_of_other_years(spark, tmp_path, job):
+    years = range(2010, 2016)
+    asked = [question(year, "python", f"{year}-12-31 23:00") for year in years]
+    source, output = write_forum(tmp_path / "raw", posts_questions=asked), tmp_path / "out"
+
+    def deliver_activity(*years):
+        rows = [
+            {"id": -year, "parent_id": year, "post_id": year, "score": 0, "comment_count": 0}
+            | {"creation_date": at(f"{year + 1}-01-01")}
+            for year in years
+        ]
+        deliver(source, "posts_answers", rows)
+        deliver(source, "post_votes", rows)
+
+    deliver_activity(*years[:-1])
+    job(spark, source, str(output))
+    # The files of one year in between are corrupted for the test, so reading them would fail.
+    saved = {file: file.read_bytes() for file in output.glob("live/*/period=2013/*.parquet")}
+    for file in saved:
+        file.write_bytes(b"not Parquet")
+    deliver_activity(years[-1], years[0])
+    job(spark, source, str(output))
+
+    assert saved and all(file.read_bytes() == b"not Parquet" for file in saved)
+    for file, content in saved.items():
+        file.write_bytes(content)
+    assert_matches_spec(job(spark, source, str(output)), source, job.__name__)
+
+
+def test_thirty_batches_and_a_very_late_redelivery_leave_no_folder_behind(spark, tmp_path):
+    source, output = write_forum(tmp_path / "raw", posts_questions=QUESTIONS), str(tmp_path / "out")
+    for day in [*range(1, 30), 1]:
+        vote = {"id": day, "post_id": 1 + day % 3, "creation_date": at(f"2022-07-{day:02d}")}
+        deliver(source, "post_votes", [vote])
+    session = spark.newSession()
+    with session_settings(session, {"spark.sql.shuffle.partitions": "1"}):
+        velocity = votes.stream_vote_velocity(session, source, output, Pace(max_files=1))
+    assert_matches_spec(velocity, source, "stream_vote_velocity")
+    assert Warehouse(spark, source, output).table("vote_velocity", LIVE).superseded_folders() == []
+    assert len(data_files(output)) <= 2
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     source, output = tmp_path / "raw", str(tmp_path / "out")
     (source / "posts_questions.parquet").mkdir(parents=True)
@@ -101,7 +148,7 @@ def test_with_an_interval_a_stream_keeps_taking_files_until_it_is_stopped(spark,
 
     def wait_for(label):
         deadline = time.monotonic() + 120
-        while label not in warehouse.table("tag_daily", LIVE).labels():
+        while label != warehouse.table("tag_daily", LIVE).state().label:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
