@@ -13,11 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askmart.llm.batches import map_texts
-from askmart.llm.markup import Line, text_lines
+from askmart.llm.markup import Line, are_paragraph_boxes, text_lines
 
 # A line is a menu entry, and counts as blank, if links make up more than this share of it.
 _MAX_LINK_SHARE = 0.7
-# A nameless box beside the main one continues it if it holds at least this share of its text.
+# A stretch with the headline is the article unless another has this many times its text.
+_HEADLINE_WEIGHT = 4
+# A box of the main one's class continues it if it holds at least this share of its text.
 _CONTINUATION_SHARE = 0.5
 
 
@@ -28,6 +30,11 @@ class _Stretch(NamedTuple):
     peak: int
     chars: int
 
+    def weight(self) -> int:
+        """How strong its claim is to be the article."""
+        has_headline = any(line.element.in_headline for line in self.lines[:-1])
+        return self.chars * (_HEADLINE_WEIGHT if has_headline else 1)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -59,7 +66,7 @@ def main_text(html: str, window: int = 2, surge: int = 80) -> str:
     """The main text of one page."""
     lines = text_lines(html)
     lengths = [_length(line) for line in lines]
-    declared = [length if length and line.element.article else 0 for line, length in zip(lines, lengths)]
+    declared = [size if size and line.element.article else 0 for line, size in zip(lines, lengths)]
     # What a page declares to be its content is trusted, unless it is a mere teaser.
     if sum(declared) >= min(surge, sum(lengths) / 4):
         lengths = declared
@@ -68,7 +75,7 @@ def main_text(html: str, window: int = 2, surge: int = 80) -> str:
     if not stretches:
         return ""
     surge = min(surge, max(stretch.peak for stretch in stretches))
-    main = max((each for each in stretches if each.peak >= surge), key=lambda each: each.chars)
+    main = max((each for each in stretches if each.peak >= surge), key=_Stretch.weight)
     kept = _parts_of_article(main, stretches, surge)
     return " ".join(line.text for stretch in kept for line in stretch.lines)
 
@@ -92,20 +99,20 @@ def _stretches(lines: list[Line], lengths: list[int], window: int) -> list[_Stre
 
 def _parts_of_article(main: _Stretch, stretches: list[_Stretch], surge: int) -> list[_Stretch]:
     """The main stretch, and those in its own container or article or in a box like its own."""
-    home = max(main.lines, key=_length).element
-    containers = {line.element.container for line in main.lines if line.element.container}
-    containers -= {each for each in containers if each.tag == "body"}
+    core = max(main.lines, key=_length)
+    article, main_box = core.element.article, core.element.container
+    containers = {line.element.container for line in main.lines} - {None}
 
     def belongs(stretch: _Stretch) -> bool:
-        at = max(stretch.lines, key=_length).element
-        if stretch is main or at.container in containers:
+        line = max(stretch.lines, key=_length)
+        box, surges = line.element.container, stretch.peak >= surge
+        if stretch is main or box in containers and (surges or box.tag != "body"):
+            return True
+        if article:
+            return line.element.article is article
+        if are_paragraph_boxes(core, line):
             return True
-        if home.article:
-            return at.article is home.article
-        box, main_box = at.container, home.container
-        if not (box and main_box and box.parent is main_box.parent and box.names == main_box.names):
-            return False
-        is_large = stretch.peak >= surge and stretch.chars >= _CONTINUATION_SHARE * main.chars
-        return is_large or bool(box.names)
+        is_large = surges and stretch.chars >= _CONTINUATION_SHARE * main.chars
+        return is_large and bool(box and main_box and box.classes and box.is_like(main_box))
 
     return [stretch for stretch in stretches if belongs(stretch)]

@@ -42,6 +42,8 @@ _FURNITURE_NAMES = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "trending widget".split()
 )
+# The names of these elements speak of the page's layout or topic, not of their own purpose.
+_NAMED_FREELY = frozenset("html body main h1 h2".split())
 
 _TOKEN = re.compile(
     r"(?P<text>[^<]+|<(?![a-z/!?]))"
@@ -66,7 +68,8 @@ class Element:
         container: the nearest element, itself included, that lays out a part of the page.
         article: the nearest one that the page itself declares to be its content.
         furniture: the nearest one that looks like a menu, advert or the like.
-        names: the words of a container's class, id and role.
+        classes: its ``class`` attribute, by which boxes of one kind are known.
+        holds_blocks: whether a paragraph or a container lies directly in it.
         own_chars: for furniture, the characters in it that are in no link or further furniture.
         holds_landmark: for furniture, whether the headline or the main element lies in it.
     """
@@ -77,10 +80,16 @@ class Element:
     article: "Element | None" = None
     furniture: "Element | None" = None
     in_link: bool = False
-    names: frozenset[str] = frozenset()
+    in_headline: bool = False
+    classes: str = ""
+    holds_blocks: bool = False
     own_chars: int = 0
     holds_landmark: bool = False
 
+    def is_like(self, other: "Element") -> bool:
+        """Whether both are boxes of one kind, side by side."""
+        return (self.tag, self.classes, self.parent) == (other.tag, other.classes, other.parent)
+
 
 class Line(NamedTuple):
     """The text of one block, and how many of its characters are in links."""
@@ -102,12 +111,13 @@ def text_lines(html: str) -> list[Line]:
     and the time taken is linear in the size of the page.
     """
     blocks = _blocks(html)
-    page_chars = sum(len(text) for block in blocks for text, at in block if not at.in_link)
+    texts = (text for block in blocks for text, at in block if not (at.in_link or at.furniture))
+    free_chars = sum(map(len, texts))
 
     def is_content(at: Element) -> bool:
         # Some pages wrap everything in a form, or name their outermost element after its sidebar.
         box = at.furniture
-        return box is None or box.holds_landmark and 2 * box.own_chars > page_chars
+        return box is None or box.holds_landmark and box.own_chars > free_chars
 
     lines = []
     for block in blocks:
@@ -116,11 +126,21 @@ def text_lines(html: str) -> list[Line]:
         if text:
             link_chars = sum(len(text.strip()) for text, at in pieces if at.in_link)
             lines.append(Line(text, link_chars, pieces[0][1]))
+            if lines[-3:-1] == [_BLANK, _BLANK] and are_paragraph_boxes(lines[-4:][0], lines[-1]):
+                del lines[-3:-1]
         elif not block:
             lines.append(_BLANK)
     return lines
 
 
+def are_paragraph_boxes(first: Line, second: Line) -> bool:
+    """Whether two lines each fill a box of one kind, as if those boxes were paragraphs."""
+    a, b = (line.element and line.element.container for line in (first, second))
+    if not (a and b and a.is_like(b)):
+        return False
+    return not (a.holds_blocks or b.holds_blocks or a.parent.tag == "body")
+
+
 def _blocks(html: str) -> list[_Pieces]:
     """The pieces of text between block boundaries; a container's boundary is an empty block."""
     blocks: list[_Pieces] = []
@@ -157,22 +177,23 @@ def _blocks(html: str) -> list[_Pieces]:
 
 
 def _opened(tag: str, rest: str, parent: Element) -> Element:
-    element = Element(
-        tag, parent, parent.container, parent.article, parent.furniture, parent.in_link
-    )
+    element = Element(tag, parent, parent.container, parent.article, parent.furniture)
+    element.in_link, element.in_headline = parent.in_link, parent.in_headline or tag == "h1"
     names, is_hidden = set(), False
     for name, value in _ATTRIBUTE.findall(rest):
         name = name.lower()
-        if name in ("class", "id", "role"):
+        if name in ("class", "id", "role") and tag not in _NAMED_FREELY:
             names.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))))
+        if name == "class":
+            element.classes = value
         element.in_link |= name == "href" and tag == "a"
         is_hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE_STYLE.search(value))
 
+    parent.holds_blocks |= tag in _PARAGRAPHS or tag in _CONTAINERS
     if tag in _CONTAINERS:
-        element.container, element.names = element, frozenset(names)
-    is_header = tag == "header" or "header" in names and not parent.article
-    is_named = not _FURNITURE_NAMES.isdisjoint(names) and tag not in ("html", "body")
-    if is_hidden or is_named or is_header or tag in _FURNITURE:
+        element.container = element
+    is_header = "header" in names and not parent.article
+    if is_hidden or is_header or tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names):
         element.furniture = element
     elif tag in ("article", "main"):
         element.article = element
@@ -181,6 +202,6 @@ def _opened(tag: str, rest: str, parent: Element) -> Element:
     if box and box.tag == "header":
         if tag == "h1" and box.article:
             element.furniture = box.parent.furniture
-    elif box and tag in ("h1", "main"):
-        box.holds_landmark = True
+    elif box and box.tag not in _FURNITURE - {"form"}:
+        box.holds_landmark |= tag in ("h1", "main") or (tag, box.tag) == ("article", "form")
     return element

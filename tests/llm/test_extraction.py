@@ -19,6 +19,7 @@ FIRST, SECOND, THIRD = (prose(RNG, 60) for _ in range(3))
 NOISE = prose(RNG, 18, "or")
 ARTICLE = f"<h1>Headline</h1><p>{FIRST}</p><p>{SECOND}</p><p>The end.</p>"
 MENU = "".join(f'<li><a href="/{at}">Section number {at}</a>' for at in range(20))
+FRAGMENTS = '<div> </div> <p> </p> <article> <nav> <h1> <td> <!-- < > " x'.split()
 
 LAYOUTS = {
     "semantic": f"""
@@ -42,6 +43,15 @@ LAYOUTS = {
     "one box per paragraph": f"""
         <div class="x">{NOISE}</div><div><h1>Headline</h1><div class="p">{FIRST}</div>
         <div class="p">{SECOND}</div><div class="p">The end.</div></div>""",
+    "nameless boxes": f"""
+        <div>{NOISE}</div><div><h1>Headline</h1><div>{FIRST}</div><div>{SECOND}</div>
+        <div><img></div><div>The end.</div></div><div>{THIRD}</div>""",
+    "meaningless names": f"""
+        <div class="c1">{THIRD}</div><div class="c2">{ARTICLE}</div>
+        <div class="c3"><h3>Readers</h3>{f"<p>{THIRD}</p>" * 5}</div>""",
+    "misleading wrapper": f"""
+        <div class="sidebar-layout"><div>{ARTICLE}</div>
+        <div id="comments">{THIRD * 9}</div></div>""",
     "with teasers": f"<div>{ARTICLE}</div><div><article>Read this next</article></div>",
     "unclosed advert": f'<DIV CLASS=ad><DIV>{ARTICLE.replace("</p>", "")}',
 }
@@ -82,13 +92,13 @@ def test_many_short_lines_do_not_surge():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <article> <nav> <h1> <td> <!-- < > \" x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_soup_of_tags_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<", "</i>", "<script ", "<p>word", "<b x=y "])
+@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<", "</i>", "<script ", "<p>x", "<b x=y "])
 def test_huge_broken_pages_take_linear_time(piece):
     began = time.process_time()
     main_text(piece * 100_000)
