@@ -5,12 +5,13 @@ spherical k-means, so that its registers and scripts need not share one average.
 language of the centroid with the highest cosine, and is rejected if even that one is far away.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askmart.llm.batches import map_texts, sum_over_batches, unit_hash
@@ -26,6 +27,10 @@ _LONGEST_NGRAM = 3
 # 2^32 divided by the golden ratio, for multiplicative hashing.
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 8
+# The texts of a language share this weight. Whole numbers add up alike in any order.
+_WEIGHT_PER_LANGUAGE = 1 << 48
+# N-grams in a smaller share of the texts weigh about the same, whatever the size of the corpus.
+_RAREST_SHARE = 1 / 5_000
 
 
 class LanguageModel(NamedTuple):
@@ -56,7 +61,8 @@ def fit_languages(
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} values")
-    idf = _inverse_document_frequencies(labelled)
+    language_size = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
+    idf = _inverse_document_frequencies(labelled, language_size)
 
     def vectorise(texts: pa.Array) -> tuple[list[bytes], list[bytes]]:
         vectors = [_unit_vector(text, idf) for text in texts.to_pylist()]
@@ -67,7 +73,7 @@ def fit_languages(
         language = vectors["lang"].take([0] * len(centroids))
         return pa.table({"lang": language, "centroid": [each.tobytes() for each in centroids]})
 
-    sample = _sample(labelled, dict(sizes), sample_per_language)
+    sample = _sample(labelled, language_size, sample_per_language)
     vectors = map_texts(sample, vectorise, "features binary, weights binary", ["lang", "place"])
     clustered = vectors.where(F.length("features") > 0).groupBy("lang")
     found = sorted(clustered.applyInArrow(cluster, "lang string, centroid binary").collect())
@@ -142,29 +148,29 @@ def _nearest(
 
 
 def _highest_cosines(centroids: np.ndarray) -> np.ndarray:
-    """Row n - 1 holds the highest cosine that a vector of n features can have with each centroid."""
+    """In row n - 1, the highest cosine that a vector of n features can have with each centroid."""
     return np.sqrt(np.cumsum(np.sort(centroids**2, axis=0)[::-1], axis=0))
 
 
-def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(labelled: DataFrame, language_size: Column) -> np.ndarray:
+    """Every language counts alike, or a quotation in a rare one would outweigh a text around it."""
+
     def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        features = [_ngram_counts(text or "")[0] for text in batch["text"].to_pylist()]
-        totals[:-1] += np.bincount(np.concatenate(features), minlength=_FEATURES)
-        totals[-1] += len(batch)
+        for text, weight in zip(batch["text"].to_pylist(), batch["weight"].to_pylist()):
+            totals[_ngram_counts(text or "")[0]] += weight
+            totals[-1] += weight
 
-    totals = sum_over_batches(on_all_cores(docs.select("text")), count, (_FEATURES + 1,), np.int64)
-    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
+    weight = F.ceil(_WEIGHT_PER_LANGUAGE / language_size).alias("weight")
+    weighted = on_all_cores(labelled.select("text", weight))
+    totals = sum_over_batches(weighted, count, (_FEATURES + 1,), np.int64)
+    return (1 - np.log(totals[:-1] / max(totals[-1], 1) + _RAREST_SHARE)).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """Up to ``bound`` rows per language, thinned in the scan so that only those few are shuffled."""
+def _sample(labelled: DataFrame, language_size: Column, bound: int) -> DataFrame:
+    """Up to ``bound`` rows per language, thinned in the scan so that only a few are shuffled."""
     draw = unit_hash("language sample", "doc_id")
-    rates = F.map_from_arrays(
-        F.lit(list(sizes)).cast("array<string>"),
-        F.lit([bound / size for size in sizes.values()]).cast("array<double>"),
-    )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    thinned = labelled.where(draw < rates[F.col("lang")])
+    thinned = labelled.where(draw * language_size < bound)
     return thinned.withColumn("place", place).where(F.col("place") <= bound)
 
 

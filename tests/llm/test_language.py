@@ -55,6 +55,13 @@ def test_a_very_long_text_is_judged_by_all_of_it_and_copies_alike(spark, model):
     assert first.lang_pred == "one" and first[1:] == second[1:]
 
 
+def test_a_quotation_in_a_rare_language_does_not_outweigh_the_text(spark):
+    languages = ["or"] * 4 + ["ka"] * 196
+    rows = [(at, prose(RNG, 100, language), language) for at, language in enumerate(languages)]
+    text = f"{prose(RNG, 100)} {prose(RNG, 25, 'or')}"
+    assert judged(spark, fit_languages(table(spark, LABELLED, rows)), [text])[0].lang_pred == "ka"
+
+
 def test_equally_near_languages_go_by_name(spark):
     model = fit_languages(table(spark, LABELLED, [(1, "same", "b"), (2, "same", "a")]))
     assert judged(spark, model, ["same"])[0].lang_pred == "a"
@@ -84,6 +91,7 @@ def test_the_job_is_accurate_on_the_held_out_quarter(spark, sample_dir):
     rows = rows_of(document_languages(spark, sample_dir))
     held_out = [row for row in rows if row["held_out"]]
     assert len(rows) == len(truth) and all(0 <= row["score"] <= 1 for row in rows)
-    assert {row["doc_id"] for row in held_out} == {at for at in truth if zlib.crc32(b"%d" % at) % 4 == 2}
+    quarter = {doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 4 == 2}
+    assert {row["doc_id"] for row in held_out} == quarter
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in held_out]) > 0.98
     assert np.mean([row["rejected"] for row in rows]) < 0.005
