@@ -58,6 +58,7 @@ def super_minhash(sets: Ragged, slots: int, stop_early: bool = True) -> np.ndarr
         # Finished sets make no more offers; dropping them pays once they are many.
         if 3 * sizes[active[unfinished]].sum() < 2 * len(seeds):
             kept = np.repeat(unfinished, sizes[active])
-            seeds, slot, stride, first_cell = seeds[kept], slot[kept], stride[kept], first_cell[kept]
-            active = active[unfinished]
-    return lowest.reshape(-1, slots)
+            seeds, slot, stride = seeds[kept], slot[kept], stride[kept]
+            first_cell, active = first_cell[kept], active[unfinished]
+    # An element's lowest ranks are evenly spaced, and would spoil more bands than if scattered.
+    return lowest.reshape(-1, slots)[:, np.argsort(mix(np.arange(slots, dtype=np.uint64)))]

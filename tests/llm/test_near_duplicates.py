@@ -48,10 +48,20 @@ def test_the_estimate_is_unbiased_and_varies_less_than_plain_minhash():
     assert estimates.var() < 0.65 * 0.8 * 0.2 / 257
 
 
+@pytest.mark.parametrize("size", [5, 50])
+def test_a_pair_at_the_threshold_shares_as_many_bands_as_the_formula_says(size):
+    unions = np.random.default_rng(2).integers(0, 2**64, (3_000, size), np.uint64)
+    agree = signatures(unions, 257) == signatures(unions[:, size // 5 :], 257)
+    shared = agree[:, :252].reshape(-1, 42, 6).all(axis=2).sum(axis=1)
+    assert shared.mean() == pytest.approx(42 * 0.8**6, rel=0.02)
+    assert shared.min() > 0 and shared.var() < 42 * 0.8**6 * (1 - 0.8**6)
+
+
 def test_union_find_joins_chains_and_stars_across_tasks(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
     links = [*zip(chain, chain[1:]), *[(1_200, leaf) for leaf in range(1_000, 1_200)]]
-    found = smallest_reachable(table(spark, "a long, b long", links), materialize, links_per_task=90)
+    frame = table(spark, "a long, b long", links)
+    found = smallest_reachable(frame, materialize, links_per_task=90)
     expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(1_000, 1_201), 1_000)
     assert column_by(found, "doc_id", "component") == expected
 
@@ -67,7 +77,8 @@ def test_hot_groups_chains_and_odd_rows_equal_brute_force(spark):
         texts.append(reworded(rng, texts[-1], 4))
     texts += [prose(rng, rng.randint(1, 80)) for _ in range(60)]
     texts += [long, reworded(rng, long, 500), long[:50_000] + prose(rng, 50_000)]
-    texts += [None, None, "", " \n", "One", "one\t", "É", "é", "a b c d e", "a b c d e f", "a b c d"]
+    texts += [None, None, "", " \n", "One", "one\t", "É", "é"]
+    texts += ["a b c d e", "a b c d e f", "a b c d"]
     docs = list(zip(rng.sample(range(-200, 10**12), len(texts)), texts))
     docs += [docs[0], docs[-1], (None, base)]
 
@@ -79,7 +90,7 @@ def test_hot_groups_chains_and_odd_rows_equal_brute_force(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(7)
     base = prose(rng, 300)
-    rows = [(3, base), (2, reworded(rng, base, 2)), (4, reworded(rng, base, 30)), (5, None), (5, None)]
+    rows = [(3, base), (2, reworded(rng, base, 2)), (4, reworded(rng, base, 30))] + [(5, None)] * 2
     docs = with_clashing(table(spark, DOCS, rows), "kept", "count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
