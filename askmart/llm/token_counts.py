@@ -6,7 +6,6 @@ takes such a table and a log of edits, and returns the same kind of table.
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 import tiktoken
@@ -27,7 +26,9 @@ _EDITED_SCHEMA = (
 _OUTPUT_CHARS = 1 << 20
 
 
-def build_trees(docs: DataFrame, tokenizer: tiktoken.Encoding, segment_chars: int = 256) -> DataFrame:
+def build_trees(
+    docs: DataFrame, tokenizer: tiktoken.Encoding, segment_chars: int = 256
+) -> DataFrame:
     """Per document: ``doc_id``, ``text``, ``n_tokens``, ``char_sums`` and ``token_sums``.
 
     A null text is the empty text, with no tokens. The names of special tokens are ordinary text.
@@ -62,7 +63,7 @@ def apply_edits(
     def replay(batches: Batches) -> Batches:
         rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
         count, pending, chars = _counter(shared), [], 0
-        for _, history in groupby(rows, itemgetter("doc_id")):
+        for _, history in groupby(rows, _document):
             for row in _replayed(history, count, segment_chars):
                 pending.append(row)
                 chars += len(row["text"]) + segment_chars
@@ -71,12 +72,14 @@ def apply_edits(
                 pending, chars = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    numbers = [F.zeroifnull(name).cast("long").alias(name) for name in ("edit_id", "start", "removed")]
+    order = ("edit_id", "start", "removed")
+    numbers = [F.zeroifnull(name).cast("long").alias(name) for name in order]
     edit = F.struct(*numbers, F.coalesce("inserted", F.lit("")).alias("inserted"))
     log = edits.where(F.col("doc_id").isNotNull()).select("doc_id", edit.alias("edit")).distinct()
     stored = trees.select("doc_id", "text", "char_sums", "token_sums")
     both = stored.unionByName(log, allowMissingColumns=True)
-    in_order = both.repartition("doc_id").sortWithinPartitions("doc_id", F.asc_nulls_first("edit"))
+    by_document = both.repartition(F.coalesce("doc_id", F.xxhash64("text")))
+    in_order = by_document.sortWithinPartitions("doc_id", F.asc_nulls_first("edit"))
     return in_order.mapInArrow(replay, _EDITED_SCHEMA)
 
 
@@ -85,6 +88,11 @@ def _counter(tokenizer: Broadcast) -> Counter:
     return lambda text: len(encode(text))
 
 
+def _document(row: dict) -> object:
+    """Rows without an id are each a document of their own, and are never held together."""
+    return object() if row["doc_id"] is None else row["doc_id"]
+
+
 def _replayed(history: Iterable[dict], count: Counter, segment_chars: int) -> Iterator[dict]:
     """The result for one id, from its stored trees followed by its edits."""
     documents: list[tuple[SegmentTree, dict]] = []

@@ -33,7 +33,8 @@ def test_the_root_equals_a_full_encoding_after_every_edit(tokenizer, text, edits
     for edit in [(0, 0, ""), *edits]:
         tree.edit(*edit, count, size)
         text = edited(text, *edit)
-        assert ("".join(tree.segments), tree.chars[1], tree.tokens[1]) == (text, len(text), count(text))
+        assert "".join(tree.segments) == text
+        assert (tree.chars[1], tree.tokens[1]) == (len(text), count(text))
         assert SegmentTree.restore(text, tree.chars, tree.tokens) == tree
 
 
@@ -42,7 +43,10 @@ def test_stored_trees_take_edits_and_encode_only_what_those_touch(spark, tokeniz
     texts = {0: prose(rng, 200_000), 1: prose(rng, 300), 2: "untouched <|endoftext|>"}
     trees = build_trees(table(spark, DOCS, texts.items()), tokenizer)
     for day in range(2):
-        log = [(doc_id, rng.randrange(len(texts[doc_id])), rng.randrange(9), prose(rng, 1)) for doc_id in [0] * 5 + [1] * 500]
+        log = [
+            (doc_id, rng.randrange(len(texts[doc_id])), rng.randrange(9), prose(rng, 1))
+            for doc_id in [0] * 5 + [1] * 500
+        ]
         for doc_id, *edit in log:
             texts[doc_id] = edited(texts[doc_id], *edit)
         rows = [(doc_id, at, *edit) for at, (doc_id, *edit) in enumerate(log)]
@@ -70,4 +74,5 @@ def test_odd_documents_and_odd_edits(spark, tokenizer):
         for text, count in [("no id", 0), ("new", 1), ("byz", 3), ("byz", 3), ("", 1)]
     ]
     assert apply_edits(trees.limit(0), log, tokenizer).collect() == []
-    assert apply_edits(trees, log.limit(0), tokenizer).where("n_tokens = n_tokens_before").count() == 5
+    unedited = apply_edits(trees, log.limit(0), tokenizer)
+    assert unedited.where("n_tokens = n_tokens_before").count() == 5
