@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -47,7 +47,11 @@ def shard_path(folder: str, shard: int) -> str:
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI or a plain path, and the path within it."""
-    return fs.FileSystem.from_uri(location if urlsplit(location).scheme else os.path.abspath(location))
+    uri = urlsplit(location)
+    if uri.scheme in ("", "file"):
+        return fs.LocalFileSystem(), unquote(uri.path) if uri.scheme else os.path.abspath(location)
+    # Hadoop and PyArrow know S3 under different names.
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
 def write_whole(location: str, pieces: Iterable[bytes]) -> None:

@@ -37,6 +37,10 @@ _INDEX_SCHEMA = (
 )
 _DOCUMENTS_AT_ONCE = 512
 
+# A training set has about this many shards, as long as their sequences stay within these bounds.
+_USUAL_SHARDS = 256
+_SMALLEST_SHARD, _LARGEST_SHARD = 1 << 10, 1 << 16
+
 
 def write_training_shards(
     docs: DataFrame,
@@ -44,7 +48,7 @@ def write_training_shards(
     tokenizer: tiktoken.Encoding,
     key: str,
     sequence_length: int = 2_048,
-    sequences_per_shard: int = 1_024,
+    sequences_per_shard: int | None = None,
     waves: int = 2,
 ) -> DataFrame:
     """Write the shards of ``docs`` (``doc_id``, ``text``) and return one index row per sequence.
@@ -57,6 +61,7 @@ def write_training_shards(
     Args:
         folder: a location that PyArrow can reach from every executor.
         key: decides both which documents share a sequence and the order of the sequences.
+        sequences_per_shard: by default a power of two that grows with the corpus.
         waves: the shards are written in so many turns, each shuffling only its share of the tokens.
 
     Returns:
@@ -70,10 +75,11 @@ def write_training_shards(
     with freeing_shuffles(docs.sparkSession), scratch_tables() as store:
         encoded = store(_encode(docs, tokenizer, token_type))
         total = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+        sequences = -(-total // sequence_length)
         layout = Layout(
-            sequences=-(-total // sequence_length),
+            sequences=sequences,
             sequence_length=sequence_length,
-            sequences_per_shard=sequences_per_shard,
+            sequences_per_shard=sequences_per_shard or _shard_size(sequences),
             token_type=token_type,
             end_of_text=tokenizer.eot_token,
             vocabulary=tokenizer.name,
@@ -82,11 +88,17 @@ def write_training_shards(
         places = store(_places_in_stream(encoded, key))
         bounds = [layout.shards * wave // waves for wave in range(waves + 1)]
         turns = [range(*each) for each in pairwise(bounds) if range(*each)] or [range(0)]
-        index = materialize(union_all([store(_write(places, turn, folder, layout)) for turn in turns]))
+        written = [store(_write(places, turn, folder, layout)) for turn in turns]
+        index = materialize(union_all(written))
     shard_files.write_layout(folder, layout)
     return index
 
 
+def _shard_size(sequences: int) -> int:
+    fitting = 1 << (sequences // _USUAL_SHARDS).bit_length()
+    return min(max(fitting, _SMALLEST_SHARD), _LARGEST_SHARD)
+
+
 def _encode(docs: DataFrame, tokenizer: tiktoken.Encoding, token_type: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -107,7 +119,8 @@ def _places_in_stream(encoded: DataFrame, key: str) -> DataFrame:
     where = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
     lengths = encoded.select(*identity, *where)
     # Numbered copies of a document hash apart, so that they do not end up in one sequence.
-    copies = scan_groups(lengths, "doc_id", [*identity[1:], "file", "row"], running={"copy": F.lit(1)})
+    by_content = ["checksum", "n_tokens", "file", "row"]
+    copies = scan_groups(lengths, "doc_id", by_content, running={"copy": F.lit(1)})
     keyed = copies.withColumns({"all": F.lit(0), "order": F.xxhash64(F.lit(key), "doc_id", "copy")})
     ends = scan_groups(
         keyed,
@@ -139,7 +152,8 @@ def _write(places: DataFrame, shards: range, folder: str, layout: Layout) -> Dat
     pieces = places.repartition(partitions, "file").groupBy("file").applyInArrow(cut, _PIECE_SCHEMA)
     # Slots are dense, so the ranges are known without the sampling pass of repartitionByRange.
     ranged = pieces.withColumn("shard", F.expr(f"slot div {layout.sequences_per_shard}"))
-    ranged = ranged.repartitionById(max(len(shards), 1), (F.col("shard") - shards.start).cast("int"))
+    task = (F.col("shard") - shards.start).cast("int")
+    ranged = ranged.repartitionById(max(len(shards), 1), task)
     return ranged.sortWithinPartitions("slot", "start").mapInArrow(write, _INDEX_SCHEMA)
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from askmart.llm import shard_files
+from askmart.llm import shards
 from askmart.llm.feistel import permute
 from askmart.llm.shard_files import read_layout, read_sequences
 from askmart.llm.shards import write_training_shards
@@ -75,9 +75,9 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_at_any_slot(written):
     assert Path(row.path).read_bytes()[row.byte_offset :][:128] == whole[row.slot].tobytes()
 
 
-def test_a_rerun_after_a_stop_on_other_partitions_gives_the_same_bytes(spark, written, tokenizer, tmp_path):
+def test_a_rerun_on_other_partitions_gives_the_same_bytes(spark, written, tokenizer, tmp_path):
     docs = table(spark, DOCS, reversed(ROWS)).repartition(3)
-    with stopping(shard_files, "write_layout", after=0), pytest.raises(Stopped):
+    with stopping(shards, "materialize", after=0), pytest.raises(Stopped):
         write_training_shards(docs, str(tmp_path), tokenizer, "other key", **SIZES)
     assert contents(tmp_path) != contents(written[0])
     with pytest.raises(FileNotFoundError):
