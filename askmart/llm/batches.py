@@ -59,7 +59,8 @@ def map_texts(
         for batch in small_batches(batches, at):
             columns = zip(compute(batch.column(at).fill_null("")), types, strict=True)
             results = [pa.array(values, kind) for values, kind in columns]
-            yield pa.record_batch([*batch.columns[: len(carry)], *results], [*carry, *computed.names])
+            carried = batch.columns[: len(carry)]
+            yield pa.record_batch([*carried, *results], [*carry, *computed.names])
 
     needed = rows.select(*[f"`{name.replace('`', '``')}`" for name in inputs])
     numbered = on_all_cores(needed.toDF(*map(str, range(len(inputs)))))

@@ -65,7 +65,8 @@ class WeightedSums:
     def _terms(self, weights: np.ndarray) -> np.ndarray:
         """For the first, second, ... term of every query, the slice at which it starts."""
         shifts = np.arange(self.weight_bits, dtype=np.uint64)
-        query, attribute, shift = np.nonzero(np.abs(weights).view(np.uint64)[..., None] >> shifts & 1)
+        digits = np.abs(weights).view(np.uint64)[..., None] >> shifts & 1
+        query, attribute, shift = np.nonzero(digits)
         signed = 2 * (attribute + 1) + (weights[query, attribute] < 0)
         counts = np.bincount(query, minlength=len(weights))
         starts = np.zeros((counts.max(), len(weights)), np.intp)

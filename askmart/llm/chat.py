@@ -83,7 +83,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         lambda span: chat_template.unescaped(F.substring(text, span["start"] + 1, span["length"])),
     )
     content = F.struct(
-        "first_turn", F.array_join(plain, "").alias("turns"), F.array_join(targets, "").alias("loss")
+        "first_turn",
+        F.array_join(plain, "").alias("turns"),
+        F.array_join(targets, "").alias("loss"),
     )
     gathered = (
         windows.withColumn("parsed", chat_template.parsed_turns(text))
@@ -108,7 +110,7 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
 
 
 def _numbered_turns(conversations: DataFrame, tokens: Column | None) -> DataFrame:
-    """Each turn with its place and token ``end`` in its conversation, and that one's system turn."""
+    """Each turn with its place, the token at which it ends, and its conversation's system turn."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     counted = F.greatest(estimated_tokens(text) if tokens is None else tokens, F.lit(0))
     turns = conversations.select(

@@ -55,6 +55,6 @@ def parsed_turns(formatted: Column) -> Column:
 def _endings_by_first_character() -> dict[str, str]:
     firsts = dict.fromkeys(control[0] for control in CONTROL_STRINGS)
     return {
-        first: "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS if control[0] == first)
+        first: "|".join(re.escape(each[1:]) for each in CONTROL_STRINGS if each[0] == first)
         for first in firsts
     }

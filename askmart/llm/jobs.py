@@ -25,7 +25,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 20, every: int = 20) -> DataFrame:
+def nearest_embeddings(
+    spark: SparkSession, source_dir: str, k: int = 20, every: int = 20
+) -> DataFrame:
     """The ``k`` best matches among all embeddings for those whose id is a multiple of ``every``."""
     vectors = search.quantise(read_table(spark, source_dir, "embeddings"))
     return search.top_k(search.build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k)
@@ -62,7 +64,7 @@ def rate_by_labels(
     weights: Mapping[str, float] = DOMAIN_WEIGHTS,
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Rates that mix ``docs`` to ``weights``, the domains coming from quality and toxicity labels."""
+    """Rates that mix ``docs`` to ``weights``, with domains from the quality and toxicity labels."""
     domain = (
         F.when(F.col("toxic") == 1, "toxic")
         .when(F.col("quality") == 0, "low_quality")
@@ -91,6 +93,6 @@ def shard_corpus(
     vocabulary: str | None = None,
     key: str = "epoch-0",
 ) -> DataFrame:
-    """Write shards into ``output_dir``, or a scratch folder that lasts as long as the application."""
+    """Write shards into ``output_dir``, or a scratch folder that goes with the application."""
     folder = output_dir or scratch_folder(docs.sparkSession)
     return write_training_shards(docs, folder, load_tokenizer(vocabulary), key)

@@ -72,11 +72,13 @@ def fit_rates(
         rated = rows.where(is_usable).withColumn("rate", rate_after(steps))
         can_move = (F.col("rate") > 0) & (F.col("rate") < max_rate) if steps else F.lit(True)
         factors = [F.col("rate"), *[F.when(can_move, each) for each in posteriors]]
-        sums = [F.sum(factor * F.col("n_tokens") * each) for factor in factors for each in posteriors]
+        tokens = [F.col("n_tokens") * each for each in posteriors]
+        sums = [F.sum(factor * each) for factor in factors for each in tokens]
         table = np.reshape(rated.agg(*map(F.zeroifnull, sums)).first(), (len(factors), -1))
         return _Totals(table[0], table[1:])
 
-    rate = rate_after(_descend(measure, epochs * np.divide(weights, sum(weights)), tolerance, max_steps))
+    shares = epochs * np.divide(weights, sum(weights))
+    rate = rate_after(_descend(measure, shares, tolerance, max_steps))
     rated = rows.withColumn("rate", F.when(is_usable, rate).otherwise(0.0))
     copies = F.floor(F.col("rate") + unit_hash("copies", "doc_id")).cast("int")
     return rated.withColumn("copies", copies)
@@ -106,7 +108,8 @@ def _descend(
         return (totals.tokens - targets) @ metric @ (totals.tokens - targets)
 
     while np.abs(gap := totals.tokens - targets).max() > tolerance * targets.sum():
-        trials = ((step, measure([*steps, step])) for step in _trial_steps(gap, metric, totals.gram))
+        proposals = _trial_steps(gap, metric, totals.gram)
+        trials = ((step, measure([*steps, step])) for step in proposals)
         gains = (trial for trial in trials if loss(trial[1]) < (1 - _LEAST_GAIN) * loss(totals))
         if len(steps) == max_steps or not (taken := next(gains, None)):
             _log.warning("the mix misses its targets by %s tokens", gap.round().tolist())
@@ -135,5 +138,5 @@ def _replayed(
         gradient = sum(posterior * step[at] for at, posterior in enumerate(posteriors))
         return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(max_rate)))
 
-    history = F.from_json(F.lit(json.dumps([step.tolist() for step in steps])), "array<array<double>>")
+    history = F.from_json(F.lit(json.dumps(np.array(steps).tolist())), "array<array<double>>")
     return F.aggregate(history, F.lit(float(start)), descend)

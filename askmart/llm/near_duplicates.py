@@ -115,7 +115,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         signatures = super_minhash(sets, slots).astype(np.uint8)
         return [sets.sizes(), fingerprints, [signature.tobytes() for signature in signatures]]
 
-    return map_texts(docs, sketch, "n_shingles long, fingerprint string, signature binary", ["doc_id"])
+    schema = "n_shingles long, fingerprint string, signature binary"
+    return map_texts(docs, sketch, schema, ["doc_id"])
 
 
 def _link(
@@ -145,7 +146,8 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity, store: Store)
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     members = originals.select("*", band).select(bucket.alias("bucket"), "doc_id")
-    sized = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("parts"))
+    summary = [F.min("doc_id").alias("first"), F.count("*").alias("parts")]
+    sized = members.groupBy("bucket").agg(*summary)
     shared = lookup(members, store(sized.where("parts > 1")), "bucket", "doc_id", how="inner")
     pivot = _pivot(F.col("first"), F.col("first"), F.col("first"))
     return store(shared).withColumns({"component": F.col("doc_id"), "pivot": pivot})
@@ -173,7 +175,8 @@ def _divided_buckets(
 
 
 def _pivot(priority: Column, doc_id: Column, component: Column) -> Column:
-    return F.struct(priority.alias("priority"), doc_id.alias("doc_id"), component.alias("component"))
+    fields = {"priority": priority, "doc_id": doc_id, "component": component}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _pivot_tiles(members: DataFrame, chunk: int, store: Store) -> DataFrame:
@@ -203,7 +206,7 @@ def _families(members: DataFrame, chunk: int, store: Store) -> tuple[DataFrame,
 
 
 def _outsider_tiles(relatives: DataFrame, families: DataFrame) -> DataFrame:
-    """Tiles that pair each of a family's first chunks, which hold its outsiders, with every chunk."""
+    """Tiles that pair a family's first chunks, which hold its outsiders, with all its chunks."""
     is_outsider, own, other = F.col("component") != F.col("family"), F.col("own"), F.col("other")
     chunk = F.when(is_outsider, _chunk_of("outer_chunks")).otherwise(_chunk_of("chunks"))
     partners = F.when(is_outsider, F.col("chunks")).otherwise(F.col("outer_chunks"))

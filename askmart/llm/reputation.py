@@ -41,7 +41,8 @@ def judge_urls(
     that is null or has no ``://`` has the empty host and path. Repeated pages stay.
     """
     url = F.col("url")
-    parsed = pages.select("page_id", urls.host_of(url).alias("host"), urls.path_of(url).alias("path"))
+    parts = [urls.host_of(url).alias("host"), urls.path_of(url).alias("path")]
+    parsed = pages.select("page_id", *parts)
     parsed = parsed.withColumn("site", urls.site_of(F.col("host")))
 
     labels = outcomes.groupBy("page_id").agg(F.bool_or("is_bad").alias("is_bad"))
@@ -65,7 +66,7 @@ def judge_urls(
 def site_reputations(
     sites: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = ()
 ) -> DataFrame:
-    """``bad_rate`` and ``bad_rate_bound`` of each ``site``, of whose ``seen`` pages ``bad`` were."""
+    """``bad_rate`` and ``bad_rate_bound`` of each ``site``, from its pages ``seen`` and ``bad``."""
     site = F.col("site")
     nodes = sites.select("site", "seen", "bad", urls.suffix_of(site, suffixes).alias("suffix"))
     nodes = nodes.withColumns(
@@ -114,7 +115,8 @@ def _strength(nodes: DataFrame, parent: str) -> float:
     rate = F.sum(weight * own) / F.sum(weight)
 
     def expected_spread(share: Column) -> Column:
-        return rate * (1 - rate) * (F.sum(weight * share) - F.sum(weight**2 * share) / F.sum(weight))
+        weighted = F.sum(weight * share) - F.sum(weight**2 * share) / F.sum(weight)
+        return rate * (1 - rate) * weighted
 
     spread = F.sum(weight * own**2) - F.sum(weight) * rate**2
     families = nodes.where(seen > 0).groupBy(parent).agg(
@@ -122,7 +124,8 @@ def _strength(nodes: DataFrame, parent: str) -> float:
         (spread - expected_spread(1 / seen)).alias("excess"),
         expected_spread(1 - 1 / seen).alias("possible"),
     )
-    excess, possible = families.where("siblings > 1").agg(F.sum("excess"), F.sum("possible")).first()
+    totals = families.where("siblings > 1").agg(F.sum("excess"), F.sum("possible"))
+    excess, possible = totals.first()
     if possible is None or possible <= 0:
         return _DEFAULT_STRENGTH
     correlation = max(excess / possible, 1 / (_MAX_STRENGTH + 1))

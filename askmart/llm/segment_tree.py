@@ -36,7 +36,9 @@ class SegmentTree:
         bounds = accumulate(chars[len(chars) // 2 :], initial=0)
         return cls([text[start:stop] for start, stop in pairwise(bounds)], chars, tokens)
 
-    def edit(self, start: int, removed: int, inserted: str, count: Counter, segment_chars: int) -> int:
+    def edit(
+        self, start: int, removed: int, inserted: str, count: Counter, segment_chars: int
+    ) -> int:
         """Replace a range, which is clipped to the text; return how many characters were encoded.
 
         The region encoded again reaches from the segment of the character before the range to that

@@ -11,7 +11,9 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies cut a text into pre-tokens, across which nothing is merged.
-PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:

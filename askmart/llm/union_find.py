@@ -33,7 +33,7 @@ class UnionFind:
 
 
 def smallest_reachable(links: DataFrame, store: Store, links_per_task: int = 250_000) -> DataFrame:
-    """For stored links ``(a, b)``, each ``doc_id`` in them and the smallest it reaches: ``component``.
+    """Each ``doc_id`` in stored links ``(a, b)``, and as its ``component`` the smallest it reaches.
 
     Each task runs union-find over one range of the links. A document that two tasks name
     differently *bridges* their sets, and the much smaller graph of bridges is contracted in turn.

@@ -33,7 +33,7 @@ def path_of(url: Column) -> Column:
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, else null; on a tie, block wins."""
+    """The ``rule`` and ``verdict`` of the longest rule that fits, else null; a tie blocks."""
 
     def if_fitting(rule: Rule) -> Column:
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)

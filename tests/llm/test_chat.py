@@ -39,7 +39,8 @@ def test_escaping_removes_every_control_string_and_is_undone_exactly(spark):
     pieces = ["<", "[", "\\", "/", "s>", "INST]", "<s>", "$1"]
     texts = table(spark, "text string", [["".join(parts)] for parts in product(pieces, repeat=4)])
     escaped = chat_template.escaped(F.col("text"))
-    for text, safe, restored in texts.select("text", escaped, chat_template.unescaped(escaped)).collect():
+    forms = texts.select("text", escaped, chat_template.unescaped(escaped))
+    for text, safe, restored in forms.collect():
         assert restored == text
         assert not any(control in safe for control in chat_template.CONTROL_STRINGS)
         assert safe == text or "s>" in text or "INST]" in text
@@ -56,7 +57,8 @@ def test_a_later_window_repeats_the_system_turn_and_masks_repeated_answers(spark
     assert [text for _, text in FORMATTED_TURN.findall(second.text)] == ["rules", *texts[4:]]
     targets = [[w.text[at : at + length] for at, length in w.loss_spans] for w in (first, second)]
     assert targets == [["a1...", "a2..."], ["a3..."]]
-    assert [(w.first_turn, w.repeated_turns, w.n_tokens) for w in (first, second)] == [(1, 0, 50), (6, 2, 40)]
+    shapes = [(each.first_turn, each.repeated_turns, each.n_tokens) for each in (first, second)]
+    assert shapes == [(1, 0, 50), (6, 2, 40)]
     assert not re.search("Python|Arrow|Pandas", plan_of(conversation_digests(windows)))
 
 

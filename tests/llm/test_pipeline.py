@@ -24,7 +24,8 @@ LEAKS = {500: f"{prose(RNG, 30_000)} {ITEM} {prose(RNG, 50)}"}
 def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = CLEAN | SPAM | RUDE | FOREIGN | COPIES | LEAKS
-    languages = {at: "or" if at in CLEAN and at % 2 else "ka" for at in texts.keys() - FOREIGN.keys()}
+    labelled = texts.keys() - FOREIGN.keys()
+    languages = {at: "or" if at in CLEAN and at % 2 else "ka" for at in labelled}
     rows = [(at, text, languages.get(at), None, None) for at, text in texts.items()]
     rows += [rows[5], (None, prose(RNG, 50), "ka", None, None)]
     names = ("score", "rejected", "kept", "matches", "contaminated", "copies", "others", "slot")
@@ -63,4 +64,5 @@ def test_a_stage_passes_an_empty_table_on(spark, corpus, stage):
 
 def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark, corpus):
     docs = table(spark, DOCUMENTS, [(at, text, None, None, None) for at, text in FOREIGN.items()])
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, corpus).collect()] == [300]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus)
+    assert [row.doc_id for row in kept.collect()] == [300]

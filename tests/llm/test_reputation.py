@@ -13,7 +13,11 @@ from tests.llm.support import table, with_clashing
 from tests.support import column_by
 
 PAGES, OUTCOMES = "page_id long, url string", "page_id long, is_bad boolean"
-RULES = [Rule(ALLOW, "test", "/"), Rule(BLOCK, "shop.test", "/cart"), Rule(ALLOW, "spam.example", "/ok")]
+RULES = [
+    Rule(ALLOW, "test", "/"),
+    Rule(BLOCK, "shop.test", "/cart"),
+    Rule(ALLOW, "spam.example", "/ok"),
+]
 
 
 def test_urls_are_parsed_and_the_longest_rule_wins(spark):
@@ -50,10 +54,12 @@ def test_hosts_are_placed_under_their_domain_and_suffix(spark):
 
 
 @pytest.mark.usefixtures("tiny_pieces")
-@pytest.mark.parametrize("special", [{"new.spam.example": (0, 0)}, {"hacked.good1.example": (500, 450)}])
+@pytest.mark.parametrize(
+    "special", [{"new.spam.example": (0, 0)}, {"hacked.good1.example": (500, 450)}]
+)
 def test_thin_evidence_is_outweighed_by_relatives_and_ample_evidence_is_not(spark, special):
     counts = {f"s{at}.spam.example": (20, 19) for at in range(6)}
-    counts |= {f"s{at}.good{domain}.example": (20, at % 2) for at in range(6) for domain in range(6)}
+    counts |= {f"s{at}.good{n}.example": (20, at % 2) for at in range(6) for n in range(6)}
     counts |= {"unlucky.good0.example": (1, 1), "new.good1.example": (0, 0)} | special
     labelled = [(host, at < bad) for host, (seen, bad) in counts.items() for at in range(seen)]
     labelled += [(host, None) for host in counts]
@@ -61,7 +67,8 @@ def test_thin_evidence_is_outweighed_by_relatives_and_ample_evidence_is_not(spar
     pages += [(-1, "http://s0.spam.example/ok")] * 2 + [(None, None)]
     outcomes = [(at, is_bad) for at, (_, is_bad) in enumerate(labelled)] * 2 + [(None, True)]
 
-    judged = judge_urls(table(spark, PAGES, pages), table(spark, OUTCOMES, outcomes), RULES).collect()
+    frames = table(spark, PAGES, pages), table(spark, OUTCOMES, outcomes)
+    judged = judge_urls(*frames, RULES).collect()
     assert len(judged) == len(pages)
     blocked = {row.host for row in judged if row.verdict == BLOCK}
     assert blocked == {host for host in counts if "spam" in host or "hacked" in host}

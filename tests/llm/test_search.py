@@ -38,7 +38,7 @@ def searched(embeddings, k, every):
 @pytest.mark.parametrize("limit", [1, 40, 2**28])
 def test_sliced_sums_and_their_top_rows_equal_a_matrix_product(limit):
     rng = np.random.default_rng(limit)
-    rows, weights = rng.integers(-limit, limit + 1, (203, 9)), rng.integers(-limit, limit + 1, (5, 9))
+    rows, weights = (rng.integers(-limit, limit + 1, (count, 9)) for count in (203, 5))
     width, bits = bit_slices.slices_for(9 * limit**2), bit_slices.slices_for(limit)
     sums = bit_slices.WeightedSums(bit_slices.slice_attributes(rows), width, bits).of(weights)
     query, row = bit_slices.top_rows(sums, bit_slices.bitmaps(np.ones((5, 203), bool)), 7)
@@ -65,6 +65,11 @@ def test_a_table_with_fewer_rows_than_k_gives_all_the_others(spark, count):
     assert searched(table(spark, EMBEDDINGS, rows), k=20, every=1) == brute_force(rows, 20, 1)
 
 
+def test_a_component_beyond_64_bits_spoils_no_other_score(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 3e38]), (3, [0.25, -3e38])]
+    assert searched(table(spark, EMBEDDINGS, rows), k=2, every=2) == brute_force(rows, 2, 2)
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in raw_rows(sample_dir, "embeddings")]
     found = nearest_embeddings(spark, sample_dir)

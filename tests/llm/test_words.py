@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,7 +50,7 @@ def test_batches_are_cut_by_size_but_never_within_a_text():
 
 def test_a_computed_column_replaces_a_carried_one_of_its_name(spark):
     docs = with_clashing(table(spark, DOCS, [(1, None), (2, "abc")]), "SIZE", "a.b")
-    sized = map_texts(docs, lambda texts: [[len(t) for t in texts.to_pylist()]], "size int", docs.columns)
+    sized = map_texts(docs, lambda texts: [pc.utf8_length(texts)], "size int", docs.columns)
     assert rows_of(sized.orderBy("doc_id")) == [
         {"doc_id": 1, "text": None, "a.b": "clash", "size": 0},
         {"doc_id": 2, "text": "abc", "a.b": "clash", "size": 3},
