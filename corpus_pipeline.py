@@ -1,4 +1,4 @@
-"""From raw documents to training shards: filter by language, deduplicate, decontaminate, mix, write.
+"""From raw documents to training shards: language filter, deduplication, decontamination, mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 source tables. All but the last return the columns that they were given.
