@@ -129,7 +129,7 @@ def _filtered(rows: DataFrame, dimensions: Sequence[str], condition: str | None)
     if not condition:
         return rows
     try:
-        rows.select(*dimensions).where(condition)
+        rows.select(*dimensions).where(condition).select(F.expr(condition))
     except AnalysisException as error:
         raise MetricRequestError(f"{condition!r} is not a condition on dimensions") from error
     return rows.where(condition)
