@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from askmart.functions.times import utc_date
+from askmart.operators.skew import input_bytes
 
 PERIOD, BUCKET = "period", "bucket"
 
@@ -21,7 +22,7 @@ _MIN_BUCKETS, _MAX_BUCKETS = 4, 4_096
 
 
 class Partitioning(NamedTuple):
-    """Folders by the UTC ``PERIOD`` of a time or date column, or by a hash ``BUCKET`` of any column.
+    """Folders by the UTC ``PERIOD`` of a time or date, or by a hash ``BUCKET`` of any column.
 
     Attributes:
         is_scattered: whether rows come out of a shuffle, so that every task holds some of every
@@ -34,7 +35,7 @@ class Partitioning(NamedTuple):
 
     def detail_for(self, rows: DataFrame) -> str | int:
         """The period, or the number of buckets, for a new table of these rows."""
-        settings, size = rows.sparkSession.conf, _input_bytes(rows)
+        settings, size = rows.sparkSession.conf, input_bytes(rows)
         if self.name == BUCKET:
             fitting = min(max(size // _GIB, _MIN_BUCKETS), _MAX_BUCKETS)
             return int(settings.get(BUCKETS_SETTING, str(fitting)))
@@ -44,7 +45,7 @@ class Partitioning(NamedTuple):
         return period
 
     def value(self, rows: DataFrame, detail: str | int) -> Column:
-        """A row's partition: its bucket, or its period like 2025, 202509 or 20250930; 0 for null."""
+        """A row's bucket, or its period like 2025, 202509 or 20250930; a null time gives 0."""
         if self.name == BUCKET:
             return F.pmod(F.xxhash64(self.column), detail)
         is_date = rows.schema[self.column].dataType == DateType()
@@ -52,11 +53,3 @@ class Partitioning(NamedTuple):
         year = F.year(day).cast("long")
         month = year * 100 + F.month(day)
         return F.zeroifnull({"year": year, "month": month, "day": month * 100 + F.day(day)}[detail])
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that a frame reads, as far as Spark knows it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size())]
-    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    return sum(size for size in sizes if size < unknown)

@@ -1,15 +1,8 @@
-"""Stored tables: plain Parquet folders, written so that a job may stop at any point.
-
-A table's folder holds its current rows and nothing else, so any Parquet reader can use it. A write
-is first *staged* beside the table, and then *published* by renaming folders into place. Should a
-job stop between those renames, the next write completes them. A table has one writer.
-"""
+"""Stored tables: plain Parquet folders that any reader can use."""
 
 import json
-import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +10,9 @@ from pyspark.sql.types import StructType
 
 from askmart.operators.joins import join_null_safe
 from askmart.operators.merge import raised_totals, upsert
-from askmart.sources.files import Storage
+from askmart.sources.folders import FILES, PARTITIONS, WHOLE, TableFolder, Write
 from askmart.sources.partitions import Partitioning
 
-_log = logging.getLogger(__name__)
-
-# What a write puts in place, as a pattern below the table's folder.
-_TABLE, _PARTITIONS, _FILES = "", "/*=*", "/part-*"
-_STATE = "/_state.json"
-
-
-class Write(NamedTuple):
-    """A staged or published write; the newest published one is kept in the table's folder.
-
-    Attributes:
-        label: how far the table has come, such as a load date or a batch of a stream.
-        notes: whatever else a job needs to resume, as JSON values.
-    """
-
-    version: str = ""
-    unit: str = _TABLE
-    schema: str = ""
-    detail: str | int | None = None
-    label: str = ""
-    notes: Mapping[str, Any] = {}
-
 
 class Overlap(NamedTuple):
     """The partitions that a batch touches, its rows, and how many of their keys are stored."""
@@ -51,14 +22,11 @@ class Overlap(NamedTuple):
     matched: int
 
 
-class StoredTable:
+class StoredTable(TableFolder):
     """A table that is replaced whole, appended to, or merged into on ``key``.
 
     A merge rewrites only the partitions that its keys enter or leave. ``append``, ``merge`` and
     ``add`` do nothing if the table already has their label, so a retried step counts once.
-
-    Files that a write supersedes are removed if this object wrote them. Those of earlier runs are
-    only moved aside, to the ``superseded_folders``.
     """
 
     def __init__(
@@ -69,39 +37,18 @@ class StoredTable:
         partitioning: Partitioning | None = None,
         file_order: Sequence[str] = (),
     ):
+        super().__init__(spark, path)
         self.spark = spark
-        self.path = path
         self.key = list(key)
         self.partitioning = partitioning
         self.file_order = file_order
-        parent, _, name = path.rpartition("/")
-        self.work_folder = f"{parent}/_{name}"
-        self._pending = f"{self.work_folder}/pending.json"
-        self._storage = Storage(spark, path)
-        self._own: set[str] = set()
-
-    def state(self) -> Write:
-        """The newest published write, or a blank one."""
-        for location in (self._pending, self.path + _STATE):
-            if self._storage.exists(location):
-                return Write(**json.loads(self._storage.read_text(location)))
-        return Write()
-
-    def exists(self) -> bool:
-        """Whether any write has been published."""
-        return bool(self.state().version)
 
     def read(self) -> DataFrame:
         """The table's rows; the frame is good until the next write."""
         state = self.state()
         if not state.version:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        if not self._storage.exists(self._pending):
-            return self._scan([self.path], state)
-        staged = self._folder(state, "new")
-        units = {unit: self.path for unit in self._storage.matching(self.path, state.unit)}
-        units |= {unit: staged for unit in self._storage.matching(staged, state.unit)}
-        return self._scan([folder + unit for unit, folder in units.items()], state)
+        return self._scan(self._locations(state), state)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """For the table's writer: the stored partitions that ``rows`` would fall into."""
@@ -111,22 +58,23 @@ class StoredTable:
         """Look a batch's keys up in the whole table, reading only the key and the partitioning."""
         matched = join_null_safe(self.read(), batch.select(*self.key), self.key, "left_semi")
         partition = self._partition(batch).alias("partition")
-        sides = [rows.select(partition, F.lit(rows is matched).alias("old")) for rows in (batch, matched)]
-        counts = sides[0].union(sides[1]).groupBy("partition", "old").count().collect()
+        entering = batch.select(partition, F.lit(False).alias("old"))
+        leaving = matched.select(partition, F.lit(True).alias("old"))
+        counts = entering.union(leaving).groupBy("partition", "old").count().collect()
         sizes = [sum(count for _, old, count in counts if old == side) for side in (False, True)]
         return Overlap(sorted({row.partition for row in counts}), *sizes)
 
     def replace(self, rows: DataFrame, label: str = "", **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.publish(self._stage(rows, _TABLE), label, **notes)
+        self.publish(self._stage(rows, WHOLE), label, **notes)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError(f"{self.path} has a key; merge into it instead")
         if self._lacks(label):
-            files = _PARTITIONS + _FILES if self.partitioning else _FILES
-            self.publish(self._stage(rows, files if self.exists() else _TABLE), label)
+            files = PARTITIONS + FILES if self.partitioning else FILES
+            self.publish(self._stage(rows, files if self.exists() else WHOLE), label)
 
     def merge(self, batch: DataFrame, label: str = "", deleted: Column | bool = False) -> None:
         """Replace or add one row per key, or remove the key where ``deleted`` is true."""
@@ -145,59 +93,23 @@ class StoredTable:
         deleted: Column | bool = False,
         partitions: Collection[int] | None = None,
     ) -> Write:
-        """Do the work of a merge without publishing it; give its ``partitions`` if they are known."""
+        """Do the work of a merge without publishing it; give its ``partitions`` if known."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge on")
         if not self.exists():
-            return self._stage(batch.where(~F.lit(deleted).eqNullSafe(True)), _TABLE)
+            return self._stage(batch.where(~F.lit(deleted).eqNullSafe(True)), WHOLE)
         if partitions is None:
             can_move = self.partitioning and self.partitioning.column not in self.key
             partitions = self.overlap(batch).partitions if can_move else self._partitions_of(batch)
         rows = upsert(self._read_partitions(partitions), batch, self.key, deleted)
-        return self._stage(rows, _PARTITIONS if self.partitioning else _TABLE, partitions)
-
-    def publish(self, write: Write, label: str = "", **notes: Any) -> None:
-        """Make a staged write count, together with its label and notes."""
-        record = self._folder(write, "record.json")
-        self._storage.write_text(record, json.dumps(write._replace(label=label, notes=notes)._asdict()))
-        self._storage.move(record, self._pending)
-        self.finish_publishing()
-        _log.info("stored %s %s", self.path, label)
-
-    def finish_publishing(self) -> None:
-        """Move into place what is left of the newest write; only the table's writer may."""
-        if not self._storage.exists(self._pending):
-            return
-        write, storage = self.state(), self._storage
-        staged, retired = self._folder(write, "new"), self._folder(write, "old")
-        arrivals = {unit: staged + unit for unit in storage.matching(staged, write.unit)}
-        superseded = []
-        for unit, source in {**arrivals, _STATE: self._pending}.items():
-            if storage.exists(self.path + unit):
-                storage.move(self.path + unit, retired + unit)
-                superseded.append(unit)
-            storage.move(source, self.path + unit)
-
-        if write.version in self._own:
-            own = [unit for unit in superseded if self._own & {unit, _TABLE}]
-            for location in [self._folder(write)] if own == superseded else [retired + u for u in own]:
-                storage.remove_own(location)
-            self._own.remove(write.version)
-            self._own.update([_STATE] if _FILES in write.unit else [_STATE, *arrivals])
-
-    def superseded_folders(self) -> list[str]:
-        """Replaced files and abandoned writes, for a retention policy to expire between jobs."""
-        in_use = self._folder(self.state()) if self._storage.exists(self._pending) else None
-        folders = [self.work_folder + name for name in self._storage.matching(self.work_folder, "/write-*")]
-        return [folder for folder in folders if folder != in_use]
+        return self._stage(rows, PARTITIONS if self.partitioning else WHOLE, partitions)
 
     def _stage(self, rows: DataFrame, unit: str, partitions: Collection[int] = ()) -> Write:
         self.finish_publishing()
         layout = self.partitioning
-        detail = layout.detail_for(rows) if layout and unit == _TABLE else self.state().detail
-        write = Write(uuid4().hex, unit, rows.schema.json(), detail)
-        self._own.add(write.version)
-        folder, names = self._folder(write, "new"), [layout.name] if layout else []
+        detail = layout.detail_for(rows) if layout and unit == WHOLE else self.state().detail
+        write, folder = self._begin(unit, rows.schema.json(), detail)
+        names = [layout.name] if layout else []
 
         arranged = rows.withColumn(layout.name, layout.value(rows, detail)) if layout else rows
         if layout and layout.is_scattered:
@@ -208,8 +120,8 @@ class StoredTable:
 
         if layout:
             # An emptied partition must be replaced too, and an empty table must show its schema.
-            written = self._storage.matching(folder, _PARTITIONS)
-            expected = self._names([0] if unit == _TABLE and not written else partitions)
+            written = self._storage.matching(folder, PARTITIONS)
+            expected = self._names([0] if unit == WHOLE and not written else partitions)
             for name in set(expected) - set(written):
                 rows.limit(0).write.parquet(folder + name)
         return write
@@ -239,6 +151,3 @@ class StoredTable:
     def _scan(self, locations: Sequence[str], state: Write) -> DataFrame:
         schema = StructType.fromJson(json.loads(state.schema))
         return self.spark.read.schema(schema).parquet(*locations).select(*schema.names)
-
-    def _folder(self, write: Write, part: str = "") -> str:
-        return f"{self.work_folder}/write-{write.version}/{part}".rstrip("/")

@@ -167,6 +167,10 @@ def test_a_run_removes_its_own_superseded_files_and_sets_earlier_ones_aside(tabl
     (folder,) = later_run.superseded_folders()
     assert {file.name for file in data_files(folder)} == earlier and content(table) == {1: 2}
 
+    table.replace(pairs("(1, 3)"))
+    later_run.replace(pairs("(1, 4)"))
+    assert len(table.superseded_folders()) == 3
+
 
 def test_appending_and_merging_exclude_each_other(spark, table, pairs):
     with pytest.raises(ValueError, match="has a key"):
