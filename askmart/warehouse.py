@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from askmart.functions.times import DEFAULT_RUN_DATE
 from askmart.models import incremental, questions, tags
 from askmart.models.registry import CORE_MODELS, MARTS, MODELS, STAGING
+from askmart.operators.skew import input_bytes
 from askmart.session import concurrently
 from askmart.sources.files import scratch_folder
 from askmart.sources.partitions import BUCKET, Partitioning
@@ -90,6 +91,12 @@ class Warehouse:
             raise NotPublishedError(f"a model over {name} is not published in {self.output_dir}")
         return read_source(self.spark, name, self.source_dir)
 
+    def snapshot_mark(self) -> str:
+        """A text that changes when the files of the raw questions do."""
+        snapshot = self.source("posts_questions")
+        names = self.spark._jvm.java.util.Arrays.hashCode(snapshot._jdf.inputFiles())
+        return f"{input_bytes(snapshot)} bytes in files {names}"
+
     def table(self, name: str, layer: str | None = None, **layout) -> StoredTable:
         """Where a model is stored or, given a ``layer`` and its ``layout``, any other table."""
         if layer is None:
@@ -140,7 +147,8 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame, load: str = "") -> None:
         """Replace a model with rows that hold the changes up to a ``load``, or none of them."""
-        self.table(name).replace(rows, load)
+        notes = {"snapshot": self.snapshot_mark()} if name == "stg_questions" else {}
+        self.table(name).replace(rows, load, **notes)
         self._published.add(name)
         if name == "dim_question":
             self.count_group_volumes()
@@ -212,7 +220,7 @@ class Warehouse:
 
     def _build(self, name: str) -> None:
         """A model holds the loads that its inputs hold: none, if they are the raw snapshot."""
-        stored_inputs = [self.table(each) for each in MODELS[name].inputs if each in self._published]
+        stored_inputs = map(self.table, self._published.intersection(MODELS[name].inputs))
         load = max((table.state().label for table in stored_inputs), default="")
         self.store(name, self._derive(name), load)
 
