@@ -24,14 +24,14 @@ def register_names(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Name every published model and report; return what selecting from each name gives."""
     spark, named = warehouse.spark, {}
     layers = {name: model.layer for name, model in MODELS.items() if warehouse.is_published(name)}
-    layers |= {name: REPORTS_LAYER for name in REPORTS if warehouse.table(name, REPORTS_LAYER).exists()}
+    stored_reports = [name for name in REPORTS if warehouse.table(name, REPORTS_LAYER).exists()]
+    layers |= dict.fromkeys(stored_reports, REPORTS_LAYER)
     with _NAMING:
         for layer in set(layers.values()):
             home = _absolute(warehouse, f"{warehouse.output_dir}/_schemas/{layer}")
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {{home}}", home=home)
         for name, layer in layers.items():
-            query = _dimension_query(warehouse) if name == "dim_question" else _query(warehouse, name)
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {_query(warehouse, name)}")
             named[name] = spark.table(f"{layer}.{name}")
     return named
 
@@ -51,6 +51,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 
 
 def _query(warehouse: Warehouse, name: str) -> str:
+    if name == "dim_question":
+        return _dimension_query(warehouse)
     table = warehouse.table(name, None if name in MODELS else REPORTS_LAYER)
     order = f" ORDER BY {', '.join(REPORTS[name].order)}" if name in REPORTS else ""
     return f"SELECT {', '.join(table.read().columns)} FROM {_files(warehouse, table)}{order}"
@@ -63,7 +65,8 @@ def _dimension_query(warehouse: Warehouse) -> str:
         volumes = f"(SELECT {key} AS {GROUP_KEY}, count(*) AS {VOLUME} FROM {rows} GROUP BY ALL)"
     volume = f"coalesce({VOLUME}, 1) AS {VOLUME}"
     columns = ", ".join(volume if name == VOLUME else name for name in DIMENSION_COLUMNS)
-    return f"SELECT {columns} FROM {rows} LEFT JOIN {volumes} ON {GROUP_KEY} = {key} AND {VOLUME} > 1"
+    is_shared = f"{GROUP_KEY} = {key} AND {VOLUME} > 1"
+    return f"SELECT {columns} FROM {rows} LEFT JOIN {volumes} ON {is_shared}"
 
 
 def _files(warehouse: Warehouse, table: StoredTable) -> str:

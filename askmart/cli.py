@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = argparse.ArgumentParser(add_help=False, parents=[stored])
     querying.add_argument(
         "--output",
-        help=f"new Parquet folder for the whole result; else the first {_SHOWN_ROWS} rows are shown",
+        help=f"new Parquet folder for the whole result; else only {_SHOWN_ROWS} rows are shown",
     )
     loading = argparse.ArgumentParser(add_help=False, parents=[stored])
     loading.add_argument("--source", required=True, help="folder of raw tables, or catalog:NAME")

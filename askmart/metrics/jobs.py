@@ -30,7 +30,9 @@ def metric_query(spark: SparkSession, source_dir: str, **request) -> DataFrame:
     return query_metrics(Warehouse(spark, source_dir), **(request or _QUARTERLY_OVERVIEW))
 
 
-def top_tags(spark: SparkSession, source_dir: str, min_questions: int = MIN_TAG_QUESTIONS) -> DataFrame:
+def top_tags(
+    spark: SparkSession, source_dir: str, min_questions: int = MIN_TAG_QUESTIONS
+) -> DataFrame:
     """The ten best acceptance rates among tags that the catalog counts over ``min_questions``."""
     return saved.top_tags(min_questions).run(Warehouse(spark, source_dir))
 

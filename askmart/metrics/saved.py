@@ -65,6 +65,7 @@ def top_tag_combinations(
 def by_year(metrics: Sequence[str], tags: Sequence[str] = COMPARED_TAGS) -> SavedQuery:
     """Metrics by year and tag, for the questions that carry just one of ``tags``."""
     quoted = ["'" + tag.replace("\\", "\\\\").replace("'", "\\'") + "'" for tag in tags]
+    listed = ", ".join(quoted) or "NULL"
     return SavedQuery(
         metrics=metrics,
         group_by={
@@ -72,7 +73,7 @@ def by_year(metrics: Sequence[str], tags: Sequence[str] = COMPARED_TAGS) -> Save
             "metric_time__year": "metric_year",
             "question__tag_count": "tag_count",
         },
-        where=f"question__tag_count = 1 AND question__tags_group IN ({', '.join(quoted) or 'NULL'})",
+        where=f"question__tag_count = 1 AND question__tags_group IN ({listed})",
         order_by=("metric_time__year",),
     )
 

@@ -84,8 +84,9 @@ def tag_day_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def volume_changes(dimension: DataFrame, new_rows: DataFrame) -> DataFrame:
     """By how much merging rows into the dimension changes the volume of each tag group."""
     replaced = dimension.join(new_rows.select("question_id"), "question_id", "left_semi")
-    moves = [rows.select("tags_group", F.lit(step).alias("step")) for rows, step in ((new_rows, 1), (replaced, -1))]
-    return questions.group_volumes(union_all(moves), F.col("step")).where(F.col(questions.VOLUME) != 0)
+    moves = [new_rows.withColumn("step", F.lit(1)), replaced.withColumn("step", F.lit(-1))]
+    changes = questions.group_volumes(union_all(moves), F.col("step"))
+    return changes.where(F.col(questions.VOLUME) != 0)
 
 
 def _fact_rows(_stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def with_group_volume(questions: DataFrame, volumes: DataFrame | None = None) ->
     is_shared = F.col(VOLUME) > 1
     if volumes is None:
         volumes = materialize(group_volumes(questions).where(is_shared))
-    joined = lookup(_keyed(questions), volumes.where(is_shared), GROUP_KEY, "question_id", sizes=VOLUME)
+    shared = volumes.where(is_shared)
+    joined = lookup(_keyed(questions), shared, GROUP_KEY, "question_id", sizes=VOLUME)
     return joined.fillna(1, VOLUME).drop(GROUP_KEY)
 
 

@@ -76,7 +76,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
 
     def pass_on(inflow: DataFrame) -> DataFrame:
         sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
-        arriving = shares.join(sent, salting.join_keys, "left").groupBy(F.col("target").alias("node"))
+        target = F.col("target").alias("node")
+        arriving = shares.join(sent, salting.join_keys, "left").groupBy(target)
         return arriving.agg(F.sum(F.col("share") * rank(inflow)).alias("inflow"))
 
     try:

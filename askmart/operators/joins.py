@@ -34,7 +34,8 @@ def lookup(
         raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
     if fits_broadcast(dimension):
         return rows.join(dimension, key, how)
-    hot = hottest(dimension, key, sizes) if sizes else hot_keys(rows if probe is None else probe, key)
+    probe = rows if probe is None else probe
+    hot = hottest(dimension, key, sizes) if sizes else hot_keys(probe, key)
     salting = Salting.of_sizes(rows.sparkSession, key, hot)
     scattered = salting.scatter(rows, row_id)
     return scattered.join(salting.replicate(dimension), salting.join_keys, how).drop(SALT)

@@ -64,7 +64,9 @@ def stream_answer_ingest(
         return run_stream(answers, summary, store, pace)
 
 
-def _classify(batch: DataFrame, fails: Column, questions: DataFrame, owners: DataFrame) -> DataFrame:
+def _classify(
+    batch: DataFrame, fails: Column, questions: DataFrame, owners: DataFrame
+) -> DataFrame:
     """Each answer of a batch once, with its month, outcome and number of copies."""
     month = period_start("creation_date", "month").alias("creation_month")
     keys = ["answer_id", "question_id", "owner_user_id", month, fails.alias("fails")]
@@ -111,7 +113,8 @@ def stream_first_day_answers(
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
     asked = warehouse.table("question_times", LIVE, partitioning=BY_CREATION)
-    answered = warehouse.table("answer_times", LIVE, partitioning=BY_CREATION._replace(is_scattered=True))
+    after_shuffle = BY_CREATION._replace(is_scattered=True)
+    answered = warehouse.table("answer_times", LIVE, partitioning=after_shuffle)
     by_asking = Partitioning(PERIOD, "asked_at", is_scattered=True)
     matches = warehouse.table(
         "first_day_answers", LIVE, key=["question_id", "asked_at"], partitioning=by_asking

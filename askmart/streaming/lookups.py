@@ -23,6 +23,7 @@ def rows_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
         bounds = [F.min(key), F.max(key)]
         lowest, highest = ids.agg(*map(F.zeroifnull, bounds)).first()
         cell = quotient(F.col(key), (highest - lowest) // _ID_RANGES + 1)
-        ranges = [F.col(key).between(low, high) for _, low, high in ids.groupBy(cell).agg(*bounds).collect()]
+        cells = ids.groupBy(cell).agg(*bounds).collect()
+        ranges = [F.col(key).between(low, high) for _, low, high in cells]
         table = table.where(reduce(operator.or_, ranges, F.lit(False)))
     return table.join(ids.distinct(), key)

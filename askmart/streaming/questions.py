@@ -47,7 +47,9 @@ def stream_question_upsert(
     change that arrives later neither overwrites nor revives it.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    current = warehouse.table("current_questions", LIVE, key=["question_id"], partitioning=BY_CREATION)
+    current = warehouse.table(
+        "current_questions", LIVE, key=["question_id"], partitioning=BY_CREATION
+    )
     if not current.exists():
         snapshot = warehouse["stg_questions"].withColumn("change_id", F.lit(None).cast("long"))
         current.replace(snapshot.select(*_CURRENT_COLUMNS))

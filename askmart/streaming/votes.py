@@ -29,7 +29,8 @@ def stream_vote_velocity(
     index = post_index(warehouse["stg_questions"], warehouse["stg_answers"])
 
     def store(batch: DataFrame, label: str) -> None:
-        with materialized(votes_per_question_day(batch, rows_for(batch, posts, "post_id"))) as counts:
+        voted_on = rows_for(batch, posts, "post_id")
+        with materialized(votes_per_question_day(batch, voted_on)) as counts:
             velocity.add(counts, label)
 
     votes = staging.stg_votes(pace.read(warehouse, "post_votes"))

@@ -53,10 +53,11 @@ def test_a_ranking_publishes_only_its_ranked_rows_in_order(spark, data_root, nam
     assert_same_rows(published, expected)
 
 
-def test_the_catalog_builds_only_what_is_missing_and_describes_every_column(spark, small_dir, tmp_path):
+def test_the_catalog_builds_only_what_is_missing_and_lists_all_columns(spark, small_dir, tmp_path):
     fact_question(spark, small_dir, str(tmp_path))
     files = data_files(tmp_path)
-    described = {row[:3]: row[3:] for row in warehouse_catalog(spark, small_dir, str(tmp_path)).collect()}
+    columns = warehouse_catalog(spark, small_dir, str(tmp_path))
+    described = {row[:3]: row[3:] for row in columns.collect()}
     assert files <= data_files(tmp_path)
 
     raw = Warehouse(spark, small_dir)

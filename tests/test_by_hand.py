@@ -21,7 +21,10 @@ EDITED = question(3, "PYTHON", "2020-01-03", "2022-07-01", title="New", body="<p
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows by column name, with the texts in ``creation_date`` read as times."""
     named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return [row | {"creation_date": at(time)} if (time := row.get("creation_date")) else row for row in named]
+    for row in named:
+        if row.get("creation_date"):
+            row["creation_date"] = at(row["creation_date"])
+    return named
 
 
 TABLES = {
@@ -154,7 +157,11 @@ EXPECTED = {
     analyses.frequent_tag_sets: (
         "true",
         "tag_set questions support acceptance_rate",
-        [("python", 5, 5 / 9, 0.4), ("pandas", 3, 1 / 3, 1 / 3), ("pandas|python", 3, 1 / 3, 1 / 3)],
+        [
+            ("python", 5, 5 / 9, 0.4),
+            ("pandas", 3, 1 / 3, 1 / 3),
+            ("pandas|python", 3, 1 / 3, 1 / 3),
+        ],
     ),
     analyses.answer_count_reconciliation: (
         "true",
@@ -304,7 +311,8 @@ def test_rows_arrive_in_their_order(spark, forum, job, column, values):
 
 def test_jobs_take_their_tags_years_and_thresholds(spark, forum):
     for tags in (["dbt"], ["dbt", "it's \\"]):
-        assert [row.tags_group for row in metrics.yearly_acceptance(spark, forum, tags).collect()] == ["dbt"]
+        (row,) = metrics.yearly_acceptance(spark, forum, tags).collect()
+        assert row.tags_group == "dbt"
     assert reports.yoy_answer_ratio(spark, forum, tags=["python"], years_back=3).count() == 1
     assert reports.tag_performance(spark, forum, min_questions=2).dropna().count() == 2
 

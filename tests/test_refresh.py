@@ -117,7 +117,7 @@ def test_the_tag_fact_equals_a_rebuild_after_each_refresh(spark, source, tmp_pat
     assert_matches_spec(Warehouse.open(spark, output)["fact_tag_daily"], source, "fact_tag_daily")
 
 
-def test_the_tag_fact_follows_the_snapshot_and_the_catalog_also_after_a_stop(spark, source, tmp_path):
+def test_the_tag_fact_follows_snapshot_and_catalog_also_after_a_stop(spark, source, tmp_path):
     output = str(tmp_path / "out")
     refresh.refresh_fact_tag_daily(spark, source, output)
     untouched = data_files(f"{output}/marts/fact_tag_daily/period=2020")
@@ -204,7 +204,8 @@ def test_checks_change_nothing_and_a_republished_model_catches_up_alone(spark, s
     output = str(tmp_path / "out")
     log = rows_of(refresh.warehouse_daily_refresh(spark, source, output))
     files = data_files(output)
-    for check in (quality.check_fact_question, quality.check_dim_question, quality.check_canonical_tags):
+    checks = (quality.check_fact_question, quality.check_dim_question, quality.check_canonical_tags)
+    for check in checks:
         check(spark, source, output)
     assert data_files(output) == files
 
@@ -222,7 +223,7 @@ def test_a_daily_refresh_after_a_full_one_revives_no_question(spark, source, tmp
     assert data_files(tmp_path / "out/marts") == files
 
 
-def test_volumes_are_true_after_a_stop_between_the_dimension_and_its_volumes(spark, source, tmp_path):
+def test_volumes_are_true_after_a_stop_before_they_are_published(spark, source, tmp_path):
     output = str(tmp_path / "out")
     # The build publishes three tables, and the refresh then the mapping and the dimension.
     with stopping(StoredTable, "publish", after=5), pytest.raises(Stopped):
@@ -250,13 +251,15 @@ def test_the_daily_cycle_checks_each_load_once_and_staging_follows_it(spark, tmp
 
     assert len({row[:4] for row in report}) == len(report) == 2 * 127
     failing = [row for row in report if row.status != "pass"]
-    assert sorted((r.load_date.day, r.model, r.subject, r.failures, r.model_rows) for r in failing) == [
+    found = [(r.load_date.day, r.model, r.subject, r.failures, r.model_rows) for r in failing]
+    assert sorted(found) == [
         (1, "fact_question", "view_count", 1, 6),
         (1, "fact_tag_daily", "total_views", 1, 6),
         (1, "stg_questions", "view_count", 1, 5),
     ]
     stored = Warehouse.open(spark, output)
-    assert column_by(stored["stg_questions"], "question_id", "view_count") == dict.fromkeys([3, 4, 5, 20], 10)
+    views = column_by(stored["stg_questions"], "question_id", "view_count")
+    assert views == dict.fromkeys([3, 4, 5, 20], 10)
     assert max(stored["time_spine"].collect()).date_day == date(2023, 7, 2)
 
     files = data_files(output)

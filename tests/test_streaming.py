@@ -80,7 +80,8 @@ def test_each_answer_is_stored_once_and_a_bad_one_with_its_failed_checks(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [answers.stream_answer_ingest, answers.stream_first_day_answers, votes.stream_vote_velocity]
+    "job",
+    [answers.stream_answer_ingest, answers.stream_first_day_answers, votes.stream_vote_velocity],
 )
 def test_a_batch_neither_reads_nor_writes_the_partitions_of_other_years(spark, tmp_path, job):
     years = range(2010, 2016)
