@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,7 +95,7 @@ class Warehouse:
     def snapshot_mark(self) -> str:
         """A text that changes when the files of the raw questions do."""
         snapshot = self.source("posts_questions")
-        names = self.spark._jvm.java.util.Arrays.hashCode(snapshot._jdf.inputFiles())
+        names = sha256("\n".join(sorted(snapshot.inputFiles())).encode()).hexdigest()
         return f"{input_bytes(snapshot)} bytes in files {names}"
 
     def table(self, name: str, layer: str | None = None, **layout) -> StoredTable:
@@ -168,13 +169,17 @@ class Warehouse:
         for name in names:
             self[name].createOrReplaceTempView(name)
 
-    def current_questions(self, columns: Sequence[str], loaded_by: date | None = None) -> DataFrame:
-        """Staged questions after all changes, or those loaded by a day: the id and ``columns``."""
+    def question_versions(
+        self, columns: Sequence[str], loaded_by: date | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The staged snapshot's id and ``columns``, and all changes or those loaded by a day."""
         snapshot = self._derive("stg_questions").select(*dict.fromkeys(["question_id", *columns]))
         changes = self._derive("stg_changes")
-        if loaded_by is not None:
-            changes = changes.where(F.col("load_date") <= loaded_by)
-        return incremental.current_questions(snapshot, changes)
+        return snapshot, changes.where(F.col("load_date") <= loaded_by) if loaded_by else changes
+
+    def current_questions(self, columns: Sequence[str], loaded_by: date | None = None) -> DataFrame:
+        """The newest of each question's ``question_versions``, unless that deletes it."""
+        return incremental.current_questions(*self.question_versions(columns, loaded_by))
 
     def question_star(self, columns: Collection[str], keep_unmatched: bool = False) -> DataFrame:
         """The question fact together with the named columns of its dimension.
