@@ -93,7 +93,8 @@ def _stretches(lines: list[Line], lengths: list[int], window: int) -> list[_Stre
         if has_text:
             filled = [at for at in places if lengths[at]]
             peak, chars = max(sums[at] for at in filled), sum(lengths[at] for at in filled)
-            stretches.append(_Stretch([lines[at] for at in filled], peak, chars))
+            between = [line for line in lines[filled[0] : filled[-1] + 1] if line.text]
+            stretches.append(_Stretch(between, peak, chars))
     return stretches
 
 

@@ -71,6 +71,7 @@ def test_only_the_article_is_kept(layout):
         ('<script>s = "</p><p>no"</script><style>p{}</style><!-- <p>no</p> -->yes', "yes"),
         ('<p title="a > b">1 < 2</p><p hidden>no</p><p style="display: none">no</p>', "1 < 2"),
         ('<p>See <a href="/x">this</a> for much more.</p>', "See this for much more."),
+        ('<p>Before</p><p><a href="/x">link</a></p><p>after</p>', "Before link after"),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table>", "a b c d"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("plain text <p", "plain text"),
