@@ -81,10 +81,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The other columns in one struct, where no operator's result can clash with their names."""
-    others = [docs[at] for at, name in enumerate(docs.columns) if name != "text"]
-    return docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
 
 
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
-    flat = rows.select("text", "others.*")
-    return flat.select([flat[flat.columns.index(name)] for name in like.columns])
+    columns = [F.col("text") if name == "text" else F.col("others")[name] for name in like.columns]
+    return rows.select(columns).toDF(*like.columns)
