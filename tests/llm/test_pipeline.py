@@ -28,7 +28,7 @@ def corpus(spark, tmp_path_factory):
     languages = {at: "or" if at in CLEAN and at % 2 else "ka" for at in labelled}
     rows = [(at, text, languages.get(at), None, None) for at, text in texts.items()]
     rows += [rows[5], (None, prose(RNG, 50), "ka", None, None)]
-    names = ("score", "rejected", "kept", "matches", "contaminated", "copies", "others", "slot")
+    names = ("score", "rejected", "kept", "matches", "contaminated", "copies", "others", "a.b")
     labels = [(at, int(at not in SPAM), int(at in RUDE)) for at in CLEAN | SPAM | RUDE]
     tables = {
         "documents": with_clashing(table(spark, DOCUMENTS, rows), *names),
