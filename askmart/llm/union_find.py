@@ -1,6 +1,8 @@
 """Grouping linked documents by union-find within partitions."""
 
 import math
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,14 +34,15 @@ class UnionFind:
         return low != high
 
 
-def smallest_reachable(links: DataFrame, store: Store, links_per_task: int = 250_000) -> DataFrame:
+def smallest_reachable(links: DataFrame, store: Store, links_at_once: int = 250_000) -> DataFrame:
     """Each ``doc_id`` in stored links ``(a, b)``, and as its ``component`` the smallest it reaches.
 
-    Each task runs union-find over one range of the links. A document that two tasks name
-    differently *bridges* their sets, and the much smaller graph of bridges is contracted in turn.
+    Union-find runs over runs of about ``links_at_once`` links, where they lie. A document that two
+    runs name differently *bridges* their sets, and the smaller graph of bridges is then contracted.
     """
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
-    local = links.repartitionByRange(tasks, "a", "b").mapInArrow(_roots, "doc_id long, root long")
+    tasks = max(math.ceil(links.count() / links_at_once), 1)
+    roots = partial(_roots, links_at_once=links_at_once)
+    local = links.coalesce(tasks).mapInArrow(roots, "doc_id long, root long")
     names = [F.min("root").alias("root"), F.collect_set("root").alias("roots")]
     named = store(local.groupBy("doc_id").agg(*names))
     bridges = named.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a != b")
@@ -52,11 +55,11 @@ def smallest_reachable(links: DataFrame, store: Store, links_per_task: int = 250
     return store(renamed.select("doc_id", F.coalesce("smallest", "root").alias("component")))
 
 
-def _roots(batches: Batches) -> Batches:
-    sets = UnionFind()
-    for batch in batches:
-        for a, b in zip(batch["a"].to_numpy().tolist(), batch["b"].to_numpy().tolist()):
+def _roots(batches: Batches, links_at_once: int) -> Batches:
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
+    while run := list(islice(links, links_at_once)):
+        sets = UnionFind()
+        for a, b in run:
             sets.union(a, b)
-    nodes = list(sets.parents)
-    if nodes:
+        nodes = list(sets.parents)
         yield pa.record_batch({"doc_id": nodes, "root": [sets.find(node) for node in nodes]})

@@ -61,7 +61,7 @@ def test_union_find_joins_chains_and_stars_across_tasks(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
     links = [*zip(chain, chain[1:]), *[(1_200, leaf) for leaf in range(1_000, 1_200)]]
     frame = table(spark, "a long, b long", links)
-    found = smallest_reachable(frame, materialize, links_per_task=90)
+    found = smallest_reachable(frame, materialize, links_at_once=90)
     expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(1_000, 1_201), 1_000)
     assert column_by(found, "doc_id", "component") == expected
 
