@@ -16,7 +16,7 @@ needs it, however many pairs it is part of there.
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -34,9 +34,12 @@ from askmart.operators.joins import lookup, union_all
 from askmart.sources.files import Store, materialize, scratch_tables
 
 _PIVOTS_PER_DOCUMENT = 3
-# Pivot rounds go on while a family has more chunks of outsiders than this, and each round leaves
-# at most this share of those outsiders.
-_CROWDED_CHUNKS = 8
+_PARTNERS_AT_ONCE = 16
+
+# New pivots are drawn while the comparisons left would fill this many tiles and cost this many per
+# document, and as long as each draw leaves at most this share of them.
+_FEW_TILES = 256
+_FEW_PER_DOCUMENT = 64
 _WORTHWHILE_SHARE = 0.75
 
 
@@ -123,20 +126,20 @@ def _link(
     members: DataFrame, texts: DataFrame, similarity: Similarity, chunk: int, store: Store
 ) -> DataFrame:
     """The ``component`` of every ``doc_id`` that has a confirmed link."""
-    links, crowded = [], math.inf
+    links, left = [], math.inf
     for attempt in count():
         links.append(store(_confirm(_pivot_tiles(members, chunk, store), texts, similarity)))
         components = smallest_reachable(union_all(links), store)
         members = _divided_buckets(members, components, attempt, store)
-        relatives, families = _families(members, chunk, store)
-        outer = F.col("outer_chunks")
-        still_crowded = F.sum(F.when(outer > _CROWDED_CHUNKS, outer).otherwise(0))
-        before, crowded = crowded, families.agg(still_crowded).first()[0]
-        if crowded is None:
+        relatives, families = _families(members, store)
+        size, before = F.col("size").cast("double"), left
+        left, documents = families.agg(F.sum(size * F.col("outsiders")), F.sum(size)).first()
+        if left is None:
             return components
-        if not 0 < crowded <= _WORTHWHILE_SHARE * before:
+        few = max(_FEW_TILES * chunk**2, _FEW_PER_DOCUMENT * documents)
+        if not few < left <= _WORTHWHILE_SHARE * before:
             break
-    links.append(store(_confirm(_outsider_tiles(relatives, families), texts, similarity)))
+    links.append(store(_confirm(_outsider_tiles(relatives, families, chunk), texts, similarity)))
     return smallest_reachable(union_all(links), store)
 
 
@@ -186,7 +189,7 @@ def _pivot_tiles(members: DataFrame, chunk: int, store: Store) -> DataFrame:
     askers = apart.groupBy("doc_id", "component").agg(foremost.alias("pivots"))
     askers = store(askers.withColumn("family", F.col("pivots")[0]["doc_id"]))
     sizes = store(askers.groupBy("family").agg(F.ceil(F.count("*") / chunk).alias("chunks")))
-    tile = F.xxhash64("family", _chunk_of("chunks"))
+    tile = F.xxhash64("family", _chunk_of(F.col("chunks")))
     askers = lookup(askers, sizes, "family", "doc_id").withColumn("tile", tile)
 
     pivots = askers.select("tile", F.inline("pivots")).drop("priority").distinct()
@@ -194,25 +197,25 @@ def _pivot_tiles(members: DataFrame, chunk: int, store: Store) -> DataFrame:
     return union_all([asking, pivots.withColumn("answers", F.array("doc_id"))])
 
 
-def _families(members: DataFrame, chunk: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each family's documents with their buckets, and into how many chunks each family is cut."""
+def _families(members: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each family's documents with their buckets, and each family's size and outsiders."""
     buckets = F.collect_list("bucket").alias("buckets")
     relatives = store(members.groupBy("family", "doc_id", "component").agg(buckets))
     families = relatives.groupBy("family").agg(
-        F.ceil(F.count("*") / chunk).alias("chunks"),
-        F.ceil(F.count_if(F.col("component") != F.col("family")) / chunk).alias("outer_chunks"),
+        F.count("*").alias("size"),
+        F.count_if(F.col("component") != F.col("family")).alias("outsiders"),
     )
     return relatives, store(families)
 
 
-def _outsider_tiles(relatives: DataFrame, families: DataFrame) -> DataFrame:
+def _outsider_tiles(relatives: DataFrame, families: DataFrame, chunk: int) -> DataFrame:
     """Tiles that pair a family's first chunks, which hold its outsiders, with all its chunks."""
     is_outsider, own, other = F.col("component") != F.col("family"), F.col("own"), F.col("other")
-    chunk = F.when(is_outsider, _chunk_of("outer_chunks")).otherwise(_chunk_of("chunks"))
-    partners = F.when(is_outsider, F.col("chunks")).otherwise(F.col("outer_chunks"))
+    chunks, first_chunks = (F.ceil(F.col(name) / chunk) for name in ("size", "outsiders"))
+    partners = F.when(is_outsider, chunks).otherwise(first_chunks)
     placed = (
         lookup(relatives, families, "family", "doc_id")
-        .withColumn("own", chunk)
+        .withColumn("own", _chunk_of(F.when(is_outsider, first_chunks).otherwise(chunks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
 
@@ -228,8 +231,8 @@ def _outsider_tiles(relatives: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_of(chunks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(chunks))
+def _chunk_of(chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), chunks)
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -259,15 +262,15 @@ def _links_in_tile(tile: Iterable[tuple], percent: int) -> Iterator[tuple[int, i
     groups, answering = UnionFind(), defaultdict(list)
     components, sets = [], []
     for _, component, asks, answers, shingles in tile:
-        own, size = groups.find(component), len(shingles)
-        partners = [
+        size = len(shingles)
+        # Evaluated lazily, so that one link to a component spares comparing with the rest of it.
+        apart = (
             at
             for at in set(chain.from_iterable(answering.get(key, ()) for key in asks or ()))
-            if percent * size <= 100 * len(sets[at])
-            and percent * len(sets[at]) <= 100 * size
-            and groups.find(components[at]) != own
-        ]
-        if partners:
+            if percent * max(size, len(sets[at])) <= 100 * min(size, len(sets[at]))
+            and groups.find(components[at]) != groups.find(component)
+        )
+        while partners := list(islice(apart, _PARTNERS_AT_ONCE)):
             for found in _similar(shingles, [sets[at] for at in partners], percent):
                 if groups.union(other := components[partners[found]], component):
                     yield other, component
