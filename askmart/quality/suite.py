@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from askmart.functions.tags import TAG_GROUP_PATTERN, TAG_NAME_PATTERN
 from askmart.functions.times import FORUM_START
 from askmart.models.calendar import FIRST_DAY
-from askmart.operators.joins import union_all
 from askmart.quality.checks import (
     ERROR,
     WARN,
@@ -24,9 +23,13 @@ from askmart.quality.checks import (
     same_row_count,
     unique,
 )
-from askmart.sources.files import materialized
+from askmart.session import concurrently, small_frame
 from askmart.warehouse import AUDIT, Warehouse
 
+_REPORT_SCHEMA = (
+    "model STRING, kind STRING, subject STRING, severity STRING, failures BIGINT, status STRING"
+)
+
 # The invariants between a tag-day's measures, by the name of their breach: subject and condition.
 TAG_DAY_INVARIANTS = {
     "accepted_exceeds_total": (
@@ -195,11 +198,18 @@ def check_model(warehouse: Warehouse, model: str) -> DataFrame:
     return _report(warehouse, model, SUITE[model](warehouse))
 
 
-def run_suite(warehouse: Warehouse) -> DataFrame:
-    """The report of every model's checks, and of the reconciliation of the two stars."""
+def run_suite(warehouse: Warehouse) -> list[dict]:
+    """The report of every model's checks, and of the reconciliation of the two stars.
+
+    Each model is a query of its own, as Spark plans a large union anew after every stage.
+    """
     across_stars = [covers_single_tag_questions(warehouse.own_rows("dim_question"))]
-    reports = [check_model(warehouse, model) for model in SUITE]
-    return union_all([*reports, _report(warehouse, "fact_tag_daily", across_stars)])
+
+    def report(model: str) -> list[dict]:
+        checks = SUITE[model](warehouse) + (across_stars if model == "fact_tag_daily" else [])
+        return [row.asDict() for row in _report(warehouse, model, checks).collect()]
+
+    return [row for rows in concurrently(warehouse.spark, report, SUITE) for row in rows]
 
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -207,10 +217,10 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
 
     Its ``run_status`` is ``failed`` if any check is in error. Warnings leave it ``passed``.
     """
-    table = warehouse.table("check_results", AUDIT)
-    with materialized(run_suite(warehouse)) as results:
-        status = "passed" if results.where(F.col("status") == ERROR).isEmpty() else "failed"
-        table.replace(results.withColumn("run_status", F.lit(status)).coalesce(1))
+    results, table = run_suite(warehouse), warehouse.table("check_results", AUDIT)
+    status = "failed" if any(row["status"] == ERROR for row in results) else "passed"
+    report = small_frame(warehouse.spark, results, _REPORT_SCHEMA)
+    table.replace(report.withColumn("run_status", F.lit(status)))
     return table.read()
 
 

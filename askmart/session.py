@@ -1,11 +1,13 @@
 """Starting a Spark session, and keeping it busy."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # No result depends on these settings. They give readable times, stored times that Parquet can
 # skip row groups on, and skew handling also for joins that feed an aggregate.
@@ -30,6 +32,11 @@ def start_session(name: str = "askmart", settings: Mapping[str, str] | None = No
     return spark
 
 
+def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows as a constant in the plan, which no Python worker is needed to read."""
+    return spark.tvf.inline(F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>"))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

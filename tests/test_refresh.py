@@ -267,6 +267,26 @@ def test_the_daily_cycle_checks_each_load_once_and_staging_follows_it(spark, tmp
     assert data_files(output) == files
 
 
+@pytest.mark.usefixtures("tiny_pieces")
+def test_the_history_equals_a_replay_of_every_question(spark, any_forum):
+    changes = {row["change_id"]: row for row in raw_rows(any_forum, "question_changes")}
+    expected, current, versions = [], {}, Counter()
+    for row in raw_rows(any_forum, "posts_questions") + [changes[id_] for id_ in sorted(changes)]:
+        pieces = sorted(filter(None, (row["tags"] or "").lower().split("|")))
+        tracked = {name: row[name] for name in ("title", "owner_user_id", "accepted_answer_id")}
+        tracked |= {"question_id": row["id"], "tags_group": "|".join(pieces) or None}
+        held, load = current.get(row["id"]), row.get("load_date")
+        if held and (row.get("is_deleted") or not tracked.items() <= held.items()):
+            current.pop(row["id"]).update(valid_to=load, is_current=False)
+        if row["id"] not in current and not row.get("is_deleted"):
+            versions[row["id"]] += 1
+            validity = {"valid_from": load, "valid_to": None, "is_current": True}
+            current[row["id"]] = tracked | validity | {"version": versions[row["id"]]}
+            expected.append(current[row["id"]])
+    assert_same_rows(rows_of(build.dim_question_history(spark, any_forum)), expected)
+
+
 def test_without_loads_the_models_are_built_and_the_log_is_empty(spark, small_dir, tmp_path):
     assert refresh.warehouse_daily_refresh(spark, small_dir, str(tmp_path)).isEmpty()
     assert Warehouse.open(spark, str(tmp_path))["dim_question"].count() == len(QUESTIONS)
+    assert warehouse_refresh_and_check(spark, small_dir, str(tmp_path)).isEmpty()
