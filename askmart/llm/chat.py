@@ -32,6 +32,7 @@ def chat_windows(
     time. A null role or text is empty, and null ids form one conversation. The first system turn
     opens every window after its own. No turn is ever cut: one that does not fit the budget gets a
     window to itself. A conversation of any length is spread over tasks; no rows give no windows.
+    Other columns are ignored.
 
     Args:
         budget: the most tokens in a window, with the template's own.

@@ -70,6 +70,7 @@ def domain_posteriors(
     """The ``carry`` columns of every row, its ``n_tokens`` and its ``posteriors``, in model order.
 
     A null text is an empty one. Texts of any length are read whole, and nothing is shuffled.
+    Every row gives one row, and other columns are ignored.
     """
     rows = _with_features(on_all_cores(docs.select(*dict.fromkeys([*carry, "text"]))))
     scored = rows.select(*carry, "n_tokens", _scores(model).alias("scores"))

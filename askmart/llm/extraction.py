@@ -47,7 +47,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space. A null, empty or textless page gives the empty text. Pages of any length
     are read whole, each row on its own, so repeated rows stay and nothing is shuffled. Of two
-    equally long stretches the earlier one counts as the article.
+    equally long stretches the earlier one counts as the article. No pages give no rows. Other
+    columns are ignored, and a carried one gives way to a result of its name.
 
     Args:
         window: how many consecutive lines are summed; as many blank lines are a dive.

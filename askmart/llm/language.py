@@ -98,7 +98,8 @@ def identify_languages(
         rejected: whether the distance exceeds ``max_distance``.
 
     A text that is null or has no letter, and any text if the model has no language, is ``und``
-    with score 0 and is rejected. Rows are judged one by one, so repeated rows stay.
+    with score 0 and is rejected. Rows are judged one by one, so repeated rows stay and an empty
+    table gives none. Other columns are ignored, and a carried one gives way to a result's name.
     """
     shared = docs.sparkSession.sparkContext.broadcast((*model, _highest_cosines(model.centroids)))
 

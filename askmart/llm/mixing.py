@@ -51,7 +51,8 @@ def fit_rates(
     ``copies`` rounds the rate up or down by a hash of the id, so that it equals the rate on
     average. Rows with equal posteriors, repeated ones among them, get equal rates. A row whose
     tokens are 0 or null, or whose posteriors are null, gets rate 0. Where no rates reach the
-    targets, the closest mix is returned and a warning is logged. An empty table stays empty.
+    targets, the closest mix is returned and a warning is logged. An empty table stays empty. Other
+    columns stay, unless they have the name of a result.
 
     Args:
         weights: the target share of each domain, in the order of the posteriors, at any scale.

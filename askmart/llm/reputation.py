@@ -38,7 +38,8 @@ def judge_urls(
 
     ``outcomes`` (``page_id``, ``is_bad``) labels some pages. Null labels and those of unknown pages
     are ignored, and a page with several is bad if any is. Without labels, only rules block. A URL
-    that is null or has no ``://`` has the empty host and path. Repeated pages stay.
+    that is null or has no ``://`` has the empty host and path. One of any length is parsed whole.
+    Repeated pages stay, no pages give no rows, and other columns are ignored.
     """
     url = F.col("url")
     parts = [urls.host_of(url).alias("host"), urls.path_of(url).alias("path")]

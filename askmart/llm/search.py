@@ -27,7 +27,8 @@ _QUERIES_AT_ONCE = 8
 def quantise(embeddings: DataFrame, scale: float = 64.0) -> DataFrame:
     """``vec_id`` and ``vector``, each component x of ``embedding`` turned into floor(scale * x).
 
-    A row is left out if its id or vector is null, or if a component is null or not finite.
+    A row is left out if its id or vector is null, or if a component is null or not finite. Other
+    columns are ignored, whatever their names.
     """
     components = F.col("embedding").cast("array<double>")
     is_finite = F.forall(components, lambda x: F.abs(x) < math.inf)

@@ -56,7 +56,8 @@ def write_training_shards(
     A null or empty text adds nothing, a repeated row is written each time, and a long text runs
     through as many sequences as it needs. The stream's last sequence is filled up with end-of-text
     tokens. No rows give a manifest and no shard. A stopped run can be repeated into the same
-    folder, but a finished one is never written over.
+    folder, but a finished one is never written over. Rows with a null or repeated id are ordered by
+    their content, and other columns are ignored.
 
     Args:
         folder: a location that PyArrow can reach from every executor.

@@ -32,7 +32,8 @@ def build_trees(
     """Per document: ``doc_id``, ``text``, ``n_tokens``, ``char_sums`` and ``token_sums``.
 
     A null text is the empty text, with no tokens. The names of special tokens are ordinary text.
-    Segments are about ``segment_chars`` long, or longer where the text has no white space.
+    Segments are about ``segment_chars`` long, or longer where the text has no white space. Texts
+    of any length are counted whole. Every row gives one row, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -55,7 +56,8 @@ def apply_edits(
     the order of their values, and a repeated edit row counts once. Edits without a document are
     ignored. Rows of ``trees`` that share an id each get its edits; a null id gets none.
 
-    A document's edits stream past its tree, so there may be any number of them.
+    A document's edits stream past its tree, so there may be any number of them. Without edits the
+    trees stay as they are, and without trees there are no rows. Other columns are ignored.
     """
     shared = trees.sparkSession.sparkContext.broadcast(tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(_EDITED_SCHEMA))
