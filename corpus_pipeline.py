@@ -1,7 +1,9 @@
 """From raw documents to training shards: language filter, deduplication, decontamination, mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return the columns that they were given.
+source tables. All but the last return the columns that they were given, whatever their names. Each
+reads its texts whole, passes an empty table on, and lets nulls in other columns through. Repeated
+rows are reduced to one by the deduplication, and only the mix repeats a row again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
