@@ -70,7 +70,8 @@ def near_duplicate_groups(
     Texts of any length are used whole, and shingles are compared by 64-bit hashes.
 
     Rows without an id are left out. Rows that share an id must be copies, and each gets the same
-    result. A tile holds about two chunks of ``docs_per_chunk``, which affects only the speed.
+    result. An empty table gives no rows, and other columns are ignored. A tile holds about two
+    chunks of ``docs_per_chunk``, which affects only the speed.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     with freeing_shuffles(docs.sparkSession), scratch_tables() as store:
@@ -189,7 +190,7 @@ def _pivot_tiles(members: DataFrame, chunk: int, store: Store) -> DataFrame:
     askers = apart.groupBy("doc_id", "component").agg(foremost.alias("pivots"))
     askers = store(askers.withColumn("family", F.col("pivots")[0]["doc_id"]))
     sizes = store(askers.groupBy("family").agg(F.ceil(F.count("*") / chunk).alias("chunks")))
-    tile = F.xxhash64("family", _chunk_of(F.col("chunks")))
+    tile = _tile(_chunk_of(F.col("chunks")))
     askers = lookup(askers, sizes, "family", "doc_id").withColumn("tile", tile)
 
     pivots = askers.select("tile", F.inline("pivots")).drop("priority").distinct()
@@ -223,7 +224,7 @@ def _outsider_tiles(relatives: DataFrame, families: DataFrame, chunk: int) -> Da
         return F.transform("buckets", lambda bucket: bucket.bitwiseXOR(side))
 
     return placed.select(
-        F.xxhash64("family", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        _tile(F.least(own, other) * chunks + F.greatest(own, other)).alias("tile"),
         "doc_id",
         "component",
         F.when(is_outsider, buckets_in(other)).alias("asks"),
@@ -235,6 +236,11 @@ def _chunk_of(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), chunks)
 
 
+def _tile(number: Column) -> Column:
+    """A family's tiles have consecutive ids, and so are dealt to the tasks in turn."""
+    return F.shiftrightunsigned(F.xxhash64("family"), 2) + number
+
+
 def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between components, from the similar pairs of documents in each tile.
 
@@ -252,7 +258,8 @@ def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         links = [link for _, tile in tiles for link in _links_in_tile(tile, similarity.percent)]
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    filled = tiles.join(texts, "doc_id").repartition("tile")
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = tiles.join(texts, "doc_id").repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
     askers_last = filled.sortWithinPartitions("tile", F.col("asks").isNotNull(), "doc_id")
     return askers_last.mapInArrow(confirm, "a long, b long")
 
