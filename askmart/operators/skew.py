@@ -55,10 +55,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
     """Spread an input that is too small to be read in parallel, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    size = max(estimated_bytes(rows), input_bytes(rows))
+    return rows.repartition(cores, *by) if size < cores * _MIN_SPLIT_BYTES else rows
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[KeyValue, int]:
