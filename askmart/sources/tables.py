@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from askmart.operators.joins import join_null_safe
 from askmart.operators.merge import raised_totals, upsert
+from askmart.operators.skew import on_all_cores
 from askmart.sources.folders import FILES, PARTITIONS, WHOLE, TableFolder, Write
 from askmart.sources.partitions import Partitioning
 
@@ -114,6 +115,8 @@ class StoredTable(TableFolder):
         arranged = rows.withColumn(layout.name, layout.value(rows, detail)) if layout else rows
         if layout and layout.is_scattered:
             arranged = arranged.hint("rebalance", layout.name)
+        elif layout and unit == WHOLE:
+            arranged = on_all_cores(arranged, layout.name)
         if self.file_order:
             arranged = arranged.sortWithinPartitions(*names, *self.file_order)
         arranged.write.parquet(folder, partitionBy=names)
