@@ -110,3 +110,8 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def unit_hash(purpose: str, *columns: str) -> Column:
     """A number in [0, 1) that follows from the columns, so that a retried task repeats it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), *columns), 11) / float(1 << 53)
+
+
+def unused_name(stem: str, rows: DataFrame) -> str:
+    """A column name that is longer than any of the frame's, and so cannot clash with one."""
+    return stem + "_" * max(map(len, rows.columns))

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmart.llm.batches import unit_hash
+from askmart.llm.batches import unit_hash, unused_name
 from askmart.operators.joins import join_null_safe
 from askmart.sources.files import materialize
 
@@ -87,7 +87,7 @@ def fit_rates(
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Every row of ``docs``, with all its columns, as often as its ``copies`` in ``rates`` say."""
-    name = "copies_" + "_" * max(map(len, docs.columns))
+    name = unused_name("copies", docs)
     changed = rates.where("copies != 1").groupBy("doc_id").agg(F.max("copies").alias(name))
     counted = join_null_safe(docs, materialize(changed), ["doc_id"], "left")
     repeats = F.array_repeat(F.lit(True), F.coalesce(name, F.lit(1)))
