@@ -6,21 +6,23 @@ article starts and *dives* to zero where it ends.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askmart.llm.batches import map_texts
-from askmart.llm.markup import Line, are_paragraph_boxes, text_lines
+from askmart.llm.markup import SUBHEADINGS, Element, Line, are_paragraph_boxes, text_lines
 
-# A line is a menu entry, and counts as blank, if links make up more than this share of it.
+# A line is a menu entry, and counts as blank, if links make up more than this share of its words.
 _MAX_LINK_SHARE = 0.7
 # A stretch with the headline is the article unless another has this many times its text.
 _HEADLINE_WEIGHT = 4
 # A box of the main one's class continues it if it holds at least this share of its text.
 _CONTINUATION_SHARE = 0.5
+# Listings, tables and quotations between two parts of the article belong to it, in whatever box.
+_INSETS = frozenset("blockquote caption pre td th".split())
 
 
 class _Stretch(NamedTuple):
@@ -32,8 +34,7 @@ class _Stretch(NamedTuple):
 
     def weight(self) -> int:
         """How strong its claim is to be the article."""
-        has_headline = any(line.element.in_headline for line in self.lines[:-1])
-        return self.chars * (_HEADLINE_WEIGHT if has_headline else 1)
+        return self.chars * (_HEADLINE_WEIGHT if _has_headline(self.lines) else 1)
 
 
 def extract_main_text(
@@ -69,7 +70,11 @@ def main_text(html: str, window: int = 2, surge: int = 80) -> str:
     lengths = [_length(line) for line in lines]
     declared = [size if size and line.element.article else 0 for line, size in zip(lines, lengths)]
     # What a page declares to be its content is trusted, unless it is a mere teaser.
-    if sum(declared) >= min(surge, sum(lengths) / 4):
+    headlines = [line.element for line in compress(lines, lengths) if line.element.in_headline]
+    has_all_headlines = 0 < len(headlines) < sum(map(bool, declared)) and all(
+        headline.article for headline in headlines
+    )
+    if has_all_headlines or sum(declared) >= min(surge, sum(lengths) / 4):
         lengths = declared
 
     stretches = _stretches(lines, lengths, window)
@@ -81,9 +86,17 @@ def main_text(html: str, window: int = 2, surge: int = 80) -> str:
     return " ".join(line.text for stretch in kept for line in stretch.lines)
 
 
+def _has_headline(lines: list[Line]) -> bool:
+    """Whether the lines hold a headline with text after it."""
+    return any(line.element.in_headline for line in lines[:-1])
+
+
 def _length(line: Line) -> int:
-    is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text)
-    return 0 if is_menu else len(line.text) - line.link_chars
+    if not line.linked:
+        return len(line.text)
+    linked, letters = (sum(map(str.isalnum, text)) for text in (line.linked, line.text))
+    is_menu = not letters or linked > _MAX_LINK_SHARE * letters
+    return 0 if is_menu else len(line.text) - len(line.linked)
 
 
 def _stretches(lines: list[Line], lengths: list[int], window: int) -> list[_Stretch]:
@@ -104,6 +117,7 @@ def _parts_of_article(main: _Stretch, stretches: list[_Stretch], surge: int) ->
     core = max(main.lines, key=_length)
     article, main_box = core.element.article, core.element.container
     containers = {line.element.container for line in main.lines} - {None}
+    opening = next(line.element.block for line in main.lines if line.element.container is main_box)
 
     def belongs(stretch: _Stretch) -> bool:
         line = max(stretch.lines, key=_length)
@@ -114,7 +128,34 @@ def _parts_of_article(main: _Stretch, stretches: list[_Stretch], surge: int) ->
             return line.element.article is article
         if are_paragraph_boxes(core, line):
             return True
+        if not (box and main_box and box.is_like(main_box)):
+            return False
         is_large = surges and stretch.chars >= _CONTINUATION_SHARE * main.chars
-        return is_large and bool(box and main_box and box.classes and box.is_like(main_box))
-
-    return [stretch for stretch in stretches if belongs(stretch)]
+        opens_alike = opening in SUBHEADINGS and stretch.lines[0].element.block == opening
+        if opens_alike and box.parent.tag != "body":
+            return is_large or box.tag == "section"
+        return is_large and bool(box.classes)
+
+    places = {at for at, stretch in enumerate(stretches) if belongs(stretch)}
+    first, last = min(places), max(places)
+    places |= {at for at in range(first, last) if stretches[at].lines[0].element.block in _INSETS}
+    if first and _is_headline_of(stretches[first - 1], stretches[first]):
+        places.add(first - 1)
+    return [stretches[at] for at in sorted(places)]
+
+
+def _is_headline_of(before: _Stretch, text: _Stretch) -> bool:
+    """Whether a lone headline stands in the same small part of the page as a text without one."""
+    start = text.lines[0].element
+    if start.in_headline or not all(line.element.in_headline for line in before.lines):
+        return False
+    return not _boxes_around(before.lines[0].element, 2).isdisjoint(_boxes_around(start, 3))
+
+
+def _boxes_around(element: Element, levels: int) -> set[Element]:
+    """So many of the nearest containers, short of the page's body."""
+    boxes, box = set(), element.container
+    while box and box.tag != "body" and len(boxes) < levels:
+        boxes.add(box)
+        box = box.parent.container
+    return boxes

@@ -22,6 +22,9 @@ _FURNITURE = frozenset(
 )
 # A table cell that holds one of these is a column of the page, not a cell of data.
 _LAYOUT_SIGNS = frozenset("h1 h2 table ul".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# A thread of comments has no tag of its own, and is given one by the rank of its heading.
+_THREADS = {heading: f"#{heading}" for heading in SUBHEADINGS}
 # Elements whose end tag may be left out, by the start tags that end them.
 _ENDED_BY = {
     "p": (_PARAGRAPHS | _CONTAINERS) - {"br"},
@@ -31,7 +34,7 @@ _ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-}
+} | {tag: {"h1", *(each for each in SUBHEADINGS if each <= own)} for own, tag in _THREADS.items()}
 
 # Words of a class, id or role that mark an element as no part of the article.
 _FURNITURE_NAMES = frozenset(
@@ -44,6 +47,20 @@ _FURNITURE_NAMES = frozenset(
 )
 # The names of these elements speak of the page's layout or topic, not of their own purpose.
 _NAMED_FREELY = frozenset("html body main h1 h2".split())
+# Words that make a header the article's own, as in "entry-header".
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+# Attributes by which any element can declare itself the page's content.
+_DECLARATIONS = frozenset({("role", "main"), ("role", "article"), ("itemprop", "articlebody")})
+
+# Headings of readers' comments and labels of adverts, in English, French, German and Spanish.
+_COMMENTS = "comments|commentaires|kommentare|comentarios"
+_THREAD_TITLE = re.compile(
+    rf"(?:(?:readers?['’]?|users?) )?(?:{_COMMENTS})(?: ?\(\d+\))?:?"
+    rf"|\d+ (?:{_COMMENTS}|comment|responses?|reply|replies)"
+    r"|(?:leave|add|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ADVERT_LABELS = frozenset("advertisement sponsored publicité anzeige publicidad".split())
 
 _TOKEN = re.compile(
     r"(?P<text>[^<]+|<(?![a-z/!?]))"
@@ -55,8 +72,10 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-sidebar" or "tag-social" describe an element's content or surroundings.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Names such as "has-sidebar" or "comments-open" describe an element's content or surroundings.
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:(?:has|with|without|no|tag|category)[-_]\S*|comments[-_](?:open|closed)\b)"
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -68,6 +87,7 @@ class Element:
         container: the nearest element, itself included, that lays out a part of the page.
         article: the nearest one that the page itself declares to be its content.
         furniture: the nearest one that looks like a menu, advert or the like.
+        block: the tag of the nearest paragraph or container.
         classes: its ``class`` attribute, by which boxes of one kind are known.
         holds_blocks: whether a paragraph or a container lies directly in it.
         own_chars: for furniture, the characters in it that are in no link or further furniture.
@@ -81,6 +101,7 @@ class Element:
     furniture: "Element | None" = None
     in_link: bool = False
     in_headline: bool = False
+    block: str = ""
     classes: str = ""
     holds_blocks: bool = False
     own_chars: int = 0
@@ -92,10 +113,10 @@ class Element:
 
 
 class Line(NamedTuple):
-    """The text of one block, and how many of its characters are in links."""
+    """The text of one block, and the part of it that is in links."""
 
     text: str = ""
-    link_chars: int = 0
+    linked: str = ""
     element: Element | None = None
 
 
@@ -122,10 +143,10 @@ def text_lines(html: str) -> list[Line]:
     lines = []
     for block in blocks:
         pieces = [(text, at) for text, at in block if is_content(at)]
-        text = " ".join("".join(unescape(text) for text, _ in pieces).split())
-        if text:
-            link_chars = sum(len(text.strip()) for text, at in pieces if at.in_link)
-            lines.append(Line(text, link_chars, pieces[0][1]))
+        text = _plain(pieces)
+        if text and not _is_advert_label(text, pieces[0][1]):
+            linked = _plain([(text, at) for text, at in pieces if at.in_link])
+            lines.append(Line(text, linked, pieces[0][1]))
             if lines[-3:-1] == [_BLANK, _BLANK] and are_paragraph_boxes(lines[-4:][0], lines[-1]):
                 del lines[-3:-1]
         elif not block:
@@ -141,6 +162,14 @@ def are_paragraph_boxes(first: Line, second: Line) -> bool:
     return not (a.holds_blocks or b.holds_blocks or a.parent.tag == "body")
 
 
+def _plain(pieces: _Pieces) -> str:
+    return " ".join("".join(unescape(text) for text, _ in pieces).split())
+
+
+def _is_advert_label(text: str, element: Element) -> bool:
+    return element.block in _CONTAINERS and text.lower() in _ADVERT_LABELS
+
+
 def _blocks(html: str) -> list[_Pieces]:
     """The pieces of text between block boundaries; a container's boundary is an empty block."""
     blocks: list[_Pieces] = []
@@ -155,8 +184,9 @@ def _blocks(html: str) -> list[_Pieces]:
         if not tag:
             continue
         tag = tag.lower()
+        starts_thread = is_end and tag in _THREADS and _THREAD_TITLE.fullmatch(_plain(block))
         if block and (tag in _PARAGRAPHS or tag in _CONTAINERS):
-            blocks.append(block)
+            blocks.append([] if starts_thread else block)
             block = []
         if tag in _CONTAINERS:
             blocks.append([])
@@ -167,6 +197,8 @@ def _blocks(html: str) -> list[_Pieces]:
                 blocks += [[], []]
             open_tags[current.tag] -= 1
             current = current.parent
+        if starts_thread:
+            is_end, tag, rest = "", _THREADS[tag], ""
         if not is_end and tag not in _VOID and (tag == "a" or not rest.endswith("/")):
             if current.tag == "td" and current.container is not current and tag in _LAYOUT_SIGNS:
                 current.container = current
@@ -179,24 +211,22 @@ def _blocks(html: str) -> list[_Pieces]:
 def _opened(tag: str, rest: str, parent: Element) -> Element:
     element = Element(tag, parent, parent.container, parent.article, parent.furniture)
     element.in_link, element.in_headline = parent.in_link, parent.in_headline or tag == "h1"
-    names, is_hidden = set(), False
-    for name, value in _ATTRIBUTE.findall(rest):
-        name = name.lower()
-        if name in ("class", "id", "role") and tag not in _NAMED_FREELY:
-            names.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))))
-        if name == "class":
-            element.classes = value
-        element.in_link |= name == "href" and tag == "a"
-        is_hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE_STYLE.search(value))
-
-    parent.holds_blocks |= tag in _PARAGRAPHS or tag in _CONTAINERS
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+    element.classes = attributes.get("class", "")
+    element.in_link |= tag == "a" and "href" in attributes
+
+    is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
+    element.block = tag if is_block else parent.block
+    parent.holds_blocks |= is_block
     if tag in _CONTAINERS:
         element.container = element
-    is_header = "header" in names and not parent.article
-    if is_hidden or is_header or tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names):
+    declared = ((name, value.lower()) for name, value in attributes.items())
+    if _is_furniture(element, attributes):
         element.furniture = element
     elif tag in ("article", "main"):
         element.article = element
+    elif not parent.article and not _DECLARATIONS.isdisjoint(declared):
+        element.article = element
 
     box = element.furniture
     if box and box.tag == "header":
@@ -205,3 +235,21 @@ def _opened(tag: str, rest: str, parent: Element) -> Element:
     elif box and box.tag not in _FURNITURE - {"form"}:
         box.holds_landmark |= tag in ("h1", "main") or (tag, box.tag) == ("article", "form")
     return element
+
+
+def _is_furniture(element: Element, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden, or set apart from the article by its tag or its names."""
+    if element.tag in _FURNITURE or element.tag in _THREADS.values():
+        return True
+    if not attributes:
+        return False
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+        return True
+    # In a listing, a name such as "comment" only colours the code.
+    if element.tag in _NAMED_FREELY or element.parent.block == "pre":
+        return False
+    naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    names = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", naming))))
+    is_page_header = "header" in names and not element.article and _ARTICLE_NAMES.isdisjoint(names)
+    return is_page_header or not _FURNITURE_NAMES.isdisjoint(names)

@@ -19,7 +19,9 @@ FIRST, SECOND, THIRD = (prose(RNG, 60) for _ in range(3))
 NOISE = prose(RNG, 18, "or")
 ARTICLE = f"<h1>Headline</h1><p>{FIRST}</p><p>{SECOND}</p><p>The end.</p>"
 MENU = "".join(f'<li><a href="/{at}">Section number {at}</a>' for at in range(20))
-FRAGMENTS = '<div> </div> <p> </p> <article> <nav> <h1> <td> <!-- < > " x'.split()
+THREAD = f"<div><b>Reader</b><p>{THIRD}</p></div>" * 12
+FRAGMENTS = """<div> </div> <p> </p> <article> <section> <nav> <h1> <h2> </h2> <h3>Comments</h3>
+    <td> <pre> <body> <a/href=x> </a> <!-- < > " x""".split()
 
 LAYOUTS = {
     "semantic": f"""
@@ -52,7 +54,16 @@ LAYOUTS = {
     "misleading wrapper": f"""
         <div class="sidebar-layout"><div>{ARTICLE}</div>
         <div id="comments">{THIRD * 9}</div></div>""",
+    "long thread": f"<div>{ARTICLE}</div><div><h3>12 comments</h3>{f'<p>{THIRD}' * 12}</div>",
+    "thread in the article": f"<article>{ARTICLE}<h2>Reader comments (12)</h2>{THREAD}</article>",
+    "headline apart": f"""
+        <div><div class="entry-header"><h1>Headline</h1></div>
+        <div><div><p>{FIRST}<p>{SECOND}<p>The end.</div></div></div><div>{NOISE}</div>""",
+    "declared by role": f'<div>{THIRD * 20}</div><div role="main">{ARTICLE}</div>',
+    "menu with bars": f'<p><a href="/">Home</a> | <a href="/a">A</a> | <a href=b>B</a>{ARTICLE}',
+    "open for comments": f'<article class="comments-open">{ARTICLE}</article><p>{THIRD * 9}',
     "with teasers": f"<div>{ARTICLE}</div><div><article>Read this next</article></div>",
+    "teaser with a headline": f"<div>{ARTICLE}</div><article><h1>Next</h1><p>Read on</article>",
     "unclosed advert": f'<DIV CLASS=ad><DIV>{ARTICLE.replace("</p>", "")}',
 }
 
@@ -73,6 +84,10 @@ def test_only_the_article_is_kept(layout):
         ('<p>See <a href="/x">this</a> for much more.</p>', "See this for much more."),
         ('<p>Before</p><p><a href="/x">link</a></p><p>after</p>', "Before link after"),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table>", "a b c d"),
+        ('<p>Seen</p><div aria-hidden="true">no</div><div>Advertisement</div>', "Seen"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<p>a<h3>Comments</h3><h4>Reader</h4><p>no<h3>Results</h3><p>b", "a Results b"),
+        ("<p>a<h2>Comments on the method</h2><p>b", "a Comments on the method b"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("plain text <p", "plain text"),
     ],
@@ -81,6 +96,27 @@ def test_markup_is_stripped_and_text_is_normalised(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("inset", ["<table><tr><td>x<td>1</table>", "<div><pre>x 1</pre></div>"])
+def test_a_boxed_table_or_listing_stays_only_within_the_article(inset):
+    page = f"<div><p>{FIRST}</p><div>{inset}</div><p>{SECOND}</p></div><div>{inset}</div>"
+    assert main_text(page) == f"{FIRST} x 1 {SECOND}"
+
+
+@pytest.mark.parametrize(("tag", "ending"), [("section", "The end."), ("div", SECOND)])
+def test_boxes_that_open_with_headings_of_one_rank_are_chapters(tag, ending):
+    boxes = [f"<h2>One</h2><p>{FIRST}", f"<h2>Two</h2><p>{ending}", f"<h4>About us</h4><p>{NOISE}"]
+    page = "<div>" + "".join(f"<{tag}>{box}</{tag}>" for box in boxes)
+    assert main_text(page) == f"One {FIRST} Two {ending}"
+
+
+def test_a_short_declared_article_with_a_headline_beats_a_long_notice():
+    assert main_text(f"<div>{FIRST}</div><article><h1>Hi</h1><p>Bye.</article>") == "Hi Bye."
+
+
+def test_the_name_of_the_site_is_not_taken_for_a_headline():
+    assert main_text(f"<body><div><h1>Site</h1></div><div><p>{FIRST}</div></body>") == FIRST
+
+
 def test_the_window_decides_how_wide_a_gap_ends_the_article():
     page = f"<div><div>{NOISE}</div></div><section><p>{FIRST * 3}</p></section>"
     assert main_text(page, window=3) == FIRST * 3
@@ -99,7 +135,9 @@ def test_any_soup_of_tags_gives_trimmed_text(parts):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<", "</i>", "<script ", "<p>x", "<b x=y "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a b='", "<", "</i>", "<script ", "<p>x", "<b x=y ", "Comments</h3>"]
+)
 def test_huge_broken_pages_take_linear_time(piece):
     began = time.process_time()
     main_text(piece * 100_000)
