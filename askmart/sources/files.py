@@ -3,10 +3,13 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, closing, contextmanager
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from askmart.operators.skew import input_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -65,6 +68,12 @@ class Storage:
         self._files.cancelDeleteOnExit(self._path(location))
 
 
+def files_mark(rows: DataFrame) -> str:
+    """A text that changes with the names or the total size of the files that a frame reads."""
+    names = sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+    return f"{input_bytes(rows)} bytes in files {names}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the cluster's checkpoint folder; it goes when the application ends."""
     folder = f"{_checkpoint_folder(spark)}/askmart-{uuid4().hex}"

@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 from askmart.functions.times import DEFAULT_RUN_DATE
 from askmart.models import incremental, questions, tags
 from askmart.models.registry import CORE_MODELS, MARTS, MODELS, STAGING
-from askmart.operators.skew import input_bytes
 from askmart.session import concurrently
-from askmart.sources.files import scratch_folder
+from askmart.sources.files import files_mark, scratch_folder
 from askmart.sources.partitions import BUCKET, Partitioning
 from askmart.sources.readers import read_source
 from askmart.sources.tables import StoredTable
@@ -94,9 +92,7 @@ class Warehouse:
 
     def snapshot_mark(self) -> str:
         """A text that changes when the files of the raw questions do."""
-        snapshot = self.source("posts_questions")
-        names = sha256("\n".join(sorted(snapshot.inputFiles())).encode()).hexdigest()
-        return f"{input_bytes(snapshot)} bytes in files {names}"
+        return files_mark(self.source("posts_questions"))
 
     def table(self, name: str, layer: str | None = None, **layout) -> StoredTable:
         """Where a model is stored or, given a ``layer`` and its ``layout``, any other table."""
