@@ -6,6 +6,10 @@ reads its texts whole, passes an empty table on, and lets nulls in other columns
 rows are reduced to one by the deduplication, and only the mix repeats a row again.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,11 @@ from askmart.llm.jobs import rate_by_labels, read_table, shard_corpus
 from askmart.llm.language import fit_languages, identify_languages
 from askmart.llm.mixing import resample
 from askmart.llm.near_duplicates import drop_near_duplicates
-from askmart.sources.files import scratch_tables
+from askmart.session import start_session
+from askmart.sources.files import files_mark, materialized
+from askmart.sources.tables import StoredTable
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _CARRIED = ["text", "others"]
 
@@ -68,19 +76,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, each reading from Parquet what the one before it wrote.
 
-    An empty table passes through all of them and gives an empty index.
+    A stage's result is removed once the next is stored. With a ``work_dir`` it stays there under
+    the stage's name, and a later run skips the stage unless its input files, or those of ``labels``
+    or ``benchmark``, have changed in name or size. An empty table gives an empty index.
     """
     docs = read_table(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
-    with scratch_tables() as store:
-        for _, stage in preparing:
-            docs = store(stage(spark, docs, sf_dir))
+    with ExitStack() as newest:
+        for name, stage in preparing:
+            if work_dir:
+                docs = _resumed(StoredTable(spark, f"{work_dir}/{name}"), stage, docs, sf_dir)
+            else:
+                with newest.pop_all():
+                    docs = newest.enter_context(materialized(stage(spark, docs, sf_dir)))
         return write(spark, docs, sf_dir, output_dir)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the size of the training set."""
+    parser = ArgumentParser(description="From raw documents to training shards.")
+    parser.add_argument("--source", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    parser.add_argument("--work", help="keeps each stage's result, so that a rerun goes on from it")
+    options = parser.parse_args(arguments)
+    index = run(start_session("askmart-corpus"), options.source, options.output, options.work)
+    sequences, tokens = index.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{sequences} sequences with {tokens} tokens")
+
+
+def _resumed(result: StoredTable, stage: Stage, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A stage's stored result, computed only if there is none for these inputs."""
+    spark = docs.sparkSession
+    inputs = [docs, *[read_table(spark, sf_dir, name) for name in ("labels", "benchmark")]]
+    mark = "; ".join(map(files_mark, inputs))
+    result.finish_publishing()
+    if result.state().label != mark:
+        result.replace(stage(spark, docs, sf_dir), mark)
+    return spark.read.parquet(result.path)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The other columns in one struct, where no operator's result can clash with their names."""
     return docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others")
@@ -89,3 +128,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(rows: DataFrame, like: DataFrame) -> DataFrame:
     columns = [F.col("text") if name == "text" else F.col("others")[name] for name in like.columns]
     return rows.select(columns).toDF(*like.columns)
+
+
+if __name__ == "__main__":
+    main()
