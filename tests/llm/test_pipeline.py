@@ -1,13 +1,16 @@
 """The pipeline on a made-up corpus with one planted case per stage."""
 
 import random
+import shutil
 
 import pytest
 
 import corpus_pipeline
 from askmart.llm.shard_files import read_sequences
-from askmart.sources.files import materialize
+from askmart.sources.files import Storage, materialize
+from askmart.sources.tables import StoredTable
 from tests.llm.support import prose, reworded, table, with_clashing
+from tests.support import Stopped, stopping
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 RNG = random.Random(18)
@@ -57,6 +60,55 @@ def test_each_stage_removes_its_own_cases_and_the_run_writes_what_is_left(spark,
     assert len(list(read_sequences(str(tmp_path)))) == len(index)
 
 
+@pytest.fixture
+def stage_inputs(monkeypatch):
+    """Put three filters in place of the preparing stages, and record the files that each reads."""
+    inputs = []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            inputs.append(docs.inputFiles())
+            return docs.where(condition)
+
+        return stage
+
+    filters = [(f"below_{bound}", keeping(f"doc_id < {bound}")) for bound in (9, 6, 3)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, corpus_pipeline.STAGES[-1]])
+    return inputs
+
+
+def test_only_the_newest_result_is_left_when_the_shards_are_written(spark, corpus, stage_inputs):
+    def still_stored(spark, docs, sf_dir, output_dir):
+        results = [*stage_inputs[1:], docs.inputFiles()]
+        return [Storage(spark, files[0]).exists(files[0]) for files in results]
+
+    corpus_pipeline.STAGES[-1] = ("still_stored", still_stored)
+    assert corpus_pipeline.run(spark, corpus) == [False, False, True]
+
+
+def test_a_stopped_run_goes_on_and_new_documents_start_it_over(
+    spark, corpus, tmp_path, stage_inputs, monkeypatch, capsys
+):
+    source, work = str(shutil.copytree(corpus, tmp_path / "source")), str(tmp_path / "work")
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda name: spark)
+
+    def stages_run(output):
+        stage_inputs.clear()
+        corpus_pipeline.main(["--source", source, "--work", work, f"--output={tmp_path / output}"])
+        return len(stage_inputs)
+
+    with stopping(StoredTable, "publish", after=2), pytest.raises(Stopped):
+        stages_run("first")
+    assert stages_run("first") == 1 and stages_run("second") == 0
+    sequences = len(list(read_sequences(str(tmp_path / "second"))))
+    assert sequences and capsys.readouterr().out.startswith(f"{sequences} sequences")
+
+    late = spark.read.parquet(f"{work}/below_3").where("doc_id = 0").replace(0, -1, "doc_id")
+    late.write.parquet(f"{source}/documents.parquet", mode="append")
+    assert stages_run("third") == 3
+    assert {row.doc_id for row in spark.read.parquet(f"{work}/below_3").collect()} == {-1, 0, 1, 2}
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
 def test_a_stage_passes_an_empty_table_on(spark, corpus, stage):
     assert dict(corpus_pipeline.STAGES)[stage](spark, table(spark, DOCUMENTS, []), corpus).isEmpty()
