@@ -25,14 +25,13 @@ from askmart.llm.latent import (
     LatentSpace,
     block_frequencies,
     fit_space,
-    sample_texts,
     terms_of,
 )
 from askmart.llm.run_index import RunIndex
 from askmart.llm.weight_index import WeightIndex
 from askmart.llm.words import Ragged, plain_words
 from askmart.operators.joins import union_all
-from askmart.sources.files import materialize, materialized, scratch_tables
+from askmart.sources.files import materialize, scratch_tables
 
 COPY, PARAPHRASE = "copy", "paraphrase"
 
@@ -108,7 +107,6 @@ def find_contamination(
     criteria: Criteria = Criteria(),
     carry: Sequence[str] = ("doc_id",),
     max_rank: int = 512,
-    sample_passages: int = 20_000,
 ) -> DataFrame:
     """The ``carry`` columns of every document, its ``matches``, and whether it is ``contaminated``.
 
@@ -122,9 +120,7 @@ def find_contamination(
     Args:
         max_rank: the most dimensions of the latent space, which grows with the benchmark. That
             also bounds the part of the benchmark that is sent to the tasks. A larger benchmark is
-            searched part by part, each with a space and a pass of its own.
-        sample_passages: how many passages of the corpus the space is fitted on. Term weights are
-            counted over all documents.
+            searched part by part, each with a space that is fitted on all documents.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
@@ -133,15 +129,12 @@ def find_contamination(
     parts, rank = math.ceil(dimensions / max_rank), min(max(dimensions, _MIN_RANK), max_rank)
     frequencies = block_frequencies(docs)
 
-    with materialized(sample_texts(docs, frequencies, sample_passages)) as sample:
+    def search(number: int, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == number)
+        searcher = _Searcher(part.toArrow(), fit_space(docs, part, frequencies, rank), criteria)
+        return map_texts(rows, searcher, f"matches {_MATCHES}", kept)
 
-        def search(number: int, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-            part = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == number)
-            space = fit_space(sample, part, frequencies, rank, sample_passages)
-            searcher = _Searcher(part.toArrow(), space, criteria)
-            return map_texts(rows, searcher, f"matches {_MATCHES}", kept)
-
-        searched = _search_parts(docs, search, parts, carry)
+    searched = _search_parts(docs, search, parts, carry)
     matches = F.sort_array("matches")
     return searched.withColumns({"matches": matches, "contaminated": F.size("matches") > 0})
 

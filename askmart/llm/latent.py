@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmart.llm.batches import sum_over_batches, unit_hash
+from askmart.llm.batches import sum_over_batches
 from askmart.llm.words import Ragged, offsets_of, places_within, plain_words
 from askmart.operators.skew import on_all_cores
-from askmart.sources.files import materialized
 
 BLOCK_WORDS = 16
 
@@ -34,6 +33,8 @@ _MAX_ROWS = 32_768
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
 _PASSAGES_AT_ONCE = 512
+_SUMMANDS = 32
+_ROUNDING = 1e-6
 
 
 class Blocks(NamedTuple):
@@ -84,14 +85,14 @@ class LatentSpace(NamedTuple):
     rows: np.ndarray
     vectors: np.ndarray
 
+    def rows_of(self, blocks: Blocks) -> Ragged:
+        """For each block, the rows of those of its terms that the space has."""
+        rows = self.rows.take(blocks.terms)
+        return Ragged(rows[rows > 0], offsets_of(np.count_nonzero(rows, axis=1)))
+
     def project(self, blocks: Blocks) -> np.ndarray:
         """The coordinates of every passage's unit TF-IDF vector."""
-        rows = self.rows.take(blocks.terms)
-        sums = np.zeros((len(rows), self.vectors.shape[1]), np.float32)
-        for start in range(0, len(rows), _PASSAGES_AT_ONCE):
-            part = slice(start, start + _PASSAGES_AT_ONCE)
-            for nth_words in rows[part].T:
-                sums[part] += self.vectors.take(nth_words, axis=0)
+        sums = _sum_runs(self.vectors, self.rows_of(blocks))
         return (sums[:-1] + sums[1:]) * blocks.inverse_norms(self.idf)[:, None]
 
 
@@ -111,23 +112,13 @@ def block_frequencies(docs: DataFrame) -> np.ndarray:
     return sum_over_batches(on_all_cores(docs.select("text")), count, (_PADDING + 1,), np.int64)
 
 
-def sample_texts(docs: DataFrame, frequencies: np.ndarray, passages: int) -> DataFrame:
-    """Whole texts with about so many passages in all, chosen by a hash of the id."""
-    is_sampled = unit_hash("latent sample", "doc_id") * int(frequencies[_PADDING]) < passages
-    return docs.where(is_sampled).select("text")
-
-
 def fit_space(
-    sample: DataFrame,
-    benchmark: DataFrame,
-    frequencies: np.ndarray,
-    rank: int,
-    sample_passages: int,
+    docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, rank: int
 ) -> LatentSpace:
-    """The ``rank`` leading directions of the benchmark's passages and a sample of the corpus's.
+    """The ``rank`` leading directions of all passages of the benchmark and of the documents.
 
-    ``sample`` is the ``sample_texts`` for ``sample_passages``, and weighs no more in total than the
-    benchmark. ``frequencies`` are the ``block_frequencies`` of all documents.
+    The documents weigh no more in total than the benchmark. ``frequencies`` are their
+    ``block_frequencies``.
     """
     idf = np.minimum(np.log((frequencies[_PADDING] + 2) / (frequencies + 1)), _MAX_IDF)
     idf[_PADDING] = 0
@@ -139,49 +130,82 @@ def fit_space(
     rows = np.zeros(_PADDING + 1, np.int32)
     rows[terms] = np.arange(len(terms)) % _MAX_ROWS + 1
 
-    sampled = max(min(sample_passages, int(frequencies[_PADDING])), 1)
-    weight = math.sqrt(min(in_benchmark[_PADDING] / sampled, 1.0))
-    sample = sample.select("text", F.lit(weight).alias("weight"))
-    with materialized(benchmark.select("text", F.lit(1.0).alias("weight")).union(sample)) as texts:
-        basis = _leading_directions(texts, idf, rows, rank)
+    row_weights = np.zeros((rows.max() + 1, 1), np.float32)
+    row_weights[rows[terms], 0] = idf[terms]
 
-    row_weights = np.zeros(len(basis), np.float32)
-    row_weights[rows[terms]] = idf[terms]
-    return LatentSpace(idf, rows, basis * row_weights[:, None])
+    weight = math.sqrt(min(in_benchmark[_PADDING] / max(frequencies[_PADDING], 1), 1.0))
+    corpus = on_all_cores(docs.select("text")).withColumn("weight", F.lit(weight))
+    texts = benchmark.select("text", F.lit(1.0).alias("weight")).union(corpus)
+    basis = _leading_directions(texts, idf, rows, row_weights, rank)
+    return LatentSpace(idf, rows, basis * row_weights)
 
 
 def _leading_directions(
-    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, rank: int
+    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, row_weights: np.ndarray, rank: int
 ) -> np.ndarray:
     """Right singular vectors of the passage matrix A, by subspace iteration from a random start.
 
-    Each is divided by its singular value, where that exceeds a single passage's. Otherwise the
-    directions that all passages share, those of common words, would make any two look alike.
+    The last pass yields the singular values too, by Nyström's approximation (Algorithm 5.5).
+    Each vector is divided by its singular value, where that exceeds a single passage's. Otherwise
+    the directions that all passages share, those of common words, would make any two look alike.
     """
     shape = (rows.max() + 1, rank + _OVERSAMPLING)
     image = np.random.default_rng(0).standard_normal(shape, np.float32)
-    for _ in range(_POWER_ITERATIONS + 2):
+    for _ in range(_POWER_ITERATIONS + 1):
         basis = np.linalg.qr(image).Q
-        image = _gram_times(texts, idf, rows, basis)
-    squares, directions = np.linalg.eigh(basis.T @ image)
-    return basis @ (directions / np.sqrt(np.maximum(squares, 1)))[:, -rank:]
+        image = _gram_times(texts, LatentSpace(idf, rows, basis * row_weights)) * row_weights
+    squares, axes = np.linalg.eigh(basis.T @ image)
+    root = image @ (axes / np.sqrt(np.maximum(squares, _ROUNDING * squares.max(initial=1))))
+    directions, values, _ = np.linalg.svd(root, full_matrices=False)
+    return (directions / np.maximum(values, 1))[:, :rank]
 
 
-def _gram_times(
-    texts: DataFrame, idf: np.ndarray, rows: np.ndarray, thin: np.ndarray
-) -> np.ndarray:
-    """The product of A's transpose, A and a thin matrix, in one pass over the texts."""
+def _gram_times(texts: DataFrame, space: LatentSpace) -> np.ndarray:
+    """Project all passages into a space, and sum them up again under the rows of their words.
+
+    With the rows' weights, that is the product of A's transpose, A and a thin matrix. It takes one
+    pass over the texts and two vector additions per word, whatever the number of rows.
+    """
 
     def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
         blocks = Blocks.of(plain_words(batch["text"]))
-        scales = blocks.inverse_norms(idf) * batch["weight"].to_numpy()[blocks.text[:-1]]
-        for start in range(0, len(scales), _PASSAGES_AT_ONCE):
-            terms = blocks.terms[start : start + _PASSAGES_AT_ONCE + 1]
-            used, columns = np.unique(rows[terms], return_inverse=True)
-            counts = np.zeros((len(terms), len(used)), np.float32)
-            np.put_along_axis(counts, columns, idf[terms] * (rows[terms] > 0), axis=1)
-            passages = counts[:-1] + counts[1:]
-            passages *= scales[start : start + _PASSAGES_AT_ONCE, None]
-            product[used] += passages.T @ (passages @ thin[used])
-
-    return sum_over_batches(texts, add, thin.shape, np.float32)
+        scales = blocks.inverse_norms(space.idf) * batch["weight"].to_numpy()[blocks.text[:-1]]
+        rows = space.rows_of(blocks)
+        sums = _sum_runs(space.vectors, rows)
+        passages = sums[:-1] + sums[1:]
+        passages *= np.square(scales, dtype=np.float32)[:, None]
+        sums[0], sums[-1] = passages[0], passages[-1]
+        np.add(passages[:-1], passages[1:], out=sums[1:-1])
+        by_row = np.argsort(rows.values.astype(np.min_scalar_type(_MAX_ROWS)), kind="stable")
+        holders = np.repeat(np.arange(len(sums)), rows.sizes())[by_row]
+        counts = np.bincount(rows.values)
+        used = np.flatnonzero(counts)
+        product[used] += _sum_runs(sums, Ragged(holders, offsets_of(counts[used])))
+
+    return sum_over_batches(texts, add, space.vectors.shape, np.float32)
+
+
+def _sum_runs(vectors: np.ndarray, picks: Ragged) -> np.ndarray:
+    """For each run of ``picks``, the sum of the vectors that it names.
+
+    All runs take their n-th summand in one step, which is many times faster than NumPy's
+    ``add.at``. Long runs are cut into pieces, so that there are few steps.
+    """
+    pieces = np.maximum(-(-picks.sizes() // _SUMMANDS), 1)
+    starts = np.repeat(picks.offsets[:-1], pieces) + places_within(pieces) * _SUMMANDS
+    sizes = np.diff(starts, append=picks.offsets[-1])
+    longest_first = np.argsort(-sizes)
+    sums = np.empty((len(starts), vectors.shape[1]), np.float32)
+    for first in range(0, len(starts), _PASSAGES_AT_ONCE):
+        some = longest_first[first : first + _PASSAGES_AT_ONCE]
+        at, lengths, part = starts[some], sizes[some], np.zeros_like(sums[: len(some)])
+        for nth in range(lengths[0]):
+            summands = picks.values[at[lengths > nth] + nth]
+            part[: len(summands)] += vectors.take(summands, axis=0)
+        sums[some] = part
+    if len(starts) == len(pieces):
+        return sums
+    bounds = offsets_of(pieces)
+    for run in np.flatnonzero(pieces > 1):
+        sums[bounds[run]] = sums[bounds[run] : bounds[run + 1]].sum(axis=0)
+    return sums[bounds[:-1]]

@@ -55,7 +55,7 @@ def test_the_randomised_space_is_nearly_as_good_as_an_exact_svd(spark):
     topics = [prose(rng, 32) for _ in range(10)]
     texts = [reworded(rng, topic, 6) for topic in topics * 15]
     benchmark, docs = table(spark, ITEMS, enumerate(texts)).repartition(3), table(spark, DOCS, [])
-    space = latent.fit_space(docs, benchmark, latent.block_frequencies(docs), 10, sample_passages=1)
+    space = latent.fit_space(docs, benchmark, latent.block_frequencies(docs), 10)
 
     blocks = latent.Blocks.of(plain_words(pa.array(texts)))
     whole = space._replace(vectors=np.eye(len(space.vectors))[:, 1:] * space.idf[0]).project(blocks)
@@ -65,6 +65,35 @@ def test_the_randomised_space_is_nearly_as_good_as_an_exact_svd(spark):
     assert np.square(whole @ directions).sum() == pytest.approx(best, rel=0.01)
 
 
+def test_a_pass_of_the_fit_equals_the_dense_product_over_all_passages(spark):
+    rng = random.Random(22)
+    texts = [prose(rng, rng.randrange(300)) for _ in range(200)]
+    weights = np.array([rng.choice([0.5, 1.0]) for _ in texts])
+    docs = table(spark, "text string, weight double", zip(texts, weights)).repartition(3)
+    space = latent.fit_space(docs, docs.limit(5), latent.block_frequencies(docs), 4)
+
+    blocks = latent.Blocks.of(plain_words(pa.array(texts)))
+    matrix = space._replace(vectors=np.eye(len(space.vectors))[:, 1:]).project(blocks)
+    matrix = matrix * weights[blocks.text[:-1], None]
+    expected = matrix.T @ (matrix @ space.vectors[1:])
+    assert latent._gram_times(docs, space)[1:] == pytest.approx(expected, rel=1e-4, abs=1e-5)
+
+
+def test_the_cosines_in_a_large_corpus_do_not_depend_on_its_ids(spark):
+    rng = random.Random(23)
+    items = [prose(rng, 40) for _ in range(10)]
+    texts = [f"{prose(rng, 50)} {reworded(rng, item, 8)}" for item in items]
+    texts += [prose(rng, 4_000) for _ in range(200)]
+    benchmark = table(spark, ITEMS, enumerate(items))
+
+    def cosines(first_id):
+        found = find_contamination(table(spark, DOCS, enumerate(texts, first_id)), benchmark)
+        return {each.item_id: each.cosine for row in found.collect() for each in row.matches}
+
+    first = cosines(0)
+    assert len(first) == len(items) and cosines(1_000) == pytest.approx(first, abs=1e-4)
+
+
 def test_copies_and_paraphrases_are_found_and_near_misses_are_not(spark):
     rng = random.Random(13)
     questions = [prose(rng, 34) for _ in range(30)]
