@@ -2,14 +2,16 @@
 
 import random
 import shutil
+from unittest.mock import patch
 
 import pytest
 
 import corpus_pipeline
+from askmart.llm import latent
 from askmart.llm.shard_files import read_sequences
 from askmart.sources.files import Storage, materialize
 from askmart.sources.tables import StoredTable
-from tests.llm.support import prose, reworded, table, with_clashing
+from tests.llm.support import DOCS, prose, reworded, table, with_clashing
 from tests.support import Stopped, stopping
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -118,3 +120,17 @@ def test_an_unlabelled_corpus_loses_only_texts_without_letters(spark, corpus):
     docs = table(spark, DOCUMENTS, [(at, text, None, None, None) for at, text in FOREIGN.items()])
     kept = corpus_pipeline.keep_known_languages(spark, docs, corpus)
     assert [row.doc_id for row in kept.collect()] == [300]
+
+
+def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, tmp_path):
+    # The prose and the benchmark item are made up for the test.
+    rng = random.Random(24)
+    item = prose(rng, 40)
+    docs = table(spark, DOCS, enumerate([item, *[prose(rng, 4_000) for _ in range(200)]]))
+    benchmark = table(spark, "item_id long, text string", [(1, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    with patch.object(latent, "_gram_times", wraps=latent._gram_times) as passes:
+        kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {call.args[0].count() for call in passes.call_args_list} == {201 + 1}
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, 201))
