@@ -19,8 +19,10 @@ from askmart.models.questions import with_tag_group
 from askmart.models.tags import TAG_INPUTS, tag_days, tag_occurrences
 from askmart.operators.joins import union_all
 from askmart.operators.merge import upsert
+from askmart.operators.sizing import sized_for_ids
 from askmart.quality import audits, checks, drift
 from askmart.quality.suite import SUITE, check_model, check_warehouse
+from askmart.session import concurrently
 from askmart.sources.files import materialize
 from askmart.warehouse import QUESTION_MARTS, Warehouse
 
@@ -132,16 +134,21 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every foreign key, the ids that lead nowhere and how many rows hold each."""
+    """For every foreign key, the ids that lead nowhere and how many rows hold each.
+
+    Each key is a query of its own, so that no task holds the ids of several.
+    """
     warehouse = Warehouse(spark, source_dir)
 
-    def orphans(foreign_key: str, parents: list[str]) -> DataFrame:
+    def orphans(foreign_key: str) -> DataFrame:
         child, column = foreign_key.split(".")
-        ids = union_all(warehouse.source(parent).select("id") for parent in parents)
+        ids = union_all(warehouse.source(each).select("id") for each in _FOREIGN_KEYS[foreign_key])
         missing = checks.relationship(column, ids, "id").violations(warehouse.source(child))
-        return _labelled("foreign_key", foreign_key, missing)
+        return _labelled("foreign_key", foreign_key, materialize(missing))
 
-    return union_all(orphans(key, parents) for key, parents in _FOREIGN_KEYS.items())
+    tables = {key.split(".")[0] for key in _FOREIGN_KEYS}.union(*_FOREIGN_KEYS.values())
+    with sized_for_ids(*map(warehouse.source, tables)):
+        return union_all(concurrently(spark, orphans, _FOREIGN_KEYS))
 
 
 def tag_daily_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
