@@ -10,6 +10,7 @@ from askmart.functions.times import seconds_between, utc_date
 from askmart.models.activity import post_index
 from askmart.operators.joins import lookup, union_all
 from askmart.operators.ordering import exact_quantiles
+from askmart.operators.sizing import sized_for_ids
 from askmart.sources.files import materialize
 
 WAIT_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
@@ -90,6 +91,8 @@ def activity_by_question_segment(
         .groupBy("many_tags", "long_body")
         .agg(F.count("*").alias("questions"), *sums)
     )
+    with sized_for_ids(questions, answers, comments, votes):
+        totals = materialize(totals)
     return totals.withColumns(
         {
             "answers_per_question": F.col("answers") / F.col("questions"),
