@@ -11,6 +11,7 @@ from askmart.functions.times import MICROS_PER_DAY, micros_between, period_start
 from askmart.models import staging
 from askmart.models.registry import BY_CREATION
 from askmart.operators.joins import lookup, union_all
+from askmart.operators.sizing import sized_for_ids, small_splits
 from askmart.quality.checks import RowCheck
 from askmart.quality.suite import SUITE
 from askmart.sources.files import materialized, scratch_tables
@@ -42,9 +43,10 @@ def stream_answer_ingest(
     failed_checks = F.array_compact(F.array(*failures)).alias("failed_checks")
 
     def store(batch: DataFrame, label: str) -> None:
-        classified = _classify(batch, fails, questions, owners)
         with scratch_tables() as keep:
-            outcomes = keep(_with_is_new(classified, batch, [staged, quarantine]))
+            with sized_for_ids(batch, questions, owners):
+                classified = _classify(batch, fails, questions, owners)
+                outcomes = keep(_with_is_new(classified, batch, [staged, quarantine]))
             # The counts go first, while both tables still show which answers were new.
             counts = outcomes.groupBy(*summary.key).agg(
                 F.count_if("is_new").alias("answers"),
@@ -58,7 +60,7 @@ def stream_answer_ingest(
 
     answers = staging.stg_answers(pace.read(warehouse, "posts_answers"))
     user_ids = warehouse["stg_users"].select(F.col("user_id").alias("owner_user_id"))
-    with scratch_tables() as keep:
+    with small_splits(spark), scratch_tables() as keep:
         questions = keep(warehouse["stg_questions"].select("question_id").orderBy("question_id"))
         owners = keep(user_ids.orderBy("owner_user_id"))
         return run_stream(answers, summary, store, pace)
