@@ -80,7 +80,8 @@ def user_expertise_rank(
 def _answers_with_acceptance(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Distinct answers; ``accepted`` and ``accepted_by`` are set if their question names them.
 
-    Joining on both ids is one to one, however many answers a question has.
+    Joining on both ids is one to one, however many answers a question has. Both sides grow with
+    the forum, so neither is broadcast.
     """
     acceptances = questions.select(
         "question_id",
@@ -89,4 +90,4 @@ def _answers_with_acceptance(questions: DataFrame, answers: DataFrame) -> DataFr
         F.col("owner_user_id").alias("accepted_by"),
     )
     columns = ["answer_id", "question_id", "owner_user_id", "score", "creation_date"]
-    return answers.select(*columns).distinct().join(acceptances, columns[:2], "left")
+    return answers.select(*columns).distinct().join(acceptances.hint("merge"), columns[:2], "left")

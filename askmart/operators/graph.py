@@ -51,6 +51,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     Returns ``node``, ``out_weight``, ``in_weight`` and ``rank``. A node without outgoing edges
     shares its rank among all nodes. Every rank is therefore one common base plus what arrives
     over edges, and only the latter needs a table: an iteration is one join and one aggregate.
+    The joins are sort-merge joins, as a broadcast would collect all ranks in every iteration.
     """
     edges = materialize(edges)
     nodes = materialize(_weights_per_node(edges))
@@ -63,7 +64,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     # Kept partitioned and sorted by the join key, the edges are never shuffled again.
     shares = (
         salting.scatter(edges, "target")
-        .join(senders, salting.join_keys)
+        .join(senders.hint("merge"), salting.join_keys)
         .select(*salting.join_keys, "target", F.expr("weight / out_weight").alias("share"))
         .repartition(*salting.join_keys)
         .sortWithinPartitions(*salting.join_keys)
@@ -77,7 +78,7 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     def pass_on(inflow: DataFrame) -> DataFrame:
         sent = salting.replicate(inflow.withColumnRenamed("node", "source"))
         target = F.col("target").alias("node")
-        arriving = shares.join(sent, salting.join_keys, "left").groupBy(target)
+        arriving = shares.join(sent.hint("merge"), salting.join_keys, "left").groupBy(target)
         return arriving.agg(F.sum(F.col("share") * rank(inflow)).alias("inflow"))
 
     try:
@@ -85,7 +86,8 @@ def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
         inflow = iterate(nothing, pass_on, iterations)
     finally:
         shares.unpersist()
-    return nodes.join(inflow, "node", "left").withColumn("rank", rank(inflow)).drop("inflow")
+    ranked = nodes.join(inflow.hint("merge"), "node", "left")
+    return ranked.withColumn("rank", rank(inflow)).drop("inflow")
 
 
 def _weights_per_node(edges: DataFrame) -> DataFrame:
