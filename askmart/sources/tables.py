@@ -10,10 +10,13 @@ from pyspark.sql.types import StructType
 
 from askmart.operators.joins import join_null_safe
 from askmart.operators.merge import raised_totals, upsert
-from askmart.operators.skew import on_all_cores
+from askmart.operators.skew import input_bytes, on_all_cores
 from askmart.sources.folders import FILES, PARTITIONS, WHOLE, TableFolder, Write
 from askmart.sources.partitions import Partitioning
 
+# A merge gathers the files of scattered partitions anew once they average less than this.
+_SMALL_FILE_BYTES = 1 << 20
+
 
 class Overlap(NamedTuple):
     """The partitions that a batch touches, its rows, and how many of their keys are stored."""
@@ -102,10 +105,28 @@ class StoredTable(TableFolder):
         if partitions is None:
             can_move = self.partitioning and self.partitioning.column not in self.key
             partitions = self.overlap(batch).partitions if can_move else self._partitions_of(batch)
-        rows = upsert(self._read_partitions(partitions), batch, self.key, deleted)
-        return self._stage(rows, PARTITIONS if self.partitioning else WHOLE, partitions)
-
-    def _stage(self, rows: DataFrame, unit: str, partitions: Collection[int] = ()) -> Write:
+        stored = self._read_partitions(partitions)
+        is_gathered = self._is_gathered(stored)
+        if is_gathered:
+            name = self.partitioning.name
+            batch = batch.withColumn(name, self._partition(batch)).hint("rebalance", name)
+        rows = upsert(stored, batch, self.key, deleted)
+        unit = PARTITIONS if self.partitioning else WHOLE
+        return self._stage(rows, unit, partitions, is_gathered)
+
+    def _is_gathered(self, stored: DataFrame) -> bool:
+        """Whether scattered rows lie in large files, so that only new ones need a shuffle."""
+        if not (self.partitioning and self.partitioning.is_scattered):
+            return False
+        return input_bytes(stored) > len(stored.inputFiles()) * _SMALL_FILE_BYTES
+
+    def _stage(
+        self,
+        rows: DataFrame,
+        unit: str,
+        partitions: Collection[int] = (),
+        is_gathered: bool = False,
+    ) -> Write:
         self.finish_publishing()
         layout = self.partitioning
         detail = layout.detail_for(rows) if layout and unit == WHOLE else self.state().detail
@@ -113,13 +134,13 @@ class StoredTable(TableFolder):
         names = [layout.name] if layout else []
 
         arranged = rows.withColumn(layout.name, layout.value(rows, detail)) if layout else rows
-        if layout and layout.is_scattered:
+        if layout and layout.is_scattered and not is_gathered:
             arranged = arranged.hint("rebalance", layout.name)
         elif layout and unit == WHOLE:
             arranged = on_all_cores(arranged, layout.name)
         if self.file_order:
             arranged = arranged.sortWithinPartitions(*names, *self.file_order)
-        arranged.write.parquet(folder, partitionBy=names)
+        arranged.write.parquet(folder, partitionBy=names, compression="zstd")
 
         if layout:
             # An emptied partition must be replaced too, and an empty table must show its schema.
