@@ -1,14 +1,29 @@
 """How much of the stored models a refresh shuffles and writes."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
+from askmart.models import incremental, tags
+from askmart.plans import refresh
+from askmart.quality.suite import check_model
 from askmart.sources import tables
+from askmart.sources.files import materialize
 from askmart.sources.partitions import BUCKET, Partitioning
-from tests.support import data_files, plan_of
+from askmart.warehouse import QUESTION_MARTS, Warehouse
+from tests.small_forum import QUESTIONS, TAGS, change, question
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    deliver,
+    plan_of,
+    rows_of,
+    session_settings,
+    write_forum,
+)
 
 
 def test_a_merge_into_large_files_shuffles_only_its_batch_and_compresses_well(spark, tmp_path):
@@ -29,3 +44,44 @@ def test_a_merge_into_large_files_shuffles_only_its_batch_and_compresses_well(sp
     for _ in range(4):
         table.merge(batch)
         assert len(data_files(table.path)) <= len(groups)
+
+
+def test_a_load_recounts_only_its_own_tag_days_unless_older_input_has_changed(spark, tmp_path):
+    changes = [
+        change(1, question(20, "go|rust", "2022-06-30") | {"creation_date": None}),
+        change(2, question(20, "zig", "2022-06-30"), day=2),
+        change(3, QUESTIONS[2], day=3, deleted=True),
+        *[change(day, question(20 + day, "zig", "2022-06-30"), day=day) for day in (4, 5, 6)],
+    ]
+    given = {"posts_questions": QUESTIONS, "forum_tags": TAGS, "question_changes": changes}
+    source = write_forum(tmp_path / "raw", **given)
+    warehouse = Warehouse(spark, source, f"{tmp_path}/out").publish_missing(["fact_tag_daily"])
+    compare = incremental.tag_day_changes
+
+    def recounted_and_stored(day):
+        load = date(2022, 7, day)
+        with patch.object(incremental, "tag_day_changes", wraps=compare) as compared:
+            refresh._level_tag_fact(warehouse, load, materialize)
+        current = warehouse.current_questions(tags.TAG_INPUTS, load)
+        rebuilt = rows_of(tags.fact_tag_daily(current, warehouse["stg_tags"]))
+        assert_same_rows(rows_of(warehouse["fact_tag_daily"]), rebuilt)
+        return compared.call_args.args[1].count(), len(rebuilt)
+
+    recounted_and_stored(1)
+    assert [recounted_and_stored(day)[0] for day in (2, 3)] == [1, 0]
+    for day, name, late in [
+        (4, "question_changes", change(9, question(40, "ada", "2021-01-01"))),
+        (5, "posts_questions", question(41, "ada", "2021-01-02")),
+        (6, "forum_tags", {"id": 9, "tag_name": "ada"}),
+    ]:
+        deliver(source, name, [late])
+        recounted, stored = recounted_and_stored(day)
+        assert recounted == stored
+
+
+def test_the_checks_of_the_dimension_join_its_volumes_once_and_without_titles(spark, small_dir):
+    warehouse = Warehouse(spark, small_dir).publish_missing(QUESTION_MARTS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(check_model(warehouse, "dim_question"))
+    assert len(re.findall(r"Left keys \[\d\]: \[group_key", plan)) == 1
+    assert not re.search(r"\) Exchange\nInput .*title#", plan)
