@@ -39,18 +39,20 @@ def fit_domains(
     docs: DataFrame,
     labels: DataFrame,
     domains: Sequence[str],
-    max_labelled: int = 10_000,
+    max_labelled: int | None = None,
     max_features: int = 128,
 ) -> DomainModel:
     """Learn ``domains`` from ``labels`` (``doc_id``, ``domain``) and the texts of ``docs``.
 
-    At most ``max_labelled`` labels are used, chosen by a hash of the id. Labels that are null, of
-    another domain or without a document are ignored, and a repeated one counts once. Without any,
-    all domains are equally likely for every text.
+    Every label is used, unless ``max_labelled`` asks for so many, chosen by a hash of the id.
+    Labels that are null, of another domain or without a document are ignored, and a repeated one
+    counts once. Without any, all domains are equally likely for every text.
     """
     known = labels.select("doc_id", "domain").where(F.col("domain").isin(*domains)).distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled)
-    texts = on_all_cores(docs.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    if max_labelled is not None:
+        known = known.orderBy(F.xxhash64("doc_id"), "domain").limit(max_labelled)
+    # The labels grow with the corpus, so they are not broadcast; hashing spares sorting the texts.
+    texts = on_all_cores(docs.select("doc_id", "text")).join(known.hint("shuffle_hash"), "doc_id")
     per_domain = F.array(*[F.count_if(F.col("domain") == domain) for domain in domains])
 
     with materialized(_with_features(texts).select("domain", "features")) as examples:

@@ -6,17 +6,17 @@ language of the centroid with the highest cosine, and is rejected if even that o
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from askmart.llm.batches import map_texts, sum_over_batches, unit_hash
-from askmart.llm.words import offsets_of
-from askmart.operators.skew import on_all_cores
+from askmart.llm.batches import Batches, map_texts, small_batches, sum_over_batches, unit_hash
+from askmart.sources.files import materialized
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -31,6 +31,12 @@ _CLUSTERING_STEPS = 8
 _WEIGHT_PER_LANGUAGE = 1 << 48
 # N-grams in a smaller share of the texts weigh about the same, whatever the size of the corpus.
 _RAREST_SHARE = 1 / 5_000
+# Unit vectors are summed as whole numbers too, at a scale that leaves room for 2^35 texts.
+_UNIT_LENGTH = 1 << 28
+# Texts with equally many features are spread over so many cells of a histogram.
+_CELLS_PER_SIZE = 64
+
+_NGRAMS = "size int, gaps binary, counts binary"
 
 
 class LanguageModel(NamedTuple):
@@ -48,35 +54,29 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    labelled: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1_000
+    labelled: DataFrame, centroids_per_language: int = 4, sample_per_language: int | None = None
 ) -> LanguageModel:
     """Learn the languages of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Document frequencies are counted over all its texts. The centroids of a language are fitted on
-    at most ``sample_per_language`` whole texts, chosen by a hash of the id. Rows without a
-    language or without a letter teach nothing, and no rows give a model without languages. More
-    than ``MAX_LANGUAGES`` are refused, which bounds the size of the model.
+    Document frequencies and centroids come from all its texts, whose n-grams are counted once and
+    stored for the steps of the clustering. Only if ``sample_per_language`` is given are at most so
+    many texts clustered, chosen by a hash of the id. Rows without a language or without a letter
+    teach nothing, and no rows give a model without languages. More than ``MAX_LANGUAGES`` are
+    refused, which bounds the size of the model.
     """
-    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    draw = unit_hash("language sample", "doc_id").alias("draw")
+    labelled = labelled.select(draw, "text", "lang").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the lang column has more than {MAX_LANGUAGES} values")
     language_size = F.from_json(F.lit(json.dumps(dict(sizes))), "map<string, long>")[F.col("lang")]
-    idf = _inverse_document_frequencies(labelled, language_size)
-
-    def vectorise(texts: pa.Array) -> tuple[list[bytes], list[bytes]]:
-        vectors = [_unit_vector(text, idf) for text in texts.to_pylist()]
-        return [at.tobytes() for at, _ in vectors], [weights.tobytes() for _, weights in vectors]
-
-    def cluster(vectors: pa.Table) -> pa.Table:
-        centroids = _spherical_k_means(vectors.sort_by("place"), centroids_per_language)
-        language = vectors["lang"].take([0] * len(centroids))
-        return pa.table({"lang": language, "centroid": [each.tobytes() for each in centroids]})
 
-    sample = _sample(labelled, language_size, sample_per_language)
-    vectors = map_texts(sample, vectorise, "features binary, weights binary", ["lang", "place"])
-    clustered = vectors.where(F.length("features") > 0).groupBy("lang")
-    found = sorted(clustered.applyInArrow(cluster, "lang string, centroid binary").collect())
+    with materialized(map_texts(labelled, _pack_ngrams, _NGRAMS, ["draw", "lang"])) as ngrams:
+        idf = _inverse_document_frequencies(ngrams, language_size)
+        if sample_per_language is not None:
+            ngrams = _sample(ngrams, language_size, sample_per_language)
+        found = _spherical_k_means(ngrams.where("size > 0"), idf, centroids_per_language)
+    found.sort(key=lambda row: (row.lang, row.centroid))
     centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)
     centroids = np.ascontiguousarray(centroids.reshape(-1, _FEATURES).T)
     return LanguageModel([row.lang for row in found], centroids, idf)
@@ -130,19 +130,37 @@ def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return features[edges[:-1]], edges[1:] - edges[:-1]
 
 
-def _unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    features, counts = _ngram_counts(text)
+def _pack_ngrams(texts: pa.Array) -> list[Sequence]:
+    """Each text's number of features, the gaps between them and their counts, in few bytes."""
+
+    def pack(features: np.ndarray, counts: np.ndarray) -> tuple[int, bytes, bytes]:
+        gaps = features.astype(np.uint16)
+        gaps[1:] = features[1:] - features[:-1]
+        narrowest = np.min_scalar_type(counts.max(initial=0))
+        return len(features), gaps.tobytes(), counts.astype(narrowest).tobytes()
+
+    return list(zip(*[pack(*_ngram_counts(text)) for text in texts.to_pylist()]))
+
+
+def _unpack_ngrams(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for gaps, counts in zip(batch["gaps"].to_pylist(), batch["counts"].to_pylist()):
+        features = np.frombuffer(gaps, np.uint16).cumsum(dtype=np.intp)
+        width = len(counts) // len(features) if counts else 1
+        yield features, np.frombuffer(counts, f"u{width}")
+
+
+def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
-    return features, weights / np.sqrt(weights @ weights)
+    return weights / np.sqrt(weights @ weights)
 
 
 def _nearest(
     text: str, languages: list[str], centroids: np.ndarray, idf: np.ndarray, highest: np.ndarray
 ) -> tuple[str, float, float]:
-    features, weights = _unit_vector(text, idf)
+    features, counts = _ngram_counts(text)
     if not len(features) or not languages:
         return UNDETERMINED, 0.0, 1.0
-    cosines = weights @ centroids.take(features, axis=0)
+    cosines = _unit_weights(features, counts, idf) @ centroids.take(features, axis=0)
     best = cosines.argmax()
     share = cosines[best] / highest[len(features) - 1, best]
     return languages[best], min(float(cosines[best]), 1.0), max(1 - float(share), 0.0)
@@ -153,40 +171,93 @@ def _highest_cosines(centroids: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(np.sort(centroids**2, axis=0)[::-1], axis=0))
 
 
-def _inverse_document_frequencies(labelled: DataFrame, language_size: Column) -> np.ndarray:
+def _inverse_document_frequencies(ngrams: DataFrame, language_size: Column) -> np.ndarray:
     """Every language counts alike, or a quotation in a rare one would outweigh a text around it."""
 
     def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        for text, weight in zip(batch["text"].to_pylist(), batch["weight"].to_pylist()):
-            totals[_ngram_counts(text or "")[0]] += weight
+        for (features, _), weight in zip(_unpack_ngrams(batch), batch["weight"].to_pylist()):
+            totals[features] += weight
             totals[-1] += weight
 
     weight = F.ceil(_WEIGHT_PER_LANGUAGE / language_size).alias("weight")
-    weighted = on_all_cores(labelled.select("text", weight))
-    totals = sum_over_batches(weighted, count, (_FEATURES + 1,), np.int64)
+    weighted = ngrams.select("gaps", "counts", weight)
+    totals = sum_over_batches(weighted, count, (_FEATURES + 1,), np.int64, sized_by="gaps")
     return (1 - np.log(totals[:-1] / max(totals[-1], 1) + _RAREST_SHARE)).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, language_size: Column, bound: int) -> DataFrame:
+def _sample(ngrams: DataFrame, language_size: Column, bound: int) -> DataFrame:
     """Up to ``bound`` rows per language, thinned in the scan so that only a few are shuffled."""
-    draw = unit_hash("language sample", "doc_id")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
-    thinned = labelled.where(draw * language_size < bound)
-    return thinned.withColumn("place", place).where(F.col("place") <= bound)
-
-
-def _spherical_k_means(vectors: pa.Table, k: int) -> np.ndarray:
-    """Up to ``k`` unit centroids of sparse unit vectors, starting from groups of like length."""
-    runs = [np.frombuffer(run, np.uint32) for run in vectors["features"].to_pylist()]
-    sizes, features = np.array([len(run) for run in runs]), np.concatenate(runs).astype(np.intp)
-    weights = np.frombuffer(b"".join(vectors["weights"].to_pylist()), np.float32)
-    starts = offsets_of(sizes)[:-1]
-
-    nearest = np.argsort(np.argsort(sizes, kind="stable")) * k // len(sizes)
-    for _ in range(_CLUSTERING_STEPS):
-        cells = np.repeat(nearest, sizes) * _FEATURES + features
-        sums = np.bincount(cells, weights, k * _FEATURES).reshape(k, _FEATURES)[np.unique(nearest)]
-        centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-        cosines = [np.add.reduceat(centroid[features] * weights, starts) for centroid in centroids]
-        nearest = np.argmax(cosines, axis=0)
+    thinned = ngrams.where(F.col("draw") * language_size < bound)
+    return thinned.withColumn("place", _place_within("lang")).where(F.col("place") <= bound)
+
+
+def _place_within(*keys: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "gaps", "counts"))
+
+
+def _spherical_k_means(ngrams: DataFrame, idf: np.ndarray, k: int) -> list[Row]:
+    """Up to ``k`` unit centroids per language; each step is one pass over all texts' n-grams."""
+    centroids = _cluster_means(_split_by_length(ngrams, k), idf)
+    for _ in range(_CLUSTERING_STEPS - 1):
+        moved = _cluster_means(ngrams.select("lang", "gaps", "counts"), idf, centroids)
+        if moved == centroids:
+            break
+        centroids = moved
     return centroids
+
+
+def _split_by_length(ngrams: DataFrame, k: int) -> DataFrame:
+    """Each text with its ``part``, one of ``k`` equally large ones of its language by size.
+
+    A histogram tells in which cells the parts end, so that only the texts in those are sorted.
+    """
+    cell = F.col("size") * _CELLS_PER_SIZE + F.floor(F.col("draw") * _CELLS_PER_SIZE)
+    rows, language = ngrams.withColumn("cell", cell), Window.partitionBy("lang")
+    before = F.sum("count").over(language.orderBy("cell")) - F.col("count")
+    places = [F.ceil(F.sum("count").over(language) * (part + 1) / k) - before for part in range(k)]
+    histogram = rows.groupBy("lang", "cell").count().withColumn("places", F.array(*places))
+    last = histogram.withColumn("place", F.explode("places")).where("place BETWEEN 1 AND count")
+    ends = dict(last.groupBy("lang").agg(F.collect_list(F.array("cell", "place"))).collect())
+
+    holds_end = F.col("cell").isin([at for each in ends.values() for at, _ in each])
+    placed = rows.where(holds_end).withColumn("place", _place_within("lang", "cell"))
+    placed = placed.union(rows.where(~holds_end).withColumn("place", F.lit(1)))
+    own_ends = F.from_json(F.lit(json.dumps(ends)), "map<string, array<array<long>>>")
+    passed = F.filter(own_ends[F.col("lang")], lambda end: end < F.array("cell", "place"))
+    return placed.select("lang", "gaps", "counts", F.size(passed).alias("part"))
+
+
+def _cluster_means(ngrams: DataFrame, idf: np.ndarray, centroids: Sequence[Row] = ()) -> list[Row]:
+    """The unit ``centroid`` of each ``lang`` and ``cluster``; only the tasks' sums are shuffled.
+
+    A text belongs to the nearest of its language's ``centroids``, or without any to its ``part``.
+    """
+    own = defaultdict(list)
+    for row in centroids:
+        own[row.lang].append(np.frombuffer(row.centroid, np.float32))
+    columns = {lang: np.stack(each, axis=1) for lang, each in own.items()}
+
+    def partial_sums(batches: Batches) -> Batches:
+        sums = defaultdict(lambda: np.zeros(_FEATURES, np.int64))
+        for batch in small_batches(batches, "gaps"):
+            texts = zip(batch["lang"].to_pylist(), _unpack_ngrams(batch))
+            for at, (lang, (features, counts)) in enumerate(texts):
+                weights = _unit_weights(features, counts, idf)
+                if columns:
+                    cluster = (weights @ columns[lang].take(features, axis=0)).argmax()
+                else:
+                    cluster = batch["part"][at].as_py()
+                sums[lang, cluster][features] += np.rint(weights * _UNIT_LENGTH).astype(np.int64)
+        for (lang, cluster), total in sums.items():
+            yield pa.record_batch([[lang], [cluster], [total.tobytes()]], [*keys, "cells"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += sum(np.frombuffer(cells.as_buffer(), np.int64) for cells in batch["cells"])
+        centroid = (total / np.linalg.norm(total)).astype(np.float32)
+        yield batch.select(keys)[:1].append_column("centroid", pa.array([centroid.tobytes()]))
+
+    keys, key_schema = ["lang", "cluster"], "lang string, cluster long"
+    clusters = ngrams.mapInArrow(partial_sums, f"{key_schema}, cells binary").groupBy(keys)
+    return sorted(clusters.applyInArrow(merge, f"{key_schema}, centroid binary").collect())

@@ -6,8 +6,9 @@ import zlib
 import numpy as np
 import pytest
 
+from askmart.llm.batches import unit_hash
 from askmart.llm.jobs import document_languages
-from askmart.llm.language import MAX_LANGUAGES, fit_languages, identify_languages
+from askmart.llm.language import MAX_LANGUAGES, _ngram_counts, fit_languages, identify_languages
 from tests.llm.support import DOCS, prose, table, with_clashing
 from tests.support import raw_rows, rows_of
 
@@ -74,6 +75,34 @@ def test_the_sample_is_bounded_and_independent_of_partitions(spark):
     assert np.array_equal(a.centroids, b.centroids)
 
 
+def test_the_centroids_equal_those_of_dense_k_means_over_all_texts(spark):
+    # The texts are made up for the test; the last two have counts beyond one and two bytes.
+    rng = random.Random(26)
+    texts = [prose(rng, rng.randint(1, 40), rng.choice(["ka", "or", "zh"])) for _ in range(2_500)]
+    texts += ["ka " * 300, "or " * 70_000]
+    labelled = table(spark, LABELLED, [(at, text, "one") for at, text in enumerate(texts)])
+    fitted = fit_languages(labelled)
+
+    ngrams = [_ngram_counts(text) for text in texts]
+    used = np.unique(np.concatenate([features for features, _ in ngrams]))
+    vectors = np.zeros((len(texts), len(used)))
+    for vector, (features, counts) in zip(vectors, ngrams):
+        vector[np.searchsorted(used, features)] = (1 + np.log(counts)) * fitted.idf[features]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    draws = labelled.orderBy("doc_id").select(unit_hash("language sample", "doc_id")).collect()
+    by_length = np.lexsort((np.ravel(draws), np.count_nonzero(vectors, axis=1)))
+    nearest = np.argsort(by_length) * 4 // len(texts)
+    for _ in range(8):
+        sums = np.array([vectors[nearest == each].sum(axis=0) for each in np.unique(nearest)])
+        expected = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        nearest = (vectors @ expected.T).argmax(axis=1)
+
+    found = fitted.centroids[used].T
+    assert found.shape == expected.shape
+    assert np.allclose(found[(expected @ found.T).argmax(axis=1)], expected, atol=1e-6)
+    assert np.array_equal(fit_languages(labelled.repartition(3)).centroids, fitted.centroids)
+
+
 def test_empty_tables(spark, model):
     nothing = table(spark, LABELLED, [])
     assert identify_languages(nothing, model).collect() == []

@@ -47,6 +47,17 @@ def test_posteriors_predict_held_out_labels_without_python(spark):
     assert np.allclose([sum(row.posteriors) for row in rows], 1)
 
 
+def test_the_domains_are_learned_from_every_label(spark):
+    sizes = {"common": 11_000, "rare": 1_000, "single": 1}
+    truth = [domain for domain, size in sizes.items() for _ in range(size)]
+    docs = table(spark, DOCS, [(at, "text") for at in range(len(truth))])
+    without_documents = [(-at, "rare") for at in range(1, 20_000)]
+    labels = table(spark, LABELS, [*enumerate(truth), *without_documents])
+
+    posteriors = domain_posteriors(docs, fit_domains(docs, labels, list(sizes))).first().posteriors
+    assert posteriors == pytest.approx([(size + 1) / (len(truth) + 3) for size in sizes.values()])
+
+
 def test_without_labels_all_domains_are_equally_likely(spark):
     docs = table(spark, DOCS, [(1, "text")])
     model = fit_domains(docs, table(spark, LABELS, []), ["a", "b"])

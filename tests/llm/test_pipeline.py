@@ -134,3 +134,12 @@ def test_decontamination_learns_from_every_document_of_a_large_corpus(spark, tmp
         kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert {call.args[0].count() for call in passes.call_args_list} == {201 + 1}
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(1, 201))
+
+
+def test_the_language_filter_learns_from_every_labelled_text(spark, corpus):
+    # The texts are made up for the test. Each of the three long ones is alone in its script.
+    rng = random.Random(25)
+    rows = [(at, "kaki", "abc"[at % 3], None, None) for at in range(15_000)]
+    rows += [(-at, prose(rng, 200, "zh"), "abc"[at % 3], None, None) for at in (1, 2, 3)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, rows), corpus)
+    assert kept.count() == len(rows)
