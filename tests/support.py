@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from askmart.operators.skew import ROWS_PER_PIECE_SETTING
 from askmart.sources.schemas import SCHEMAS
@@ -68,6 +69,35 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """The table name of every Parquet scan in the writes, collects and counts of a block."""
+    frame_type, names = type(spark.range(0)), []
+
+    def record(frame):
+        leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                path = leaf.relation().location().rootPaths().take(1).mkString()
+                names.append(Path(re.sub(r"/\w+=\d+$", "", path)).stem)
+
+    def recording(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def recorded(target, *args, **kwargs):
+            record(frame_of(target))
+            return original(target, *args, **kwargs)
+
+        return patch.object(owner, method, recorded)
+
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(frame_type, "collect", lambda frame: frame),
+        recording(frame_type, "count", lambda frame: frame),
+    ):
+        yield names
+
+
 def at(text: str) -> datetime:
     """A UTC instant."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

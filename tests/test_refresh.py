@@ -191,6 +191,32 @@ def test_daily_loads_resume_after_a_stop_in_the_middle_of_one(spark, rough_dir,
     assert all(row[VOLUME] == sizes[row["tags_group"]] for row in dimension)
 
 
+def test_cut_offs_follow_the_models_when_the_newest_question_goes_or_moves_back(spark, tmp_path):
+    changes = [
+        change(1, QUESTIONS[7], deleted=True),
+        change(2, question(4, "python", "2022-06-01 12:00", "2022-05-31")),
+        # The deleted question keeps the first of these out; the earlier edit lets the second in.
+        change(3, question(20, "go", "2022-06-01 12:00"), day=2),
+        change(4, question(21, "zig", "2021-01-01", "2022-05-29"), day=2),
+    ]
+    source = write_forum(tmp_path, posts_questions=QUESTIONS, question_changes=changes)
+    expected = [row for rule in incremental.RULES for row in replay_loads(source, rule.model)[0]]
+    assert_same_rows(rows_of(refresh.warehouse_daily_refresh(spark, source)), expected)
+
+
+def test_a_load_matches_null_and_repeated_ids_and_maps_no_null_tags(spark, tmp_path):
+    # Rows made up for the test, which break the snapshot's promise of filled and unique ids.
+    snapshot = [*QUESTIONS, QUESTIONS[6], question(None, "go", "2022-06-04")]
+    changes = [change(1, question(20, None, "2022-06-05", title=None))] * 2
+    source = write_forum(tmp_path, posts_questions=snapshot, question_changes=changes)
+    log = refresh.warehouse_daily_refresh(spark, source).collect()
+    assert {row.model: row[2:] for row in log} == {
+        "fact_question": (1, 6, 12),
+        "canonical_tags": (0, 5, 8),
+        "dim_question": (1, 7, 12),
+    }
+
+
 def test_a_rebuilt_warehouse_takes_in_its_loads_again(spark, source, tmp_path):
     output = str(tmp_path / "out")
     first_log = rows_of(refresh.warehouse_daily_refresh(spark, source, output))

@@ -1,4 +1,4 @@
-"""How much of the stored models a refresh shuffles and writes."""
+"""How much of the stored models a refresh reads, shuffles and writes."""
 
 import re
 from datetime import date
@@ -20,6 +20,7 @@ from tests.support import (
     data_files,
     deliver,
     plan_of,
+    recorded_scans,
     rows_of,
     session_settings,
     write_forum,
@@ -46,6 +47,24 @@ def test_a_merge_into_large_files_shuffles_only_its_batch_and_compresses_well(sp
         assert len(data_files(table.path)) <= len(groups)
 
 
+def test_a_load_reads_each_model_once_to_look_up_and_once_to_rewrite(spark, tmp_path):
+    days = (1, 2)
+    changes = [
+        change(day, question(20 + day, "python", f"2022-07-0{day}", f"2022-07-0{day}"), day=day)
+        for day in days
+    ]
+    source = write_forum(tmp_path / "raw", posts_questions=QUESTIONS, question_changes=changes)
+    models = [rule.model for rule in incremental.RULES]
+    Warehouse(spark, source, f"{tmp_path}/out").publish_missing(models)
+
+    with recorded_scans(spark) as scans:
+        refresh.warehouse_daily_refresh(spark, source, f"{tmp_path}/out")
+    assert scans.count("posts_questions") == len(days)
+    assert scans.count("tag_group_volumes") == 2 * len(days)
+    # The first load also takes each model's size and newest times.
+    assert [scans.count(model) for model in models] == [2 + 2 * len(days)] * 3
+
+
 def test_a_load_recounts_only_its_own_tag_days_unless_older_input_has_changed(spark, tmp_path):
     changes = [
         change(1, question(20, "go|rust", "2022-06-30") | {"creation_date": None}),
