warehouse_build: count once what several reports need

Symptom: Publishing the reports went through all questions twelve times.
Evidence: On 1,000,000 questions the build read 29,688,419 rows. The three year-over-year reports each counted the same cohort, and the two bucket profiles made three passes each, one of them over its own copy of the lengths.
Fix: Reports that are published together share their aggregate: one count per tag and year for the trends, and one bucketing of all five qualities for the profiles. A report run alone works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1670 -> 1464 s, shuffle 3.75 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.51 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5767 -> 4101 s, shuffle 19.38 -> 19.39 GB, spill 14.48 -> 13.88 GB, read 23.53 -> 20.67 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1550 -> 1094 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.36 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,19 +5,31 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from askmart.reports import profiles, rankings, trends
 from askmart.session import concurrently
+from askmart.sources.files import scratch_tables
 from askmart.warehouse import Warehouse
 
 REPORTS_LAYER = "reports"
 
+SharedCounts = Callable[[Warehouse], DataFrame]
+
+_COHORT_COLUMNS = ("tags_group", "tag_count", "has_accepted_answer")
+
 
 class Report(NamedTuple):
-    """How a report is computed, from a warehouse and any options, and how it is sorted."""
+    """How a report is computed, from a warehouse and any options, and how it is sorted.
+
+    Attributes:
+        shared: an aggregate that also serves other reports. When they are published together, it
+            is computed once and handed to each as the option ``counts``.
+    """
 
     compute: Callable[..., DataFrame]
     order: tuple[str, ...]
+    shared: SharedCounts | None = None
 
 
 def _of_tags(report: Callable[..., DataFrame]):
@@ -29,14 +41,25 @@ def _of_questions(report: Callable[..., DataFrame], *attributes: str):
     return lambda warehouse, **options: report(warehouse.question_star(columns), **options)
 
 
-def _of_cohort(report: Callable[[DataFrame, trends.Cohort], DataFrame]):
-    def compute(warehouse: Warehouse, **cohort) -> DataFrame:
-        questions = warehouse.question_star(["tags_group", "tag_count", "has_accepted_answer"])
-        return report(questions, trends.Cohort(warehouse.run_date, **cohort))
+def _of_cohort(report: Callable[..., DataFrame]):
+    def compute(warehouse: Warehouse, counts: DataFrame | None = None, **cohort) -> DataFrame:
+        questions = warehouse.question_star(_COHORT_COLUMNS)
+        return report(questions, trends.Cohort(warehouse.run_date, **cohort), counts)
 
     return compute
 
 
+def _cohort_counts(warehouse: Warehouse) -> DataFrame:
+    questions = warehouse.question_star(_COHORT_COLUMNS)
+    return trends.Cohort(warehouse.run_date).yearly_outcomes(questions, F.col("tags_group"))
+
+
+def _bucket_counts(warehouse: Warehouse) -> DataFrame:
+    buckets = profiles.LENGTH_BUCKETS | profiles.ENGAGEMENT_BUCKETS
+    questions = warehouse.question_star([*buckets, "has_accepted_answer"])
+    return profiles.bucket_counts(questions, buckets)
+
+
 REPORTS = {
     "tag_performance": Report(
         _of_tags(rankings.tag_performance),
@@ -49,18 +72,22 @@ REPORTS = {
     "yoy_answer_ratio": Report(
         _of_cohort(trends.yoy_answer_ratio),
         order=("question_year",),
+        shared=_cohort_counts,
     ),
     "yoy_acceptance_rate": Report(
         _of_cohort(trends.yoy_acceptance_rate),
         order=("question_year",),
+        shared=_cohort_counts,
     ),
     "yoy_tag_comparison": Report(
         _of_cohort(trends.yoy_tag_comparison),
         order=("tag", "question_year"),
+        shared=_cohort_counts,
     ),
     "content_length_profile": Report(
         _of_questions(profiles.content_length_profile, *profiles.LENGTH_BUCKETS),
         order=("quality", "decile"),
+        shared=_bucket_counts,
     ),
     "discrete_quality_profile": Report(
         _of_questions(profiles.discrete_quality_profile, *profiles.DISCRETE_QUALITIES),
@@ -69,6 +96,7 @@ REPORTS = {
     "engagement_profile": Report(
         _of_questions(profiles.engagement_profile),
         order=("quality", "decile"),
+        shared=_bucket_counts,
     ),
 }
 
@@ -91,7 +119,17 @@ def run_report(warehouse: Warehouse, name: str, **options) -> DataFrame:
 def publish_reports(warehouse: Warehouse) -> None:
     """Publish all reports from published marts, joining the question star only once."""
     warehouse.publish_question_star()
-    concurrently(warehouse.spark, partial(run_report, warehouse), REPORTS)
+    aggregates = dict.fromkeys(report.shared for report in REPORTS.values())
+    concurrently(warehouse.spark, partial(_publish_sharing, warehouse), aggregates)
+
+
+def _publish_sharing(warehouse: Warehouse, shared: SharedCounts | None) -> None:
+    """Publish the reports that share an aggregate, or those that share none."""
+    with scratch_tables() as store:
+        options = {"counts": store(shared(warehouse))} if shared else {}
+        for name, report in REPORTS.items():
+            if report.shared is shared:
+                run_report(warehouse, name, **options)
 
 
 def create_report_views(warehouse: Warehouse) -> None:

@@ -19,29 +19,44 @@ DISCRETE_QUALITIES = ("tag_count", "has_been_edited")
 _OUTCOME_INPUTS = ["answer_count", "has_accepted_answer"]
 
 
-def content_length_profile(questions: DataFrame) -> DataFrame:
+def content_length_profile(questions: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Outcomes across the deciles of body length and of title length."""
-    # Bucketing reads its input up to three times, and measuring the texts once is enough.
-    lengths = materialize(questions.select("question_id", *_OUTCOME_INPUTS, *LENGTH_BUCKETS))
-    return bucket_profile(lengths, LENGTH_BUCKETS)
+    lengths = questions.select("question_id", *_OUTCOME_INPUTS, *LENGTH_BUCKETS)
+    if counts is None:
+        # Bucketing reads its input up to three times, and measuring the texts once is enough.
+        lengths = materialize(lengths)
+    return bucket_profile(lengths, LENGTH_BUCKETS, counts)
 
 
-def engagement_profile(questions: DataFrame) -> DataFrame:
+def engagement_profile(questions: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Outcomes across the deciles of comments and views and the quartiles of score."""
-    return bucket_profile(questions, ENGAGEMENT_BUCKETS)
+    return bucket_profile(questions, ENGAGEMENT_BUCKETS, counts)
 
 
-def bucket_profile(questions: DataFrame, buckets: Mapping[str, int]) -> DataFrame:
-    """Outcomes per exact equal-count bucket of each column; ``question_id`` breaks ties."""
+def bucket_profile(
+    questions: DataFrame, buckets: Mapping[str, int], counts: DataFrame | None = None
+) -> DataFrame:
+    """Outcomes per exact equal-count bucket of each column; ``question_id`` breaks ties.
+
+    The questions are not read if ``counts`` has the ``bucket_counts`` of these columns or more.
+    """
+    if counts is None:
+        counts = bucket_counts(questions, buckets)
+    else:
+        counts = counts.where(F.col("quality").isin(list(buckets)))
+    return counts.select("quality", "decile", "min_value", "max_value", *_outcomes())
+
+
+def bucket_counts(questions: DataFrame, buckets: Mapping[str, int]) -> DataFrame:
+    """Each bucket's range of values and outcome counts; all columns share the same scans."""
     values = questions.unpivot(["question_id", *_OUTCOME_INPUTS], list(buckets), "quality", "value")
     bucket_count = F.coalesce(*[F.when(F.col("quality") == q, n) for q, n in buckets.items()])
     cells = ntile_cells(values, "quality", "value", "question_id", bucket_count, outcome_counts())
-    counts = cells.groupBy("quality", F.col("bucket").alias("decile")).agg(
+    return cells.groupBy("quality", F.col("bucket").alias("decile")).agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         *rolled_up_outcome_counts(),
     )
-    return counts.select("quality", "decile", "min_value", "max_value", *_outcomes())
 
 
 def discrete_quality_profile(

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askmart.functions.outcomes import outcome_counts, per_question
+from askmart.functions.outcomes import outcome_counts, per_question, rolled_up_outcome_counts
 from askmart.functions.times import DEFAULT_RUN_DATE, utc_year, within_days
 
 # The tags that are compared, and over how long, unless others are chosen.
@@ -27,8 +27,15 @@ class Cohort:
     tags: Sequence[str] = COMPARED_TAGS
     years_back: int = YEARS_BACK
 
-    def yearly_outcomes(self, questions: DataFrame, *by: Column) -> DataFrame:
-        """The cohort's outcome counts per ``by`` and ``question_year``."""
+    def yearly_outcomes(
+        self, questions: DataFrame, *by: Column, counts: DataFrame | None = None
+    ) -> DataFrame:
+        """The cohort's outcome counts per ``by`` and ``question_year``.
+
+        Given its ``counts`` per ``tags_group`` and year, it sums those and reads no question.
+        """
+        if counts is not None:
+            return counts.groupBy(*by, "question_year").agg(*rolled_up_outcome_counts())
         members = questions.where(
             within_days("creation_date", date(self.run_date.year - self.years_back, 1, 1))
             & (F.col("tag_count") == 1)
@@ -38,10 +45,12 @@ class Cohort:
         return members.groupBy(*by, year).agg(*outcome_counts())
 
 
-def yoy_answer_ratio(questions: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+def yoy_answer_ratio(
+    questions: DataFrame, cohort: Cohort = Cohort(), counts: DataFrame | None = None
+) -> DataFrame:
     """Answers per question and its change by year, with the cohort's tags pooled."""
     ratio = per_question("total_answers")
-    return cohort.yearly_outcomes(questions).select(
+    return cohort.yearly_outcomes(questions, counts=counts).select(
         "question_year",
         "total_questions",
         "total_answers",
@@ -50,10 +59,12 @@ def yoy_answer_ratio(questions: DataFrame, cohort: Cohort = Cohort()) -> DataFra
     )
 
 
-def yoy_acceptance_rate(questions: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+def yoy_acceptance_rate(
+    questions: DataFrame, cohort: Cohort = Cohort(), counts: DataFrame | None = None
+) -> DataFrame:
     """The acceptance rate and its change by year, with the cohort's tags pooled."""
     rate = per_question("accepted")
-    return cohort.yearly_outcomes(questions).select(
+    return cohort.yearly_outcomes(questions, counts=counts).select(
         "question_year",
         "total_questions",
         F.col("accepted").alias("questions_with_accepted"),
@@ -62,12 +73,15 @@ def yoy_acceptance_rate(questions: DataFrame, cohort: Cohort = Cohort()) -> Data
     )
 
 
-def yoy_tag_comparison(questions: DataFrame, cohort: Cohort = Cohort()) -> DataFrame:
+def yoy_tag_comparison(
+    questions: DataFrame, cohort: Cohort = Cohort(), counts: DataFrame | None = None
+) -> DataFrame:
     """Both figures and their absolute changes by year, for each of the cohort's tags."""
     ratio, rate = per_question("total_answers"), per_question("accepted")
     years_of_tag = Window.partitionBy("tag").orderBy("question_year")
     earlier_ratio, earlier_rate = F.lag(ratio).over(years_of_tag), F.lag(rate).over(years_of_tag)
-    return cohort.yearly_outcomes(questions, F.col("tags_group").alias("tag")).select(
+    tag = F.col("tags_group").alias("tag")
+    return cohort.yearly_outcomes(questions, tag, counts=counts).select(
         "tag",
         "question_year",
         "total_questions",

@@ -1,5 +1,6 @@
 """A full build, and the command line on top of it."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,10 @@ import pytest
 from askmart.cli import main
 from askmart.models.registry import CORE_MODELS
 from askmart.plans.build import fact_question, warehouse_catalog
-from askmart.reports.catalog import REPORTS, run_report
+from askmart.reports.catalog import REPORTS, publish_reports, run_report
 from askmart.sources.tables import StoredTable
 from askmart.specs import sql_spec
-from askmart.warehouse import Warehouse
+from askmart.warehouse import QUESTION_MARTS, Warehouse
 from tests.small_forum import QUESTIONS, TAGS, change, question
 from tests.support import (
     Stopped,
@@ -19,6 +20,7 @@ from tests.support import (
     column_by,
     data_files,
     deliver,
+    recorded_scans,
     rows_of,
     run_sql,
     stopping,
@@ -53,6 +55,25 @@ def test_a_ranking_publishes_only_its_ranked_rows_in_order(spark, data_root, nam
     assert_same_rows(published, expected)
 
 
+def test_reports_published_together_share_scans_and_equal_those_run_alone(spark, tmp_path):
+    # Odd rows made up for the test: a repeated id, a null id and a question of nothing but nulls.
+    odd = [QUESTIONS[3], question(None, "python", "2022-06-04"), {"id": 20}]
+    uncounted = question(21, "dbt", "2008-03-04", answer_count=None)
+    source = write_forum(tmp_path, posts_questions=[*QUESTIONS, *odd, uncounted])
+    warehouse = Warehouse(spark, source, run_date=date(2022, 12, 31))
+    warehouse.publish_all(QUESTION_MARTS)
+
+    with recorded_scans(spark) as scans:
+        publish_reports(warehouse)
+    # One each for the combinations, the discrete profile and all trends; two for all buckets.
+    assert scans.count("question_star") == 5
+    for name, report in REPORTS.items():
+        if report.shared:
+            published, alone = warehouse.table(name, "reports").read(), report.compute(warehouse)
+            assert published.dtypes == alone.dtypes
+            assert_same_rows(rows_of(published), rows_of(alone))
+
+
 def test_the_catalog_builds_only_what_is_missing_and_lists_all_columns(spark, small_dir, tmp_path):
     fact_question(spark, small_dir, str(tmp_path))
     files = data_files(tmp_path)
