@@ -65,8 +65,13 @@ def _dimension_query(warehouse: Warehouse) -> str:
         volumes = f"(SELECT {key} AS {GROUP_KEY}, count(*) AS {VOLUME} FROM {rows} GROUP BY ALL)"
     volume = f"coalesce({VOLUME}, 1) AS {VOLUME}"
     columns = ", ".join(volume if name == VOLUME else name for name in DIMENSION_COLUMNS)
-    is_shared = f"{GROUP_KEY} = {key} AND {VOLUME} > 1"
-    return f"SELECT {columns} FROM {rows} LEFT JOIN {volumes} ON {is_shared}"
+    # Grouping tells Spark that no key repeats, so it drops the join where no volume is needed.
+    # Elsewhere the join must split hot groups, which it cannot do directly on an aggregate.
+    shared = (
+        f"SELECT /*+ REBALANCE */ {GROUP_KEY}, max({VOLUME}) AS {VOLUME} "
+        f"FROM {volumes} WHERE {VOLUME} > 1 GROUP BY {GROUP_KEY}"
+    )
+    return f"SELECT {columns} FROM {rows} LEFT JOIN ({shared}) ON {GROUP_KEY} = {key}"
 
 
 def _files(warehouse: Warehouse, table: StoredTable) -> str:

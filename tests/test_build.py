@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from askmart.catalog import describe_columns, register_names
 from askmart.cli import main
+from askmart.models.questions import VOLUME
 from askmart.models.registry import CORE_MODELS
 from askmart.plans.build import fact_question, warehouse_catalog
 from askmart.reports.catalog import REPORTS, publish_reports, run_report
@@ -20,9 +22,11 @@ from tests.support import (
     column_by,
     data_files,
     deliver,
+    plan_of,
     recorded_scans,
     rows_of,
     run_sql,
+    session_settings,
     stopping,
     write_forum,
 )
@@ -93,6 +97,38 @@ def test_the_catalog_builds_only_what_is_missing_and_lists_all_columns(spark, sm
     assert_matches_spec(spark.sql("SELECT * FROM marts.dim_question"), small_dir, "dim_question")
 
 
+def named_dimension(spark, folder, questions):
+    warehouse = Warehouse(spark, write_forum(folder, posts_questions=questions))
+    return register_names(warehouse.publish_missing(["dim_question"]))["dim_question"]
+
+
+def test_describing_the_dimension_takes_one_scan_and_counts_odd_rows(spark, tmp_path):
+    # Odd rows made up for the test: a repeated id and a row of nothing but nulls.
+    dimension = named_dimension(spark, tmp_path, [*QUESTIONS, QUESTIONS[0], {}])
+    described, rows = describe_columns(dimension), rows_of(dimension)
+    plan = plan_of(described)
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+    assert {row.column_name: row[2:] for row in described.collect()} == {
+        name: (11, sum(row[name] is None for row in rows)) for name in dimension.columns
+    }
+    volumes = {(row["tags_group"], row[VOLUME]) for row in rows}
+    assert volumes == {("pandas|python", 4), ("python", 2), ("dbt", 1), ("sql|sql", 1), (None, 3)}
+
+
+def test_selecting_volumes_by_name_splits_a_hot_group(spark, tmp_path):
+    tags = {id_: f"tag{id_ // 2}" if id_ < 500 else "python" for id_ in range(5_000)}
+    questions = [question(id_, tag, f"{2015 + id_ % 8}-01-01") for id_, tag in tags.items()]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    volumes = named_dimension(spark, tmp_path, questions).select("question_id", VOLUME)
+    with session_settings(spark, settings):
+        assert dict(volumes.collect()) == {id_: 2 if id_ < 500 else 4_500 for id_ in tags}
+        assert "skew=true" in plan_of(volumes)
+
+
 def test_an_opened_warehouse_says_what_is_not_published(built):
     with pytest.raises(LookupError, match="post_votes"):
         built["fact_votes"]
